@@ -1,5 +1,7 @@
 """Company attributes, from the provider's answers to lookups."""
 
+from datetime import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +34,15 @@ def with_company_class(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     return rows.join(classes, "ticker", "left").fillna({"sector": UNKNOWN_SECTOR, "cap_digits": 0})
 
 
-def with_attributes_at_open(days: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add the attributes of the last good lookup made strictly before each day's open.
+def with_known_attributes(days: DataFrame, lookups: DataFrame, at: time = SESSION_OPEN) -> DataFrame:
+    """Add the attributes of the last good lookup made strictly before local time `at` each day.
 
-    Only the last lookup between two opens can ever be chosen, so the others go before the join.
+    Only the last lookup between two such times can be chosen, so the others go before the join.
     """
-    utc_open = F.lit(since_midnight(SESSION_OPEN) - UTC_OFFSET)
+    utc_clock = F.lit(since_midnight(at) - UTC_OFFSET)
     history = (
         successful(lookups)
-        .withColumn("trade_date", (F.col("fetched_at") - utc_open).cast("date"))
+        .withColumn("trade_date", (F.col("fetched_at") - utc_clock).cast("date"))
         .groupBy(*DAY_KEY)
         .agg(*_latest(ATTRIBUTES, "fetched_at"), F.max("fetched_at").alias("attributes_at"))
     )

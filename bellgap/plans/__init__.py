@@ -41,6 +41,8 @@ from bellgap.plans.intraday.jobs import (
 )
 from bellgap.plans.market.jobs import (
     approx_gap_quantiles,
+    co_gap_groups,
+    co_gap_pairs,
     deepest_gaps_per_day,
     gap_day_attributes_as_of,
     gap_market_beta,
@@ -99,6 +101,8 @@ __all__ = [
     "bar_csv_quarantine",
     "bar_validation",
     "bars_5min_from_ticks",
+    "co_gap_groups",
+    "co_gap_pairs",
     "daily_bars_upsert",
     "daily_gap_metrics",
     "daily_gaps_from_ticks",

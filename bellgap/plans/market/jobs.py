@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bellgap.columns import DAY_KEY
-from bellgap.operators import attributes, cross_section, ranks
+from bellgap.operators import attributes, co_gaps, cross_section, ranks
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 
@@ -40,7 +40,7 @@ def gap_day_attributes_as_of(
     """Give each gap-down day the company attributes known at its open, so as not to look ahead."""
     inputs = Inputs(spark, data_dir, rule)
     days = inputs.gap_days().select(*DAY_KEY, "gap_percent")
-    return attributes.with_attributes_at_open(days, inputs.raw("ticker_info"))
+    return attributes.with_known_attributes(days, inputs.raw("ticker_info"))
 
 
 def gap_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,13 @@ def gap_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of gaps per month and overall, to judge where the band belongs."""
     return cross_section.gap_quantiles(Inputs(spark, data_dir).all_days())
+
+
+def co_gap_pairs(spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE) -> DataFrame:
+    """Find every pair of tickers whose gap-down dates nearly coincide, without trying all pairs."""
+    return co_gaps.linked_pairs(Inputs(spark, data_dir, rule).gap_days())
+
+
+def co_gap_groups(spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE) -> DataFrame:
+    """Group the tickers that keep gapping down together, since trading them all is a single bet."""
+    return co_gaps.linked_groups(Inputs(spark, data_dir, rule).gap_days())

@@ -96,7 +96,9 @@ class OpeningGapScan(TradeFeedJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         trades = ticks.with_trade_time(ticks.valid_ticks(feed))
-        return trades.groupBy(*DAY_KEY).agg(F.min(ticks.in_order()).alias("opening"))
+        openings = trades.groupBy(*DAY_KEY).agg(F.min(ticks.in_order()).alias("opening"))
+        # Spark 4.1 fails to cache a batch that still carries the sort order of an aggregation.
+        return openings.repartition("ticker")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         openings = batch.select(
