@@ -15,16 +15,20 @@ from bellgap.session import build_session
 from bellgap.settings import GapRule
 
 JOBS: dict[str, Callable] = {
-    name: getattr(package, name) for package in (plans, streaming, models) for name in package.__all__
+    name: getattr(package, name)
+    for package in (plans, streaming, models)
+    for name in package.__all__
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job named in `arguments`, show or save its result, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, save_to = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("save_to")
+    job = JOBS[options.pop("job")]
+    data_dir, save_to = options.pop("data_dir"), options.pop("save_to")
     if "rule" in inspect.signature(job).parameters:
-        options["rule"] = GapRule(**{field.name: options.pop(field.name) for field in fields(GapRule)})
+        rule = {field.name: options.pop(field.name) for field in fields(GapRule)}
+        options["rule"] = GapRule(**rule)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bellgap").setLevel(logging.INFO)
@@ -46,7 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(JOBS.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of raw tables")
         command.add_argument("--save-to", help="a new folder for the result, instead of showing it")
         for parameter in inspect.signature(job).parameters.values():

@@ -106,7 +106,8 @@ def gap_recovery_regression(
         F.avg(F.abs(F.col("predicted_share") - actual)).alias("model_error"),
         F.avg(F.abs(F.lit(median) - actual)).alias("baseline_error"),
     )
-    report_figures(job_folder(spark, output_dir, "gap_recovery_regression"), errors.first().asDict())
+    folder = job_folder(spark, output_dir, "gap_recovery_regression")
+    report_figures(folder, errors.first().asDict())
     return scored
 
 

@@ -46,7 +46,8 @@ def morning_shape_clusters(
     )
     distances = F.transform(centres, lambda centre: _squared_distance(F.col("shape"), centre))
     nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    return shapes.withColumn("cluster_no", nearest).withColumn("centre", F.get(centres, "cluster_no"))
+    assigned = shapes.withColumn("cluster_no", nearest)
+    return assigned.withColumn("centre", F.get(centres, "cluster_no"))
 
 
 def fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:

@@ -12,8 +12,8 @@ def join_last_before(days: DataFrame, history: DataFrame) -> DataFrame:
     Both tables must have at most one row per ticker and date. They are merged into one sorted
     timeline, so the work is linear. The columns are null where there is no earlier row.
     """
-    values = [name for name in history.columns if name not in DAY_KEY]
-    known = history.select(*DAY_KEY, F.lit(True).alias("is_history"), F.struct(*values).alias("row"))
+    values = F.struct(*(name for name in history.columns if name not in DAY_KEY))
+    known = history.select(*DAY_KEY, F.lit(True).alias("is_history"), values.alias("row"))
     timeline = days.withColumn("is_history", F.lit(False)).unionByName(
         known, allowMissingColumns=True
     )

@@ -34,7 +34,9 @@ def with_company_class(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     return rows.join(classes, "ticker", "left").fillna({"sector": UNKNOWN_SECTOR, "cap_digits": 0})
 
 
-def with_known_attributes(days: DataFrame, lookups: DataFrame, at: time = SESSION_OPEN) -> DataFrame:
+def with_known_attributes(
+    days: DataFrame, lookups: DataFrame, at: time = SESSION_OPEN
+) -> DataFrame:
     """Add the attributes of the last good lookup made strictly before local time `at` each day.
 
     Only the last lookup between two such times can be chosen, so the others go before the join.

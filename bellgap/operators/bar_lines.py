@@ -60,7 +60,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def last_saved_bars(parsed: DataFrame) -> DataFrame:
     """One row per ticker and bar time: the last line of the last file that has the bar."""
     line = F.max_by(F.struct(*BAR_VALUES, "trade_date", *LINE_KEY), F.struct(*LINE_KEY))
-    return accepted_lines(parsed).groupBy(*BAR_KEY).agg(line.alias("line")).select(*BAR_KEY, "line.*")
+    bars = accepted_lines(parsed).groupBy(*BAR_KEY).agg(line.alias("line"))
+    return bars.select(*BAR_KEY, "line.*")
 
 
 def file_ledger(parsed: DataFrame) -> DataFrame:

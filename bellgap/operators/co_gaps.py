@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bellgap.operators.components import connected_components
 from bellgap.operators.set_similarity import similar_sets
+from bellgap.session import shuffle_tasks
 from bellgap.sources.locations import materialize
 
 # Tickers are linked if both have this many gap days, and share this part of the dates of either.
@@ -97,6 +98,5 @@ def _one_row_per_ticker(
     sliced = tickers.select(
         set_id, F.pmod(F.xxhash64("ticker"), slices).alias("slice"), F.col("ticker").alias(side)
     )
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pairs.join(all_slices, key).repartition(tasks, key, "slice")
+    spread = pairs.join(all_slices, key).repartition(shuffle_tasks(sets.sparkSession), key, "slice")
     return spread.join(sliced, [key, "slice"]).drop("slice")

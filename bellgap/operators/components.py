@@ -33,9 +33,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node ties itself and its lesser neighbours to the least of them."""
     low, least = F.col("low"), F.col("least")
+    tied = F.when(low == least, F.col("high")).otherwise(low)
     return (
         edges.join(_least_neighbours(edges), "high")
-        .select(F.when(low == least, F.col("high")).otherwise(low).alias("high"), least.alias("low"))
+        .select(tied.alias("high"), least.alias("low"))
         .distinct()
     )
 

@@ -19,6 +19,8 @@ from bellgap.operators.gaps import ticker_history, with_relative_volume
 from bellgap.operators.outcomes import summarize_bars
 from bellgap.settings import STANDARD_RULE, GapRule
 
+RATE_COLUMNS = ["observed_days", "hit_days", "hit_rate"]
+
 # The grid of the parameter sweep.
 SWEEP_BANDS = ((-8, -2), (-4, -2), (-8, -4), (-20, -8))
 SWEEP_TARGET_PERCENTS = (0, 20, 40, 60)
@@ -57,9 +59,7 @@ def by_sector_and_cap(observed: DataFrame, lookups: DataFrame) -> DataFrame:
             *_rate_columns(F.sum("observed_days"), F.sum("hit_days")),
         )
         .fillna({"sector": "*", "cap_digits": -1})
-        .select(
-            "group_level", "sector", "cap_digits", "tickers", "observed_days", "hit_days", "hit_rate"
-        )
+        .select("group_level", "sector", "cap_digits", "tickers", *RATE_COLUMNS)
     )
 
 
@@ -180,7 +180,8 @@ def sweep(
         )
     )
     cutoff_no = F.col("cutoff_no")
-    target = gap_target(F.col("open_price"), F.col("pre_close_price"), F.col("target_percent") / 100)
+    fraction = F.col("target_percent") / 100
+    target = gap_target(F.col("open_price"), F.col("pre_close_price"), fraction)
     trials = (
         days.select("*", grid)
         .where(gap.between(F.col("band_low"), F.col("band_high")) & F.col("observed")[cutoff_no])
@@ -195,8 +196,5 @@ def sweep(
 
 
 def _rate_columns(observed: Column, hits: Column) -> list[Column]:
-    return [
-        observed.alias("observed_days"),
-        hits.alias("hit_days"),
-        F.try_divide(hits, observed).alias("hit_rate"),
-    ]
+    values = [observed, hits, F.try_divide(hits, observed)]
+    return [value.alias(name) for name, value in zip(RATE_COLUMNS, values)]

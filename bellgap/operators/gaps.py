@@ -21,7 +21,9 @@ def ticker_history(order: str = "trade_date") -> WindowSpec:
     return Window.partitionBy("ticker").orderBy(order)
 
 
-def with_gap(bars: DataFrame, rule: GapRule = STANDARD_RULE, order: str = "trade_date") -> DataFrame:
+def with_gap(
+    bars: DataFrame, rule: GapRule = STANDARD_RULE, order: str = "trade_date"
+) -> DataFrame:
     """Add `pre_close_price`, `gap_percent` and `gap_target`.
 
     The previous close is that of the preceding bar, however old it is and even if it is null.

@@ -95,13 +95,14 @@ def fill_grid(bars: DataFrame) -> DataFrame:
     Each bar expands into the slots up to the next bar; a day's first also into those before it.
     """
     slot, filled_slot = F.col("slot"), F.col("filled_slot")
+    next_slot = F.lead(slot, default=slots_before(SESSION_CLOSE)).over(day_so_far())
     spans = grid_bars(bars).select(
         *DAY_KEY,
         slot,
         "volume",
         F.last("close_price", ignorenulls=True).over(day_so_far()).alias("carried_close"),
         F.when(F.row_number().over(day_so_far()) == 1, 0).otherwise(slot).alias("first_slot"),
-        (F.lead(slot, default=slots_before(SESSION_CLOSE)).over(day_so_far()) - 1).alias("last_slot"),
+        (next_slot - 1).alias("last_slot"),
     )
     return spans.withColumn("filled_slot", F.explode(F.sequence("first_slot", "last_slot"))).select(
         "ticker",
@@ -114,7 +115,8 @@ def fill_grid(bars: DataFrame) -> DataFrame:
 
 def running_relative_volume(bars: DataFrame, daily: DataFrame) -> DataFrame:
     """Each bar's volume so far that day, against the ticker's mean daily volume before the day."""
-    means = with_average_volume(daily).select(*DAY_KEY, F.col("avg_volume_30").alias("normal_volume"))
+    normal_volume = F.col("avg_volume_30").alias("normal_volume")
+    means = with_average_volume(daily).select(*DAY_KEY, normal_volume)
     days = join_last_before(bars.select(*DAY_KEY).distinct(), means)
     volume_so_far = F.zeroifnull(F.sum("volume").over(day_so_far()))
     return (

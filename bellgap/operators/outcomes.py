@@ -110,8 +110,8 @@ def report_rows(days: DataFrame, mornings: DataFrame) -> DataFrame:
         first_above=F.min_by(bar, F.when(close > target, F.col("bar_time"))),
         best_below=F.min_by(bar, F.when(close < target, F.struct(-close, "bar_time"))),
     )
-    outcome = F.col("final_outcome")
-    shown = F.when(outcome == MIXED, F.col("first_above")).when(outcome == LOSE, F.col("best_below"))
+    outcome, first_above, best_below = map(F.col, ["final_outcome", "first_above", "best_below"])
+    shown = F.when(outcome == MIXED, first_above).when(outcome == LOSE, best_below)
     return (
         summary.withColumn("final_outcome", day_outcome(F.col("win_bars"), F.col("lose_bars")))
         .withColumn("bar", shown)

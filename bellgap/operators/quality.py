@@ -99,7 +99,11 @@ def reconcile(bars: DataFrame, daily: DataFrame) -> DataFrame:
         "bars_close": latest("close_price", "bar_time"),
         "bars_volume": F.sum("volume"),
     }
-    from_daily = {"daily_open": "open_price", "daily_close": "close_price", "daily_volume": "volume"}
+    from_daily = {
+        "daily_open": "open_price",
+        "daily_close": "close_price",
+        "daily_volume": "volume",
+    }
     sums = (
         bars.where(in_session(F.col("bar_time")))
         .groupBy(*DAY_KEY)

@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bellgap.session import shuffle_tasks
 from bellgap.sources.locations import materialize
 
 # The most bits in a mask. Each further bit doubles the signatures and cuts the false candidates.
@@ -51,7 +52,8 @@ def _signatures(sets: DataFrame, threshold: Fraction, mask_bits: int) -> DataFra
     size, hands = F.col("size"), F.col("hands")
 
     def most_differences(smaller: Column) -> Column:
-        return F.floor(smaller * (threshold.denominator - threshold.numerator) / threshold.numerator)
+        per_member = 1 / threshold - 1
+        return F.floor(smaller * per_member.numerator / per_member.denominator)
 
     def hands_for(smaller: Column) -> Column:
         return F.floor(most_differences(smaller) / mask_bits) + 1
@@ -66,10 +68,8 @@ def _signatures(sets: DataFrame, threshold: Fraction, mask_bits: int) -> DataFra
     selected = F.filter(
         "hand_codes", lambda code: F.bit_count(code.bitwiseAND(F.col("mask"))).bitwiseAND(1) == 1
     )
-    # The sets are few bytes but much work, so they are spread by count and not by size.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sets.repartition(tasks, "set_id")
+        sets.repartition(shuffle_tasks(sets.sparkSession), "set_id")
         .select("set_id", F.size("members").alias("size"), codes.alias("codes"))
         .withColumn("hands", F.explode(F.sequence(hands_for(smallest_partner), hands_for(size))))
         .select("set_id", size, hands, F.posexplode(dealt).alias("hand", "hand_codes"))

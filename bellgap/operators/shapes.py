@@ -20,10 +20,13 @@ SHAPE_LIMITS = (-1.0, 2.0)
 
 def share_of_gap(price: Column) -> Column:
     """The share of the day's gap that `price` has won back, held within `SHAPE_LIMITS`."""
-    return clip(recovered_share(price, F.col("open_price"), F.col("pre_close_price")), *SHAPE_LIMITS)
+    share = recovered_share(price, F.col("open_price"), F.col("pre_close_price"))
+    return clip(share, *SHAPE_LIMITS)
 
 
-def morning_shapes(days: DataFrame, bars: DataFrame, times: Sequence[time] = SHAPE_TIMES) -> DataFrame:
+def morning_shapes(
+    days: DataFrame, bars: DataFrame, times: Sequence[time] = SHAPE_TIMES
+) -> DataFrame:
     """Each day's `shape`: the share of its gap won back by the last close before each time.
 
     Until its first positive close a day stands at its open. Days without any are left out.

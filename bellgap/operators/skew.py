@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bellgap.session import shuffle_tasks
 from bellgap.sources.locations import materialize
 
 
@@ -14,7 +15,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A key is hot if it holds more than one of `shares` equal shares of the rows. So there are fewer
     than `shares` hot keys, whatever the size of the table, and they are safe to broadcast.
     """
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 4 * shuffle_tasks(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
     salts = F.ceil(F.col("count") * shares / sizes.agg(F.sum("count")).scalar()).cast("int")
     return materialize(sizes.select(*keys, salts.alias("salts")).where(F.col("salts") > 1))

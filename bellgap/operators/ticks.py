@@ -95,19 +95,16 @@ def first_target_trades(
 ) -> DataFrame:
     """Each gap day's first morning trade above its target, and what had traded before it.
 
-    Two aggregations take the place of a running total: one finds the trade, the other counts.
+    The feed is first cut down to the mornings of gap days. Two aggregations over those then take
+    the place of a running total: one finds the trade, the other counts.
     """
     ticks = ticks.where(is_before(to_local(F.col("traded_at")), rule.cutoff))
     hot = hot_keys(with_trade_time(ticks), DAY_KEY)
-    trades = distinct_trades(ticks)
-    hits = (
-        salted_join(trades, days.select(*DAY_KEY, "gap_target"), hot, "trade_id")
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.any_value("gap_target").alias("gap_target"),
-            F.min(F.when(F.col("price") > F.col("gap_target"), in_order())).alias("hit"),
-        )
-    )
+    targets = days.select(*DAY_KEY, "gap_target")
+    trades = distinct_trades(ticks).drop("traded_at")
+    trades = materialize(salted_join(trades, targets, hot, "trade_id"))
+    first_above = F.min(F.when(F.col("price") > F.col("gap_target"), in_order()))
+    hits = trades.groupBy(*DAY_KEY).agg(first_above.alias("hit"))
     is_earlier = F.col("hit").isNull() | (in_order() < F.col("hit"))
     return (
         salted_join(trades, hits, hot, "trade_id")
@@ -129,10 +126,8 @@ def stretch_edges(ticks: DataFrame, length: timedelta) -> DataFrame:
     A pause longer than `length` cannot lie inside a stretch, so these trades reveal all of them.
     """
     stretch = F.floor(epoch_seconds(F.col("trade_time")) / int(length.total_seconds()))
-    trades = with_trade_time(valid_ticks(ticks))
-    return merge_edges(
-        trades.withColumns({"stretch": stretch, "first_trade": in_order(), "last_trade": in_order()})
-    )
+    edges = {"stretch": stretch, "first_trade": in_order(), "last_trade": in_order()}
+    return merge_edges(with_trade_time(valid_ticks(ticks)).withColumns(edges))
 
 
 def merge_edges(edges: DataFrame) -> DataFrame:

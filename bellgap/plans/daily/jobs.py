@@ -8,7 +8,9 @@ from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 
 
-def gap_down_days(spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE) -> DataFrame:
+def gap_down_days(
+    spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
+) -> DataFrame:
     """Screen for days that opened within the gap band, by default 2 to 8 percent lower."""
     return Inputs(spark, data_dir, rule).gap_days().select(*DAY_KEY, *DAILY_METRICS)
 

@@ -33,7 +33,7 @@ def backfill_bars(
     """
     lookups = attributes.latest_lookups(ticker_info)
     served = materialize(universe.served_tickers(listed, lookups))
-    journal = Journal(folder / "finished_ranges")
+    table, journal = folder / "bars", Journal(folder / "finished_ranges")
     if redo:
         journal.update(dict.fromkeys(map(str, redo)))
     finished = journal.read()
@@ -42,13 +42,13 @@ def backfill_bars(
     for dates in _cut(pending, ranges):
         label = f"{dates[0]} to {dates[-1]}"
         bars = universe.bars_with_attributes(_bars_on(downloads, dates), served)
-        write_by_date(bars, folder / "bars", BAR_KEY, keep_other_dates=True)
+        write_by_date(bars, table, BAR_KEY, keep_other_dates=True)
         journal.update(dict.fromkeys(map(str, dates), label))
         log.info("finished the five-minute bars of %s", label)
 
     log_skipped(universe.skipped_tickers(listed, downloads, lookups), folder)
-    no_bars = universe.bars_with_attributes(fetches.latest_intraday_bars(downloads), served).limit(0)
-    return read_table(folder / "bars", no_bars.schema) if finished or pending else no_bars
+    all_bars = universe.bars_with_attributes(fetches.latest_intraday_bars(downloads), served)
+    return read_table(table, all_bars.schema) if table.exists() else all_bars.limit(0)
 
 
 def _local_dates(downloads: DataFrame) -> list[date]:
@@ -64,4 +64,5 @@ def _cut(dates: list[date], ranges: int) -> list[list[date]]:
 
 def _bars_on(downloads: DataFrame, dates: list[date]) -> DataFrame:
     span = on_local_dates(F.col("bar_time_utc"), dates[0], dates[-1] + timedelta(days=1))
-    return fetches.latest_intraday_bars(downloads.where(span)).where(F.col("trade_date").isin(dates))
+    bars = fetches.latest_intraday_bars(downloads.where(span))
+    return bars.where(F.col("trade_date").isin(dates))

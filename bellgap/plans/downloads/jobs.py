@@ -51,7 +51,8 @@ def ticker_universe(
     source = folder / "equity_list" if list_csv is None else Location(spark, list_csv)
     if list_csv is None:
         csv_files.write_equity_list(Inputs(spark, data_dir).raw("equity_list", "symbol"), source)
-    listed = write_table(universe.listed_tickers(csv_files.read_symbols(source)), folder / "tickers")
+    symbols = csv_files.read_symbols(source)
+    listed = write_table(universe.listed_tickers(symbols), folder / "tickers")
     report_figures(folder, {"tickers": listed.count()})
     return listed
 

@@ -15,4 +15,4 @@ def log_skipped(skipped: DataFrame, job_folder: Location) -> None:
     table = job_folder / "skipped_tickers"
     entries = write_table(skipped, table).count()
     if entries:
-        log.warning("some listed tickers were skipped; see the %d entries of %s", entries, table.uri)
+        log.warning("listed tickers were skipped; see the %d entries of %s", entries, table.uri)

@@ -8,7 +8,8 @@ WITH settings AS (
 trials AS (
     SELECT band_low, band_high, target_percent, cutoff, ticker, trade_date,
         bool_or(
-            b.close_price > pre_close_price + target_percent / 100 * (d.open_price - pre_close_price)
+            b.close_price
+                > pre_close_price + target_percent / 100 * (d.open_price - pre_close_price)
         ) AS was_hit
     FROM all_days d
     JOIN intraday b USING (ticker, trade_date)

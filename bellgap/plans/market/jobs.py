@@ -14,7 +14,8 @@ def deepest_gaps_per_day(
     """Make each date's watch list: its deepest gap-down openings within the band."""
     shown = ["ticker", "gap_percent", "gap_target", "open_price"]
     days = Inputs(spark, data_dir, rule).gap_days()
-    deepest = ranks.first_places(days, "trade_date", ["gap_percent", "ticker"], places, "candidates")
+    order = ["gap_percent", "ticker"]
+    deepest = ranks.first_places(days, "trade_date", order, places, "candidates")
     return deepest.select("trade_date", "place", *shown, "candidates")
 
 
@@ -58,6 +59,8 @@ def co_gap_pairs(spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD
     return co_gaps.linked_pairs(Inputs(spark, data_dir, rule).gap_days())
 
 
-def co_gap_groups(spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE) -> DataFrame:
+def co_gap_groups(
+    spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
+) -> DataFrame:
     """Group the tickers that keep gapping down together, since trading them all is a single bet."""
     return co_gaps.linked_groups(Inputs(spark, data_dir, rule).gap_days())

@@ -16,7 +16,7 @@ holes AS (
     )
     GROUP BY ALL
 )
-SELECT ticker, trade_date, max(covered_so_far)::INT AS covered_slots, max(hole)::INT AS longest_hole,
-    min(hole_start) AS first_missing_time
+SELECT ticker, trade_date, max(covered_so_far)::INT AS covered_slots,
+    max(hole)::INT AS longest_hole, min(hole_start) AS first_missing_time
 FROM holes
 GROUP BY ticker, trade_date

@@ -12,7 +12,9 @@ from bellgap.sources.locations import job_folder, materialize
 from bellgap.sources.parquet import write_table
 
 
-def bar_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def bar_validation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Split daily and five-minute bars into clean tables and a quarantine of impossible ones.
 
     Returns one row for each rule that a quarantined bar breaks.

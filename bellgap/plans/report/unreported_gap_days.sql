@@ -1,5 +1,6 @@
 WITH mornings AS (
-    SELECT ticker, trade_date, count(*) AS bars, bool_and(wins) AS all_win, bool_or(wins) AS any_win,
+    SELECT ticker, trade_date, count(*) AS bars,
+        bool_and(wins) AS all_win, bool_or(wins) AS any_win,
         count(*) FILTER (bar_close > gap_target) AS above,
         count(*) FILTER (bar_close < gap_target) AS below
     FROM gap_mornings

@@ -21,7 +21,8 @@ labelled AS (
 ),
 states AS (
     SELECT state, ticker, trade_date,
-        CASE WHEN bool_and(wins) THEN 'win' WHEN bool_or(wins) THEN 'Win' ELSE 'lose' END AS outcome,
+        CASE WHEN bool_and(wins) THEN 'win' WHEN bool_or(wins) THEN 'Win' ELSE 'lose' END
+            AS outcome,
         count(*) FILTER (wins) AS win_bars, count(*) FILTER (NOT wins) AS lose_bars
     FROM labelled
     GROUP BY state, ticker, trade_date

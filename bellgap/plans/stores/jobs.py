@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgap.columns import BAR_KEY, DAY_KEY
+from bellgap.columns import BAR_KEY
 from bellgap.functions.clock import moment
-from bellgap.operators import attributes, bar_lines, fetches, gaps, outcomes
-from bellgap.plans.inputs import Inputs, recent_metrics
+from bellgap.operators import attributes, bar_lines, outcomes
+from bellgap.plans.inputs import Inputs
 from bellgap.plans.stores.tables import (
     AttributeTable,
     DailyBarTable,
@@ -22,7 +22,7 @@ from bellgap.plans.stores.tables import (
 )
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.deliveries import DELIVERIES, split_by_time
-from bellgap.sources.locations import job_folder, materialize
+from bellgap.sources.locations import job_folder
 from bellgap.sources.parquet import write_by_date, write_table
 
 # The UTC time from which the two-run jobs treat fetches as new, unless they are given another.
@@ -97,15 +97,9 @@ def daily_metrics_refresh(
     """
     inputs = Inputs(spark, data_dir)
     listed, daily = inputs.listed_tickers(), inputs.raw("daily_bars")
-    is_new = F.col("fetched_at") >= moment(new_since)
-    table = DailyMetricsTable(job_folder(spark, output_dir, "daily_metrics_refresh"))
-
-    first_run = recent_metrics(daily.where(~is_new), listed, rule)
-    table.overwrite(first_run.withColumn("run_no", F.lit(1)))
-
-    refreshed = listed.join(daily.where(is_new).select("ticker").distinct(), "ticker")
-    second_run = materialize(recent_metrics(daily, refreshed, rule).withColumn("run_no", F.lit(2)))
-    table.replace_keys(second_run.select("ticker"), second_run)
+    table = DailyMetricsTable(job_folder(spark, output_dir, "daily_metrics_refresh"), rule)
+    table.build(daily.where(F.col("fetched_at") < moment(new_since)), listed)
+    table.refresh(daily, listed, new_since, run_no=2)
     return table.read()
 
 
@@ -121,36 +115,8 @@ def gap_outcomes_incremental(
     inputs = Inputs(spark, data_dir)
     daily, intraday = inputs.raw("daily_bars"), inputs.raw("intraday_bars")
     is_old = F.col("fetched_at") < moment(new_since)
-    table = OutcomeTable(job_folder(spark, output_dir, "gap_outcomes_incremental"))
-
-    old_days, old_bars = _gap_days(daily.where(is_old), rule), _mornings(intraday.where(is_old), rule)
-    table.overwrite(outcomes.day_outcomes(old_days, old_bars))
+    table = OutcomeTable(job_folder(spark, output_dir, "gap_outcomes_incremental"), rule)
+    table.build(daily.where(is_old), intraday.where(is_old))
     before = table.read()
-    update_outcomes(table, daily, intraday, new_since, rule)
+    table.refresh(daily, intraday, new_since)
     return outcomes.outcome_changes(before, table.read())
-
-
-def update_outcomes(
-    table: OutcomeTable,
-    daily: DataFrame,
-    intraday: DataFrame,
-    new_since: datetime,
-    rule: GapRule = STANDARD_RULE,
-) -> None:
-    """Recompute the stored days that fetches from `new_since` on can affect, and no others."""
-    is_new = F.col("fetched_at") >= moment(new_since)
-    new_mornings = outcomes.morning_bars(fetches.with_local_time(intraday.where(is_new)), rule)
-    affected = materialize(outcomes.days_affected(daily, is_new, new_mornings))
-    histories = daily.join(affected.select("ticker").distinct(), "ticker")
-    days = materialize(_gap_days(histories, rule).join(affected, DAY_KEY))
-    mornings = _mornings(fetches.fetches_of_days(intraday, days), rule)
-    table.replace_keys(affected, outcomes.day_outcomes(days, mornings))
-
-
-def _gap_days(daily: DataFrame, rule: GapRule) -> DataFrame:
-    days = gaps.gap_downs(gaps.with_gap(fetches.latest_daily_bars(daily), rule), rule)
-    return days.select(*DAY_KEY, "gap_target")
-
-
-def _mornings(intraday: DataFrame, rule: GapRule) -> DataFrame:
-    return outcomes.morning_bars(fetches.latest_intraday_bars(intraday), rule)

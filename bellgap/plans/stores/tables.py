@@ -1,10 +1,16 @@
 """The tables that the batch merges keep current. Open one to read it or to merge a batch in."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAILY_METRICS, DAY_KEY, PRICES
-from bellgap.operators import attributes, fetches
-from bellgap.sources.locations import Location
+from bellgap.functions.clock import moment
+from bellgap.operators import attributes, fetches, gaps, outcomes
+from bellgap.plans.inputs import recent_metrics
+from bellgap.settings import STANDARD_RULE, GapRule
+from bellgap.sources.locations import Location, materialize
 from bellgap.sources.store import StoredTable, by_date, by_month, by_ticker
 
 _BAR_VALUES = ", ".join(f"{price} double" for price in PRICES) + ", volume bigint"
@@ -54,15 +60,54 @@ class AttributeTable(StoredTable):
 class DailyMetricsTable(StoredTable):
     """The daily job's rows, each ticker's from the last run that covered it."""
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, rule: GapRule = STANDARD_RULE) -> None:
         schema = f"ticker string, trade_date date, {_METRICS}, run_no int"
         super().__init__(folder, schema, by_ticker(), DAY_KEY)
+        self._rule = rule
+
+    def build(self, daily: DataFrame, listed: DataFrame) -> None:
+        """Start the table afresh with run 1, for all listed tickers."""
+        self.overwrite(recent_metrics(daily, listed, self._rule).withColumn("run_no", F.lit(1)))
+
+    def refresh(self, daily: DataFrame, listed: DataFrame, since: datetime, run_no: int) -> None:
+        """Replace whole the tickers that have a fetch from `since` on and any recent bar."""
+        downloaded = daily.where(_fetched_since(since)).select("ticker").distinct()
+        metrics = recent_metrics(daily, listed.join(downloaded, "ticker"), self._rule)
+        metrics = materialize(metrics.withColumn("run_no", F.lit(run_no)))
+        self.replace_keys(metrics.select("ticker"), metrics)
 
 
 class OutcomeTable(StoredTable):
     """The label and the bar counts of every gap day that has a morning bar."""
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, rule: GapRule = STANDARD_RULE) -> None:
         schema = """ticker string, trade_date date, win_bars bigint, lose_bars bigint,
             final_outcome string"""
         super().__init__(folder, schema, by_month(), DAY_KEY)
+        self._rule = rule
+
+    def build(self, daily: DataFrame, intraday: DataFrame) -> None:
+        """Start the table afresh from rows of `daily_bars` and `intraday_bars`."""
+        self.overwrite(self._outcomes(self._gap_days(daily), intraday))
+
+    def refresh(self, daily: DataFrame, intraday: DataFrame, since: datetime) -> None:
+        """Recompute the days that the fetches from `since` on can affect, and no others."""
+        is_new = _fetched_since(since)
+        new_bars = fetches.with_local_time(intraday.where(is_new))
+        new_mornings = outcomes.morning_bars(new_bars, self._rule)
+        affected = materialize(outcomes.days_affected(daily, is_new, new_mornings))
+        histories = daily.join(affected.select("ticker").distinct(), "ticker")
+        days = materialize(self._gap_days(histories).join(affected, DAY_KEY))
+        self.replace_keys(affected, self._outcomes(days, fetches.fetches_of_days(intraday, days)))
+
+    def _gap_days(self, daily: DataFrame) -> DataFrame:
+        days = gaps.with_gap(fetches.latest_daily_bars(daily), self._rule)
+        return gaps.gap_downs(days, self._rule).select(*DAY_KEY, "gap_target")
+
+    def _outcomes(self, days: DataFrame, intraday: DataFrame) -> DataFrame:
+        mornings = outcomes.morning_bars(fetches.latest_intraday_bars(intraday), self._rule)
+        return outcomes.day_outcomes(days, mornings)
+
+
+def _fetched_since(since: datetime) -> Column:
+    return F.col("fetched_at") >= moment(since)

@@ -25,7 +25,7 @@ def gap_equity_curve(
 def gap_forward_returns(
     spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
 ) -> DataFrame:
-    """Compare prices 1, 5 and 10 sessions after gaps that reached the target and gaps that did not."""
+    """Compare prices 1, 5 and 10 sessions after gaps that did and did not reach the target."""
     inputs = Inputs(spark, data_dir, rule)
     return trading.forward_returns(inputs.all_days(), inputs.morning_bars(), rule)
 

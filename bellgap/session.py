@@ -25,5 +25,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on this machine, with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # On one machine a task costs little, so small shuffles may use all cores too.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Per-ticker folders are listed in one task per core instead of one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
     return build_session({**local, **(settings or {})})
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Spark merges partitions that hold few bytes. Work that is slow for its size asks for this
+    number explicitly, to stay spread out.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

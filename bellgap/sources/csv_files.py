@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellgap.columns import SchemaError
+from bellgap.session import shuffle_tasks
 from bellgap.sources.locations import Location
-from bellgap.sources.parquet import arrange_files
 from bellgap.sources.raw import raw_schema
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ REPORT_LAYOUT = {
     "bar_time": "timestamp",
 }
 
-# About a gigabyte of report: the most that one task is asked to write.
+# About a gigabyte of text: the most that is put through one task for the sake of a single file.
 SINGLE_FILE_ROWS = 5_000_000
 
 # Quotes are doubled inside a field, and spaces around a field belong to it.
@@ -91,13 +91,28 @@ def read_symbols(source: Location) -> DataFrame:
 
 
 def write_per_ticker(
-    rows: DataFrame, folder: Location, layout: Mapping[str, str], order: str
+    rows: DataFrame,
+    folder: Location,
+    layout: Mapping[str, str],
+    order: str,
+    single_file_rows: int = SINGLE_FILE_ROWS,
 ) -> None:
-    """Write each ticker's rows to a folder of its own, and leave other tickers' files alone."""
+    """Write one sorted file per ticker, and leave other tickers' files alone.
+
+    A ticker with more than `single_file_rows` is written in parallel, as files that continue one
+    another in the order of their names. `rows` should be a stored table.
+    """
+    tasks = shuffle_tasks(folder.spark)
+    # Each of these holds more than a task's share of the rows, so there are fewer than `tasks`.
+    sizes = rows.groupBy("ticker").count()
+    large = sizes.where(F.col("count") > max(single_file_rows, rows.count() / tasks))
     # Percent-encoding keeps any ticker a valid, distinct name; Spark would escape "%" once more.
     name = F.translate(F.url_encode("ticker"), "%", "~")
     (
-        arrange_files(rows.withColumn("name", name), "name", [order])
+        rows.join(F.broadcast(large), "ticker", "left")
+        .repartitionByRange(tasks, "ticker", F.when(F.col("count").isNotNull(), F.col(order)))
+        .withColumn("name", name)
+        .sortWithinPartitions("name", order)
         .select("name", *_headed(rows, layout))
         .write.mode("overwrite")
         .options(**_OWN_FILES, partitionOverwriteMode="dynamic")

@@ -57,10 +57,13 @@ def read_raw(spark: SparkSession, data_dir: str, table: str, *columns: str) -> D
     declared = {name: RAW_TABLES[table][name] for name in columns or RAW_TABLES[table]}
     stored = spark.read.parquet(location.uri)
     require_columns(stored, declared, table)
+    stored = stored.select(*declared)
+    if dict(stored.dtypes) == declared:
+        return stored
     wrong = [
         f"{name} is {found}, expected {declared[name]}"
         for name, found in stored.dtypes
-        if name in declared and declared[name] not in (found, _WIDENS_TO.get(found))
+        if declared[name] not in (found, _WIDENS_TO.get(found))
     ]
     if wrong:
         raise SchemaError(f"{table}: {'; '.join(wrong)}")

@@ -126,6 +126,13 @@ class StoredTable:
         last_batch = last_batch if batch_id is None else batch_id
         self._versions.write(number + 1, {"parts": kept, "last_batch": last_batch})
 
+    def compact(self) -> None:
+        """Rewrite the parts that appends have scattered over several folders."""
+        folders = self._versions.read().get("parts", {})
+        scattered = [part for part in folders if len(folders[part]) > 1]
+        if scattered:
+            self.replace_parts(scattered, self.read(scattered))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and stopped changes, for a retention job to remove."""
         used = {at for folders in self._versions.read().get("parts", {}).values() for at in folders}

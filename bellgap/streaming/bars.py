@@ -46,7 +46,9 @@ class GapMorningJob(FeedJob):
 
     source = "intraday_bars"
 
-    def __init__(self, folder: Location, gap_days: DataFrame, rule: GapRule = STANDARD_RULE) -> None:
+    def __init__(
+        self, folder: Location, gap_days: DataFrame, rule: GapRule = STANDARD_RULE
+    ) -> None:
         super().__init__(folder)
         self._rule = rule
         self._targets = materialize(gap_days.select(*DAY_KEY, "gap_target"))
@@ -63,7 +65,9 @@ class GapMorningJob(FeedJob):
 class TargetAlerts(GapMorningJob):
     """One alert per gap day, for the first delivered bar above the target. It is never undone."""
 
-    def __init__(self, folder: Location, gap_days: DataFrame, rule: GapRule = STANDARD_RULE) -> None:
+    def __init__(
+        self, folder: Location, gap_days: DataFrame, rule: GapRule = STANDARD_RULE
+    ) -> None:
         super().__init__(folder, gap_days, rule)
         schema = """ticker string, trade_date date, gap_target double, alerted_at timestamp_ntz,
             bar_time timestamp_ntz, bar_close double"""
@@ -90,7 +94,9 @@ class TargetAlerts(GapMorningJob):
 class LiveOutcomes(GapMorningJob):
     """The label of every gap day, recounted whenever one of its bars arrives or is corrected."""
 
-    def __init__(self, folder: Location, gap_days: DataFrame, rule: GapRule = STANDARD_RULE) -> None:
+    def __init__(
+        self, folder: Location, gap_days: DataFrame, rule: GapRule = STANDARD_RULE
+    ) -> None:
         super().__init__(folder, gap_days, rule)
         schema = """ticker string, trade_date date, bar_time timestamp_ntz, close_price double,
             fetched_at timestamp_ntz"""

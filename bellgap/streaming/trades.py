@@ -88,7 +88,11 @@ class OpeningGapScan(TradeFeedJob):
     def __init__(self, folder: Location, daily: DataFrame, rule: GapRule = STANDARD_RULE) -> None:
         super().__init__(folder)
         self._rule = rule
-        closes = daily.select(*DAY_KEY, F.col("close_price").alias("pre_close_price"))
+        closes = daily.select(
+            *DAY_KEY,
+            F.col("close_price").alias("pre_close_price"),
+            F.lead("trade_date").over(gaps.ticker_history()).alias("next_date"),
+        )
         self._closes = materialize(closes)
         schema = """ticker string, trade_date date, open_time timestamp_ntz, open_price double,
             pre_close_price double, gap_percent double, gap_target double"""
@@ -106,7 +110,10 @@ class OpeningGapScan(TradeFeedJob):
             F.col("opening.trade_time").alias("open_time"),
             F.col("opening.price").alias("open_price"),
         )
-        days = gaps.with_gap_from_previous_close(join_last_before(openings, self._closes), self._rule)
+        # A close that was superseded before the batch's first date is nobody's previous close.
+        first_date = F.lit(batch.agg(F.min("trade_date")).first()[0])
+        closes = self._closes.where(F.coalesce("next_date", first_date) >= first_date)
+        days = gaps.with_gap_from_previous_close(join_last_before(openings, closes), self._rule)
         signals = gaps.gap_downs(days, self._rule)
         self.watch_list.replace_keys(batch.select(*DAY_KEY), signals, batch_id)
 
