@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from bellgap.settings import UTC_OFFSET
-from bellgap.sources.raw import RAW_TABLES
+from bellgap.sources.raw import RAW_TABLES, raw_schema
 
 DAY = date(2024, 12, 27)
 DAY_BEFORE = date(2024, 12, 26)
@@ -26,9 +27,13 @@ _ARROW_TYPES = {
 
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write rows of a raw table as a Parquet file; columns that a row lacks are null."""
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in RAW_TABLES[table].items()])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(_arrow_table(table, rows), path)
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of a raw table as a DataFrame."""
+    return spark.createDataFrame(_arrow_table(table, rows), raw_schema(table))
 
 
 def write_market(folder: Path, **tables: Iterable[dict]) -> str:
@@ -43,8 +48,11 @@ def local(clock: str, day: date = DAY) -> datetime:
     return datetime.fromisoformat(f"{day} {clock}")
 
 
-def daily(ticker, day, open_price=100.0, close=100.0, volume=1000, fetched=FETCHED, **other) -> dict:
-    return {"ticker": ticker, "trade_date": day, **_values(open_price, close, volume, fetched), **other}
+def daily(
+    ticker, day, open_price=100.0, close=100.0, volume=1000, fetched=FETCHED, **other
+) -> dict:
+    values = _values(open_price, close, volume, fetched)
+    return {"ticker": ticker, "trade_date": day, **values, **other}
 
 
 def history(ticker: str, **columns: Sequence) -> list[dict]:
@@ -63,8 +71,8 @@ def gap_day(ticker: str, open_price: float = 95.0, previous_close: float = 100.0
 
 
 def bar(ticker, clock, close, day=DAY, volume=10, fetched=FETCHED, **other) -> dict:
-    start = local(clock, day) - UTC_OFFSET
-    return {"ticker": ticker, "bar_time_utc": start, **_values(close, close, volume, fetched), **other}
+    values = _values(close, close, volume, fetched)
+    return {"ticker": ticker, "bar_time_utc": local(clock, day) - UTC_OFFSET, **values, **other}
 
 
 def trade(trade_id, ticker, clock, price, quantity=1, day=DAY, received=None) -> dict:
@@ -94,6 +102,11 @@ def listing(*symbols: str | None) -> list[dict]:
     return [{"symbol": symbol} for symbol in symbols]
 
 
+def _arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in RAW_TABLES[table].items()])
+    return pa.Table.from_pylist(list(rows), schema)
+
+
 def _values(open_price, close, volume, fetched) -> dict:
     known = [price for price in (open_price, close) if price is not None]
     return {

@@ -145,7 +145,8 @@ def _trades(draw: random.Random) -> list[dict]:
             draw.choice(VOLUMES + [1] * 10),
             draw.choice(BUSY_DATES + DATES[-3:]),
         )
-        row["received_at"] += timedelta(seconds=draw.choice([0, 1, 600, 900, 901, 200_000, -90_000]))
+        delay = draw.choice([0, 1, 600, 900, 901, 200_000, -90_000])
+        row["received_at"] += timedelta(seconds=delay)
         rows.append(row)
     return rows
 
