@@ -64,7 +64,8 @@ def fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
         .sortWithinPartitions(*DAY_KEY)
         .select(array_to_vector("shape").alias("features"))
     )
-    model = KMeans(k=clusters, seed=0, tol=1e-3).fit(vectors)
+    # The block solver fails when there are fewer distinct shapes than clusters.
+    model = KMeans(k=clusters, seed=0, tol=1e-3, solver="row").fit(vectors)
     centres = {tuple(centre.round(_CENTRE_DIGITS).tolist()) for centre in model.clusterCenters()}
     return sorted(map(list, centres), key=lambda centre: centre[::-1])
 

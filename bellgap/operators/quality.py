@@ -66,7 +66,7 @@ def stale_gaps(days: DataFrame, dates: DataFrame, rule: GapRule = STANDARD_RULE)
 
 def morning_coverage(days: DataFrame, bars: DataFrame, rule: GapRule = STANDARD_RULE) -> DataFrame:
     """How many of each day's morning slots have a close, the longest hole and the first one."""
-    slots = slots_before(min(rule.cutoff, SESSION_CLOSE))
+    slots = _morning_slots(rule)
     covered = (
         grid_bars(bars)
         .where((F.col("slot") < slots) & F.col("close_price").isNotNull())
@@ -92,6 +92,27 @@ def morning_coverage(days: DataFrame, bars: DataFrame, rule: GapRule = STANDARD_
     )
 
 
+def refetch_ranges(
+    coverage: DataFrame, days_apart: int, rule: GapRule = STANDARD_RULE
+) -> DataFrame:
+    """Each ticker's incomplete mornings as date ranges, joining those within `days_apart`."""
+    missing = _morning_slots(rule) - F.col("covered_slots")
+    since_last = F.datediff("trade_date", F.lag("trade_date").over(ticker_history()))
+    return (
+        coverage.where(missing > 0)
+        .withColumn("starts_range", since_last > days_apart)
+        .withColumn("range_no", F.count_if("starts_range").over(ticker_history()))
+        .groupBy("ticker", "range_no")
+        .agg(
+            F.min("trade_date").alias("start_date"),
+            F.date_add(F.max("trade_date"), 1).alias("end_date"),
+            F.count("*").alias("gap_days"),
+            F.sum(missing).alias("missing_slots"),
+        )
+        .drop("range_no")
+    )
+
+
 def reconcile(bars: DataFrame, daily: DataFrame) -> DataFrame:
     """Each ticker-day's session bars, added up and compared with its daily bar."""
     from_bars = {
@@ -152,3 +173,7 @@ def stage_counts(days: DataFrame, bars: DataFrame, rule: GapRule = STANDARD_RULE
         )
         .fillna(0)
     )
+
+
+def _morning_slots(rule: GapRule) -> int:
+    return slots_before(min(rule.cutoff, SESSION_CLOSE))

@@ -1,5 +1,6 @@
 """Single trades. One ticker can hold a large share of them, so none is ever sorted whole."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from bellgap.functions.clock import epoch_seconds, floor_time, is_before, to_loc
 from bellgap.functions.prices import finite, percent_change
 from bellgap.operators.skew import compare_with_previous, hot_keys, salted_join
 from bellgap.settings import STANDARD_RULE, GapRule
+from bellgap.sources.locations import materialize
 
 TICK_BAR_COLUMNS = [*BAR_KEY, *PRICES, "volume", "trades"]
 
@@ -28,10 +30,15 @@ def with_trade_time(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({"trade_time": trade_time, "trade_date": trade_time.cast("date")})
 
 
-def distinct_trades(ticks: DataFrame) -> DataFrame:
+def distinct_trades(ticks: DataFrame, *further_columns: str) -> DataFrame:
     """Each valid trade once, with its local time."""
-    trades = valid_ticks(ticks).select("trade_id", "ticker", "traded_at", "price", "quantity")
-    return with_trade_time(trades.distinct())
+    columns = ["trade_id", "ticker", "traded_at", "price", "quantity", *further_columns]
+    return with_trade_time(valid_ticks(ticks).select(*columns).distinct())
+
+
+def delay() -> Column:
+    """How long after the start of its five-minute bar a trade was received."""
+    return F.col("received_at") - floor_time(F.col("traded_at"))
 
 
 def in_order() -> Column:
@@ -153,6 +160,55 @@ def silences(edges: DataFrame, length: timedelta) -> DataFrame:
     )
 
 
+def lateness(trades: DataFrame, deadlines: Sequence[int]) -> DataFrame:
+    """Per date and deadline in minutes: how many trades a live bar would have had to go without."""
+    counts = (
+        F.struct(
+            F.lit(minutes).alias("deadline_minutes"),
+            F.count("*").alias("trades"),
+            F.count_if(F.col("delay") > F.lit(timedelta(minutes=minutes))).alias("late_trades"),
+        )
+        for minutes in sorted(set(deadlines))
+    )
+    return (
+        trades.withColumn("delay", delay())
+        .groupBy("trade_date")
+        .agg(F.array(*counts).alias("counts"))
+        .select("trade_date", F.inline("counts"))
+        .withColumn("late_share", F.col("late_trades") / F.col("trades"))
+    )
+
+
+def against_provider(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each ticker-day in both sources: the bars each one has, and those that contradict.
+
+    The feed is incomplete, so only a trade outside a bar's range, or more shares than the bar's
+    volume, proves that one of the two is wrong.
+    """
+    feed = five_minute_bars(trades).select(
+        *BAR_KEY,
+        *(F.col(name).alias(f"feed_{name}") for name in ["low_price", "high_price", "volume"]),
+    )
+    provider = bars.select(*BAR_KEY, "low_price", "high_price", "volume", "fetched_at")
+    in_feed, in_provider = F.col("feed_volume").isNotNull(), F.col("fetched_at").isNotNull()
+    too_low = F.col("feed_low_price") < F.col("low_price")
+    too_high = F.col("feed_high_price") > F.col("high_price")
+    return (
+        provider.join(feed, BAR_KEY, "full")
+        .groupBy("ticker", F.col("bar_time").cast("date").alias("trade_date"))
+        .agg(
+            F.count_if(in_feed & in_provider).alias("shared_bars"),
+            F.count_if(~in_feed).alias("provider_only_bars"),
+            F.count_if(~in_provider).alias("feed_only_bars"),
+            F.count_if(too_low | too_high).alias("range_conflicts"),
+            F.count_if(F.col("feed_volume") > F.col("volume")).alias("volume_conflicts"),
+            (F.bool_or(in_feed) & F.bool_or(in_provider)).alias("in_both"),
+        )
+        .where("in_both")
+        .drop("in_both")
+    )
+
+
 def active_tickers(ticks: DataFrame) -> DataFrame:
     """Estimated numbers of tickers trading per slot, day and week.
 

@@ -16,6 +16,9 @@ from bellgap.settings import STANDARD_RULE, GapRule
 
 HORIZONS = (1, 5, 10)
 
+# Losses, in percent of the open, at which a trade is given up. 100 stands for never.
+STOP_PERCENTS = (1, 2, 3, 5, 100)
+
 # Mean factors that are closer than this count as equally good.
 _EQUALLY_GOOD = 1e-9
 
@@ -40,6 +43,36 @@ def morning_trades(days: DataFrame, mornings: DataFrame) -> DataFrame:
     )
 
 
+def stop_loss_results(
+    days: DataFrame, mornings: DataFrame, stop_percents: Sequence[int] = STOP_PERCENTS
+) -> DataFrame:
+    """How the morning trades end if a close so many percent below the open sells them too."""
+    close, open_price = F.col("bar_close"), F.col("open_price")
+
+    def is_stop(percent: Column) -> Column:
+        return close <= open_price * (1 - percent / 100)
+
+    def sale(percent: int) -> Column:
+        price = _exit_price(is_hit() | is_stop(F.lit(percent)))
+        return F.struct(F.lit(percent).alias("stop_percent"), price.alias("bar_close"))
+
+    sales = F.array(*map(sale, sorted(set(stop_percents))))
+    change = percent_change(close, open_price)
+    return (
+        summarize_bars(days, _tradable(mornings), would_hit=F.bool_or(is_hit()), sales=sales)
+        .select("*", F.inline("sales"))
+        .groupBy("stop_percent")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if(is_hit()).alias("target_exits"),
+            F.count_if(~is_hit() & is_stop(F.col("stop_percent"))).alias("stop_exits"),
+            F.count_if(~is_hit() & F.col("would_hit")).alias("hits_given_up"),
+            F.avg(change).alias("mean_return_percent"),
+            F.min(change).alias("worst_return_percent"),
+        )
+    )
+
+
 def equity_curve(trades: DataFrame) -> DataFrame:
     """Compound each date's equally weighted trades, starting from an equity of 1."""
     factor = F.avg(F.try_divide("exit_price", "entry_price"))
@@ -92,8 +125,7 @@ def walk_forward(
 
     def sale(percent: int) -> Column:
         target = gap_target(F.col("open_price"), F.col("pre_close_price"), percent / 100)
-        at_target = earliest("bar_close", "bar_time", where=F.col("bar_close") > target)
-        price = F.coalesce(at_target, F.max_by("bar_close", "bar_time"))
+        price = _exit_price(F.col("bar_close") > target)
         return F.struct(F.lit(percent).alias("target_percent"), price.alias("exit_price"))
 
     weeks = (
@@ -173,3 +205,9 @@ def swing_positions(
 
 def _tradable(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("close_price") > 0)
+
+
+def _exit_price(sells: Column) -> Column:
+    """Aggregates a morning into the close of its first bar that `sells`, else of its last."""
+    first = earliest("bar_close", "bar_time", where=sells)
+    return F.coalesce(first, F.max_by("bar_close", "bar_time"))

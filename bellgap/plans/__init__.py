@@ -11,6 +11,7 @@ from bellgap.plans.daily.jobs import (
     gap_down_streaks,
     gap_outlier_clipping,
     relative_volume,
+    split_adjusted_gaps,
     weekly_gap_metrics,
 )
 from bellgap.plans.downloads.jobs import (
@@ -54,6 +55,7 @@ from bellgap.plans.quality.jobs import (
     bar_validation,
     daily_intraday_reconciliation,
     intraday_coverage,
+    intraday_refetch_ranges,
     stage_row_counts,
     stale_previous_close,
     volume_null_report,
@@ -82,12 +84,15 @@ from bellgap.plans.ticks.jobs import (
     approx_active_tickers,
     bars_5min_from_ticks,
     daily_gaps_from_ticks,
+    feed_lateness_profile,
+    tick_bar_reconciliation,
     tick_first_target_hit,
     tick_price_jumps,
 )
 from bellgap.plans.trading.jobs import (
     gap_equity_curve,
     gap_forward_returns,
+    gap_stop_loss_sweep,
     gap_swing_positions,
     gap_trade_returns,
     walk_forward_target_choice,
@@ -112,6 +117,7 @@ __all__ = [
     "deepest_gaps_per_day",
     "download_error_log",
     "equity_list_export",
+    "feed_lateness_profile",
     "fill_rate_bootstrap",
     "fill_rate_by_gap_and_volume",
     "fill_rate_by_sector_and_cap",
@@ -133,6 +139,7 @@ __all__ = [
     "gap_outlier_clipping",
     "gap_parameter_sweep",
     "gap_report_preview",
+    "gap_stop_loss_sweep",
     "gap_swing_positions",
     "gap_trade_returns",
     "intraday_bar_metrics",
@@ -141,6 +148,7 @@ __all__ = [
     "intraday_coverage",
     "intraday_days_replace",
     "intraday_grid_fill",
+    "intraday_refetch_ranges",
     "intraday_relative_volume",
     "intraday_resample",
     "market_gap_breadth",
@@ -148,8 +156,10 @@ __all__ = [
     "quote_time_to_local",
     "relative_volume",
     "sector_relative_gaps",
+    "split_adjusted_gaps",
     "stage_row_counts",
     "stale_previous_close",
+    "tick_bar_reconciliation",
     "tick_first_target_hit",
     "tick_price_jumps",
     "ticker_attribute_history",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bellgap.columns import DAILY_METRICS, DAY_KEY
-from bellgap.operators import gaps, outliers
+from bellgap.operators import gaps, outliers, splits
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 
@@ -59,3 +59,18 @@ def gap_outlier_clipping(
     what remains until it finds nothing more.
     """
     return outliers.clipped_gaps(Inputs(spark, data_dir).all_days(), deviations)
+
+
+def split_adjusted_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule: GapRule = STANDARD_RULE,
+    tolerance: float = splits.SPLIT_TOLERANCE,
+) -> DataFrame:
+    """Find share splits, and restate every daily bar and its gap in the ticker's latest shares.
+
+    Unadjusted, a split hides that day's true gap and distorts every return measured across it.
+    """
+    bars = splits.with_split_ratio(Inputs(spark, data_dir).daily_bars(), tolerance)
+    return gaps.with_gap(splits.adjust_for_splits(bars), rule)

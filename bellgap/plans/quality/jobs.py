@@ -79,6 +79,17 @@ def intraday_coverage(
     return quality.morning_coverage(inputs.gap_days(), inputs.intraday_bars(), rule)
 
 
+def intraday_refetch_ranges(
+    spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE, days_apart: int = 7
+) -> DataFrame:
+    """Plan the downloads that would complete every gap-down morning, in few requests.
+
+    The provider is asked for one ticker and one range of dates at a time, the end excluded. So
+    incomplete mornings that follow one another within `days_apart` share a row.
+    """
+    return quality.refetch_ranges(intraday_coverage(spark, data_dir, rule=rule), days_apart, rule)
+
+
 def stale_previous_close(
     spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
 ) -> DataFrame:

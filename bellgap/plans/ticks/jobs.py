@@ -1,5 +1,7 @@
 """Jobs over the recorded trade feed. A trade counts once, if its price and quantity are usable."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +52,21 @@ def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row shows that a ticker is covered, so here even unusable trades count.
     """
     return ticks.active_tickers(Inputs(spark, data_dir).raw("trade_ticks"))
+
+
+def feed_lateness_profile(
+    spark: SparkSession, data_dir: str, *, deadlines: Sequence[int] = (6, 10, 15, 30, 60, 1440)
+) -> DataFrame:
+    """Count the trades that live bars would miss under each deadline, in order to choose one.
+
+    A deadline is in minutes from the start of the bar, like `late_after_minutes` of the stream.
+    """
+    trades = ticks.distinct_trades(Inputs(spark, data_dir).raw("trade_ticks"), "received_at")
+    return ticks.lateness(trades, deadlines)
+
+
+def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the provider's five-minute bars against the feed, the only second source of prices."""
+    inputs = Inputs(spark, data_dir)
+    trades = ticks.distinct_trades(inputs.raw("trade_ticks"))
+    return ticks.against_provider(trades, inputs.intraday_bars())

@@ -1,5 +1,7 @@
 """Jobs that turn gap-down days into trades. Costs and slippage are left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bellgap.operators import trading
@@ -15,6 +17,18 @@ def gap_trade_returns(
     return trading.morning_trades(inputs.gap_days(), inputs.morning_bars())
 
 
+def gap_stop_loss_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule: GapRule = STANDARD_RULE,
+    stop_percents: Sequence[int] = trading.STOP_PERCENTS,
+) -> DataFrame:
+    """Weigh what each stop-loss level saves on the gap trades against the hits it gives up."""
+    inputs = Inputs(spark, data_dir, rule)
+    return trading.stop_loss_results(inputs.gap_days(), inputs.morning_bars(), stop_percents)
+
+
 def gap_equity_curve(
     spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
 ) -> DataFrame:

@@ -13,19 +13,26 @@ from bellgap.sources.deliveries import DELIVERIES
 from bellgap.sources.locations import job_folder
 from bellgap.streaming.bars import LiveDailyMetrics, LiveOutcomes, TargetAlerts
 from bellgap.streaming.files import FileIngest, LineIngest
-from bellgap.streaming.trades import FeedSilences, LiveBars, OpeningGapScan
+from bellgap.streaming.trades import (
+    LATE_AFTER_MINUTES,
+    LONGEST_PAUSE_MINUTES,
+    FeedSilences,
+    LiveBars,
+    OpeningGapScan,
+)
 
 
 def stream_bars_from_ticks(
     spark: SparkSession,
     data_dir: str,
     *,
+    late_after_minutes: int = LATE_AFTER_MINUTES,
     inbox_dir: str | None = None,
     deliveries: int = DELIVERIES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build five-minute bars from the live trade feed, setting aside trades that come too late."""
-    job = LiveBars(job_folder(spark, output_dir, "stream_bars_from_ticks"))
+    job = LiveBars(job_folder(spark, output_dir, "stream_bars_from_ticks"), late_after_minutes)
     return job.run(data_dir, inbox_dir, deliveries)
 
 
@@ -48,12 +55,13 @@ def stream_feed_silences(
     spark: SparkSession,
     data_dir: str,
     *,
+    pause_minutes: int = LONGEST_PAUSE_MINUTES,
     inbox_dir: str | None = None,
     deliveries: int = DELIVERIES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Detect halts and feed outages: over 30 minutes of a day in which a ticker did not trade."""
-    job = FeedSilences(job_folder(spark, output_dir, "stream_feed_silences"))
+    job = FeedSilences(job_folder(spark, output_dir, "stream_feed_silences"), pause_minutes)
     return job.run(data_dir, inbox_dir, deliveries)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY
-from bellgap.functions.clock import epoch_seconds, floor_time
+from bellgap.functions.clock import epoch_seconds
 from bellgap.operators import gaps, ticks
 from bellgap.operators.asof import join_last_before
 from bellgap.settings import STANDARD_RULE, GapRule
@@ -16,10 +16,10 @@ from bellgap.sources.store import StoredTable, by_date
 from bellgap.streaming.feed import FeedJob
 
 # A trade is late if it is received more than this long after the start of its bar.
-LATE_AFTER = timedelta(minutes=15)
+LATE_AFTER_MINUTES = 15
 
 # A pause between two trades is a silence if it is longer than this.
-LONGEST_PAUSE = timedelta(minutes=30)
+LONGEST_PAUSE_MINUTES = 30
 
 _TRADE = "struct<trade_time: timestamp_ntz, trade_id: bigint, price: double>"
 
@@ -39,8 +39,14 @@ class LiveBars(TradeFeedJob):
     trade with a wrong clock shut out good ones, and hold back the last bars of the day.
     """
 
-    def __init__(self, folder: Location, disorder: str = "15 minutes") -> None:
+    def __init__(
+        self,
+        folder: Location,
+        late_after_minutes: int = LATE_AFTER_MINUTES,
+        disorder: str = "15 minutes",
+    ) -> None:
         super().__init__(folder)
+        self._deadline = timedelta(minutes=late_after_minutes)
         self._disorder = disorder
         schema = f"""ticker string, bar_time timestamp_ntz, open_price double, high_price double,
             low_price double, close_price double, volume bigint, trades bigint,
@@ -66,10 +72,9 @@ class LiveBars(TradeFeedJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        deadline = floor_time(F.col("traded_at")) + F.lit(LATE_AFTER)
-        trades = batch.withColumn("is_late", F.col("received_at") > deadline)
-        self.late_trades.append(trades.where("is_late"), batch_id)
-        in_time = ticks.with_trade_time(trades.where(~F.col("is_late")))
+        is_late = ticks.delay() > F.lit(self._deadline)
+        self.late_trades.append(batch.where(is_late), batch_id)
+        in_time = ticks.with_trade_time(batch.where(~is_late))
         self.bars.merge(ticks.five_minute_bars(in_time), ticks.merge_bars, batch_id)
 
     def result(self) -> DataFrame:
@@ -128,9 +133,9 @@ class FeedSilences(TradeFeedJob):
     allowed pause. That is enough to find every silence, and does not grow with the trades.
     """
 
-    def __init__(self, folder: Location, longest_pause: timedelta = LONGEST_PAUSE) -> None:
+    def __init__(self, folder: Location, pause_minutes: int = LONGEST_PAUSE_MINUTES) -> None:
         super().__init__(folder)
-        self._longest_pause = longest_pause
+        self._longest_pause = timedelta(minutes=pause_minutes)
         day = "ticker string, trade_date date"
         edges = f"{day}, stretch bigint, first_trade {_TRADE}, last_trade {_TRADE}"
         silences = f"""{day}, silent_from timestamp_ntz, silent_until timestamp_ntz,
