@@ -23,7 +23,7 @@ from tests.markets import (
     lookup,
     october,
 )
-from tests.outputs import csv_records, data_files, stopped_at
+from tests.outputs import csv_records, stopped_at
 
 DAILY_HEADER = "ticker,Date,gap_percent,gap_target,pre_close_price,Open,Close,avg_volume_30"
 
@@ -163,7 +163,10 @@ def test_ingest_reads_a_folder_and_sets_bad_lines_aside(spark, empty_dir, tmp_pa
     # Made-up files, broken on purpose.
     runs = {
         "1": ["A.NS,2024-12-27 09:15:00+00:00,1,2,3,4,IT,Old", "", "A.NS,2024-12-27"],
-        "2": ["A.NS,2024-02-30 09:15:00,,,,,,", 'A.NS,2024-12-27 09:15:00,nan,5,"1,200",4.0,,"N, ""L"""'],
+        "2": [
+            "A.NS,2024-02-30 09:15:00,,,,,,",
+            'A.NS,2024-12-27 09:15:00,nan,5,"1,200",4.0,,"N, ""L"""',
+        ],
     }
     for run, lines in runs.items():
         (tmp_path / "runs" / run).mkdir(parents=True)

@@ -78,7 +78,8 @@ def test_report_shows_the_first_win_or_the_closest_miss(spark, mornings, tmp_pat
 
 
 def test_every_gap_day_that_the_report_drops_has_a_reason(spark, mornings):
-    assert dict(plans.unreported_gap_days(spark, mornings).select("ticker", "reason").collect()) == {
+    dropped = plans.unreported_gap_days(spark, mornings)
+    assert dict(dropped.select("ticker", "reason").collect()) == {
         "ALLWIN.NS": "all_win",
         "EQUAL.NS": "no_close_below",
         "ROUNDED.NS": "rounded_win",
@@ -170,8 +171,9 @@ def test_chain_resumes_without_redoing_finished_stages(spark, unruly_dir, tmp_pa
 
 
 def test_chain_redoes_only_what_a_changed_rule_affects(spark, mornings, tmp_path):
-    def run(**rule):
-        report = plans.gap_fill_end_to_end(spark, mornings, rule=GapRule(**rule), output_dir=tmp_path)
+    def run(**settings):
+        rule = GapRule(**settings)
+        report = plans.gap_fill_end_to_end(spark, mornings, rule=rule, output_dir=tmp_path)
         return dict(report.select("ticker", "final_outcome").collect())
 
     metrics = tmp_path / "gap_fill_end_to_end" / "daily" / "metrics"
