@@ -28,7 +28,7 @@ def format_time(value: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
 def parse_count(text: Column) -> Column:

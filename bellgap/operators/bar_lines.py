@@ -1,6 +1,6 @@
 """From the lines of saved five-minute CSV files to typed bars, rejected lines and a ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.columns import ATTRIBUTES, BAR_KEY
@@ -21,9 +21,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A number that cannot be read becomes null and never costs the line. Times are local already;
     whatever follows their seconds is a zone suffix that must not be trusted.
     """
-    # Behind a generator the line is parsed once; filters would otherwise repeat it per field.
-    record = F.inline(F.array(F.from_csv("line_text", _RECORD, _RECORD_OPTIONS)))
-    fields = lines.select(*LINE_KEY, "line_text", record).withColumnRenamed("bar_time", "time_text")
+    fields = (
+        lines.withColumn("record", _once(F.from_csv("line_text", _RECORD, _RECORD_OPTIONS)))
+        .select(*LINE_KEY, "line_text", "record.*")
+        .withColumnRenamed("bar_time", "time_text")
+    )
     ticker, time_text = F.col("ticker"), F.col("time_text")
     reason = (
         F.when(is_blank(F.col("line_text")), "blank")
@@ -33,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("bar_time").isNull(), "bad_time")
     )
     typed = {
-        "bar_time": parse_time(F.substring(time_text, 1, TIME_TEXT_LENGTH)),
+        "bar_time": _once(parse_time(F.substring(time_text, 1, TIME_TEXT_LENGTH))),
         **{name: parse_price(F.col(name)) for name in ["open_price", "close_price"]},
         **{name: parse_count(F.col(name)) for name in ["volume", "market_cap"]},
     }
@@ -95,3 +97,8 @@ def archive_bars(saved: DataFrame, downloaded: DataFrame) -> DataFrame:
         .unionByName(only_saved, allowMissingColumns=True)
         .select(*BAR_KEY, "trade_date", *values, "origin")
     )
+
+
+def _once(value: Column) -> Column:
+    """A costly value behind a generator, so that later filters cannot each compute it again."""
+    return F.explode(F.array(value))

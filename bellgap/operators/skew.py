@@ -50,10 +50,13 @@ def compare_with_previous(
     """
     row = F.struct(*(name for name in rows.columns if name != key))
     in_range = Window.partitionBy("range_no", key).orderBy(*order)
+    tasks = shuffle_tasks(rows.sparkSession)
     inside = (
         rows.withColumn("source_no", F.spark_partition_id())
-        .repartitionByRange(key, *order, "source_no")
+        .repartitionByRange(tasks, key, *order, "source_no")
         .withColumn("range_no", F.spark_partition_id())
+        # Hand each range on as it is. The window would hash them, and pile some onto one task.
+        .repartitionById(tasks, "range_no")
         .withColumn("previous", F.lag(row).over(in_range))
         .withColumn("is_last", F.lead(F.lit(False), default=True).over(in_range))
     )

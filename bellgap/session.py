@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages. Keep their generated code, also across restarts of a stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # No stream waits for the watermark to emit rows, so state can be evicted with the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

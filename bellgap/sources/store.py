@@ -101,12 +101,20 @@ class StoredTable:
             self.replace_parts(parts, combine(self.read(parts).unionByName(rows)), batch_id)
         return parts
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the only rows of the given keys; a key that has none left is deleted."""
-        parts = self.parts_of(keys)
-        if parts:
-            others = self.read(parts).join(keys.distinct(), keys.columns, "left_anti")
-            self.replace_parts(parts, others.unionByName(rows.select(*others.columns)), batch_id)
+    def replace_keys(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        parts: Sequence[str] | None = None,
+    ) -> None:
+        """Make `rows` the only rows of the given keys; a key that has none left is deleted.
+
+        Old rows are looked for in `parts`, by default in those that the keys belong in.
+        """
+        parts = self.parts_of(keys) if parts is None else parts
+        others = self.read(parts).join(keys.distinct(), keys.columns, "left_anti")
+        self.replace_parts(parts, others.unionByName(rows.select(*others.columns)), batch_id)
 
     def replace_parts(
         self, parts: Sequence[str], rows: DataFrame, batch_id: int | None = None

@@ -10,14 +10,15 @@ from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import Location, materialize
 from bellgap.sources.raw import raw_schema
 from bellgap.sources.store import StoredTable, by_date, by_month
-from bellgap.streaming.feed import FeedJob, cached
+from bellgap.streaming.feed import FeedJob
 
 
 class LiveDailyMetrics(FeedJob):
     """Gap, target and mean volume of every daily bar.
 
     A correction may come weeks late and changes the rows after it too. So the bars are kept in the
-    table itself instead of in the stream's state, and a ticker is redone from its earliest change.
+    table itself instead of in the stream's state, and a batch's tickers are redone from its
+    earliest month on.
     """
 
     source = "daily_bars"
@@ -29,13 +30,19 @@ class LiveDailyMetrics(FeedJob):
             gap_target double, avg_volume_30 double"""
         self.metrics = StoredTable(folder / "metrics", schema, by_month(), DAY_KEY)
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return fetches.latest_daily_bars(batch).select(*batch.columns)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.groupBy("ticker").agg(F.min("trade_date").alias("changed_from"))
+        first_month = min(self.metrics.parts_of(batch))
+        touched = batch.select("ticker").distinct()
         known = self.metrics.read().join(touched, "ticker").select(*batch.columns)
-        bars = fetches.latest_daily_bars(known.unionByName(batch))
-        days = gaps.with_average_volume(gaps.with_gap(bars.join(touched, "ticker"), self._rule))
-        with cached(days.where(F.col("trade_date") >= F.col("changed_from"))) as changed:
-            self.metrics.replace_keys(changed.select(*DAY_KEY), changed, batch_id)
+        # Each side has a bar at most once, so a single shuffle can serve the merge and the windows.
+        bars = fetches.latest_daily_bars(known.unionByName(batch).repartition("ticker"))
+        days = gaps.with_average_volume(gaps.with_gap(bars, self._rule))
+        months = [month for month in self.metrics.parts() if month >= first_month]
+        redone = days.where(F.col("trade_date") >= first_month)
+        self.metrics.replace_keys(touched, redone, batch_id, parts=months)
 
     def result(self) -> DataFrame:
         return self.metrics.read().select(*DAY_KEY, *DAILY_METRICS)
@@ -71,21 +78,23 @@ class TargetAlerts(GapMorningJob):
         super().__init__(folder, gap_days, rule)
         schema = """ticker string, trade_date date, gap_target double, alerted_at timestamp_ntz,
             bar_time timestamp_ntz, bar_close double"""
-        self.alerts = StoredTable(folder / "alerts", schema, by_date(), DAY_KEY)
+        self.alerts = StoredTable(folder / "alerts", schema, by_month(), DAY_KEY)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return super().prepare(feed).where(F.col("close_price") > F.col("gap_target"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def condense(self, batch: DataFrame) -> DataFrame:
         delivery = F.struct(
             F.col("fetched_at").alias("alerted_at"),
             "bar_time",
             F.col("close_price").alias("bar_close"),
             "gap_target",
         )
-        first = batch.groupBy(*DAY_KEY).agg(F.min(delivery).alias("hit")).select(*DAY_KEY, "hit.*")
+        return batch.groupBy(*DAY_KEY).agg(F.min(delivery).alias("hit")).select(*DAY_KEY, "hit.*")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         raised = self.alerts.read(self.alerts.parts_of(batch))
-        self.alerts.append(first.join(raised, DAY_KEY, "left_anti"), batch_id)
+        self.alerts.append(batch.join(raised, DAY_KEY, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

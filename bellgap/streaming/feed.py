@@ -2,8 +2,6 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,15 +13,6 @@ from bellgap.sources.raw import raw_schema, read_raw
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several writes use them. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class FeedJob(ABC):
     """Keeps stored tables current from a stream of raw rows.
 
@@ -47,9 +36,13 @@ class FeedJob(ABC):
         """The part of the work that runs on the stream itself."""
         return feed
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce a batch of prepared rows to what `store` needs. Only that is kept in memory."""
+        return batch
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of prepared rows to the job's tables."""
+        """Write one condensed batch, which is never empty, to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -64,8 +57,14 @@ class FeedJob(ABC):
         """Start the job on any stream of `source` rows, with a trigger of the caller's choice."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.store(batch, batch_id)
+            # Several writes use these rows. Blocks that are lost meanwhile are computed again.
+            rows = self.condense(batch).persist()
+            try:
+                # Unlike `isEmpty`, counting runs every partition, which the stream's state needs.
+                if rows.count():
+                    self.store(rows, batch_id)
+            finally:
+                rows.unpersist()
 
         return (
             self.prepare(feed)

@@ -9,7 +9,7 @@ from bellgap.sources import csv_files
 from bellgap.sources.locations import Location
 from bellgap.sources.raw import raw_schema
 from bellgap.sources.store import StoredTable, by_month, undivided
-from bellgap.streaming.feed import FeedJob, cached
+from bellgap.streaming.feed import FeedJob
 
 
 class LineIngest(FeedJob):
@@ -33,8 +33,8 @@ class LineIngest(FeedJob):
         """Files arrive whole, and in no particular order."""
         return F.pmod(F.xxhash64("file_path"), F.lit(deliveries))
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return bar_lines.parse_lines(feed)
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return bar_lines.parse_lines(batch)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.bars.append(bar_lines.accepted_lines(batch), batch_id)
@@ -54,6 +54,5 @@ class FileIngest(LineIngest):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return csv_files.locate_lines(feed)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(bar_lines.parse_lines(csv_files.number_lines(batch))) as parsed:
-            super().store(parsed, batch_id)
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return super().condense(csv_files.number_lines(batch))

@@ -143,12 +143,13 @@ class FeedSilences(TradeFeedJob):
         self.edges = StoredTable(folder / "edges", edges, by_date(), ["ticker", "stretch"])
         self.silences = StoredTable(folder / "silences", silences, by_date(), ["ticker"])
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return ticks.stretch_edges(batch, self._longest_pause)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new_edges = ticks.stretch_edges(batch, self._longest_pause)
-        dates = self.edges.merge(new_edges, ticks.merge_edges, batch_id)
-        if dates:
-            silences = ticks.silences(self.edges.read(dates), self._longest_pause)
-            self.silences.replace_parts(dates, silences, batch_id)
+        dates = self.edges.merge(batch, ticks.merge_edges, batch_id)
+        silences = ticks.silences(self.edges.read(dates), self._longest_pause)
+        self.silences.replace_parts(dates, silences, batch_id)
 
     def result(self) -> DataFrame:
         return self.silences.read().drop("trade_date")
