@@ -65,9 +65,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     """Add an option for an argument annotated as `T`, `T | None` or `Sequence[T]`."""
-    kind = (get_args(annotation) or [annotation])[0]
+    option, kind = f"--{name.replace('_', '-')}", (get_args(annotation) or [annotation])[0]
+    if kind is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+        return
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        option,
         type=kind.fromisoformat if kind in (date, datetime, time) else kind,
         nargs="+" if get_origin(annotation) is Sequence else None,
         default=default,

@@ -19,7 +19,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's typed fields, and the `reason` why it is not a bar, null if it is one.
 
     A number that cannot be read becomes null and never costs the line. Times are local already;
-    whatever follows their seconds is a zone suffix that must not be trusted.
+    whatever follows their seconds is a zone suffix that must not be trusted. Only lines that are
+    not bars keep their `line_text`.
     """
     fields = (
         lines.withColumn("record", _once(F.from_csv("line_text", _RECORD, _RECORD_OPTIONS)))
@@ -42,6 +43,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         fields.withColumns(typed)
         .withColumns({"trade_date": F.col("bar_time").cast("date"), "reason": reason})
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
         .drop("time_text", "malformed")
     )
 

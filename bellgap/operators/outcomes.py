@@ -94,12 +94,12 @@ def day_outcomes(days: DataFrame, mornings: DataFrame) -> DataFrame:
     )
 
 
-def report_rows(days: DataFrame, mornings: DataFrame) -> DataFrame:
+def report_rows(days: DataFrame, mornings: DataFrame, rule: GapRule = STANDARD_RULE) -> DataFrame:
     """The main report: one bar per mixed day and per lost day.
 
     A mixed day shows its earliest close above the target. A lost day shows its highest close
-    below the target, the earliest of equals. A day that won from its first bar on is left out,
-    as is one with no bar to show; `unreported_days` accounts for both.
+    below the target, the earliest of equals. A day with only winning bars is left out unless the
+    rule asks for it, as is one with no bar to show; `unreported_days` accounts for both.
     """
     close, target = F.col("bar_close"), F.col("gap_target")
     bar = F.struct("bar_time", *SHOWN_VALUES, *ATTRIBUTES).alias("bar")
@@ -111,7 +111,8 @@ def report_rows(days: DataFrame, mornings: DataFrame) -> DataFrame:
         best_below=F.min_by(bar, F.when(close < target, F.struct(-close, "bar_time"))),
     )
     outcome, first_above, best_below = map(F.col, ["final_outcome", "first_above", "best_below"])
-    shown = F.when(outcome == MIXED, first_above).when(outcome == LOSE, best_below)
+    won = [MIXED, WIN] if rule.report_all_win else [MIXED]
+    shown = F.when(outcome.isin(won), first_above).when(outcome == LOSE, best_below)
     return (
         summary.withColumn("final_outcome", day_outcome(F.col("win_bars"), F.col("lose_bars")))
         .withColumn("bar", shown)
@@ -173,7 +174,7 @@ def unreported_days(days: DataFrame, bars: DataFrame, rule: GapRule = STANDARD_R
     reason = (
         F.when(F.col("day_bars") == 0, "no_bars")
         .when(F.col("morning_bars") == 0, "no_morning_bars")
-        .when(wins == F.col("morning_bars"), "all_win")
+        .when((wins == F.col("morning_bars")) & F.lit(not rule.report_all_win), "all_win")
         .when((wins > 0) & (F.col("above") == 0), "rounded_win")
         .when((wins == 0) & (F.col("below") == 0), "no_close_below")
     )
@@ -182,19 +183,17 @@ def unreported_days(days: DataFrame, bars: DataFrame, rule: GapRule = STANDARD_R
     )
 
 
-def days_affected(daily_fetches: DataFrame, is_new: Column, new_mornings: DataFrame) -> DataFrame:
-    """The ticker-days whose outcome new daily fetches and new morning bars can change.
+def days_affected(all_days: DataFrame, is_new: Column, new_mornings: DataFrame) -> DataFrame:
+    """The days whose outcome can change through daily bars that are new, or new morning bars.
 
     A daily bar also supplies the previous close of its ticker's next bar.
     """
+    with_new_bars = new_mornings.groupBy(*DAY_KEY).agg(F.lit(True).alias("has_new_bars"))
     return (
-        daily_fetches.groupBy(*DAY_KEY)
-        .agg(F.bool_or(is_new).alias("changed"))
-        .withColumn("affected", F.col("changed") | F.lag("changed").over(ticker_history()))
-        .where("affected")
-        .select(*DAY_KEY)
-        .unionByName(new_mornings.select(*DAY_KEY))
-        .distinct()
+        all_days.withColumn("has_new_gap", is_new | F.lag(is_new).over(ticker_history()))
+        .join(with_new_bars, DAY_KEY, "left")
+        .where(F.col("has_new_gap") | F.col("has_new_bars"))
+        .select(*all_days.columns)
     )
 
 

@@ -8,7 +8,7 @@ from bellgap.operators import bar_lines, quality
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.journal import report_figures
-from bellgap.sources.locations import job_folder, materialize
+from bellgap.sources.locations import job_folder
 from bellgap.sources.parquet import write_table
 
 
@@ -17,7 +17,8 @@ def bar_validation(
 ) -> DataFrame:
     """Split daily and five-minute bars into clean tables and a quarantine of impossible ones.
 
-    Returns one row for each rule that a quarantined bar breaks.
+    The clean tables are the folders `status=clean` of `daily` and `intraday`, so that each bar is
+    checked and written in one pass. Returns one row for each rule that a quarantined bar breaks.
     """
     inputs = Inputs(spark, data_dir)
     values = [*PRICES, "volume"]
@@ -26,12 +27,13 @@ def bar_validation(
         "intraday": inputs.intraday_bars().select(*BAR_KEY, "trade_date", *values),
     }
     folder = job_folder(spark, output_dir, "bar_validation")
-    is_sound = F.size("broken_rules") == 0
+    status = F.when(F.size("broken_rules") == 0, "clean").otherwise("broken")
     broken = {}
     for kind, bars in tables.items():
-        checked = materialize(quality.with_broken_rules(bars))
-        write_table(checked.where(is_sound).drop("broken_rules"), folder / f"clean_{kind}_bars")
-        broken[kind] = checked.where(~is_sound).withColumn("bar_kind", F.lit(kind))
+        checked = quality.with_broken_rules(bars).withColumn("status", status)
+        stored = write_table(checked, folder / kind, partition_by=["status"])
+        unsound = stored.where(F.col("status") == "broken").drop("status")
+        broken[kind] = unsound.withColumn("bar_kind", F.lit(kind))
 
     daily = broken["daily"].withColumn("bar_time", F.col("trade_date").cast("timestamp_ntz"))
     quarantine = write_table(daily.unionByName(broken["intraday"]), folder / "quarantine")

@@ -123,7 +123,8 @@ def ticker_day_lookup(
 
 def build_report(metrics: DataFrame, bars: DataFrame, rule: GapRule = STANDARD_RULE) -> DataFrame:
     """The report's rows, from daily metrics and five-minute bars with company attributes."""
-    return outcomes.report_rows(gaps.gap_downs(metrics, rule), outcomes.morning_bars(bars, rule))
+    days, mornings = gaps.gap_downs(metrics, rule), outcomes.morning_bars(bars, rule)
+    return outcomes.report_rows(days, mornings, rule)
 
 
 def save_report(report: DataFrame, folder: Location) -> DataFrame:

@@ -88,25 +88,26 @@ class OutcomeTable(StoredTable):
 
     def build(self, daily: DataFrame, intraday: DataFrame) -> None:
         """Start the table afresh from rows of `daily_bars` and `intraday_bars`."""
-        self.overwrite(self._outcomes(self._gap_days(daily), intraday))
+        days = gaps.with_gap(fetches.latest_daily_bars(daily), self._rule)
+        self.overwrite(self._outcomes(gaps.gap_downs(days, self._rule), intraday))
 
     def refresh(self, daily: DataFrame, intraday: DataFrame, since: datetime) -> None:
         """Recompute the days that the fetches from `since` on can affect, and no others."""
         is_new = _fetched_since(since)
         new_bars = fetches.with_local_time(intraday.where(is_new))
         new_mornings = outcomes.morning_bars(new_bars, self._rule)
-        affected = materialize(outcomes.days_affected(daily, is_new, new_mornings))
-        histories = daily.join(affected.select("ticker").distinct(), "ticker")
-        days = materialize(self._gap_days(histories).join(affected, DAY_KEY))
-        self.replace_keys(affected, self._outcomes(days, fetches.fetches_of_days(intraday, days)))
+        tickers = daily.where(is_new).select("ticker").union(new_bars.select("ticker")).distinct()
+        days = gaps.with_gap(fetches.latest_daily_bars(daily).join(tickers, "ticker"), self._rule)
+        affected = outcomes.days_affected(days, is_new, new_mornings)
+        affected = materialize(affected.select(*DAY_KEY, "gap_percent", "gap_target"))
 
-    def _gap_days(self, daily: DataFrame) -> DataFrame:
-        days = gaps.with_gap(fetches.latest_daily_bars(daily), self._rule)
-        return gaps.gap_downs(days, self._rule).select(*DAY_KEY, "gap_target")
+        gap_days = gaps.gap_downs(affected, self._rule)
+        their_bars = fetches.fetches_of_days(intraday, gap_days)
+        self.replace_keys(affected.select(*DAY_KEY), self._outcomes(gap_days, their_bars))
 
-    def _outcomes(self, days: DataFrame, intraday: DataFrame) -> DataFrame:
+    def _outcomes(self, gap_days: DataFrame, intraday: DataFrame) -> DataFrame:
         mornings = outcomes.morning_bars(fetches.latest_intraday_bars(intraday), self._rule)
-        return outcomes.day_outcomes(days, mornings)
+        return outcomes.day_outcomes(gap_days, mornings)
 
 
 def _fetched_since(since: datetime) -> Column:

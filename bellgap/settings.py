@@ -28,12 +28,14 @@ class GapRule:
         band_high: Shallowest gap that counts, in percent of the previous close.
         target_fraction: Share of the gap still open at the target; 0.2 means four fifths refilled.
         cutoff: Only bars strictly before this local time belong to the morning.
+        report_all_win: Whether the main report also shows days on which every morning bar wins.
     """
 
     band_low: float = -8.0
     band_high: float = -2.0
     target_fraction: float = 0.2
     cutoff: time = time(12, 30)
+    report_all_win: bool = False
 
     def __post_init__(self) -> None:
         if self.band_low > self.band_high:

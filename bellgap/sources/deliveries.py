@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bellgap.functions.clock import moment
 from bellgap.sources.journal import Progress
 from bellgap.sources.locations import Location
+from bellgap.sources.parquet import write_table
 
 DELIVERIES = 3
 
@@ -37,8 +38,7 @@ def land_deliveries(
     """
     waiting = job_folder / "waiting"
     numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-    writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    Progress(job_folder).run("split", lambda: writer.partitionBy("delivery").parquet(waiting.uri))
+    Progress(job_folder).run("split", lambda: write_table(numbered, waiting, ["delivery"]))
     for name in waiting.names("delivery=*"):
         landed = inbox / name.replace("=", "-")
         (waiting / name).move_to(landed)

@@ -13,9 +13,10 @@ def read_table(table: Location, schema: StructType) -> DataFrame:
     return table.spark.read.schema(schema).parquet(table.uri).select(*schema.names)
 
 
-def write_table(rows: DataFrame, table: Location) -> DataFrame:
+def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table with `rows`."""
-    rows.write.mode("overwrite").parquet(table.uri)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(table.uri)
     return read_table(table, rows.schema)
 
 

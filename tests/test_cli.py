@@ -20,6 +20,7 @@ def test_options_take_the_types_of_the_jobs_arguments():
     arguments = ["intraday_bars_backfill", "raw", "--ranges", "4", "--redo", "2024-12-27"]
     options = build_parser().parse_args(arguments)
     assert (options.ranges, options.redo, options.output_dir) == (4, [date(2024, 12, 27)], None)
+    assert build_parser().parse_args(["gap_fill_report", "raw", "--report-all-win"]).report_all_win
 
 
 def test_a_job_runs_under_the_given_rule_and_saves_its_result(spark, market, tmp_path):

@@ -183,6 +183,7 @@ def test_chain_redoes_only_what_a_changed_rule_affects(spark, mornings, tmp_path
     wider = run(cutoff=time(13), band_high=-1.0)
     assert (wider["CUTOFF.NS"], wider["OUTSIDE.NS"]) == ("Win", "lose")
     assert data_files(metrics) == before
+    assert run(report_all_win=True)["ALLWIN.NS"] == "win"
     assert run(target_fraction=0.5)["LOST.NS"] == "Win"
 
 

@@ -143,8 +143,8 @@ def test_validation_puts_every_bar_into_a_clean_table_or_the_quarantine(spark, m
         ("intraday", "missing_price"),
     ]
     for table, tickers in {
-        "clean_daily_bars": ["GOOD.NS"],
-        "clean_intraday_bars": ["GOOD.NS"],
+        "daily/status=clean": ["GOOD.NS"],
+        "intraday/status=clean": ["GOOD.NS"],
         "quarantine": ["BAD.NS", "BAD.NS"],
     }.items():
         stored = spark.read.parquet(str(tmp_path / "bar_validation" / table))

@@ -61,14 +61,17 @@ def _fetch_times(draw: random.Random, day: date) -> list[datetime]:
 
 def _equities(draw: random.Random) -> list[dict]:
     names = [None, "", " padded ", 'Quote "Q", Ltd', "two\nlines", "back\\slash", "जोरवे", "#1"]
+    names += ["one\rline", "two\r\nlines", "end\r", '"', '""', '\\"', "a\0b"]
+    odd_symbols = [None, "", "  ", "\t", "NOBARS", "A.NS", "null", "symbol", *names[2:]]
     return [
         {
             "symbol": symbol,
             "company_name": draw.choice(names),
             "series": draw.choice([None, "EQ", "BE"]),
-            "face_value": draw.choice([None, 0.1, 10.0, 1e-9]),
+            "face_value": draw.choice([None, 0.1, 10.0, 1e-9, math.nan, math.inf]),
+            "security_code": draw.choice(names),
         }
-        for symbol in [*SYMBOLS, *SYMBOLS[:3], None, "", "  ", "\t", "NOBARS", "A.NS", "null"]
+        for symbol in [*SYMBOLS, *SYMBOLS[:3], *odd_symbols]
     ]
 
 
