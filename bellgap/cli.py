@@ -23,12 +23,16 @@ JOBS: dict[str, Callable] = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job named in `arguments`, show or save its result, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job = JOBS[options.pop("job")]
     data_dir, save_to = options.pop("data_dir"), options.pop("save_to")
     if "rule" in inspect.signature(job).parameters:
         rule = {field.name: options.pop(field.name) for field in fields(GapRule)}
-        options["rule"] = GapRule(**rule)
+        try:
+            options["rule"] = GapRule(**rule)
+        except ValueError as error:
+            parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bellgap").setLevel(logging.INFO)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellgap.columns import ATTRIBUTES, BAR_KEY
+from bellgap.columns import ATTRIBUTES, BAR_KEY, PRICES
 from bellgap.functions.text import TIME_TEXT_LENGTH, is_blank, parse_count, parse_price, parse_time
 from bellgap.sources.csv_files import BAR_LAYOUT, CSV_DIALECT
 
@@ -92,13 +92,16 @@ def merge_ledgers(entries: DataFrame) -> DataFrame:
 
 def archive_bars(saved: DataFrame, downloaded: DataFrame) -> DataFrame:
     """Saved and downloaded bars as one table. Where both have a bar, the download wins whole."""
-    values = ["open_price", "high_price", "low_price", "close_price", "volume"]
-    only_saved = saved.join(downloaded, BAR_KEY, "left_anti").withColumn("origin", F.lit("csv"))
-    return (
-        downloaded.withColumn("origin", F.lit("download"))
-        .unionByName(only_saved, allowMissingColumns=True)
-        .select(*BAR_KEY, "trade_date", *values, "origin")
-    )
+    values = [*PRICES, "volume"]
+
+    def side(bars: DataFrame, origin: str) -> DataFrame:
+        bar = F.struct("trade_date", *values, F.lit(origin).alias("origin"))
+        return bars.select(*BAR_KEY, bar.alias(origin))
+
+    unknown = F.lit(None).cast("double")
+    saved = saved.withColumns({"high_price": unknown, "low_price": unknown})
+    both = side(downloaded, "download").join(side(saved, "csv"), BAR_KEY, "full")
+    return both.withColumn("bar", F.coalesce("download", "csv")).select(*BAR_KEY, "bar.*")
 
 
 def _once(value: Column) -> Column:

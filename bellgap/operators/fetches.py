@@ -35,8 +35,8 @@ def latest_daily_bars(fetches: DataFrame) -> DataFrame:
 
 def latest_intraday_bars(fetches: DataFrame, offset: timedelta = UTC_OFFSET) -> DataFrame:
     """One row per ticker and local bar time, from its latest fetch; `raw_rows` as above."""
-    bars = fetches.groupBy("ticker", "bar_time_utc").agg(*_latest_fetch())
-    return with_local_time(with_finite_prices(bars), offset)
+    bars = with_local_time(fetches, offset).groupBy(*BAR_KEY).agg(*_latest_fetch())
+    return with_finite_prices(bars).withColumn("trade_date", F.col("bar_time").cast("date"))
 
 
 def fetches_of_days(fetches: DataFrame, days: DataFrame) -> DataFrame:

@@ -105,11 +105,10 @@ def first_target_trades(
     The feed is first cut down to the mornings of gap days. Two aggregations over those then take
     the place of a running total: one finds the trade, the other counts.
     """
-    ticks = ticks.where(is_before(to_local(F.col("traded_at")), rule.cutoff))
-    hot = hot_keys(with_trade_time(ticks), DAY_KEY)
-    targets = days.select(*DAY_KEY, "gap_target")
-    trades = distinct_trades(ticks).drop("traded_at")
-    trades = materialize(salted_join(trades, targets, hot, "trade_id"))
+    mornings = with_trade_time(ticks).where(is_before(F.col("trade_time"), rule.cutoff))
+    hot = hot_keys(mornings, DAY_KEY)
+    on_gap_days = salted_join(mornings, days.select(*DAY_KEY, "gap_target"), hot, "trade_id")
+    trades = materialize(distinct_trades(on_gap_days, "gap_target").drop("traded_at"))
     first_above = F.min(F.when(F.col("price") > F.col("gap_target"), in_order()))
     hits = trades.groupBy(*DAY_KEY).agg(first_above.alias("hit"))
     is_earlier = F.col("hit").isNull() | (in_order() < F.col("hit"))

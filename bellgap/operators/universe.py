@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import ATTRIBUTES, BAR_KEY, require_columns
 from bellgap.functions.text import is_blank
+from bellgap.operators.attributes import latest_lookups, successful
 from bellgap.settings import HISTORY_MONTHS, TICKER_SUFFIX
 
 
@@ -29,19 +30,17 @@ def only_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
 
 def recent_history(daily: DataFrame, months: int = HISTORY_MONTHS) -> DataFrame:
     """The rows dated at most `months` calendar months before the table's last date."""
-    first_date = daily.agg(F.add_months(F.max("trade_date"), -months)).scalar()
-    return daily.where(F.col("trade_date") >= first_date)
+    return daily.where(_is_recent(daily, months))
 
 
-def served_tickers(listed: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Listed tickers with the attributes of their latest lookup, if any, unless that failed."""
-    looked_up = listed.join(lookups, "ticker", "left")
-    return looked_up.where(F.col("fetch_error").isNull()).select("ticker", *ATTRIBUTES)
+def with_latest_lookup(listed: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The five-minute job's `roster`: each listed ticker with its latest lookup, if it has one."""
+    return listed.select("ticker").join(latest_lookups(lookups), "ticker", "left")
 
 
-def bars_with_attributes(bars: DataFrame, served: DataFrame) -> DataFrame:
-    """The five-minute bars of served tickers, each with its company's attributes."""
-    return bars.join(served, "ticker").select(
+def bars_with_attributes(bars: DataFrame, roster: DataFrame) -> DataFrame:
+    """The bars of the roster's tickers with their attributes, except where the lookup failed."""
+    return bars.join(successful(roster), "ticker").select(
         *BAR_KEY, "open_price", "close_price", "volume", *ATTRIBUTES, "trade_date"
     )
 
@@ -52,12 +51,12 @@ def tickers_without_bars(listed: DataFrame, bars: DataFrame) -> DataFrame:
     return missing.select("ticker", F.lit("no_bars").alias("reason"))
 
 
-def skipped_tickers(listed: DataFrame, bars: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Listed tickers that the five-minute job writes nothing for, once per reason."""
-    failed = only_listed(lookups.where(F.col("fetch_error").isNotNull()), listed).select(
+def skipped_tickers(roster: DataFrame, bars: DataFrame) -> DataFrame:
+    """The tickers that the five-minute job writes nothing for, once per reason."""
+    failed = roster.where(F.col("fetch_error").isNotNull()).select(
         "ticker", F.lit("lookup_failed").alias("reason"), F.col("fetch_error").alias("detail")
     )
-    return failed.unionByName(tickers_without_bars(listed, bars), allowMissingColumns=True)
+    return failed.unionByName(tickers_without_bars(roster, bars), allowMissingColumns=True)
 
 
 def download_problems(
@@ -75,11 +74,10 @@ def download_problems(
             listed.select("ticker", F.lit(True).alias("listed")),
             last_dates,
             intraday.groupBy("ticker").agg(F.bool_or(in_range).alias("has_intraday")),
-            lookups.select("ticker", F.lit(True).alias("looked_up"), "fetch_error"),
+            latest_lookups(lookups).select("ticker", F.lit(True).alias("looked_up"), "fetch_error"),
         ]
     )
-    first_date = daily.agg(F.add_months(F.max("trade_date"), -months)).scalar()
-    facts = facts.withColumn("has_daily", F.col("trade_date") >= first_date).fillna(False)
+    facts = facts.withColumn("has_daily", _is_recent(daily, months)).fillna(False)
     is_listed = F.col("listed")
     problems = {
         "not_listed": ~is_listed,
@@ -95,6 +93,10 @@ def download_problems(
     )
 
 
+def _is_recent(daily: DataFrame, months: int) -> Column:
+    return F.col("trade_date") >= daily.agg(F.add_months(F.max("trade_date"), -months)).scalar()
+
+
 def _facts_per_ticker(tables: Iterable[DataFrame]) -> DataFrame:
     """Put tables with one row per ticker side by side: a full outer join in a single shuffle."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

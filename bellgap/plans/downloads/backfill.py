@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY
 from bellgap.functions.clock import on_local_dates
-from bellgap.operators import attributes, fetches, universe
+from bellgap.operators import fetches, universe
 from bellgap.plans.downloads.skipped import log_skipped
 from bellgap.sources.journal import Journal
 from bellgap.sources.locations import Location, materialize
@@ -31,8 +31,7 @@ def backfill_bars(
     The journal maps each finished date to its range. A range is entered only after it has been
     written, and writing a date replaces it, so a stop at any point neither loses nor doubles a bar.
     """
-    lookups = attributes.latest_lookups(ticker_info)
-    served = materialize(universe.served_tickers(listed, lookups))
+    roster = materialize(universe.with_latest_lookup(listed, ticker_info))
     table, journal = folder / "bars", Journal(folder / "finished_ranges")
     if redo:
         journal.update(dict.fromkeys(map(str, redo)))
@@ -41,13 +40,13 @@ def backfill_bars(
 
     for dates in _cut(pending, ranges):
         label = f"{dates[0]} to {dates[-1]}"
-        bars = universe.bars_with_attributes(_bars_on(downloads, dates), served)
+        bars = universe.bars_with_attributes(_bars_on(downloads, dates), roster)
         write_by_date(bars, table, BAR_KEY, keep_other_dates=True)
         journal.update(dict.fromkeys(map(str, dates), label))
         log.info("finished the five-minute bars of %s", label)
 
-    log_skipped(universe.skipped_tickers(listed, downloads, lookups), folder)
-    all_bars = universe.bars_with_attributes(fetches.latest_intraday_bars(downloads), served)
+    log_skipped(universe.skipped_tickers(roster, downloads), folder)
+    all_bars = universe.bars_with_attributes(fetches.latest_intraday_bars(downloads), roster)
     return read_table(table, all_bars.schema) if table.exists() else all_bars.limit(0)
 
 

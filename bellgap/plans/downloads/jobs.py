@@ -92,16 +92,15 @@ def intraday_bars_export(
     replace its earlier CSV output. Tickers with no bars or a failed lookup are logged and skipped.
     """
     inputs = Inputs(spark, data_dir)
-    listed = inputs.listed_tickers()
-    lookups = attributes.latest_lookups(inputs.raw("ticker_info"))
+    listed, lookups = inputs.listed_tickers(), inputs.raw("ticker_info")
     in_range = on_local_dates(F.col("bar_time_utc"), start_date, end_date)
     downloads = inputs.raw("intraday_bars").where(in_range)
     folder = job_folder(spark, output_dir, "intraday_bars_export")
-    served = universe.served_tickers(listed, lookups)
-    bars = universe.bars_with_attributes(fetches.latest_intraday_bars(downloads), served)
+    roster = materialize(universe.with_latest_lookup(listed, lookups))
+    bars = universe.bars_with_attributes(fetches.latest_intraday_bars(downloads), roster)
     bars = materialize(bars.drop("trade_date"))
     csv_files.write_per_ticker(bars, folder / "csv", csv_files.BAR_LAYOUT, "bar_time")
-    log_skipped(universe.skipped_tickers(listed, downloads, lookups), folder)
+    log_skipped(universe.skipped_tickers(roster, downloads), folder)
     return bars
 
 
@@ -138,7 +137,7 @@ def download_error_log(
         inputs.listed_tickers(),
         inputs.raw("daily_bars"),
         inputs.raw("intraday_bars"),
-        attributes.latest_lookups(inputs.raw("ticker_info")),
+        inputs.raw("ticker_info"),
         in_range=on_local_dates(F.col("bar_time_utc"), start_date, end_date),
     )
     return write_table(problems, job_folder(spark, output_dir, "download_error_log") / "errors")
