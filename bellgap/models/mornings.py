@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import DAY_KEY
 from bellgap.operators.neighbours import nearest_earlier_days
-from bellgap.operators.shapes import morning_shapes
+from bellgap.operators.shapes import SHAPE_TIMES, morning_shapes
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import job_folder, materialize
@@ -23,9 +23,7 @@ def similar_gap_mornings(
     spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE, matches: int = 5
 ) -> DataFrame:
     """For each gap-down morning, find the earlier mornings of any ticker that went most alike."""
-    inputs = Inputs(spark, data_dir, rule)
-    shapes = morning_shapes(inputs.gap_days(), inputs.intraday_bars())
-    return nearest_earlier_days(shapes, "shape", matches)
+    return nearest_earlier_days(_shapes(Inputs(spark, data_dir, rule)), "shape", matches)
 
 
 def morning_shape_clusters(
@@ -37,8 +35,7 @@ def morning_shape_clusters(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Sort gap-down mornings into typical shapes, numbered from further falls to quick fills."""
-    inputs = Inputs(spark, data_dir, rule)
-    shapes = materialize(morning_shapes(inputs.gap_days(), inputs.intraday_bars()))
+    shapes = materialize(_shapes(Inputs(spark, data_dir, rule)))
     centres = F.lit(fit_centres(shapes, clusters)).cast("array<array<double>>")
     write_table(
         spark.range(1, numPartitions=1).select(F.posexplode(centres).alias("cluster_no", "centre")),
@@ -70,6 +67,10 @@ def fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
     return sorted(map(list, centres), key=lambda centre: centre[::-1])
 
 
+def _shapes(inputs: Inputs) -> DataFrame:
+    return morning_shapes(inputs.gap_days(), inputs.intraday_bars(before=max(SHAPE_TIMES)))
+
+
 def _squared_distance(first: Column, second: Column) -> Column:
     squares = F.zip_with(first, second, lambda a, b: (a - b) * (a - b))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -4,5 +4,5 @@ Two facts keep their groups small, however lopsided the raw tables are. Once rep
 resolved, a ticker has at most one daily bar per date, and a ticker-day about one bar per five
 minutes; windows and arrays are used only over groups that the calendar bounds in this way.
 Groups that grow with the market, such as a date, a sector or a ticker's trades, are aggregated
-before the shuffle or split up.
+before the shuffle or split up; `skew` has the means for that.
 """

@@ -68,16 +68,11 @@ def gap_downs(days: DataFrame, rule: GapRule = STANDARD_RULE) -> DataFrame:
 
 def weekly_bars(bars: DataFrame) -> DataFrame:
     """Roll daily bars up into Monday-to-Sunday weeks, passing over missing values."""
-    # One shuffle by ticker serves both this aggregation and the gap window that follows it.
-    return (
-        bars.repartition("ticker")
-        .groupBy("ticker", week_start(F.col("trade_date")).alias("week_start"))
-        .agg(
-            earliest("open_price", "trade_date").alias("open_price"),
-            latest("close_price", "trade_date").alias("close_price"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("sessions"),
-        )
+    return bars.groupBy("ticker", week_start(F.col("trade_date")).alias("week_start")).agg(
+        earliest("open_price", "trade_date").alias("open_price"),
+        latest("close_price", "trade_date").alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("sessions"),
     )
 
 

@@ -69,10 +69,8 @@ def resample(bars: DataFrame, intervals: Sequence[int] = LONGER_INTERVALS) -> Da
     """Roll the session's bars up into periods of so many minutes, counted from the open."""
     minutes = F.col("interval_minutes")
     period = slot_of(F.col("bar_time"), minutes).alias("period")
-    # Shuffling first moves each bar once, instead of once per interval.
     return (
         bars.where(in_session(F.col("bar_time")))
-        .repartition(*DAY_KEY)
         .withColumn("interval_minutes", F.explode(F.lit(sorted(set(intervals)))))
         .groupBy(*DAY_KEY, minutes, period)
         .agg(
@@ -113,11 +111,14 @@ def fill_grid(bars: DataFrame) -> DataFrame:
     )
 
 
-def running_relative_volume(bars: DataFrame, daily: DataFrame) -> DataFrame:
-    """Each bar's volume so far that day, against the ticker's mean daily volume before the day."""
+def running_relative_volume(bars: DataFrame, bar_days: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each bar's volume so far that day, against the ticker's mean daily volume before the day.
+
+    `bar_days` lists the ticker-days of the bars, so that the mean is looked up once per day.
+    """
     normal_volume = F.col("avg_volume_30").alias("normal_volume")
     means = with_average_volume(daily).select(*DAY_KEY, normal_volume)
-    days = join_last_before(bars.select(*DAY_KEY).distinct(), means)
+    days = join_last_before(bar_days, means)
     volume_so_far = F.zeroifnull(F.sum("volume").over(day_so_far()))
     return (
         bars.join(days, DAY_KEY)

@@ -149,7 +149,7 @@ def reconcile(bars: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def stage_counts(days: DataFrame, bars: DataFrame, rule: GapRule = STANDARD_RULE) -> DataFrame:
-    """Each ticker's rows at every stage of the report. Takes all days with their gaps."""
+    """Each ticker's rows at every stage of the report. Takes all days and bars, with `raw_rows`."""
     daily_side = days.select(
         *DAY_KEY, "raw_rows", is_gap_down(F.col("gap_percent"), rule).alias("is_gap_day")
     )

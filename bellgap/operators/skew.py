@@ -1,40 +1,60 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellgap.session import shuffle_tasks
-from bellgap.sources.locations import materialize
 
+# Any task copes with this many rows, so a key with no more is never hot.
+HARMLESS_ROWS = 20_000
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that outweigh a fraction of a shuffle partition, with the `salts` each one needs.
+# The share of a key column that is counted to find its hot values.
+PROBED_SHARE = 0.01
 
-    A key is hot if it holds more than one of `shares` equal shares of the rows. So there are fewer
-    than `shares` hot keys, whatever the size of the table, and they are safe to broadcast.
+# Below this size, looking for hot keys takes longer than treating every key as hot.
+SMALL_TABLE_BYTES = 16 << 20
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
+    """The values of a text column that overfill a quarter of a task, with the quarters they fill.
+
+    So the number of tasks bounds their number, whatever the size of the table. Their sizes are
+    estimates, which decide the route that a row takes but never a result.
     """
-    shares = 4 * shuffle_tasks(rows.sparkSession)
-    sizes = rows.groupBy(*keys).count()
-    salts = F.ceil(F.col("count") * shares / sizes.agg(F.sum("count")).scalar()).cast("int")
-    return materialize(sizes.select(*keys, salts.alias("salts")).where(F.col("salts") > 1))
+    quarters = 4 * shuffle_tasks(rows.sparkSession)
+    sizes = rows.select(key).sample(PROBED_SHARE, seed=0).dropna().rollup(key).count()
+    large = sizes.where(F.col("count") > HARMLESS_ROWS * PROBED_SHARE)
+    largest = dict(large.orderBy(F.desc("count")).take(quarters + 1))
+    quarter = largest.pop(None, 0) / quarters
+    return {value: math.ceil(size / quarter) for value, size in largest.items() if size > quarter}
+
+
+def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are known to be safe to shuffle by `key`, and the others."""
+    if _estimated_bytes(rows) < SMALL_TABLE_BYTES:
+        is_hot = F.lit(True)
+    else:
+        is_hot = F.col(key).isNotNull() & F.col(key).isin(list(hot_keys(rows, key)))
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
-    """Inner join on the keys of `hot_keys`, with the facts of a hot key spread over its salts.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Mapping[str, int], spread_by: str
+) -> DataFrame:
+    """Inner join on `keys` that spreads the facts of the `hot_keys` of the first of them.
 
     Only lookup rows of hot keys are repeated. The salt is a hash of the column `spread_by`, so a
     task that is run again sends every row to the same place.
     """
-    keys = [name for name in hot.columns if name != "salts"]
-    salts = F.coalesce("salts", F.lit(1))
-
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
-
-    spread = with_salt(facts, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if not hot:
+        return facts.join(lookup, list(keys))
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.coalesce(salts_by_key[F.col(keys[0])], F.lit(1))
+    spread = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "salt"]).drop("salt")
 
 
@@ -71,3 +91,8 @@ def compare_with_previous(
         .where(keep)
         .select(*rows.columns, "previous")
     )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, from the sizes of the files. It costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

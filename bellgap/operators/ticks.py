@@ -1,6 +1,6 @@
 """Single trades. One ticker can hold a large share of them, so none is ever sorted whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
 from bellgap.functions.clock import epoch_seconds, floor_time, is_before, to_local, week_start
 from bellgap.functions.prices import finite, percent_change
-from bellgap.operators.skew import compare_with_previous, hot_keys, salted_join
+from bellgap.operators.skew import compare_with_previous, hot_keys, salted_join, split_off_hot
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import materialize
 
@@ -36,6 +36,17 @@ def distinct_trades(ticks: DataFrame, *further_columns: str) -> DataFrame:
     return with_trade_time(valid_ticks(ticks).select(*columns).distinct())
 
 
+def per_ticker(ticks: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation within tickers to each valid trade once.
+
+    For ordinary tickers one shuffle serves both to remove copies and to aggregate. A hot ticker's
+    trades are spread by their ids instead, and combined on their way to a second shuffle.
+    """
+    ordinary, hot = split_off_hot(ticks, "ticker")
+    in_one_shuffle = summarize(distinct_trades(ordinary.repartition("ticker")))
+    return in_one_shuffle.unionByName(summarize(distinct_trades(hot)))
+
+
 def delay() -> Column:
     """How long after the start of its five-minute bar a trade was received."""
     return F.col("received_at") - floor_time(F.col("traded_at"))
@@ -65,6 +76,11 @@ def five_minute_bars(trades: DataFrame) -> DataFrame:
     return summarize_trades(trades, floor_time(F.col("trade_time")).alias("bar_time"))
 
 
+def day_bars(trades: DataFrame) -> DataFrame:
+    """One bar per ticker and local date."""
+    return summarize_trades(trades, "trade_date")
+
+
 def merge_bars(bars: DataFrame) -> DataFrame:
     """Merge five-minute bars that were built from different trades."""
     return _with_open_and_close(
@@ -106,14 +122,14 @@ def first_target_trades(
     the place of a running total: one finds the trade, the other counts.
     """
     mornings = with_trade_time(ticks).where(is_before(F.col("trade_time"), rule.cutoff))
-    hot = hot_keys(mornings, DAY_KEY)
-    on_gap_days = salted_join(mornings, days.select(*DAY_KEY, "gap_target"), hot, "trade_id")
+    hot, targets = hot_keys(ticks, "ticker"), days.select(*DAY_KEY, "gap_target")
+    on_gap_days = salted_join(mornings, targets, DAY_KEY, hot, "trade_id")
     trades = materialize(distinct_trades(on_gap_days, "gap_target").drop("traded_at"))
     first_above = F.min(F.when(F.col("price") > F.col("gap_target"), in_order()))
     hits = trades.groupBy(*DAY_KEY).agg(first_above.alias("hit"))
     is_earlier = F.col("hit").isNull() | (in_order() < F.col("hit"))
     return (
-        salted_join(trades, hits, hot, "trade_id")
+        salted_join(trades, hits, DAY_KEY, hot, "trade_id")
         .groupBy(*DAY_KEY)
         .agg(
             F.any_value("gap_target").alias("gap_target"),
@@ -178,13 +194,13 @@ def lateness(trades: DataFrame, deadlines: Sequence[int]) -> DataFrame:
     )
 
 
-def against_provider(trades: DataFrame, bars: DataFrame) -> DataFrame:
+def against_provider(feed_bars: DataFrame, bars: DataFrame) -> DataFrame:
     """For each ticker-day in both sources: the bars each one has, and those that contradict.
 
     The feed is incomplete, so only a trade outside a bar's range, or more shares than the bar's
     volume, proves that one of the two is wrong.
     """
-    feed = five_minute_bars(trades).select(
+    feed = feed_bars.select(
         *BAR_KEY,
         *(F.col(name).alias(f"feed_{name}") for name in ["low_price", "high_price", "volume"]),
     )

@@ -28,9 +28,9 @@ def only_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return rows.join(listed.select("ticker"), "ticker")
 
 
-def recent_history(daily: DataFrame, months: int = HISTORY_MONTHS) -> DataFrame:
-    """The rows dated at most `months` calendar months before the table's last date."""
-    return daily.where(_is_recent(daily, months))
+def is_recent(daily: DataFrame, months: int = HISTORY_MONTHS) -> Column:
+    """Whether `trade_date` lies at most `months` calendar months before the last one in `daily`."""
+    return F.col("trade_date") >= daily.agg(F.add_months(F.max("trade_date"), -months)).scalar()
 
 
 def with_latest_lookup(listed: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def download_problems(
             latest_lookups(lookups).select("ticker", F.lit(True).alias("looked_up"), "fetch_error"),
         ]
     )
-    facts = facts.withColumn("has_daily", _is_recent(daily, months)).fillna(False)
+    facts = facts.withColumn("has_daily", is_recent(daily, months)).fillna(False)
     is_listed = F.col("listed")
     problems = {
         "not_listed": ~is_listed,
@@ -93,10 +93,6 @@ def download_problems(
     )
 
 
-def _is_recent(daily: DataFrame, months: int) -> Column:
-    return F.col("trade_date") >= daily.agg(F.add_months(F.max("trade_date"), -months)).scalar()
-
-
 def _facts_per_ticker(tables: Iterable[DataFrame]) -> DataFrame:
     """Put tables with one row per ticker side by side: a full outer join in a single shuffle."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

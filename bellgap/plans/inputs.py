@@ -1,6 +1,7 @@
 """The views of the raw tables that most jobs start from."""
 
 from dataclasses import dataclass
+from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from bellgap.sources.raw import read_raw
 
 @dataclass(frozen=True)
 class Inputs:
-    """The raw tables in `data_dir`, seen under one gap rule. Nothing is computed here."""
+    """The raw tables in `data_dir`, seen under one gap rule."""
 
     spark: SparkSession
     data_dir: str
@@ -27,7 +28,7 @@ class Inputs:
 
     def daily_bars(self) -> DataFrame:
         """The latest fetch of every daily bar."""
-        return fetches.latest_daily_bars(self.raw("daily_bars"))
+        return fetches.daily_bars_by_ticker(self.raw("daily_bars"))
 
     def all_days(self) -> DataFrame:
         """Every daily bar with its gap, target and mean volume, over the whole history."""
@@ -37,13 +38,13 @@ class Inputs:
         """The days whose gap lies in the rule's band."""
         return gaps.gap_downs(self.all_days(), self.rule)
 
-    def intraday_bars(self) -> DataFrame:
-        """The latest fetch of every five-minute bar, in local time."""
-        return fetches.latest_intraday_bars(self.raw("intraday_bars"))
+    def intraday_bars(self, before: time | None = None) -> DataFrame:
+        """The latest fetch of every five-minute bar, or of those before a local time of day."""
+        return fetches.intraday_bars_by_day(self.raw("intraday_bars"), before)
 
     def morning_bars(self) -> DataFrame:
         """The five-minute bars before the rule's cutoff."""
-        return outcomes.morning_bars(self.intraday_bars(), self.rule)
+        return self.intraday_bars(before=self.rule.cutoff)
 
     def scored_days(self) -> DataFrame:
         """All gap days, with whether they have a morning bar and whether it hit the target."""
@@ -65,5 +66,6 @@ def recent_metrics(
     months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """The daily job's table. The history is cut first, so that older bars influence nothing."""
-    bars = fetches.latest_daily_bars(universe.recent_history(daily_fetches, months))
+    is_recent = universe.is_recent(daily_fetches, months)
+    bars = fetches.daily_bars_by_ticker(daily_fetches).where(is_recent)
     return gaps.daily_metrics(universe.only_listed(bars, listed), rule)

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellgap.operators import intraday
+from bellgap.columns import DAY_KEY
+from bellgap.operators import fetches, intraday
 from bellgap.plans.inputs import Inputs
 
 
@@ -33,4 +34,5 @@ def intraday_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at every bar how much of a normal day's volume has traded already."""
     inputs = Inputs(spark, data_dir)
-    return intraday.running_relative_volume(inputs.intraday_bars(), inputs.daily_bars())
+    bar_days = fetches.with_local_time(inputs.raw("intraday_bars")).select(*DAY_KEY).distinct()
+    return intraday.running_relative_volume(inputs.intraday_bars(), bar_days, inputs.daily_bars())

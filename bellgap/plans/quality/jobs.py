@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
-from bellgap.operators import bar_lines, quality
+from bellgap.columns import BAR_KEY
+from bellgap.operators import bar_lines, fetches, gaps, quality
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.journal import report_figures
@@ -21,16 +21,15 @@ def bar_validation(
     checked and written in one pass. Returns one row for each rule that a quarantined bar breaks.
     """
     inputs = Inputs(spark, data_dir)
-    values = [*PRICES, "volume"]
     tables = {
-        "daily": inputs.daily_bars().select(*DAY_KEY, *values),
-        "intraday": inputs.intraday_bars().select(*BAR_KEY, "trade_date", *values),
+        "daily": fetches.latest_daily_bars(inputs.raw("daily_bars")),
+        "intraday": fetches.latest_intraday_bars(inputs.raw("intraday_bars")),
     }
     folder = job_folder(spark, output_dir, "bar_validation")
     status = F.when(F.size("broken_rules") == 0, "clean").otherwise("broken")
     broken = {}
     for kind, bars in tables.items():
-        checked = quality.with_broken_rules(bars).withColumn("status", status)
+        checked = quality.with_broken_rules(bars.drop("raw_rows")).withColumn("status", status)
         stored = write_table(checked, folder / kind, partition_by=["status"])
         unsound = stored.where(F.col("status") == "broken").drop("status")
         broken[kind] = unsound.withColumn("bar_kind", F.lit(kind))
@@ -64,10 +63,11 @@ def stage_row_counts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Count each ticker's rows at every stage of the report, to see where data is lost."""
-    inputs = Inputs(spark, data_dir, rule)
-    counts = quality.stage_counts(inputs.all_days(), inputs.intraday_bars(), rule)
+    inputs = Inputs(spark, data_dir)
+    days = gaps.with_gap(fetches.latest_daily_bars(inputs.raw("daily_bars")), rule)
+    bars = fetches.latest_intraday_bars(inputs.raw("intraday_bars"))
     folder = job_folder(spark, output_dir, "stage_row_counts")
-    counts = write_table(counts, folder / "counts")
+    counts = write_table(quality.stage_counts(days, bars, rule), folder / "counts")
     totals = counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]))
     report_figures(folder, totals.first().asDict())
     return counts
@@ -78,7 +78,7 @@ def intraday_coverage(
 ) -> DataFrame:
     """Show how much of each gap-down morning was downloaded, so that holes can be fetched again."""
     inputs = Inputs(spark, data_dir, rule)
-    return quality.morning_coverage(inputs.gap_days(), inputs.intraday_bars(), rule)
+    return quality.morning_coverage(inputs.gap_days(), inputs.morning_bars(), rule)
 
 
 def intraday_refetch_ranges(
@@ -103,4 +103,5 @@ def stale_previous_close(
 def daily_intraday_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day's five-minute bars with its daily bar, as the report relies on both."""
     inputs = Inputs(spark, data_dir)
-    return quality.reconcile(inputs.intraday_bars(), inputs.daily_bars())
+    daily = fetches.latest_daily_bars(inputs.raw("daily_bars"))
+    return quality.reconcile(inputs.intraday_bars(), daily)

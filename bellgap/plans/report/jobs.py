@@ -111,7 +111,8 @@ def ticker_day_lookup(
     is_ticker = F.col("ticker") == ticker
     on_date = on_local_dates(F.col("bar_time_utc"), trade_date, trade_date + timedelta(days=1))
     bars = fetches.latest_intraday_bars(inputs.raw("intraday_bars").where(is_ticker & on_date))
-    history = inputs.daily_bars().where(is_ticker & (F.col("trade_date") <= trade_date))
+    up_to_date = F.col("trade_date") <= trade_date
+    history = fetches.latest_daily_bars(inputs.raw("daily_bars").where(is_ticker & up_to_date))
     return outcomes.match_bars(gaps.with_gap(history, rule), bars, "right").select(
         *BAR_KEY,
         *outcomes.SHOWN_VALUES,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY
 from bellgap.functions.clock import moment
-from bellgap.operators import attributes, bar_lines, outcomes
+from bellgap.operators import attributes, bar_lines, fetches, outcomes
 from bellgap.plans.inputs import Inputs
 from bellgap.plans.stores.tables import (
     AttributeTable,
@@ -77,7 +77,8 @@ def bar_archive_compaction(
     """Combine the many small CSV files and the newer downloads into one table stored by date."""
     inputs = Inputs(spark, data_dir)
     saved = bar_lines.last_saved_bars(inputs.parsed_lines())
-    archive = bar_lines.archive_bars(saved, inputs.intraday_bars())
+    downloaded = fetches.latest_intraday_bars(inputs.raw("intraday_bars"))
+    archive = bar_lines.archive_bars(saved, downloaded)
     folder = job_folder(spark, output_dir, "bar_archive_compaction")
     return write_by_date(archive, folder / "bars", BAR_KEY)
 

@@ -88,7 +88,7 @@ class OutcomeTable(StoredTable):
 
     def build(self, daily: DataFrame, intraday: DataFrame) -> None:
         """Start the table afresh from rows of `daily_bars` and `intraday_bars`."""
-        days = gaps.with_gap(fetches.latest_daily_bars(daily), self._rule)
+        days = gaps.with_gap(fetches.daily_bars_by_ticker(daily), self._rule)
         self.overwrite(self._outcomes(gaps.gap_downs(days, self._rule), intraday))
 
     def refresh(self, daily: DataFrame, intraday: DataFrame, since: datetime) -> None:
@@ -97,8 +97,8 @@ class OutcomeTable(StoredTable):
         new_bars = fetches.with_local_time(intraday.where(is_new))
         new_mornings = outcomes.morning_bars(new_bars, self._rule)
         tickers = daily.where(is_new).select("ticker").union(new_bars.select("ticker")).distinct()
-        days = gaps.with_gap(fetches.latest_daily_bars(daily).join(tickers, "ticker"), self._rule)
-        affected = outcomes.days_affected(days, is_new, new_mornings)
+        bars = fetches.daily_bars_by_ticker(daily).join(tickers, "ticker", "left_semi")
+        affected = outcomes.days_affected(gaps.with_gap(bars, self._rule), is_new, new_mornings)
         affected = materialize(affected.select(*DAY_KEY, "gap_percent", "gap_target"))
 
         gap_days = gaps.gap_downs(affected, self._rule)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
-from bellgap.operators import gaps, ticks
+from bellgap.operators import fetches, gaps, ticks
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import job_folder
@@ -17,9 +17,8 @@ def bars_5min_from_ticks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Build five-minute bars from single trades, and store them by local date."""
-    trades = ticks.distinct_trades(Inputs(spark, data_dir).raw("trade_ticks"))
-    trade_date = F.col("bar_time").cast("date").alias("trade_date")
-    bars = ticks.five_minute_bars(trades).select(*ticks.TICK_BAR_COLUMNS, trade_date)
+    bars = ticks.per_ticker(Inputs(spark, data_dir).raw("trade_ticks"), ticks.five_minute_bars)
+    bars = bars.select(*ticks.TICK_BAR_COLUMNS, F.col("bar_time").cast("date").alias("trade_date"))
     folder = job_folder(spark, output_dir, "bars_5min_from_ticks")
     return write_by_date(bars, folder / "bars", BAR_KEY).drop("trade_date")
 
@@ -28,9 +27,8 @@ def daily_gaps_from_ticks(
     spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
 ) -> DataFrame:
     """Build daily bars with gap and target from single trades, without the provider's bars."""
-    trades = ticks.distinct_trades(Inputs(spark, data_dir).raw("trade_ticks"))
-    bars = ticks.summarize_trades(trades, "trade_date").select(*DAY_KEY, *PRICES, "volume")
-    return gaps.with_gap(bars, rule)
+    bars = ticks.per_ticker(Inputs(spark, data_dir).raw("trade_ticks"), ticks.day_bars)
+    return gaps.with_gap(bars.select(*DAY_KEY, *PRICES, "volume"), rule)
 
 
 def tick_price_jumps(spark: SparkSession, data_dir: str, *, jump_percent: float = 2.0) -> DataFrame:
@@ -68,5 +66,6 @@ def feed_lateness_profile(
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the provider's five-minute bars against the feed, the only second source of prices."""
     inputs = Inputs(spark, data_dir)
-    trades = ticks.distinct_trades(inputs.raw("trade_ticks"))
-    return ticks.against_provider(trades, inputs.intraday_bars())
+    feed_bars = ticks.per_ticker(inputs.raw("trade_ticks"), ticks.five_minute_bars)
+    provider_bars = fetches.latest_intraday_bars(inputs.raw("intraday_bars"))
+    return ticks.against_provider(feed_bars, provider_bars)

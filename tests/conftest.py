@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from bellgap.operators import skew
 from bellgap.session import local_session
 from bellgap.sources.locations import Location
 from tests.markets import write_market
@@ -51,6 +52,18 @@ def empty_dir(tmp_path_factory) -> str:
     return write_market(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Makes small tables take the routes of large ones: a search for hot keys, and no broadcast."""
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    # This makes some tickers of the unruly market hot, but not all.
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", 195)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def market(tmp_path_factory):
     """Writes the given rows as raw tables in a new folder, and returns the folder."""

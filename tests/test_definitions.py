@@ -10,10 +10,18 @@ DEFINED = [name for name, job in JOBS.items() if has_sql_definition(job)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["sample_dir", "unruly_dir"])
-def test_job_returns_what_its_sql_states(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_definition(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+def test_job_returns_what_its_sql_states(spark, sample_dir, name):
+    assert_matches_definition(JOBS[name](spark, sample_dir), JOBS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_withstands_an_unruly_market(spark, unruly_dir, name):
+    assert_matches_definition(JOBS[name](spark, unruly_dir), JOBS[name], unruly_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_gives_the_same_by_the_routes_of_large_tables(spark, unruly_dir, as_if_large, name):
+    assert_matches_definition(JOBS[name](spark, unruly_dir), JOBS[name], unruly_dir)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"gap_parameter_sweep"}))

@@ -13,20 +13,32 @@ from bellgap.operators import co_gaps, ranks, set_similarity, skew
 from bellgap.operators.asof import join_last_before
 from bellgap.operators.components import connected_components
 from bellgap.operators.neighbours import nearest_earlier_days
+from bellgap.sources.raw import read_raw
 from tests.comparison import assert_same_rows
 from tests.markets import october
 
 
-def test_salted_join_spreads_a_hot_key_and_keeps_every_match(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
-    facts = spark.range(30_000).withColumn("key", key)
-    lookup = spark.range(400).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+def lopsided(spark, rows: int):
+    """A table in which the key `hot` holds a third of the rows."""
+    return spark.range(rows).selectExpr("IF(id % 3 = 0, 'hot', string(id % 500)) AS key", "id")
 
-    hot = skew.hot_keys(facts, ["key"])
-    joined = skew.salted_join(facts, lookup, hot, "id")
 
-    [(hot_key, salts)] = hot.collect()
-    assert hot_key == 0 and salts > 8
+def test_only_a_key_that_is_both_large_and_lopsided_is_hot(spark):
+    assert skew.hot_keys(lopsided(spark, 3000), "key") == {}
+    assert skew.hot_keys(lopsided(spark, 30_000_000), "key") == {"hot": 11}
+
+
+@pytest.mark.parametrize("table", ["daily_bars", "intraday_bars", "trade_ticks"])
+def test_the_unruly_market_has_hot_and_ordinary_tickers(spark, unruly_dir, as_if_large, table):
+    rows = read_raw(spark, unruly_dir, table)
+    ordinary, hot = (part.count() for part in skew.split_off_hot(rows, "ticker"))
+    assert ordinary and hot and ordinary + hot == rows.count()
+
+
+def test_salted_join_keeps_every_match_once(spark):
+    facts = lopsided(spark, 3000)
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("none", 4)], ["key", "n"])
+    joined = skew.salted_join(facts, lookup, ["key"], {"hot": 11}, "id")
     assert_same_rows(joined, facts.join(lookup, "key"))
 
 

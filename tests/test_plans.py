@@ -5,19 +5,19 @@ import re
 import pytest
 
 from bellgap import plans
+from bellgap.operators import skew
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
-    """The plan of a job as it would be on tables too large to broadcast."""
+def plan_of(spark, sample_dir, as_if_large, monkeypatch, capsys):
+    """The plan of a job as it would be on large tables, with the given hot tickers."""
 
-    def explain(job) -> str:
+    def explain(job, *hot: str) -> str:
+        monkeypatch.setattr(skew, "hot_keys", lambda rows, key: dict.fromkeys(hot, 2))
         job(spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
 
 
 def nodes(plan: str, name: str) -> int:
@@ -27,18 +27,23 @@ def nodes(plan: str, name: str) -> int:
 @pytest.mark.parametrize(
     "job",
     [
+        plans.daily_gaps_from_ticks,
         plans.days_to_gap_close,
         plans.gap_down_days,
         plans.gap_down_streaks,
         plans.gap_outlier_clipping,
         plans.gap_swing_positions,
+        plans.intraday_grid_fill,
+        plans.intraday_resample,
+        plans.midday_highs_by_day,
         plans.relative_volume,
+        plans.split_adjusted_gaps,
         plans.weekly_gap_metrics,
     ],
 )
-def test_daily_jobs_shuffle_once_for_fetches_and_once_by_ticker(plan_of, job):
+def test_jobs_on_one_table_shuffle_it_once(plan_of, job):
     plan = plan_of(job)
-    assert (nodes(plan, "Scan"), nodes(plan, "Exchange")) == (1, 2)
+    assert (nodes(plan, "Scan"), nodes(plan, "Exchange")) == (1, 1)
     assert not re.search("Join|Cartesian|Python", plan)
 
 
@@ -47,10 +52,22 @@ def test_daily_jobs_shuffle_once_for_fetches_and_once_by_ticker(plan_of, job):
 )
 def test_days_meet_their_bars_in_one_join_with_no_shuffle_after_it(plan_of, job):
     plan = plan_of(job)
-    assert (nodes(plan, "Scan"), nodes(plan, r"\w+Join"), nodes(plan, "Exchange")) == (2, 1, 5)
+    assert (nodes(plan, "Scan"), nodes(plan, r"\w+Join"), nodes(plan, "Exchange")) == (2, 1, 3)
     assert "Exchange" not in plan[: plan.index("Join")]
 
 
+def test_fetches_of_a_hot_ticker_are_combined_before_any_shuffle(plan_of):
+    plan = plan_of(plans.gap_down_days, "HOT.NS")
+    before_shuffles = plan[: re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE).start()]
+    assert "EqualTo(ticker,HOT.NS)" in before_shuffles and "partial_max_by" in before_shuffles
+
+
+def test_afternoon_bars_are_dropped_before_their_shuffle(plan_of):
+    plan = plan_of(plans.gap_day_outcomes)
+    from_scan = plan[plan.index("intraday_bars.parquet") :]
+    assert "12:30:00" in from_scan[: from_scan.index("Exchange")]
+
+
 def test_unused_prices_are_not_read(plan_of):
     assert not re.search("ReadSchema.*(high|low|volume)", plan_of(plans.gap_day_outcomes))
 
