@@ -84,7 +84,9 @@ def merge_daily_bars(bars: DataFrame) -> DataFrame:
 
 def latest_day_downloads(fetches: DataFrame) -> DataFrame:
     """Keep only the bars of each ticker-day's latest download, once each. Takes local times."""
-    bars = fetches.groupBy(*BAR_KEY, "trade_date").agg(*_latest_fetch())
+    ordinary, hot = split_off_hot(fetches, "ticker")
+    hot_bars = hot.groupBy(*BAR_KEY, "trade_date").agg(*_latest_fetch()).select(fetches.columns)
+    bars = _without_superseded(ordinary.unionByName(hot_bars), DAY_KEY, "bar_time")
     day_fetched_at = F.max("fetched_at").over(Window.partitionBy(*DAY_KEY))
     return (
         bars.withColumn("day_fetched_at", day_fetched_at)

@@ -14,16 +14,18 @@ def with_split_ratio(bars: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> Dat
     """Add `split_ratio`: the new shares per old one on the first day after a split, else null.
 
     A split divides the price by a whole number overnight. A misprinted close or open can look the
-    same, but it leaves the other end of its own bar where it was. So both ends have to move.
+    same, but it stands alone. So each of the two has to be borne out by a price on its own side.
     """
-    history = ticker_history()
-    fall = F.try_divide(F.lag("close_price").over(history), "open_price")
+    history, open_price = ticker_history(), F.col("open_price")
+    previous_close, close_before = (F.lag("close_price", back).over(history) for back in (1, 2))
+    previous_open = F.lag(open_price).over(history)
+    fall = F.try_divide(previous_close, open_price)
     ratio = F.round(fall)
     is_split = (
         (ratio >= 2)
         & (F.abs(fall - ratio) <= tolerance * ratio)
-        & _keeps_its_level()
-        & F.lag(_keeps_its_level()).over(history)
+        & (_are_alike(previous_close, previous_open) | _are_alike(previous_close, close_before))
+        & _are_alike(open_price, F.col("close_price"))
     )
     return bars.withColumn("split_ratio", F.when(is_split, ratio))
 
@@ -47,7 +49,6 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     )
 
 
-def _keeps_its_level() -> Column:
-    """Whether a bar's open and close are positive and less than half as much again apart."""
-    open_price, close = F.col("open_price"), F.col("close_price")
-    return (open_price < 1.5 * close) & (close < 1.5 * open_price)
+def _are_alike(price: Column, other: Column) -> Column:
+    """Whether two prices are positive and neither is half as much again as the other."""
+    return (price < 1.5 * other) & (other < 1.5 * price)

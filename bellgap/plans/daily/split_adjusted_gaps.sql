@@ -1,16 +1,18 @@
 WITH falls AS (
-    SELECT *, lag(close_price) OVER history / nullif(open_price, 0) AS fall,
-        open_price < 1.5 * close_price AND close_price < 1.5 * open_price AS keeps_level,
-        lag(open_price < 1.5 * close_price AND close_price < 1.5 * open_price) OVER history
-            AS kept_level
+    SELECT *, lag(close_price) OVER history AS prev, lag(open_price) OVER history AS prev_open,
+        lag(close_price, 2) OVER history AS close_before
     FROM daily
     WINDOW history AS (PARTITION BY ticker ORDER BY trade_date)
 ),
 splits AS (
-    SELECT ticker, trade_date, round(fall) AS split_ratio
+    SELECT ticker, trade_date, prev / nullif(open_price, 0) AS fall, round(fall) AS split_ratio
     FROM falls
-    WHERE keeps_level AND kept_level AND split_ratio >= 2
-        AND abs(fall - split_ratio) <= 0.1 * split_ratio
+    WHERE split_ratio >= 2 AND abs(fall - split_ratio) <= 0.1 * split_ratio
+        AND open_price < 1.5 * close_price AND close_price < 1.5 * open_price
+        AND (
+            (prev < 1.5 * prev_open AND prev_open < 1.5 * prev)
+            OR (prev < 1.5 * close_before AND close_before < 1.5 * prev)
+        )
 ),
 adjusted AS (
     SELECT ticker, trade_date, split_ratio, adjustment,

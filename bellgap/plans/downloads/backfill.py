@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bellgap.columns import BAR_KEY
 from bellgap.functions.clock import on_local_dates
@@ -13,10 +14,13 @@ from bellgap.operators import fetches, universe
 from bellgap.plans.downloads.skipped import log_skipped
 from bellgap.sources.journal import Journal
 from bellgap.sources.locations import Location, materialize
-from bellgap.sources.parquet import read_table, write_by_date
+from bellgap.sources.parquet import no_rows, read_table, write_by_date
 
 log = logging.getLogger(__name__)
 
+_SCHEMA = """ticker string, bar_time timestamp_ntz, open_price double, close_price double,
+    volume bigint, market_cap bigint, sector string, short_name string, trade_date date"""
+
 
 def backfill_bars(
     listed: DataFrame,
@@ -25,14 +29,14 @@ def backfill_bars(
     folder: Location,
     ranges: int = 2,
     redo: Sequence[date] = (),
-) -> DataFrame:
-    """Write the unfinished dates of the five-minute table in `folder`, and return the table.
+) -> None:
+    """Write the unfinished dates of the five-minute table in `folder`.
 
     The journal maps each finished date to its range. A range is entered only after it has been
     written, and writing a date replaces it, so a stop at any point neither loses nor doubles a bar.
     """
     roster = materialize(universe.with_latest_lookup(listed, ticker_info))
-    table, journal = folder / "bars", Journal(folder / "finished_ranges")
+    journal = Journal(folder / "finished_ranges")
     if redo:
         journal.update(dict.fromkeys(map(str, redo)))
     finished = journal.read()
@@ -41,13 +45,17 @@ def backfill_bars(
     for dates in _cut(pending, ranges):
         label = f"{dates[0]} to {dates[-1]}"
         bars = universe.bars_with_attributes(_bars_on(downloads, dates), roster)
-        write_by_date(bars, table, BAR_KEY, keep_other_dates=True)
+        write_by_date(bars, folder / "bars", BAR_KEY, keep_other_dates=True)
         journal.update(dict.fromkeys(map(str, dates), label))
         log.info("finished the five-minute bars of %s", label)
 
     log_skipped(universe.skipped_tickers(roster, downloads), folder)
-    all_bars = universe.bars_with_attributes(fetches.latest_intraday_bars(downloads), roster)
-    return read_table(table, all_bars.schema) if table.exists() else all_bars.limit(0)
+
+
+def read_backfilled_bars(folder: Location) -> DataFrame:
+    """The table that `backfill_bars` has written in `folder`."""
+    table, schema = folder / "bars", StructType.fromDDL(_SCHEMA)
+    return read_table(table, schema) if table.exists() else no_rows(folder.spark, schema)
 
 
 def _local_dates(downloads: DataFrame) -> list[date]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bellgap.functions.clock import on_local_dates
 from bellgap.operators import attributes, bar_lines, fetches, universe
-from bellgap.plans.downloads.backfill import backfill_bars
+from bellgap.plans.downloads.backfill import backfill_bars, read_backfilled_bars
 from bellgap.plans.downloads.skipped import log_skipped
 from bellgap.plans.inputs import Inputs, recent_metrics
 from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
@@ -120,7 +120,8 @@ def intraday_bars_backfill(
     inputs = Inputs(spark, data_dir)
     tables = inputs.listed_tickers(), inputs.raw("intraday_bars"), inputs.raw("ticker_info")
     folder = job_folder(spark, output_dir, "intraday_bars_backfill")
-    return backfill_bars(*tables, folder, ranges, redo)
+    backfill_bars(*tables, folder, ranges, redo)
+    return read_backfilled_bars(folder)
 
 
 def download_error_log(

@@ -50,7 +50,7 @@ def gap_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of gaps per month and overall, to judge where the band belongs."""
+    """Estimate the distribution of gaps per month and overall, to see where the band belongs."""
     return cross_section.gap_quantiles(Inputs(spark, data_dir).all_days())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellgap.operators import bar_lines, universe
 from bellgap.plans.downloads import jobs as downloads
-from bellgap.plans.downloads.backfill import backfill_bars
+from bellgap.plans.downloads.backfill import backfill_bars, read_backfilled_bars
 from bellgap.plans.downloads.skipped import log_skipped
 from bellgap.plans.inputs import Inputs, recent_metrics
 from bellgap.plans.report.jobs import build_report, save_report
@@ -46,7 +46,10 @@ def gap_fill_end_to_end(
         log_skipped(universe.tickers_without_bars(listed, stored), folder / "daily")
 
     progress.run("daily", store_metrics, settings=f"target_fraction={rule.target_fraction}")
-    bars = backfill_bars(listed, intraday, ticker_info, folder / "intraday")
+
+    bar_folder = folder / "intraday"
+    progress.run("intraday", lambda: backfill_bars(listed, intraday, ticker_info, bar_folder))
+    bars = read_backfilled_bars(bar_folder)
 
     report = build_report(read_table(metrics_table, metrics.schema), bars, rule)
     progress.run("report", lambda: save_report(report, folder), settings=repr(rule))

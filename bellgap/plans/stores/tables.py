@@ -23,7 +23,7 @@ class DailyBarTable(StoredTable):
     def __init__(self, folder: Location) -> None:
         schema = f"""ticker string, trade_date date, {_BAR_VALUES},
             first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz"""
-        super().__init__(folder, schema, by_month(), DAY_KEY)
+        super().__init__(folder, schema, by_month(), DAY_KEY, spread=8)
 
     def load(self, downloads: DataFrame) -> None:
         """Merge in rows of `daily_bars`. An older fetch never overwrites a newer one."""

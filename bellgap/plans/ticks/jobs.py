@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
-from bellgap.operators import fetches, gaps, ticks
+from bellgap.operators import feed_health, fetches, gaps, ticks
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import job_folder
@@ -20,7 +20,7 @@ def bars_5min_from_ticks(
     bars = ticks.per_ticker(Inputs(spark, data_dir).raw("trade_ticks"), ticks.five_minute_bars)
     bars = bars.select(*ticks.TICK_BAR_COLUMNS, F.col("bar_time").cast("date").alias("trade_date"))
     folder = job_folder(spark, output_dir, "bars_5min_from_ticks")
-    return write_by_date(bars, folder / "bars", BAR_KEY).drop("trade_date")
+    return write_by_date(bars, folder / "bars", BAR_KEY, spread=8).drop("trade_date")
 
 
 def daily_gaps_from_ticks(
@@ -49,7 +49,7 @@ def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every row shows that a ticker is covered, so here even unusable trades count.
     """
-    return ticks.active_tickers(Inputs(spark, data_dir).raw("trade_ticks"))
+    return feed_health.active_tickers(Inputs(spark, data_dir).raw("trade_ticks"))
 
 
 def feed_lateness_profile(
@@ -60,7 +60,7 @@ def feed_lateness_profile(
     A deadline is in minutes from the start of the bar, like `late_after_minutes` of the stream.
     """
     trades = ticks.distinct_trades(Inputs(spark, data_dir).raw("trade_ticks"), "received_at")
-    return ticks.lateness(trades, deadlines)
+    return feed_health.lateness(trades, deadlines)
 
 
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     feed_bars = ticks.per_ticker(inputs.raw("trade_ticks"), ticks.five_minute_bars)
     provider_bars = fetches.latest_intraday_bars(inputs.raw("intraday_bars"))
-    return ticks.against_provider(feed_bars, provider_bars)
+    return feed_health.against_provider(feed_bars, provider_bars)

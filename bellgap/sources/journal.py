@@ -42,19 +42,13 @@ class Progress:
     def __init__(self, job_folder: Location) -> None:
         self._journal = Journal(job_folder / "progress")
 
-    def finished_steps(self) -> list[str]:
-        """The steps that ran to their end."""
-        return [step for step, settings in self._journal.read().items() if settings is not None]
-
-    def run(
-        self, step: str, action: Callable[[], object], settings: str = "", *, again: bool = False
-    ) -> None:
+    def run(self, step: str, action: Callable[[], object], settings: str = "") -> None:
         """Run a step, unless it has already finished with the same `settings`.
 
         A step that runs again first loses its mark, so half-replaced output never passes as done.
         """
         finished_with = self._journal.read().get(step)
-        if finished_with == settings and not again:
+        if finished_with == settings:
             log.info("step %s is already finished", step)
             return
         if finished_with is not None:

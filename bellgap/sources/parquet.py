@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bellgap.sources.locations import Location
@@ -13,6 +14,12 @@ def read_table(table: Location, schema: StructType) -> DataFrame:
     return table.spark.read.schema(schema).parquet(table.uri).select(*schema.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Stands in for a table that has no files yet. The planner knows that it is empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table with `rows`."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -21,14 +28,19 @@ def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] =
 
 
 def write_by_date(
-    rows: DataFrame, table: Location, order: Sequence[str], *, keep_other_dates: bool = False
+    rows: DataFrame,
+    table: Location,
+    order: Sequence[str],
+    *,
+    spread: int = 1,
+    keep_other_dates: bool = False,
 ) -> DataFrame:
     """Write a table with one folder per `trade_date`, each file sorted by `order`.
 
     The whole table is replaced, or with `keep_other_dates` only the dates that `rows` has.
     """
     (
-        arrange_files(rows, "trade_date", order)
+        arrange_files(rows, "trade_date", order, spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
         .partitionBy("trade_date")
@@ -37,9 +49,17 @@ def write_by_date(
     return read_table(table, rows.schema)
 
 
-def arrange_files(rows: DataFrame, folder_column: str, order: Sequence[str]) -> DataFrame:
+def arrange_files(
+    rows: DataFrame, folder_column: str, order: Sequence[str], spread: int = 1
+) -> DataFrame:
     """Lay rows out for a partitioned write, in few sorted files per folder.
 
-    Unlike a repartition, a rebalance spreads an oversized folder over several tasks.
+    Unlike a repartition, a rebalance splits an oversized folder over several tasks. For tables
+    with few folders, `spread` lets so many tasks share a smaller one as well.
     """
-    return rows.hint("rebalance", folder_column).sortWithinPartitions(folder_column, *order)
+    return (
+        rows.withColumn("share", F.pmod(F.xxhash64(order[0]), F.lit(spread)))
+        .hint("rebalance", folder_column, "share")
+        .drop("share")
+        .sortWithinPartitions(folder_column, *order)
+    )

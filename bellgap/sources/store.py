@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from bellgap.sources.journal import Journal
 from bellgap.sources.locations import Location
-from bellgap.sources.parquet import arrange_files
+from bellgap.sources.parquet import arrange_files, no_rows
 
 
 def by_date() -> Column:
@@ -48,33 +48,36 @@ class StoredTable:
         part: Gives a row its part. Only the names of parts leave the executors, so their number
             must be bounded by the calendar or a constant. A part can have any size.
         order: The sort order within each file.
+        spread: How many tasks may share a part that is not yet oversized.
     """
 
-    def __init__(self, folder: Location, schema: str, part: Column, order: Sequence[str]) -> None:
+    def __init__(
+        self, folder: Location, schema: str, part: Column, order: Sequence[str], spread: int = 1
+    ) -> None:
         self._data = folder / "data"
         self._versions = Journal(folder / "versions")
         self._schema = StructType.fromDDL(schema)
         self._part = part.cast("string").alias("part")
         self._order = order
+        self._spread = spread
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its parts. Later changes do not affect the result."""
         paths = [
             (self._data / folder).uri
-            for part, folders in self._versions.read().get("parts", {}).items()
+            for part, folders in self._folders_by_part().items()
             if parts is None or part in parts
             for folder in folders
         ]
         spark = self._data.spark
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return spark.range(0).select(*nulls).limit(0)
+            return no_rows(spark, self._schema)
         reader = spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)
 
     def parts(self) -> list[str]:
         """The parts that hold rows."""
-        return sorted(self._versions.read().get("parts", {}))
+        return sorted(self._folders_by_part())
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that `rows` belong in."""
@@ -125,7 +128,8 @@ class StoredTable:
         if batch_id is not None and batch_id <= last_batch:
             return
         change = uuid.uuid4().hex
-        files = arrange_files(rows.select(*self._schema.names, self._part), "part", self._order)
+        rows = rows.select(*self._schema.names, self._part)
+        files = arrange_files(rows, "part", self._order, self._spread)
         files.write.partitionBy("part").parquet((self._data / change).uri)
 
         kept = {part: at for part, at in version.get("parts", {}).items() if part not in parts}
@@ -136,17 +140,20 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the parts that appends have scattered over several folders."""
-        folders = self._versions.read().get("parts", {})
+        folders = self._folders_by_part()
         scattered = [part for part in folders if len(folders[part]) > 1]
         if scattered:
             self.replace_parts(scattered, self.read(scattered))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and stopped changes, for a retention job to remove."""
-        used = {at for folders in self._versions.read().get("parts", {}).values() for at in folders}
+        used = {at for folders in self._folders_by_part().values() for at in folders}
         return [
             (self._data / change / name).uri
             for change in self._data.names("*")
             for name in (self._data / change).names("{part=*,_temporary}")
             if f"{change}/{name}" not in used
         ]
+
+    def _folders_by_part(self) -> dict[str, list[str]]:
+        return self._versions.read().get("parts", {})

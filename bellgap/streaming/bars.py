@@ -28,7 +28,7 @@ class LiveDailyMetrics(FeedJob):
         self._rule = rule
         schema = f"""{raw_schema(self.source)}, pre_close_price double, gap_percent double,
             gap_target double, avg_volume_30 double"""
-        self.metrics = StoredTable(folder / "metrics", schema, by_month(), DAY_KEY)
+        self.metrics = StoredTable(folder / "metrics", schema, by_month(), DAY_KEY, spread=8)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return fetches.latest_daily_bars(batch).select(*batch.columns)

@@ -25,7 +25,7 @@ class LineIngest(FeedJob):
         lines = f"{raw_schema(self.source)}, reason string"
         ledger = """file_path string, total_lines bigint, accepted_lines bigint, other_lines bigint,
             first_bar_time timestamp_ntz, last_bar_time timestamp_ntz"""
-        self.bars = StoredTable(folder / "bars", bars, by_month(), BAR_KEY)
+        self.bars = StoredTable(folder / "bars", bars, by_month(), BAR_KEY, spread=8)
         self.quarantine = StoredTable(folder / "quarantine", lines, undivided(), bar_lines.LINE_KEY)
         self.ledger = StoredTable(folder / "ledger", ledger, undivided(), ["file_path"])
 

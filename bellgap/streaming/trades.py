@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY
 from bellgap.functions.clock import epoch_seconds
-from bellgap.operators import gaps, ticks
+from bellgap.operators import feed_health, gaps, ticks
 from bellgap.operators.asof import join_last_before
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import Location, materialize
@@ -72,7 +72,7 @@ class LiveBars(TradeFeedJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = ticks.delay() > F.lit(self._deadline)
+        is_late = feed_health.delay() > F.lit(self._deadline)
         self.late_trades.append(batch.where(is_late), batch_id)
         in_time = ticks.with_trade_time(batch.where(~is_late))
         self.bars.merge(ticks.five_minute_bars(in_time), ticks.merge_bars, batch_id)
@@ -144,11 +144,11 @@ class FeedSilences(TradeFeedJob):
         self.silences = StoredTable(folder / "silences", silences, by_date(), ["ticker"])
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return ticks.stretch_edges(batch, self._longest_pause)
+        return feed_health.stretch_edges(batch, self._longest_pause)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.edges.merge(batch, ticks.merge_edges, batch_id)
-        silences = ticks.silences(self.edges.read(dates), self._longest_pause)
+        dates = self.edges.merge(batch, feed_health.merge_edges, batch_id)
+        silences = feed_health.silences(self.edges.read(dates), self._longest_pause)
         self.silences.replace_parts(dates, silences, batch_id)
 
     def result(self) -> DataFrame:

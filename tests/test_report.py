@@ -154,9 +154,9 @@ def test_report_reads_files_that_other_tools_wrote(spark, empty_dir, tmp_path):
     )
 
 
-@pytest.mark.parametrize("finished_steps", [1, 3, 4])
+@pytest.mark.parametrize("finished_steps", [1, 3, 4, 5])
 def test_chain_resumes_without_redoing_finished_stages(spark, unruly_dir, tmp_path, finished_steps):
-    # The steps are the list, the daily metrics, two ranges of bars and the report.
+    # The steps are the list, the daily metrics, two ranges of bars, their stage and the report.
     with stopped_at(Journal, "write", call=finished_steps + 1):
         plans.gap_fill_end_to_end(spark, unruly_dir, output_dir=tmp_path)
     folder = tmp_path / "gap_fill_end_to_end"

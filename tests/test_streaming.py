@@ -104,6 +104,23 @@ def test_a_bar_grows_across_batches_until_its_trades_are_late(feed, out):
     assert_same_rows(late_trades.select("trade_id"), [(3,)])
 
 
+def test_a_running_query_keeps_its_table_current(tmp_path, out):
+    (tmp_path / "inbox").mkdir()
+    job = LiveBars(out / "job")
+    query = job.start(job.read_inbox(out / "inbox"), processingTime="100 milliseconds")
+    try:
+        for number in [1, 2]:
+            draft = tmp_path / f"{number}.parquet"
+            write_rows(draft, "trade_ticks", [trade(number, "A.NS", "09:15", 10.0)])
+            draft.rename(tmp_path / "inbox" / draft.name)
+            # The first wait may end with a look at the inbox that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(job.result().select("trades"), [(number,)])
+    finally:
+        query.stop()
+
+
 def test_an_earlier_trade_corrects_and_then_withdraws_a_signal(feed):
     def open_with(*row):
         signals = feed(streaming.stream_opening_gap_scan, "trade_ticks", trade(*row))
