@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The edges never
-grow in number, and a chain is folded up in about the logarithm of its length.
+grow in number, and a chain is folded up in about the logarithm of its length. The joins are
+salted, because the centre of a large component ends up on all of its edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellgap.operators.skew import salted_join
 from bellgap.sources.locations import materialize
 
 
@@ -15,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = materialize(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     centres = edges.select("low", "low").toDF("node", "component").distinct()
     return edges.select("high", "low").toDF("node", "component").union(centres)
 
@@ -27,7 +29,8 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours over to its least one."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    handed = salted_join(edges, least, ["low"], "high", "left")
+    return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     low, least = F.col("low"), F.col("least")
     tied = F.when(low == least, F.col("high")).otherwise(low)
     return (
-        edges.join(_least_neighbours(edges), "high")
+        salted_join(edges, _least_neighbours(edges), ["high"], "low")
         .select(tied.alias("high"), least.alias("low"))
         .distinct()
     )

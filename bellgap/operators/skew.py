@@ -11,6 +11,9 @@ from bellgap.session import shuffle_tasks
 # Any task copes with this many rows, so a key with no more is never hot.
 HARMLESS_ROWS = 20_000
 
+# A lookup row is repeated at most once for so many facts.
+ROWS_PER_SALT = 100
+
 # The share of a key column that is counted to find its hot values.
 PROBED_SHARE = 0.01
 
@@ -42,20 +45,43 @@ def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Mapping[str, int], spread_by: str
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner join on `keys` that spreads the facts of the `hot_keys` of the first of them.
+    """An inner or left join on `keys` that spreads the facts of frequent keys over many tasks."""
+    spread, repeated = with_salt(facts, lookup, keys, spread_by)
+    return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+
 
-    Only lookup rows of hot keys are repeated. The salt is a hash of the column `spread_by`, so a
-    task that is run again sends every row to the same place.
+def with_salt(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key `salt`. This counts the keys of `facts` first.
+
+    Only the most frequent keys get several salts, and only their lookup rows are repeated. They
+    are four per task, which bounds the broadcast; no other key can fill a quarter of a task. The
+    salt is a hash of the column `spread_by`, so a task that is run again routes its rows alike.
     """
-    if not hot:
-        return facts.join(lookup, list(keys))
-    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.coalesce(salts_by_key[F.col(keys[0])], F.lit(1))
-    spread = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "salt"]).drop("salt")
+    quarters = 4 * shuffle_tasks(facts.sparkSession)
+    # Unlike the keys themselves, their hash has a fixed size and is never null.
+    key_hash, size = F.xxhash64(*keys).alias("key_hash"), F.col("count")
+    frequent = (
+        facts.groupBy(key_hash)
+        .count()
+        .where(size > ROWS_PER_SALT)
+        .orderBy(size.desc(), "key_hash")
+        .limit(quarters)
+        .select("key_hash", F.least(F.ceil(size / ROWS_PER_SALT), F.lit(quarters)).alias("salts"))
+    )
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.select("*", key_hash).join(F.broadcast(frequent), "key_hash", "left")
+        return marked.withColumn("salt", salt).drop("key_hash", "salts")
+
+    return (
+        salted(facts, F.pmod(F.xxhash64(spread_by), salts)),
+        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def compare_with_previous(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
 from bellgap.functions.clock import floor_time, is_before, to_local
 from bellgap.functions.prices import finite, percent_change
-from bellgap.operators.skew import compare_with_previous, hot_keys, salted_join, split_off_hot
+from bellgap.operators.skew import compare_with_previous, salted_join, split_off_hot
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import materialize
 
@@ -113,14 +113,13 @@ def first_target_trades(
     the place of a running total: one finds the trade, the other counts.
     """
     mornings = with_trade_time(ticks).where(is_before(F.col("trade_time"), rule.cutoff))
-    hot, targets = hot_keys(ticks, "ticker"), days.select(*DAY_KEY, "gap_target")
-    on_gap_days = salted_join(mornings, targets, DAY_KEY, hot, "trade_id")
+    on_gap_days = salted_join(mornings, days.select(*DAY_KEY, "gap_target"), DAY_KEY, "trade_id")
     trades = materialize(distinct_trades(on_gap_days, "gap_target").drop("traded_at"))
     first_above = F.min(F.when(F.col("price") > F.col("gap_target"), in_order()))
     hits = trades.groupBy(*DAY_KEY).agg(first_above.alias("hit"))
     is_earlier = F.col("hit").isNull() | (in_order() < F.col("hit"))
     return (
-        salted_join(trades, hits, DAY_KEY, hot, "trade_id")
+        salted_join(trades, hits, DAY_KEY, "trade_id")
         .groupBy(*DAY_KEY)
         .agg(
             F.any_value("gap_target").alias("gap_target"),

@@ -38,7 +38,7 @@ def test_the_unruly_market_has_hot_and_ordinary_tickers(spark, unruly_dir, as_if
 def test_salted_join_keeps_every_match_once(spark):
     facts = lopsided(spark, 3000)
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("none", 4)], ["key", "n"])
-    joined = skew.salted_join(facts, lookup, ["key"], {"hot": 11}, "id")
+    joined = skew.salted_join(facts, lookup, ["key"], "id")
     assert_same_rows(joined, facts.join(lookup, "key"))
 
 
