@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.operators.skew import salted_join
-from bellgap.sources.locations import materialize
+from bellgap.sources.locations import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = materialize(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            before, edges = edges, materialize(step(edges))
+            release(before)
     centres = edges.select("low", "low").toDF("node", "component").distinct()
     return edges.select("high", "low").toDF("node", "component").union(centres)
 

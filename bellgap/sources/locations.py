@@ -8,7 +8,9 @@ import re
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -68,12 +72,9 @@ class Location:
         if not self._file_system().rename(self._path(), target._path()):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def new_scratch_folder(self) -> Location:
-        """Make a folder with a new name in this one, which is removed when the application ends."""
-        scratch = self / f"scratch-{uuid.uuid4().hex}"
-        self._file_system().mkdirs(scratch._path())
-        self._file_system().deleteOnExit(scratch._path())
-        return scratch
+    def qualified_uri(self) -> str:
+        """The absolute URI with its scheme, which means the same place in any process."""
+        return self._file_system().makeQualified(self._path()).toUri().toASCIIString()
 
     def _glob(self, pattern: str) -> list[JavaObject]:
         return self._file_system().globStatus((self / pattern)._path()) or []
@@ -85,6 +86,23 @@ class Location:
         return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class OwnFolder:
+    """A folder that this run has made under a new name. The library removes nothing else."""
+
+    def __init__(self, parent: Location, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.location = parent / self.name
+        self.location._file_system().mkdirs(self.location._path())
+
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one that was written in it."""
+        self.location._file_system().delete((self.location / subfolder)._path(), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self.location._file_system().deleteOnExit(self.location._path())
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -92,12 +110,9 @@ def shared_folder(spark: SparkSession) -> Location:
     """
     context = spark.sparkContext
     uri = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not uri:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bellgap-"))
-        uri = context.getCheckpointDir()
-    return Location(spark, uri)
+    if not uri and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Location(spark, uri or _single_machine_folder())
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> Location:
@@ -119,6 +134,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and lets the planner see the true size of the rows.
     """
     spark = rows.sparkSession
-    table = shared_folder(spark).new_scratch_folder()
-    rows.write.mode("append").parquet(table.uri)
-    return spark.read.schema(rows.schema).parquet(table.uri)
+    folder = OwnFolder(shared_folder(spark), "scratch-")
+    folder.remove_at_exit()
+    rows.write.mode("append").parquet(folder.location.uri)
+    table = spark.read.schema(rows.schema).parquet(folder.location.uri)
+    _MATERIALIZED[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables from `materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _MATERIALIZED.pop(table, None):
+            folder.remove()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="bellgap-")

@@ -4,7 +4,6 @@ Overwriting Parquet in place is not safe against a stop. So a change writes the
 into a new folder, and only then records in a journal which folders now make up the table.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bellgap.sources.journal import Journal
-from bellgap.sources.locations import Location
+from bellgap.sources.locations import Location, OwnFolder
 from bellgap.sources.parquet import arrange_files, no_rows
 
+# Groups of tickers that are stored apart. A table keeps the number that it was started with.
+TICKER_BUCKETS = 8
+
+# Replaced folders outlive so many further changes, for readers that opened the table before.
+GRACE_CHANGES = 2
+
+# A part that appends have scattered over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PART = 16
+
 
 def by_date() -> Column:
     """One part per trading date, for tables with many rows per ticker-day."""
@@ -26,7 +34,7 @@ def by_month() -> Column:
     return F.trunc("trade_date", "month")
 
 
-def by_ticker(parts: int = 8) -> Column:
+def by_ticker(parts: int = TICKER_BUCKETS) -> Column:
     """Parts of whole tickers, for tables in which a change concerns all rows of a ticker."""
     return F.pmod(F.xxhash64("ticker"), F.lit(parts))
 
@@ -40,7 +48,8 @@ class StoredTable:
     """A table with one writer, whose changes take effect completely or not at all.
 
     A change that carries a `batch_id` is ignored if that batch or a later one has been applied,
-    which makes the table an exactly-once sink for a stream.
+    which makes the table an exactly-once sink for a stream. Folders that this object has written
+    and replaced are removed; `unused_folders` lists those that earlier runs have left.
 
     Args:
         folder: Where the table lives.
@@ -60,9 +69,11 @@ class StoredTable:
         self._part = part.cast("string").alias("part")
         self._order = order
         self._spread = spread
+        self._written: dict[str, OwnFolder] = {}
+        self._replaced_in: dict[str, int] = {}
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its parts. Later changes do not affect the result."""
+        """The table as it is now, or some of its parts. The next few changes do not affect it."""
         paths = [
             (self._data / folder).uri
             for part, folders in self._folders_by_part().items()
@@ -84,8 +95,9 @@ class StoredTable:
         return [row.part for row in rows.select(self._part).distinct().collect()]
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without reading or rewriting any."""
+        """Add rows. Stored ones are rewritten only now and then, to keep their files few."""
         self.replace_parts([], rows, batch_id)
+        self.compact(MAX_FOLDERS_PER_PART)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -127,21 +139,25 @@ class StoredTable:
         last_batch = version.get("last_batch", -1)
         if batch_id is not None and batch_id <= last_batch:
             return
-        change = uuid.uuid4().hex
+        change = OwnFolder(self._data)
         rows = rows.select(*self._schema.names, self._part)
         files = arrange_files(rows, "part", self._order, self._spread)
-        files.write.partitionBy("part").parquet((self._data / change).uri)
+        files.write.mode("append").partitionBy("part").parquet(change.location.uri)
 
-        kept = {part: at for part, at in version.get("parts", {}).items() if part not in parts}
-        for name in (self._data / change).names("part=*"):
-            kept.setdefault(name.removeprefix("part="), []).append(f"{change}/{name}")
+        kept = version.get("parts", {})
+        replaced = [at for part in parts for at in kept.pop(part, [])]
+        for name in change.location.names("part=*"):
+            kept.setdefault(name.removeprefix("part="), []).append(f"{change.name}/{name}")
+            self._written[f"{change.name}/{name}"] = change
         last_batch = last_batch if batch_id is None else batch_id
         self._versions.write(number + 1, {"parts": kept, "last_batch": last_batch})
+        self._replaced_in |= {at: number for at in replaced if at in self._written}
+        self._retire(replaced_up_to=number - GRACE_CHANGES)
 
-    def compact(self) -> None:
-        """Rewrite the parts that appends have scattered over several folders."""
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the parts that appends have scattered over more than `max_folders`."""
         folders = self._folders_by_part()
-        scattered = [part for part in folders if len(folders[part]) > 1]
+        scattered = [part for part in folders if len(folders[part]) > max_folders]
         if scattered:
             self.replace_parts(scattered, self.read(scattered))
 
@@ -155,5 +171,12 @@ class StoredTable:
             if f"{change}/{name}" not in used
         ]
 
+    def _retire(self, replaced_up_to: int) -> None:
+        for at in [at for at, number in self._replaced_in.items() if number <= replaced_up_to]:
+            del self._replaced_in[at]
+            change = self._written.pop(at)
+            is_last_part = change not in self._written.values()
+            change.remove("" if is_last_part else at.removeprefix(f"{change.name}/"))
+
     def _folders_by_part(self) -> dict[str, list[str]]:
         return self._versions.read().get("parts", {})
