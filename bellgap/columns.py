@@ -17,6 +17,14 @@ DAILY_METRICS = [
     "avg_volume_30",
 ]
 
+# The tables of the daily job and of the five-minute job.
+DAILY_METRICS_SCHEMA = ", ".join(
+    ["ticker string", "trade_date date", *(f"{name} double" for name in DAILY_METRICS)]
+)
+SERVED_BARS_SCHEMA = """ticker string, bar_time timestamp_ntz, open_price double,
+    close_price double, volume bigint, market_cap bigint, sector string, short_name string,
+    trade_date date"""
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or holds it with an unusable type."""

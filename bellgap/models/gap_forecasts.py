@@ -47,7 +47,7 @@ def gap_fill_classifier(
     scored with the reloaded model, and its area under the ROC curve on them is reported.
     """
     inputs = Inputs(spark, data_dir, rule)
-    days = early_evidence(inputs.all_days(), inputs.morning_bars(), rule)
+    days = early_evidence(inputs.all_days(), inputs.morning_fetches(), rule)
     days = attributes.with_known_attributes(days, inputs.raw("ticker_info"), at=time.min)
     features = {**_features(), **_company_features()}
     label = F.col("was_hit").cast("double").alias("label")
@@ -80,7 +80,7 @@ def gap_recovery_regression(
     later days is reported beside that of always predicting the training median.
     """
     inputs = Inputs(spark, data_dir, rule)
-    days = early_evidence(inputs.all_days(), inputs.morning_bars(), rule)
+    days = early_evidence(inputs.all_days(), inputs.morning_fetches(), rule)
     features = _features()
     examples = days.where(F.col("best_close").isNotNull()).select(
         *DAY_KEY,

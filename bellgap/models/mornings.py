@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import DAY_KEY
 from bellgap.operators.neighbours import nearest_earlier_days
-from bellgap.operators.shapes import SHAPE_TIMES, morning_shapes
+from bellgap.operators.shapes import morning_shapes
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import job_folder, materialize
@@ -68,7 +68,7 @@ def fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
 
 
 def _shapes(inputs: Inputs) -> DataFrame:
-    return morning_shapes(inputs.gap_days(), inputs.intraday_bars(before=max(SHAPE_TIMES)))
+    return morning_shapes(inputs.gap_days(), inputs.intraday_fetches())
 
 
 def _squared_distance(first: Column, second: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bellgap.columns import DAY_KEY
 from bellgap.functions.prices import is_gap_down, is_gap_up
 from bellgap.operators.gaps import gap_downs
-from bellgap.operators.ranks import median_of_ranked, rank_values
+from bellgap.operators.ranks import median_by_date, median_of_ranked, rank_values
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import materialize
 
@@ -24,21 +24,21 @@ _SUMMATION_NOISE = 1e-12
 def breadth(days: DataFrame, rule: GapRule = STANDARD_RULE) -> DataFrame:
     """Per date: how many tickers gapped down, up or beyond the band, and the median gap."""
     gap = F.col("gap_percent")
-
-    def tickers_with(test: Column) -> Column:
-        return F.sum(F.when(test, F.col("ties")).otherwise(0))
-
-    return (
-        rank_values(days, ["trade_date"], "gap_percent")
-        .groupBy("trade_date")
-        .agg(
-            F.sum("ties").alias("tickers"),
-            tickers_with(is_gap_down(gap, rule)).alias("gap_downs"),
-            tickers_with(is_gap_up(gap, rule)).alias("gap_ups"),
-            tickers_with(F.abs(gap) > abs(rule.band_low)).alias("beyond_band"),
-            (tickers_with(is_gap_down(gap, rule)) / F.sum("ties")).alias("down_share"),
-            median_of_ranked("gap_percent").alias("median_gap_percent"),
-        )
+    dates = median_by_date(
+        days,
+        "gap_percent",
+        gap_downs=is_gap_down(gap, rule),
+        gap_ups=is_gap_up(gap, rule),
+        beyond_band=F.abs(gap) > abs(rule.band_low),
+    )
+    return dates.select(
+        "trade_date",
+        F.col("group_size").alias("tickers"),
+        "gap_downs",
+        "gap_ups",
+        "beyond_band",
+        (F.col("gap_downs") / F.col("group_size")).alias("down_share"),
+        F.col("median").alias("median_gap_percent"),
     )
 
 

@@ -1,22 +1,19 @@
 """From every download of a bar to the one that counts.
 
-The `latest_*` functions are plain aggregations, so copies and refetches collapse before the
-shuffle. Each value is picked on its own, which lets Spark skip unused columns. The values still
-come from one row, because rows of one bar with the same `fetched_at` are copies.
-
-The `*_by_*` functions give the same bars, and save a shuffle when work per ticker or day follows.
-They aggregate only the rows of hot tickers, since no others can swamp a task.
+These are plain aggregations, so copies and refetches collapse before the shuffle. Each value is
+picked on its own, which lets Spark skip unused columns. The values still come from one row,
+because rows of one bar with the same `fetched_at` are copies.
 """
 
-from datetime import time, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
-from bellgap.functions.clock import is_before, to_local
+from bellgap.functions.clock import to_local
 from bellgap.functions.prices import finite
-from bellgap.operators.skew import split_off_hot
+from bellgap.operators.skew import salted_join
 from bellgap.settings import UTC_OFFSET
 
 
@@ -43,28 +40,9 @@ def latest_intraday_bars(fetches: DataFrame, offset: timedelta = UTC_OFFSET) ->
     return with_finite_prices(bars).withColumn("trade_date", F.col("bar_time").cast("date"))
 
 
-def daily_bars_by_ticker(fetches: DataFrame) -> DataFrame:
-    """The latest daily bars, found within the shuffle and sort that work per ticker needs."""
-    ordinary, hot = split_off_hot(fetches, "ticker")
-    rows = ordinary.unionByName(latest_daily_bars(hot).select(fetches.columns))
-    return _without_superseded(rows, ["ticker"], "trade_date")
-
-
-def intraday_bars_by_day(fetches: DataFrame, before: time | None = None) -> DataFrame:
-    """The latest five-minute bars, found within the shuffle and sort that work per day needs.
-
-    Spark cannot move a later filter on the local time ahead of that shuffle, so `before` does.
-    """
-    wanted = F.lit(True) if before is None else is_before(F.col("bar_time"), before)
-    ordinary, hot = split_off_hot(fetches, "ticker")
-    bars = _without_superseded(with_local_time(ordinary).where(wanted), DAY_KEY, "bar_time")
-    return bars.unionByName(latest_intraday_bars(hot).where(wanted).select(bars.columns))
-
-
-def fetches_of_days(fetches: DataFrame, days: DataFrame) -> DataFrame:
-    """The five-minute fetches that lie on the given ticker-days."""
-    dated = fetches.withColumn("trade_date", to_local(F.col("bar_time_utc")).cast("date"))
-    return dated.join(days, DAY_KEY, "left_semi").drop("trade_date")
+def local_fetches(fetches: DataFrame) -> DataFrame:
+    """Every five-minute fetch in local time, for jobs that pick the latest ones after a join."""
+    return with_local_time(with_finite_prices(fetches))
 
 
 def with_fetch_span(fetches: DataFrame) -> DataFrame:
@@ -84,22 +62,9 @@ def merge_daily_bars(bars: DataFrame) -> DataFrame:
 
 def latest_day_downloads(fetches: DataFrame) -> DataFrame:
     """Keep only the bars of each ticker-day's latest download, once each. Takes local times."""
-    ordinary, hot = split_off_hot(fetches, "ticker")
-    hot_bars = hot.groupBy(*BAR_KEY, "trade_date").agg(*_latest_fetch()).select(fetches.columns)
-    bars = _without_superseded(ordinary.unionByName(hot_bars), DAY_KEY, "bar_time")
-    day_fetched_at = F.max("fetched_at").over(Window.partitionBy(*DAY_KEY))
-    return (
-        bars.withColumn("day_fetched_at", day_fetched_at)
-        .where(F.col("fetched_at") == F.col("day_fetched_at"))
-        .select(*fetches.columns)
-    )
-
-
-def _without_superseded(fetches: DataFrame, group: list[str], bar_time: str) -> DataFrame:
-    """Keep the fetches that are not followed by another of the same bar."""
-    following = F.lead(bar_time).over(Window.partitionBy(*group).orderBy(bar_time, "fetched_at"))
-    marked = fetches.withColumn("is_superseded", following.eqNullSafe(F.col(bar_time)))
-    return with_finite_prices(marked.where(~F.col("is_superseded")).drop("is_superseded"))
+    download = [*DAY_KEY, "fetched_at"]
+    latest = fetches.groupBy(*DAY_KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    return salted_join(fetches, latest, download, "bar_time").select(*fetches.columns).distinct()
 
 
 def _latest_fetch() -> list[Column]:

@@ -43,6 +43,14 @@ def bar_metrics(bars: DataFrame) -> DataFrame:
     Bars are only ever sorted one ticker-day at a time. What crosses days, the overnight close and
     the highs, is worked out on one row per day and joined back.
     """
+    # Both branches read one shuffle, provided that Spark cannot prune or filter them differently.
+    prices = ["open_price", "high_price", "close_price"]
+    bars = (
+        bars.where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
+        .select(*DAY_KEY, "bar_time", F.array(*prices).alias("prices"))
+        .repartition(*DAY_KEY)
+        .withColumns({name: F.col("prices")[place] for place, name in enumerate(prices)})
+    )
     whole_ticker = Window.partitionBy("ticker")
     days = (
         bars.groupBy(*DAY_KEY)

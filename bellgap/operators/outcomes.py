@@ -1,7 +1,8 @@
 """Gap days against their morning bars: which were won, which lost, and by which bar.
 
-Everything that is said about a day comes out of one join and one aggregation on the same keys.
-`days` has one row per ticker-day with its `gap_target`; `bars` has one row per local bar time.
+Everything that is said about a day comes out of one join, the only shuffle that all bars pass.
+`days` has one row per ticker-day with its `gap_target`. `bars` has one row per local bar time, or
+else a column `fetched_at` and one row per fetch.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,19 +40,41 @@ def morning_bars(bars: DataFrame, rule: GapRule = STANDARD_RULE) -> DataFrame:
 
 
 def match_bars(days: DataFrame, bars: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per day and bar of that ticker-day."""
-    values = [F.col(name).alias(new) for name, new in BAR_NAMES.items() if name in bars.columns]
-    attributes = [name for name in ATTRIBUTES if name in bars.columns]
-    return days.join(bars.select(*DAY_KEY, "bar_time", *values, *attributes), DAY_KEY, how)
+    """One row per day and bar of that ticker-day, in the bar's latest fetch.
+
+    Fetches are resolved after the join, so those of other days cost nothing more.
+    """
+    names = {**BAR_NAMES, **dict(zip(ATTRIBUTES, ATTRIBUTES)), "fetched_at": "bar_fetched_at"}
+    values = [F.col(name).alias(new) for name, new in names.items() if name in bars.columns]
+    matched = days.join(bars.select(*DAY_KEY, "bar_time", *values), DAY_KEY, how)
+    if "fetched_at" not in bars.columns:
+        return matched
+    # Grouping by the keys of the join would forbid Spark to split a crowded ticker-day in it.
+    day_without_bars = F.when(F.col("bar_time").isNull(), F.col("trade_date"))
+    fetched_at = F.coalesce("bar_fetched_at", day_without_bars)
+    others = (name for name in matched.columns if name not in BAR_KEY)
+    return (
+        matched.groupBy(*BAR_KEY, day_without_bars)
+        .agg(*(F.max_by(name, fetched_at).alias(name) for name in others))
+        .select(*matched.columns)
+    )
 
 
 def summarize_bars(
-    days: DataFrame, bars: DataFrame, how: str = "inner", **aggregates: Column
+    days: DataFrame,
+    bars: DataFrame,
+    how: str = "inner",
+    usable: Column | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """The days, with named aggregates over their bars. A left join keeps days without bars."""
+    """The days, with named aggregates over their bars. A left join keeps days without bars.
+
+    `usable` tests the matched bars. Applied to `bars`, it would bring back superseded fetches.
+    """
+    matched = match_bars(days, bars, how)
     day_values = (F.any_value(name).alias(name) for name in days.columns if name not in DAY_KEY)
     return (
-        match_bars(days, bars, how)
+        (matched if usable is None else matched.where(usable))
         .groupBy(*DAY_KEY)
         .agg(*day_values, *(value.alias(name) for name, value in aggregates.items()))
     )
@@ -151,7 +174,8 @@ def two_sided_rows(
     preference = F.struct(~hit, F.when(~hit, -side * close), "bar_time")
     return summarize_bars(
         gap_days,
-        mornings.where(F.col("close_price").isNotNull()),
+        mornings,
+        usable=close.isNotNull(),
         outcome=F.when(F.bool_or(hit), WIN).otherwise(LOSE),
         bar=F.min_by(F.struct("bar_time", "bar_close"), preference),
     ).select(*DAY_KEY, "direction", "gap_percent", "gap_target", "outcome", "bar.*")

@@ -34,7 +34,7 @@ def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
         rows.where(F.col(value).isNotNull())
         .groupBy(*group, value)
         .agg(F.count("*").alias("ties"))
-        .withColumn("slice", F.floor(F.signum(value) * F.asinh(F.abs(value)) * _SLICE_DENSITY))
+        .withColumn("slice", _slice_of(value))
     )
     whole_group = Window.partitionBy(*group)
     slices = (
@@ -54,6 +54,38 @@ def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def median_by_date(rows: DataFrame, value: str, **tests: Column) -> DataFrame:
+    """Per `trade_date`: the `group_size`, the exact `median`, and how many rows meet each test.
+
+    Rows are only counted per slice of the number line. Then just the one or two slices that hold
+    a date's middle are sorted; the calendar bounds their number. Null values are left out.
+    """
+    sliced = rows.where(F.col(value).isNotNull()).withColumn("slice", _slice_of(value))
+    whole_date, size, offset = Window.partitionBy("trade_date"), F.col("size"), F.col("offset")
+    middles = (
+        sliced.groupBy("trade_date", "slice")
+        .agg(F.count("*").alias("size"), *(F.count_if(tests[name]).alias(name) for name in tests))
+        .withColumns(
+            {
+                "offset": F.sum(size).over(whole_date.orderBy("slice")) - size,
+                "group_size": F.sum(size).over(whole_date),
+                **{name: F.sum(name).over(whole_date) for name in tests},
+            }
+        )
+        .where(F.col("group_size").between(2 * offset, 2 * (offset + size)))
+    )
+    up_to_here = F.sum("ties").over(whole_date.orderBy(value)) + F.min(offset).over(whole_date)
+    return (
+        sliced.select("trade_date", "slice", value)
+        .join(F.broadcast(middles), ["trade_date", "slice"])
+        .groupBy(*middles.columns, value)
+        .agg(F.count("*").alias("ties"))
+        .withColumn("below", up_to_here - F.col("ties"))
+        .groupBy("trade_date", "group_size", *tests)
+        .agg(median_of_ranked(value).alias("median"))
+    )
+
+
 def median_of_ranked(value: str) -> Column:
     """Aggregates a group's rows from `rank_values` into its exact median."""
 
@@ -63,3 +95,7 @@ def median_of_ranked(value: str) -> Column:
 
     size = F.col("group_size")
     return (value_at(F.shiftright(size - 1, 1)) + value_at(F.shiftright(size, 1))) / 2
+
+
+def _slice_of(value: str) -> Column:
+    return F.floor(F.signum(value) * F.asinh(F.abs(value)) * _SLICE_DENSITY)

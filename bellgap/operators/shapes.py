@@ -32,7 +32,8 @@ def morning_shapes(
     Until its first positive close a day stands at its open. Days without any are left out.
     """
     bar_time = F.col("bar_time")
-    usable = bars.where((F.col("close_price") > 0) & is_before(bar_time, max(times)))
+    in_time = bars.where(is_before(bar_time, max(times)))
     closes = F.array(*(latest("bar_close", "bar_time", is_before(bar_time, at)) for at in times))
     shape = F.transform("closes", lambda close: F.coalesce(share_of_gap(close), F.lit(0.0)))
-    return summarize_bars(days, usable, closes=closes).select(*DAY_KEY, shape.alias("shape"))
+    summary = summarize_bars(days, in_time, usable=F.col("bar_close") > 0, closes=closes)
+    return summary.select(*DAY_KEY, shape.alias("shape"))

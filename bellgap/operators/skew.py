@@ -1,48 +1,15 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellgap.session import shuffle_tasks
 
-# Any task copes with this many rows, so a key with no more is never hot.
-HARMLESS_ROWS = 20_000
-
 # A lookup row is repeated at most once for so many facts.
 ROWS_PER_SALT = 100
 
-# The share of a key column that is counted to find its hot values.
-PROBED_SHARE = 0.01
-
-# Below this size, looking for hot keys takes longer than treating every key as hot.
-SMALL_TABLE_BYTES = 16 << 20
-
-
-def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The values of a text column that overfill a quarter of a task, with the quarters they fill.
-
-    So the number of tasks bounds their number, whatever the size of the table. Their sizes are
-    estimates, which decide the route that a row takes but never a result.
-    """
-    quarters = 4 * shuffle_tasks(rows.sparkSession)
-    sizes = rows.select(key).sample(PROBED_SHARE, seed=0).dropna().rollup(key).count()
-    large = sizes.where(F.col("count") > HARMLESS_ROWS * PROBED_SHARE)
-    largest = dict(large.orderBy(F.desc("count")).take(quarters + 1))
-    quarter = largest.pop(None, 0) / quarters
-    return {value: math.ceil(size / quarter) for value, size in largest.items() if size > quarter}
-
-
-def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that are known to be safe to shuffle by `key`, and the others."""
-    if _estimated_bytes(rows) < SMALL_TABLE_BYTES:
-        is_hot = F.lit(True)
-    else:
-        is_hot = F.col(key).isNotNull() & F.col(key).isin(list(hot_keys(rows, key)))
-    return rows.where(~is_hot), rows.where(is_hot)
-
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -85,31 +52,25 @@ def with_salt(
 
 
 def compare_with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], keep: Column
+    rows: DataFrame, key: str, order: Sequence[str], stretch: Column, keep: Column
 ) -> DataFrame:
     """The rows for which `keep` holds; it may refer to the key's preceding row as `previous`.
 
-    A window per key would put a hot key into one task. Instead the whole table is cut into even
-    ranges of the sort order, and each range finds its own predecessors. Only a key's first and
-    last row in each range then meet, to supply the predecessors across the cuts. Exact copies
-    follow one another, and may be cut apart like any other rows.
+    A window per key would put a hot key into one task. Instead each `stretch` of a key, a short
+    span of the order, finds its own predecessors. Only the first and last row of each stretch then
+    meet, to supply the predecessors across the cuts. Exact copies follow one another.
     """
     row = F.struct(*(name for name in rows.columns if name != key))
-    in_range = Window.partitionBy("range_no", key).orderBy(*order)
-    tasks = shuffle_tasks(rows.sparkSession)
+    in_stretch = Window.partitionBy(key, "stretch").orderBy(*order)
     inside = (
-        rows.withColumn("source_no", F.spark_partition_id())
-        .repartitionByRange(tasks, key, *order, "source_no")
-        .withColumn("range_no", F.spark_partition_id())
-        # Hand each range on as it is. The window would hash them, and pile some onto one task.
-        .repartitionById(tasks, "range_no")
-        .withColumn("previous", F.lag(row).over(in_range))
-        .withColumn("is_last", F.lead(F.lit(False), default=True).over(in_range))
+        rows.withColumn("stretch", stretch)
+        .withColumn("previous", F.lag(row).over(in_stretch))
+        .withColumn("is_last", F.lead(F.lit(False), default=True).over(in_stretch))
     )
     at_cut = F.col("previous").isNull() | F.col("is_last")
-    # Rows kept from inside a range pass through in their own partition of this window.
-    across_cuts = Window.partitionBy(key, F.when(~at_cut, F.col("range_no"))).orderBy(
-        "range_no", "is_last"
+    # Rows kept from inside a stretch pass through in their own partition of this window.
+    across_cuts = Window.partitionBy(key, F.when(~at_cut, F.col("stretch"))).orderBy(
+        "stretch", "is_last"
     )
     return (
         inside.where(at_cut | keep)
@@ -117,8 +78,3 @@ def compare_with_previous(
         .where(keep)
         .select(*rows.columns, "previous")
     )
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, from the sizes of the files. It costs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,19 +1,20 @@
 """Bars, jumps and hits from single trades, of which one ticker can hold a large share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
-from bellgap.functions.clock import floor_time, is_before, to_local
+from bellgap.functions.clock import epoch_seconds, floor_time, is_before, to_local
 from bellgap.functions.prices import finite, percent_change
-from bellgap.operators.skew import compare_with_previous, salted_join, split_off_hot
+from bellgap.operators.skew import compare_with_previous, salted_join
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import materialize
 
 TICK_BAR_COLUMNS = [*BAR_KEY, *PRICES, "volume", "trades"]
 
+# A ticker's trades are sorted in stretches of so many seconds, each in any task.
+_STRETCH_SECONDS = 1800
+
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
     """The rows with a usable price and quantity, copies included."""
@@ -32,15 +33,11 @@ def distinct_trades(ticks: DataFrame, *further_columns: str) -> DataFrame:
     return with_trade_time(valid_ticks(ticks).select(*columns).distinct())
 
 
-def per_ticker(ticks: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an aggregation within tickers to each valid trade once.
-
-    For ordinary tickers one shuffle serves both to remove copies and to aggregate. A hot ticker's
-    trades are spread by their ids instead, and combined on their way to a second shuffle.
-    """
-    ordinary, hot = split_off_hot(ticks, "ticker")
-    in_one_shuffle = summarize(distinct_trades(ordinary.repartition("ticker")))
-    return in_one_shuffle.unionByName(summarize(distinct_trades(hot)))
+def trades_of_days(days: DataFrame, ticks: DataFrame) -> DataFrame:
+    """A stored table of each valid trade on the given ticker-days, with the day's `gap_target`."""
+    targets = days.select(*DAY_KEY, "gap_target")
+    matched = salted_join(with_trade_time(ticks), targets, DAY_KEY, "trade_id")
+    return materialize(distinct_trades(matched, "gap_target").drop("traded_at"))
 
 
 def in_order() -> Column:
@@ -93,8 +90,9 @@ def price_jumps(ticks: DataFrame, jump_percent: float = 2.0) -> DataFrame:
     trades = with_trade_time(valid_ticks(ticks)).select("trade_id", "ticker", "trade_time", "price")
     gap = percent_change(F.col("price"), F.col("previous.price"))
     overnight = F.col("previous.trade_time").cast("date") < F.col("trade_time").cast("date")
+    stretch = F.floor(epoch_seconds(F.col("trade_time")) / _STRETCH_SECONDS)
     jumps = compare_with_previous(
-        trades, "ticker", ["trade_time", "trade_id"], keep=F.abs(gap) >= jump_percent
+        trades, "ticker", ["trade_time", "trade_id"], stretch, keep=F.abs(gap) >= jump_percent
     )
     return jumps.select(
         *trades.columns,
@@ -113,8 +111,7 @@ def first_target_trades(
     the place of a running total: one finds the trade, the other counts.
     """
     mornings = with_trade_time(ticks).where(is_before(F.col("trade_time"), rule.cutoff))
-    on_gap_days = salted_join(mornings, days.select(*DAY_KEY, "gap_target"), DAY_KEY, "trade_id")
-    trades = materialize(distinct_trades(on_gap_days, "gap_target").drop("traded_at"))
+    trades = trades_of_days(days, mornings)
     first_above = F.min(F.when(F.col("price") > F.col("gap_target"), in_order()))
     hits = trades.groupBy(*DAY_KEY).agg(first_above.alias("hit"))
     is_earlier = F.col("hit").isNull() | (in_order() < F.col("hit"))

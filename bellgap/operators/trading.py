@@ -28,7 +28,8 @@ def morning_trades(days: DataFrame, mornings: DataFrame) -> DataFrame:
     first_hit = F.min(F.when(is_hit(), F.col("bar_time"))).over(Window.partitionBy(*DAY_KEY))
     entry_price, exit_price = F.any_value("open_price"), F.max_by("bar_close", "bar_time")
     return (
-        match_bars(days, _tradable(mornings))
+        match_bars(days, mornings)
+        .where(_is_tradable())
         .withColumn("first_hit", first_hit)
         .where(F.col("first_hit").isNull() | (F.col("bar_time") <= F.col("first_hit")))
         .groupBy(*DAY_KEY)
@@ -57,9 +58,9 @@ def stop_loss_results(
         return F.struct(F.lit(percent).alias("stop_percent"), price.alias("bar_close"))
 
     sales = F.array(*map(sale, sorted(set(stop_percents))))
-    change = percent_change(close, open_price)
+    change, would_hit = percent_change(close, open_price), F.bool_or(is_hit())
     return (
-        summarize_bars(days, _tradable(mornings), would_hit=F.bool_or(is_hit()), sales=sales)
+        summarize_bars(days, mornings, usable=_is_tradable(), would_hit=would_hit, sales=sales)
         .select("*", F.inline("sales"))
         .groupBy("stop_percent")
         .agg(
@@ -128,8 +129,9 @@ def walk_forward(
         price = _exit_price(F.col("bar_close") > target)
         return F.struct(F.lit(percent).alias("target_percent"), price.alias("exit_price"))
 
+    sales = F.array(*map(sale, target_percents))
     weeks = (
-        summarize_bars(days, _tradable(mornings), sales=F.array(*map(sale, target_percents)))
+        summarize_bars(days, mornings, usable=_is_tradable(), sales=sales)
         .select("trade_date", "open_price", F.inline("sales"))
         .groupBy(week_start(F.col("trade_date")).alias("week_start"), "target_percent")
         .agg(
@@ -203,8 +205,8 @@ def swing_positions(
     )
 
 
-def _tradable(bars: DataFrame) -> DataFrame:
-    return bars.where(F.col("close_price") > 0)
+def _is_tradable() -> Column:
+    return F.col("bar_close") > 0
 
 
 def _exit_price(sells: Column) -> Column:

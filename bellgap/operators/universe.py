@@ -29,8 +29,12 @@ def only_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def is_recent(daily: DataFrame, months: int = HISTORY_MONTHS) -> Column:
-    """Whether `trade_date` lies at most `months` calendar months before the last one in `daily`."""
-    return F.col("trade_date") >= daily.agg(F.add_months(F.max("trade_date"), -months)).scalar()
+    """Whether `trade_date` lies at most `months` calendar months before the last one in `daily`.
+
+    That date is looked up at once, because only a literal bound reaches the file scan.
+    """
+    (first_date,) = daily.agg(F.add_months(F.max("trade_date"), -months)).first()
+    return F.col("trade_date") >= F.lit(first_date)
 
 
 def with_latest_lookup(listed: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -63,4 +63,4 @@ def ticker_track_record(
 def gap_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 48 combinations of gap band, target fraction and cutoff in one pass over the bars."""
     inputs = Inputs(spark, data_dir)
-    return fill_rates.sweep(inputs.all_days(), inputs.intraday_bars())
+    return fill_rates.sweep(inputs.all_days(), inputs.intraday_fetches())

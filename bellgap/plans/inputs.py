@@ -1,12 +1,13 @@
 """The views of the raw tables that most jobs start from."""
 
 from dataclasses import dataclass
-from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellgap.operators import bar_lines, fetches, gaps, outcomes, universe
+from bellgap.operators import bar_lines, fetches, gaps, outcomes, ticks, universe
 from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
+from bellgap.sources import csv_files
+from bellgap.sources.locations import Location
 from bellgap.sources.raw import read_raw
 
 
@@ -22,13 +23,15 @@ class Inputs:
         """A raw table, or some of its columns."""
         return read_raw(self.spark, self.data_dir, table, *columns)
 
-    def listed_tickers(self) -> DataFrame:
-        """The tickers of the equity list."""
-        return universe.listed_tickers(self.raw("equity_list", "symbol"))
+    def listed_tickers(self, list_csv: str | None = None) -> DataFrame:
+        """The tickers of a saved CSV list with a symbol column, or else of the equity list."""
+        if list_csv is None:
+            return universe.listed_tickers(self.raw("equity_list", "symbol"))
+        return universe.listed_tickers(csv_files.read_symbols(Location(self.spark, str(list_csv))))
 
     def daily_bars(self) -> DataFrame:
         """The latest fetch of every daily bar."""
-        return fetches.daily_bars_by_ticker(self.raw("daily_bars"))
+        return fetches.latest_daily_bars(self.raw("daily_bars")).drop("raw_rows")
 
     def all_days(self) -> DataFrame:
         """Every daily bar with its gap, target and mean volume, over the whole history."""
@@ -38,21 +41,29 @@ class Inputs:
         """The days whose gap lies in the rule's band."""
         return gaps.gap_downs(self.all_days(), self.rule)
 
-    def intraday_bars(self, before: time | None = None) -> DataFrame:
-        """The latest fetch of every five-minute bar, or of those before a local time of day."""
-        return fetches.intraday_bars_by_day(self.raw("intraday_bars"), before)
+    def intraday_bars(self) -> DataFrame:
+        """The latest fetch of every five-minute bar."""
+        return fetches.latest_intraday_bars(self.raw("intraday_bars")).drop("raw_rows")
 
-    def morning_bars(self) -> DataFrame:
-        """The five-minute bars before the rule's cutoff."""
-        return self.intraday_bars(before=self.rule.cutoff)
+    def intraday_fetches(self) -> DataFrame:
+        """Every fetch of every five-minute bar, to be matched with days by `outcomes`."""
+        return fetches.local_fetches(self.raw("intraday_bars"))
+
+    def morning_fetches(self) -> DataFrame:
+        """The fetches of the five-minute bars before the rule's cutoff."""
+        return outcomes.morning_bars(self.intraday_fetches(), self.rule)
+
+    def trades(self) -> DataFrame:
+        """Every valid trade once."""
+        return ticks.distinct_trades(self.raw("trade_ticks"))
 
     def scored_days(self) -> DataFrame:
         """All gap days, with whether they have a morning bar and whether it hit the target."""
-        return outcomes.with_hits(self.gap_days(), self.morning_bars(), "left")
+        return outcomes.with_hits(self.gap_days(), self.morning_fetches(), "left")
 
     def observed_days(self) -> DataFrame:
         """Those of the scored days that have a morning bar."""
-        return outcomes.with_hits(self.gap_days(), self.morning_bars())
+        return outcomes.with_hits(self.gap_days(), self.morning_fetches())
 
     def parsed_lines(self) -> DataFrame:
         """The lines of the saved five-minute files, typed and checked."""
@@ -66,6 +77,5 @@ def recent_metrics(
     months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """The daily job's table. The history is cut first, so that older bars influence nothing."""
-    is_recent = universe.is_recent(daily_fetches, months)
-    bars = fetches.daily_bars_by_ticker(daily_fetches).where(is_recent)
+    bars = fetches.latest_daily_bars(daily_fetches.where(universe.is_recent(daily_fetches, months)))
     return gaps.daily_metrics(universe.only_listed(bars, listed), rule)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY
-from bellgap.operators import bar_lines, fetches, gaps, quality
+from bellgap.operators import bar_lines, fetches, gaps, outcomes, quality
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.journal import report_figures
@@ -78,7 +78,8 @@ def intraday_coverage(
 ) -> DataFrame:
     """Show how much of each gap-down morning was downloaded, so that holes can be fetched again."""
     inputs = Inputs(spark, data_dir, rule)
-    return quality.morning_coverage(inputs.gap_days(), inputs.morning_bars(), rule)
+    mornings = outcomes.morning_bars(inputs.intraday_bars(), rule)
+    return quality.morning_coverage(inputs.gap_days(), mornings, rule)
 
 
 def intraday_refetch_ranges(

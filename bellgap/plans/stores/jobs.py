@@ -20,7 +20,7 @@ from bellgap.plans.stores.tables import (
     IntradayDayTable,
     OutcomeTable,
 )
-from bellgap.settings import STANDARD_RULE, GapRule
+from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
 from bellgap.sources.deliveries import DELIVERIES, split_by_time
 from bellgap.sources.locations import job_folder
 from bellgap.sources.parquet import write_by_date, write_table
@@ -88,6 +88,8 @@ def daily_metrics_refresh(
     data_dir: str,
     *,
     rule: GapRule = STANDARD_RULE,
+    months: int = HISTORY_MONTHS,
+    list_csv: str | None = None,
     new_since: datetime = NEW_SINCE,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -97,8 +99,8 @@ def daily_metrics_refresh(
     go. All other tickers keep the rows of the first run.
     """
     inputs = Inputs(spark, data_dir)
-    listed, daily = inputs.listed_tickers(), inputs.raw("daily_bars")
-    table = DailyMetricsTable(job_folder(spark, output_dir, "daily_metrics_refresh"), rule)
+    listed, daily = inputs.listed_tickers(list_csv), inputs.raw("daily_bars")
+    table = DailyMetricsTable(job_folder(spark, output_dir, "daily_metrics_refresh"), rule, months)
     table.build(daily.where(F.col("fetched_at") < moment(new_since)), listed)
     table.refresh(daily, listed, new_since, run_no=2)
     return table.read()

@@ -1,20 +1,20 @@
 """The tables that the batch merges keep current. Open one to read it or to merge a batch in."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellgap.columns import BAR_KEY, DAILY_METRICS, DAY_KEY, PRICES
+from bellgap.columns import BAR_KEY, DAILY_METRICS_SCHEMA, DAY_KEY, PRICES
 from bellgap.functions.clock import moment
 from bellgap.operators import attributes, fetches, gaps, outcomes
 from bellgap.plans.inputs import recent_metrics
-from bellgap.settings import STANDARD_RULE, GapRule
+from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
 from bellgap.sources.locations import Location, materialize
 from bellgap.sources.store import StoredTable, by_date, by_month, by_ticker
 
 _BAR_VALUES = ", ".join(f"{price} double" for price in PRICES) + ", volume bigint"
-_METRICS = ", ".join(f"{name} double" for name in DAILY_METRICS)
 
 
 class DailyBarTable(StoredTable):
@@ -40,8 +40,7 @@ class IntradayDayTable(StoredTable):
 
     def load(self, downloads: DataFrame) -> None:
         """Merge in rows of `intraday_bars`. A newer download replaces its whole ticker-day."""
-        rows = fetches.with_local_time(fetches.with_finite_prices(downloads))
-        self.merge(rows, fetches.latest_day_downloads)
+        self.merge(fetches.local_fetches(downloads), fetches.latest_day_downloads)
 
 
 class AttributeTable(StoredTable):
@@ -60,19 +59,20 @@ class AttributeTable(StoredTable):
 class DailyMetricsTable(StoredTable):
     """The daily job's rows, each ticker's from the last run that covered it."""
 
-    def __init__(self, folder: Location, rule: GapRule = STANDARD_RULE) -> None:
-        schema = f"ticker string, trade_date date, {_METRICS}, run_no int"
-        super().__init__(folder, schema, by_ticker(), DAY_KEY)
-        self._rule = rule
+    def __init__(
+        self, folder: Location, rule: GapRule = STANDARD_RULE, months: int = HISTORY_MONTHS
+    ) -> None:
+        super().__init__(folder, f"{DAILY_METRICS_SCHEMA}, run_no int", by_ticker(), DAY_KEY)
+        self._metrics = partial(recent_metrics, rule=rule, months=months)
 
     def build(self, daily: DataFrame, listed: DataFrame) -> None:
         """Start the table afresh with run 1, for all listed tickers."""
-        self.overwrite(recent_metrics(daily, listed, self._rule).withColumn("run_no", F.lit(1)))
+        self.overwrite(self._metrics(daily, listed).withColumn("run_no", F.lit(1)))
 
     def refresh(self, daily: DataFrame, listed: DataFrame, since: datetime, run_no: int) -> None:
         """Replace whole the tickers that have a fetch from `since` on and any recent bar."""
         downloaded = daily.where(_fetched_since(since)).select("ticker").distinct()
-        metrics = recent_metrics(daily, listed.join(downloaded, "ticker"), self._rule)
+        metrics = self._metrics(daily, listed.join(downloaded, "ticker"))
         metrics = materialize(metrics.withColumn("run_no", F.lit(run_no)))
         self.replace_keys(metrics.select("ticker"), metrics)
 
@@ -88,7 +88,7 @@ class OutcomeTable(StoredTable):
 
     def build(self, daily: DataFrame, intraday: DataFrame) -> None:
         """Start the table afresh from rows of `daily_bars` and `intraday_bars`."""
-        days = gaps.with_gap(fetches.daily_bars_by_ticker(daily), self._rule)
+        days = gaps.with_gap(fetches.latest_daily_bars(daily), self._rule)
         self.overwrite(self._outcomes(gaps.gap_downs(days, self._rule), intraday))
 
     def refresh(self, daily: DataFrame, intraday: DataFrame, since: datetime) -> None:
@@ -97,16 +97,15 @@ class OutcomeTable(StoredTable):
         new_bars = fetches.with_local_time(intraday.where(is_new))
         new_mornings = outcomes.morning_bars(new_bars, self._rule)
         tickers = daily.where(is_new).select("ticker").union(new_bars.select("ticker")).distinct()
-        bars = fetches.daily_bars_by_ticker(daily).join(tickers, "ticker", "left_semi")
+        bars = fetches.latest_daily_bars(daily).join(tickers, "ticker", "left_semi")
         affected = outcomes.days_affected(gaps.with_gap(bars, self._rule), is_new, new_mornings)
         affected = materialize(affected.select(*DAY_KEY, "gap_percent", "gap_target"))
 
         gap_days = gaps.gap_downs(affected, self._rule)
-        their_bars = fetches.fetches_of_days(intraday, gap_days)
-        self.replace_keys(affected.select(*DAY_KEY), self._outcomes(gap_days, their_bars))
+        self.replace_keys(affected.select(*DAY_KEY), self._outcomes(gap_days, intraday))
 
     def _outcomes(self, gap_days: DataFrame, intraday: DataFrame) -> DataFrame:
-        mornings = outcomes.morning_bars(fetches.latest_intraday_bars(intraday), self._rule)
+        mornings = outcomes.morning_bars(fetches.local_fetches(intraday), self._rule)
         return outcomes.day_outcomes(gap_days, mornings)
 
 

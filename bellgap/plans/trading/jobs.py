@@ -14,7 +14,7 @@ def gap_trade_returns(
 ) -> DataFrame:
     """Buy each gap-down day at the open, sell at the target or the cutoff, and give the return."""
     inputs = Inputs(spark, data_dir, rule)
-    return trading.morning_trades(inputs.gap_days(), inputs.morning_bars())
+    return trading.morning_trades(inputs.gap_days(), inputs.morning_fetches())
 
 
 def gap_stop_loss_sweep(
@@ -26,7 +26,7 @@ def gap_stop_loss_sweep(
 ) -> DataFrame:
     """Weigh what each stop-loss level saves on the gap trades against the hits it gives up."""
     inputs = Inputs(spark, data_dir, rule)
-    return trading.stop_loss_results(inputs.gap_days(), inputs.morning_bars(), stop_percents)
+    return trading.stop_loss_results(inputs.gap_days(), inputs.morning_fetches(), stop_percents)
 
 
 def gap_equity_curve(
@@ -41,7 +41,7 @@ def gap_forward_returns(
 ) -> DataFrame:
     """Compare prices 1, 5 and 10 sessions after gaps that did and did not reach the target."""
     inputs = Inputs(spark, data_dir, rule)
-    return trading.forward_returns(inputs.all_days(), inputs.morning_bars(), rule)
+    return trading.forward_returns(inputs.all_days(), inputs.morning_fetches(), rule)
 
 
 def walk_forward_target_choice(
@@ -49,7 +49,7 @@ def walk_forward_target_choice(
 ) -> DataFrame:
     """Pick each week's target fraction from earlier weeks alone, and show how it then did."""
     inputs = Inputs(spark, data_dir, rule)
-    return trading.walk_forward(inputs.gap_days(), inputs.morning_bars())
+    return trading.walk_forward(inputs.gap_days(), inputs.morning_fetches())
 
 
 def gap_swing_positions(

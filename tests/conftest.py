@@ -5,13 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from bellgap.operators import skew
 from bellgap.session import local_session
 from bellgap.sources.locations import Location
 from tests.markets import write_market
 from tests.unruly_market import unruly_tables
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -32,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A hundred tickers over half a year."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """A thousand tickers: enough to measure a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -53,12 +58,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small tables take the routes of large ones: a search for hot keys, and no broadcast."""
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    # This makes some tickers of the unruly market hot, but not all.
-    monkeypatch.setattr(skew, "HARMLESS_ROWS", 195)
+def without_broadcast(spark):
+    """Makes Spark join small tables as it would join large ones."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

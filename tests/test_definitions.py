@@ -15,12 +15,7 @@ def test_job_returns_what_its_sql_states(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_withstands_an_unruly_market(spark, unruly_dir, name):
-    assert_matches_definition(JOBS[name](spark, unruly_dir), JOBS[name], unruly_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_gives_the_same_by_the_routes_of_large_tables(spark, unruly_dir, as_if_large, name):
+def test_job_withstands_an_unruly_market(spark, unruly_dir, without_broadcast, name):
     assert_matches_definition(JOBS[name](spark, unruly_dir), JOBS[name], unruly_dir)
 
 
