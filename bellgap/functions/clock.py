@@ -34,7 +34,7 @@ def on_local_dates(utc: Column, start: date, end: date) -> Column:
 
     The bounds are shifted instead of the column, so the test reaches the file scan.
     """
-    low, high = (moment(datetime.combine(day, time.min) - UTC_OFFSET) for day in (start, end))
+    low, high = (at_clock(F.lit(str(day)), time.min) - F.lit(UTC_OFFSET) for day in (start, end))
     return (utc >= low) & (utc < high)
 
 

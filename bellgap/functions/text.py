@@ -11,14 +11,21 @@ from bellgap.functions.prices import finite
 
 TIME_TEXT_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++(?:\.0)?\z"
 
 
-def parse_time(text: Column) -> Column:
-    """The time that is written as exactly `yyyy-MM-dd HH:mm:ss`, if it exists."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+def parse_date(text: Column) -> Column:
+    """The date that is written as exactly `yyyy-MM-dd`, if it exists."""
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
+
+
+def parse_time(text: Column, fraction: Column | None = None) -> Column:
+    """The time written as exactly `yyyy-MM-dd HH:mm:ss`, if it exists, plus a fraction like `.5`."""
+    whole = text if fraction is None else F.concat(text, fraction)
+    return F.when(text.rlike(_TIME), whole.try_cast("timestamp_ntz"))
 
 
 def format_time(value: Column) -> Column:

@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import ATTRIBUTES, BAR_KEY, PRICES
 from bellgap.functions.text import TIME_TEXT_LENGTH, is_blank, parse_count, parse_price, parse_time
-from bellgap.sources.csv_files import BAR_LAYOUT, CSV_DIALECT
+from bellgap.sources.csv_files import BAR_LAYOUT, BAR_RECORD, BAR_RECORD_OPTIONS, csv_line
 
 LINE_KEY = ["file_path", "line_no"]
 BAR_VALUES = ["open_price", "close_price", "volume", *ATTRIBUTES]
 
-# The fields are read as text, so that a record is malformed only if their number is wrong.
-_RECORD = ", ".join(f"{name} string" for name in [*BAR_LAYOUT, "malformed"])
-_RECORD_OPTIONS = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's typed fields, and the `reason` why it is not a bar, null if it is one.
@@ -22,30 +18,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     whatever follows their seconds is a zone suffix that must not be trusted. Only lines that are
     not bars keep their `line_text`.
     """
-    fields = (
-        lines.withColumn("record", _once(F.from_csv("line_text", _RECORD, _RECORD_OPTIONS)))
-        .select(*LINE_KEY, "line_text", "record.*")
-        .withColumnRenamed("bar_time", "time_text")
-    )
-    ticker, time_text = F.col("ticker"), F.col("time_text")
-    reason = (
-        F.when(is_blank(F.col("line_text")), "blank")
-        .when(F.col("malformed").isNotNull(), "field_count")
-        .when((ticker == BAR_LAYOUT["ticker"]) & (time_text == BAR_LAYOUT["bar_time"]), "header")
-        .when(ticker.isNull(), "no_ticker")
-        .when(F.col("bar_time").isNull(), "bad_time")
-    )
-    typed = {
-        "bar_time": _once(parse_time(F.substring(time_text, 1, TIME_TEXT_LENGTH))),
-        **{name: parse_price(F.col(name)) for name in ["open_price", "close_price"]},
-        **{name: parse_count(F.col(name)) for name in ["volume", "market_cap"]},
-    }
-    return (
-        fields.withColumns(typed)
-        .withColumns({"trade_date": F.col("bar_time").cast("date"), "reason": reason})
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-        .drop("time_text", "malformed")
-    )
+    record = _once(F.from_csv("line_text", BAR_RECORD, BAR_RECORD_OPTIONS))
+    fields = lines.withColumn("record", record).select(*LINE_KEY, "line_text", "record.*")
+    return _typed(fields, parse_time(F.substring("time_text", 1, TIME_TEXT_LENGTH)))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """As `parse_lines`, for records that the CSV reader has split. Fractions of seconds stay."""
+    seconds = F.substring("time_text", 1, TIME_TEXT_LENGTH)
+    fraction = F.regexp_extract("time_text", rf"^.{{{TIME_TEXT_LENGTH}}}(\.\d{{1,6}})", 1)
+    text = F.coalesce("malformed", csv_line(*map(F.col, BAR_LAYOUT)))
+    return _typed(records.withColumn("line_text", text), parse_time(seconds, fraction))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -104,6 +87,29 @@ def archive_bars(saved: DataFrame, downloaded: DataFrame) -> DataFrame:
     return both.withColumn("bar", F.coalesce("download", "csv")).select(*BAR_KEY, "bar.*")
 
 
+def _typed(fields: DataFrame, bar_time: Column) -> DataFrame:
+    ticker, time_text = F.col("ticker"), F.col("time_text")
+    reason = (
+        F.when(is_blank(F.col("line_text")), "blank")
+        .when(F.col("malformed").isNotNull(), "field_count")
+        .when((ticker == BAR_LAYOUT["ticker"]) & (time_text == BAR_LAYOUT["bar_time"]), "header")
+        .when(ticker.isNull() | (ticker == ""), "no_ticker")
+        .when(F.col("bar_time").isNull(), "bad_time")
+    )
+    typed = {
+        "bar_time": _once(bar_time),
+        **{name: parse_price(F.col(name)) for name in ["open_price", "close_price"]},
+        **{name: parse_count(F.col(name)) for name in ["volume", "market_cap"]},
+    }
+    return (
+        fields.withColumnRenamed("bar_time", "time_text")
+        .withColumns(typed)
+        .withColumns({"trade_date": F.col("bar_time").cast("date"), "reason": reason})
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        .drop("time_text", "malformed")
+    )
+
+
 def _once(value: Column) -> Column:
     """A costly value behind a generator, so that later filters cannot each compute it again."""
     return F.explode(F.array(value))

@@ -6,20 +6,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bellgap.columns import BAR_KEY
+from bellgap.columns import BAR_KEY, SERVED_BARS_SCHEMA
 from bellgap.functions.clock import on_local_dates
 from bellgap.operators import fetches, universe
 from bellgap.plans.downloads.skipped import log_skipped
 from bellgap.sources.journal import Journal
 from bellgap.sources.locations import Location, materialize
-from bellgap.sources.parquet import no_rows, read_table, write_by_date
+from bellgap.sources.store import StoredTable, by_date
 
 log = logging.getLogger(__name__)
 
-_SCHEMA = """ticker string, bar_time timestamp_ntz, open_price double, close_price double,
-    volume bigint, market_cap bigint, sector string, short_name string, trade_date date"""
+# Sessions that are written together; a stop costs at most so many.
+DAYS_PER_RANGE = 25
 
 
 def backfill_bars(
@@ -27,46 +26,43 @@ def backfill_bars(
     downloads: DataFrame,
     ticker_info: DataFrame,
     folder: Location,
-    ranges: int = 2,
+    days_per_range: int = DAYS_PER_RANGE,
     redo: Sequence[date] = (),
+    settings: str = "",
 ) -> None:
     """Write the unfinished dates of the five-minute table in `folder`.
 
-    The journal maps each finished date to its range. A range is entered only after it has been
-    written, and writing a date replaces it, so a stop at any point neither loses nor doubles a bar.
+    The journal maps each finished date to the `settings` it was written with; under others it is
+    unfinished. A range is entered only after it has been written, and writing a date replaces it,
+    so a stop neither loses nor doubles a bar. A redone date that has no bars left ends up empty.
     """
     roster = materialize(universe.with_latest_lookup(listed, ticker_info))
     journal = Journal(folder / "finished_ranges")
     if redo:
         journal.update(dict.fromkeys(map(str, redo)))
-    finished = journal.read()
-    pending = [day for day in _local_dates(downloads) if not finished.get(str(day))]
+    table, finished = backfilled_bars(folder), journal.read()
+    known = {*_local_dates(downloads), *map(date.fromisoformat, table.parts())}
+    pending = sorted(day for day in known if finished.get(str(day)) != settings)
 
-    for dates in _cut(pending, ranges):
-        label = f"{dates[0]} to {dates[-1]}"
+    for start in range(0, len(pending), days_per_range):
+        dates = pending[start : start + days_per_range]
         bars = universe.bars_with_attributes(_bars_on(downloads, dates), roster)
-        write_by_date(bars, folder / "bars", BAR_KEY, keep_other_dates=True)
-        journal.update(dict.fromkeys(map(str, dates), label))
-        log.info("finished the five-minute bars of %s", label)
+        table.replace_parts(list(map(str, dates)), bars)
+        journal.update(dict.fromkeys(map(str, dates), settings))
+        log.info("finished the five-minute bars of %s to %s", dates[0], dates[-1])
 
     log_skipped(universe.skipped_tickers(roster, downloads), folder)
 
 
-def read_backfilled_bars(folder: Location) -> DataFrame:
-    """The table that `backfill_bars` has written in `folder`."""
-    table, schema = folder / "bars", StructType.fromDDL(_SCHEMA)
-    return read_table(table, schema) if table.exists() else no_rows(folder.spark, schema)
+def backfilled_bars(folder: Location) -> StoredTable:
+    """The table that `backfill_bars` writes in `folder`."""
+    return StoredTable(folder / "bars", SERVED_BARS_SCHEMA, by_date(), BAR_KEY)
 
 
 def _local_dates(downloads: DataFrame) -> list[date]:
     """The dates that have a bar; the calendar bounds their number."""
     dates = fetches.with_local_time(downloads).select("trade_date").distinct()
-    return sorted(row.trade_date for row in dates.collect())
-
-
-def _cut(dates: list[date], ranges: int) -> list[list[date]]:
-    length = max(1, -(-len(dates) // ranges))
-    return [dates[start : start + length] for start in range(0, len(dates), length)]
+    return [row.trade_date for row in dates.collect()]
 
 
 def _bars_on(downloads: DataFrame, dates: list[date]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The list job, the daily job and the five-minute job, with their logs of what they skipped."""
+"""The list job, the daily job and the five-minute job, with their logs of what they skipped.
+
+A job that takes `list_csv` works on the symbols of that file instead of the whole equity list.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgap.functions.clock import on_local_dates
-from bellgap.operators import attributes, bar_lines, fetches, universe
-from bellgap.plans.downloads.backfill import backfill_bars, read_backfilled_bars
+from bellgap.operators import attributes, bar_lines, daily_lines, fetches, universe
+from bellgap.plans.downloads.backfill import DAYS_PER_RANGE, backfill_bars, backfilled_bars
 from bellgap.plans.downloads.skipped import log_skipped
 from bellgap.plans.inputs import Inputs, recent_metrics
 from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
@@ -63,14 +66,16 @@ def daily_gap_metrics(
     *,
     rule: GapRule = STANDARD_RULE,
     months: int = HISTORY_MONTHS,
+    list_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The daily job: gap, target and mean volume of every listed ticker's recent daily bars.
 
     Each ticker's rows replace its earlier CSV output. Listed tickers without bars are logged.
+    `list_csv` names a saved list to work on instead of the equity list.
     """
     inputs = Inputs(spark, data_dir)
-    listed, daily = inputs.listed_tickers(), inputs.raw("daily_bars")
+    listed, daily = inputs.listed_tickers(list_csv), inputs.raw("daily_bars")
     folder = job_folder(spark, output_dir, "daily_gap_metrics")
     metrics = materialize(recent_metrics(daily, listed, rule, months))
     csv_files.write_per_ticker(metrics, folder / "csv", csv_files.DAILY_LAYOUT, "trade_date")
@@ -84,6 +89,7 @@ def intraday_bars_export(
     *,
     start_date: date = EXPORT_START,
     end_date: date = EXPORT_END,
+    list_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The five-minute job: listed tickers' bars in local time, with their company attributes.
@@ -92,7 +98,7 @@ def intraday_bars_export(
     replace its earlier CSV output. Tickers with no bars or a failed lookup are logged and skipped.
     """
     inputs = Inputs(spark, data_dir)
-    listed, lookups = inputs.listed_tickers(), inputs.raw("ticker_info")
+    listed, lookups = inputs.listed_tickers(list_csv), inputs.raw("ticker_info")
     in_range = on_local_dates(F.col("bar_time_utc"), start_date, end_date)
     downloads = inputs.raw("intraday_bars").where(in_range)
     folder = job_folder(spark, output_dir, "intraday_bars_export")
@@ -108,8 +114,9 @@ def intraday_bars_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    ranges: int = 2,
+    days_per_range: int = DAYS_PER_RANGE,
     redo: Sequence[date] = (),
+    list_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the five-minute job over all dates into one table, a range of dates at a time.
@@ -118,10 +125,10 @@ def intraday_bars_backfill(
     and those in `redo`.
     """
     inputs = Inputs(spark, data_dir)
-    tables = inputs.listed_tickers(), inputs.raw("intraday_bars"), inputs.raw("ticker_info")
+    tables = inputs.listed_tickers(list_csv), *map(inputs.raw, ["intraday_bars", "ticker_info"])
     folder = job_folder(spark, output_dir, "intraday_bars_backfill")
-    backfill_bars(*tables, folder, ranges, redo)
-    return read_backfilled_bars(folder)
+    backfill_bars(*tables, folder, days_per_range, redo, f"list={list_csv}")
+    return backfilled_bars(folder).read()
 
 
 def download_error_log(
@@ -130,16 +137,19 @@ def download_error_log(
     *,
     start_date: date = EXPORT_START,
     end_date: date = EXPORT_END,
+    months: int = HISTORY_MONTHS,
+    list_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """List the tickers that the download jobs cannot serve, and those that the list lacks."""
     inputs = Inputs(spark, data_dir)
     problems = universe.download_problems(
-        inputs.listed_tickers(),
+        inputs.listed_tickers(list_csv),
         inputs.raw("daily_bars"),
         inputs.raw("intraday_bars"),
         inputs.raw("ticker_info"),
         in_range=on_local_dates(F.col("bar_time_utc"), start_date, end_date),
+        months=months,
     )
     return write_table(problems, job_folder(spark, output_dir, "download_error_log") / "errors")
 
@@ -166,6 +176,25 @@ def bar_csv_ingest(
     return write_table(bar_lines.last_saved_bars(parsed), folder / "bars")
 
 
+def daily_csv_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Read saved daily CSV files into one typed table by their headings, in any column order.
+
+    Reads the files below `csv_dir`, or else below `data_dir`. Records without a ticker, a real
+    date or their header's number of fields are set aside with their file.
+    """
+    files = csv_files.read_files(Location(spark, str(csv_dir or data_dir)))
+    parsed = materialize(daily_lines.parse_files(files))
+    folder = job_folder(spark, output_dir, "daily_csv_ingest")
+    write_table(daily_lines.rejected_records(parsed), folder / "rejected")
+    return write_table(daily_lines.accepted_records(parsed), folder / "metrics")
+
+
 def quote_time_to_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each lookup's UTC quote time into local text, flagging what cannot be read."""
     return attributes.local_quote_times(Inputs(spark, data_dir).raw("ticker_info"))

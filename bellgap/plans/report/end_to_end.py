@@ -3,17 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bellgap.operators import bar_lines, universe
+from bellgap.columns import DAILY_METRICS_SCHEMA
+from bellgap.operators import bar_lines, daily_lines, universe
 from bellgap.plans.downloads import jobs as downloads
-from bellgap.plans.downloads.backfill import backfill_bars, read_backfilled_bars
+from bellgap.plans.downloads.backfill import backfill_bars, backfilled_bars
 from bellgap.plans.downloads.skipped import log_skipped
 from bellgap.plans.inputs import Inputs, recent_metrics
 from bellgap.plans.report.jobs import build_report, save_report
-from bellgap.settings import STANDARD_RULE, GapRule
+from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
 from bellgap.sources import csv_files
 from bellgap.sources.journal import Progress
-from bellgap.sources.locations import Location, job_folder
+from bellgap.sources.locations import Location, job_folder, materialize
 from bellgap.sources.parquet import read_table, write_table
 
 
@@ -22,37 +25,43 @@ def gap_fill_end_to_end(
     data_dir: str,
     *,
     rule: GapRule = STANDARD_RULE,
+    months: int = HISTORY_MONTHS,
+    list_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the list, daily, five-minute and report jobs, each on what the ones before it stored.
 
-    An `output_dir` belongs to one set of downloads. Given again, it resumes the run: finished
-    stages are skipped, unless they depend on a part of `rule` that has changed.
+    `list_csv` names a saved list to work on instead of the equity list. An `output_dir` belongs to
+    one set of downloads and lists. Given again, it resumes the run: finished stages are skipped,
+    unless they depend on an argument that has changed.
     """
     inputs = Inputs(spark, data_dir)
-    equities, daily, intraday, ticker_info = map(
-        inputs.raw, ["equity_list", "daily_bars", "intraday_bars", "ticker_info"]
-    )
+    if list_csv is None:
+        equities = inputs.raw("equity_list")
+    else:
+        equities = csv_files.read_symbols(Location(spark, str(list_csv)))
+    daily, intraday, ticker_info = map(inputs.raw, ["daily_bars", "intraday_bars", "ticker_info"])
     folder = job_folder(spark, output_dir, "gap_fill_end_to_end")
-    progress = Progress(folder)
+    progress, of_list = Progress(folder), f"list={list_csv}"
 
-    progress.run("list", lambda: csv_files.write_equity_list(equities, folder / "equity_list"))
-    listed = universe.listed_tickers(csv_files.read_equity_list(folder / "equity_list"))
-
-    metrics, metrics_table = recent_metrics(daily, listed, rule), folder / "daily" / "metrics"
+    saved_list = folder / "equity_list"
+    progress.run("list", lambda: csv_files.write_equity_list(equities, saved_list), of_list)
+    listed = universe.listed_tickers(csv_files.read_equity_list(saved_list))
 
     def store_metrics() -> None:
-        stored = write_table(metrics, metrics_table)
+        stored = write_table(recent_metrics(daily, listed, rule, months), metrics_table)
         log_skipped(universe.tickers_without_bars(listed, stored), folder / "daily")
 
-    progress.run("daily", store_metrics, settings=f"target_fraction={rule.target_fraction}")
+    metrics_table, of_history = folder / "daily" / "metrics", f"{of_list} months={months}"
+    progress.run("daily", store_metrics, f"{of_history} target_fraction={rule.target_fraction}")
+    metrics = read_table(metrics_table, StructType.fromDDL(DAILY_METRICS_SCHEMA))
 
-    bar_folder = folder / "intraday"
-    progress.run("intraday", lambda: backfill_bars(listed, intraday, ticker_info, bar_folder))
-    bars = read_backfilled_bars(bar_folder)
+    def store_bars() -> None:
+        backfill_bars(listed, intraday, ticker_info, folder / "intraday", settings=of_list)
 
-    report = build_report(read_table(metrics_table, metrics.schema), bars, rule)
-    progress.run("report", lambda: save_report(report, folder), settings=repr(rule))
+    progress.run("intraday", store_bars, of_list)
+    report = build_report(metrics, backfilled_bars(folder / "intraday").read(), rule)
+    progress.run("report", lambda: save_report(report, folder), f"{of_history} {rule!r}")
     return read_table(folder / "report", report.schema)
 
 
@@ -62,26 +71,35 @@ def gap_fill_report_from_csv(
     *,
     daily_csv: str | None = None,
     bars_csv: str | None = None,
-    start_date: date = downloads.EXPORT_START,
-    end_date: date = downloads.EXPORT_END,
+    start_date: date = date.min,
+    end_date: date = date.max,
+    months: int = HISTORY_MONTHS,
+    list_csv: str | None = None,
     rule: GapRule = STANDARD_RULE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The main report from two folders of per-ticker CSV files: daily metrics and five-minute bars.
 
     A folder that is not given is first written from `data_dir`, by the daily job or by the
-    five-minute job for the dates from `start_date` up to but excluding `end_date`.
+    five-minute job. That covers all dates, unless `start_date` or the excluded `end_date` is set.
+    Records that cannot be used are written to the tables `rejected_days` and `rejected_bars`.
     """
     folder = job_folder(spark, output_dir, "gap_fill_report_from_csv")
+    shared = {"list_csv": list_csv, "output_dir": folder.uri}
     if daily_csv is None:
-        downloads.daily_gap_metrics(spark, data_dir, rule=rule, output_dir=folder.uri)
+        downloads.daily_gap_metrics(spark, data_dir, rule=rule, months=months, **shared)
         daily_csv = (folder / "daily_gap_metrics" / "csv").uri
     if bars_csv is None:
         downloads.intraday_bars_export(
-            spark, data_dir, start_date=start_date, end_date=end_date, output_dir=folder.uri
+            spark, data_dir, start_date=start_date, end_date=end_date, **shared
         )
         bars_csv = (folder / "intraday_bars_export" / "csv").uri
 
-    metrics = csv_files.read_daily_metrics(Location(spark, daily_csv))
-    lines = bar_lines.parse_lines(csv_files.read_lines(Location(spark, bars_csv)))
-    return save_report(build_report(metrics, bar_lines.last_saved_bars(lines), rule), folder)
+    days = materialize(daily_lines.parse_files(csv_files.read_files(Location(spark, daily_csv))))
+    records = csv_files.read_bar_records(Location(spark, bars_csv))
+    bars = materialize(bar_lines.parse_records(records))
+    write_table(daily_lines.rejected_records(days), folder / "rejected_days")
+    unusable = bars.where(F.col("reason") != "header").select("file_path", "line_text", "reason")
+    write_table(unusable, folder / "rejected_bars")
+    report = build_report(daily_lines.last_saved_days(days), bar_lines.last_saved_bars(bars), rule)
+    return save_report(report, folder)

@@ -9,7 +9,7 @@ from bellgap.columns import BAR_KEY, DAY_KEY
 from bellgap.functions.clock import is_before, on_local_dates
 from bellgap.operators import bar_lines, fetches, gaps, outcomes, ranks
 from bellgap.plans.inputs import Inputs, recent_metrics
-from bellgap.settings import STANDARD_RULE, GapRule
+from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
 from bellgap.sources import csv_files
 from bellgap.sources.locations import Location, job_folder, materialize
 from bellgap.sources.parquet import write_by_date, write_table
@@ -22,6 +22,8 @@ def gap_fill_report(
     data_dir: str,
     *,
     rule: GapRule = STANDARD_RULE,
+    months: int = HISTORY_MONTHS,
+    list_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The main report, from the daily job's metrics and the saved five-minute files.
@@ -29,16 +31,22 @@ def gap_fill_report(
     One bar stands for each gap-down day: the first to close above the target if the morning was
     mixed (`Win`), or the one that came closest if every bar lost (`lose`).
     """
-    report = _report_on_saved_bars(Inputs(spark, data_dir, rule))
+    report = _report_on_saved_bars(Inputs(spark, data_dir, rule), months, list_csv)
     return save_report(report, job_folder(spark, output_dir, "gap_fill_report"))
 
 
 def gap_report_preview(
-    spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE, rows: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule: GapRule = STANDARD_RULE,
+    months: int = HISTORY_MONTHS,
+    list_csv: str | None = None,
+    rows: int = 20,
 ) -> DataFrame:
     """The first won and the first lost days of the main report, with the size of each side."""
     shown = [*DAY_KEY, "gap_target", "bar_time", "bar_close"]
-    report = _report_on_saved_bars(Inputs(spark, data_dir, rule))
+    report = _report_on_saved_bars(Inputs(spark, data_dir, rule), months, list_csv)
     report = materialize(report.select("final_outcome", *shown))
     first = ranks.first_places(report, "final_outcome", REPORT_ORDER, rows, "outcome_rows")
     return first.select("final_outcome", "place", *shown, "outcome_rows")
@@ -49,7 +57,7 @@ def gap_bar_outcomes(
 ) -> DataFrame:
     """Label every morning bar of every gap-down day `win` or `lose` against the day's target."""
     inputs = Inputs(spark, data_dir, rule)
-    return outcomes.bar_outcomes(inputs.gap_days(), inputs.morning_bars())
+    return outcomes.bar_outcomes(inputs.gap_days(), inputs.morning_fetches())
 
 
 def gap_day_outcomes(
@@ -57,7 +65,7 @@ def gap_day_outcomes(
 ) -> DataFrame:
     """Label each gap-down day by its morning bars: mixed (`Win`), all `win` or all `lose`."""
     inputs = Inputs(spark, data_dir, rule)
-    return outcomes.day_outcomes(inputs.gap_days(), inputs.morning_bars())
+    return outcomes.day_outcomes(inputs.gap_days(), inputs.morning_fetches())
 
 
 def first_target_hit(
@@ -69,7 +77,7 @@ def first_target_hit(
 ) -> DataFrame:
     """Report the first winning morning bar of every gap-down day, even if all its bars won."""
     inputs = Inputs(spark, data_dir, rule)
-    hits = outcomes.first_winning_bars(inputs.gap_days(), inputs.morning_bars())
+    hits = outcomes.first_winning_bars(inputs.gap_days(), inputs.morning_fetches())
     folder = job_folder(spark, output_dir, "first_target_hit")
     hits = write_table(hits, folder / "report")
     csv_files.write_sorted_file(hits, folder / "csv", REPORT_ORDER)
@@ -85,7 +93,7 @@ def two_sided_gap_report(
 ) -> DataFrame:
     """Report gap-up and gap-down days alike, keeping the all-winning days as wins."""
     inputs = Inputs(spark, data_dir, rule)
-    report = outcomes.two_sided_rows(inputs.all_days(), inputs.morning_bars(), rule)
+    report = outcomes.two_sided_rows(inputs.all_days(), inputs.morning_fetches(), rule)
     folder = job_folder(spark, output_dir, "two_sided_gap_report")
     return write_by_date(report, folder / "report", ["ticker"])
 
@@ -95,7 +103,7 @@ def unreported_gap_days(
 ) -> DataFrame:
     """Say why gap-down days drop out of the main report, since that biases its win rate."""
     inputs = Inputs(spark, data_dir, rule)
-    return outcomes.unreported_days(inputs.gap_days(), inputs.intraday_bars(), rule)
+    return outcomes.unreported_days(inputs.gap_days(), inputs.intraday_fetches(), rule)
 
 
 def ticker_day_lookup(
@@ -110,7 +118,7 @@ def ticker_day_lookup(
     inputs = Inputs(spark, data_dir, rule)
     is_ticker = F.col("ticker") == ticker
     on_date = on_local_dates(F.col("bar_time_utc"), trade_date, trade_date + timedelta(days=1))
-    bars = fetches.latest_intraday_bars(inputs.raw("intraday_bars").where(is_ticker & on_date))
+    bars = fetches.local_fetches(inputs.raw("intraday_bars").where(is_ticker & on_date))
     up_to_date = F.col("trade_date") <= trade_date
     history = fetches.latest_daily_bars(inputs.raw("daily_bars").where(is_ticker & up_to_date))
     return outcomes.match_bars(gaps.with_gap(history, rule), bars, "right").select(
@@ -135,6 +143,7 @@ def save_report(report: DataFrame, folder: Location) -> DataFrame:
     return stored
 
 
-def _report_on_saved_bars(inputs: Inputs) -> DataFrame:
-    metrics = recent_metrics(inputs.raw("daily_bars"), inputs.listed_tickers(), inputs.rule)
+def _report_on_saved_bars(inputs: Inputs, months: int, list_csv: str | None) -> DataFrame:
+    daily, listed = inputs.raw("daily_bars"), inputs.listed_tickers(list_csv)
+    metrics = recent_metrics(daily, listed, inputs.rule, months)
     return build_report(metrics, bar_lines.last_saved_bars(inputs.parsed_lines()), inputs.rule)

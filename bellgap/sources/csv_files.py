@@ -1,8 +1,12 @@
 """The CSV files that the jobs hand to people and to each other."""
 
-import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +15,6 @@ from bellgap.session import shuffle_tasks
 from bellgap.sources.locations import Location
 from bellgap.sources.raw import raw_schema
 
-log = logging.getLogger(__name__)
-
 # File layouts: each column with its name in the header line, in the order of the file.
 DAILY_LAYOUT = {
     "ticker": "ticker",
@@ -54,9 +56,6 @@ REPORT_LAYOUT = {
     "bar_time": "timestamp",
 }
 
-# About a gigabyte of text: the most that is put through one task for the sake of a single file.
-SINGLE_FILE_ROWS = 5_000_000
-
 # Quotes are doubled inside a field, and spaces around a field belong to it.
 CSV_DIALECT = {
     "escape": '"',
@@ -67,6 +66,15 @@ _WITH_HEADER = {**CSV_DIALECT, "header": "true"}
 _OWN_FILES = {**_WITH_HEADER, "lineSep": "\n", "emptyValue": ""}
 CSV_FILES_BELOW = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
+# Five-minute fields are read as text, so that a record is malformed only if their number is wrong.
+BAR_RECORD = ", ".join(f"{name} string" for name in [*BAR_LAYOUT, "malformed"])
+BAR_RECORD_OPTIONS = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+
+# A code point that is no character. It carries a quoted empty text past the reader's test for null.
+_EMPTY_TEXT = "\ufffe"
+
+_MAX_NAME_LENGTH = 200
+
 
 def write_equity_list(equities: DataFrame, folder: Location) -> None:
     """Replace the saved equity list."""
@@ -91,55 +99,68 @@ def read_symbols(source: Location) -> DataFrame:
 
 
 def write_per_ticker(
-    rows: DataFrame,
-    folder: Location,
-    layout: Mapping[str, str],
-    order: str,
-    single_file_rows: int = SINGLE_FILE_ROWS,
+    rows: DataFrame, folder: Location, layout: Mapping[str, str], order: str
 ) -> None:
-    """Write one sorted file per ticker, and leave other tickers' files alone.
+    """Write one sorted file `<ticker>.csv` per ticker, and leave other tickers' files alone."""
+    header = F.lit(",".join(layout.values())).alias("header")
+    lines = rows.select("ticker", header, csv_line(*_headed(rows, layout)).alias("line"), order)
+    publish_per_ticker(lines, folder, order)
 
-    A ticker with more than `single_file_rows` is written in parallel, as files that continue one
-    another in the order of their names. `rows` should be a stored table.
+
+def publish_per_ticker(lines: DataFrame, folder: Location, order: str) -> None:
+    """Write each `ticker`'s `header` and its sorted `line`s to a file of its own.
+
+    The tasks publish the files themselves, so no step grows with the number of tickers. Each file
+    is drafted under a hidden name and then renamed, so a task may be lost or run twice.
     """
-    tasks = shuffle_tasks(folder.spark)
-    # Each of these holds more than a task's share of the rows, so there are fewer than `tasks`.
-    sizes = rows.groupBy("ticker").count()
-    large = sizes.where(F.col("count") > max(single_file_rows, rows.count() / tasks))
-    # Percent-encoding keeps any ticker a valid, distinct name; Spark would escape "%" once more.
-    name = F.translate(F.url_encode("ticker"), "%", "~")
+    uri = folder.qualified_uri()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str]]:
+        for batch in batches:
+            starts = [0, *pc.run_end_encode(batch["name"]).run_ends.to_pylist()]
+            texts = pc.binary_join(pa.ListArray.from_arrays(starts, batch["line"]), "\n")
+            firsts = batch.take(starts[:-1]).to_pydict()
+            yield from zip(firsts["name"], firsts["header"], texts.to_pylist())
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        files.create_dir(root)
+        for (name, header), parts in groupby(runs(batches), key=lambda run: run[:2]):
+            draft = f"{root}/_draft-{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as file:
+                file.write(f"{header}\n".encode())
+                for *_, text in parts:
+                    file.write(f"{text}\n".encode())
+            files.move(draft, f"{root}/{name}.csv")
+        return iter(())
+
     (
-        rows.join(F.broadcast(large), "ticker", "left")
-        .repartitionByRange(tasks, "ticker", F.when(F.col("count").isNotNull(), F.col(order)))
-        .withColumn("name", name)
-        .sortWithinPartitions("name", order)
-        .select("name", *_headed(rows, layout))
-        .write.mode("overwrite")
-        .options(**_OWN_FILES, partitionOverwriteMode="dynamic")
-        .partitionBy("name")
-        .csv(folder.uri)
+        lines.repartition(shuffle_tasks(folder.spark), "ticker")
+        .sortWithinPartitions("ticker", order)
+        .select(_file_name(F.col("ticker")).alias("name"), "header", "line")
+        .mapInArrow(publish, "name string")
+        .write.format("noop")
+        .save(mode="append")
     )
 
 
+def csv_line(*fields: Column) -> Column:
+    """The fields as one record. Null is nothing, and an empty text is a pair of quotes."""
+    return F.to_csv(F.struct(*fields), {**CSV_DIALECT, "lineSep": "\n"})
+
+
 def write_sorted_file(
-    rows: DataFrame,
-    folder: Location,
-    order: Sequence[str],
-    layout: Mapping[str, str] | None = None,
-    single_file_rows: int = SINGLE_FILE_ROWS,
+    rows: DataFrame, folder: Location, order: Sequence[str], layout: Mapping[str, str] | None = None
 ) -> None:
     """Replace the content of `folder` with one sorted CSV file. `rows` should be a stored table.
 
-    One file means one writing task. Beyond `single_file_rows` the rows are therefore written in
-    parallel, as files that continue one another in the order of their names.
+    The rows are sorted in parallel. The one task that a single file needs only lines them up.
     """
-    count = rows.count()
-    files = max(1, -(-count // single_file_rows))
-    if files > 1:
-        log.warning("%d rows are too many for one file; writing %d to %s", count, files, folder.uri)
     (
-        rows.repartitionByRange(files, *order)
-        .sortWithinPartitions(*order)
+        rows.orderBy(*order)
+        .withColumn("position", F.monotonically_increasing_id())
+        .repartition(1)
+        .sortWithinPartitions("position")
         .select(*_headed(rows, layout or {name: name for name in rows.columns}))
         .write.mode("overwrite")
         .options(**_OWN_FILES)
@@ -147,12 +168,27 @@ def write_sorted_file(
     )
 
 
-def read_daily_metrics(folder: Location) -> DataFrame:
-    """Read all daily files below a folder. Stray header lines have no date and are left out."""
-    types = {"ticker": "string", "trade_date": "date"}
-    schema = ", ".join(f"{name} {types.get(name, 'double')}" for name in DAILY_LAYOUT)
-    reader = folder.spark.read.schema(schema).options(**_WITH_HEADER, **CSV_FILES_BELOW)
-    return reader.csv(folder.uri).dropna(subset=list(types))
+def read_bar_records(folder: Location) -> DataFrame:
+    """The records of all five-minute files below a folder, as the text fields of `BAR_RECORD`.
+
+    Quoted fields may hold line breaks. `line_no` only rises within a `file_path`.
+    """
+    reader = folder.spark.read.schema(BAR_RECORD).options(**BAR_RECORD_OPTIONS, **CSV_FILES_BELOW)
+    fields = {name: F.replace(name, F.lit(_EMPTY_TEXT)) for name in BAR_LAYOUT}
+    return reader.csv(folder.uri, multiLine=True, emptyValue=_EMPTY_TEXT).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.monotonically_increasing_id().alias("line_no"),
+        *(field.alias(name) for name, field in fields.items()),
+        "malformed",
+    )
+
+
+def read_files(folder: Location) -> DataFrame:
+    """All CSV files below a folder as `file_path` and `content`. Each has to fit in a task."""
+    if not folder.exists():
+        raise FileNotFoundError(f"no CSV folder at {folder.uri}")
+    files = folder.spark.read.options(**CSV_FILES_BELOW).text(folder.uri, wholetext=True)
+    return files.select(F.col("_metadata.file_path"), F.col("value").alias("content"))
 
 
 def read_lines(folder: Location) -> DataFrame:
@@ -193,3 +229,13 @@ def _headed(rows: DataFrame, layout: Mapping[str, str]) -> list[Column]:
         (F.col(name).cast("string") if name in times else F.col(name)).alias(heading)
         for name, heading in layout.items()
     ]
+
+
+def _file_name(ticker: Column) -> Column:
+    """A valid, distinct name for any ticker. Readers skip names that start with `_` or `.`."""
+    name = F.url_encode(ticker)
+    for pattern, escape in {"^_": "%5F", r"^\.": "%2E", r"\*": "%2A", "%": "~"}.items():
+        name = F.regexp_replace(name, pattern, escape)
+    is_plain = ticker.rlike(rf"\A[A-Za-z0-9][\w.-]{{0,{_MAX_NAME_LENGTH}}}\z")
+    fits = F.length(name) <= _MAX_NAME_LENGTH
+    return F.when(is_plain, ticker).when(fits, name).otherwise(F.sha2(ticker, 256))

@@ -28,25 +28,10 @@ def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] =
 
 
 def write_by_date(
-    rows: DataFrame,
-    table: Location,
-    order: Sequence[str],
-    *,
-    spread: int = 1,
-    keep_other_dates: bool = False,
+    rows: DataFrame, table: Location, order: Sequence[str], *, spread: int = 1
 ) -> DataFrame:
-    """Write a table with one folder per `trade_date`, each file sorted by `order`.
-
-    The whole table is replaced, or with `keep_other_dates` only the dates that `rows` has.
-    """
-    (
-        arrange_files(rows, "trade_date", order, spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
-        .partitionBy("trade_date")
-        .parquet(table.uri)
-    )
-    return read_table(table, rows.schema)
+    """Replace a table that has one folder per `trade_date`, each file sorted by `order`."""
+    return write_table(arrange_files(rows, "trade_date", order, spread), table, ["trade_date"])
 
 
 def arrange_files(

@@ -17,9 +17,10 @@ def test_every_job_has_a_help_page(capsys):
 
 
 def test_options_take_the_types_of_the_jobs_arguments():
-    arguments = ["intraday_bars_backfill", "raw", "--ranges", "4", "--redo", "2024-12-27"]
+    arguments = ["intraday_bars_backfill", "raw", "--days-per-range", "4", "--redo", "2024-12-27"]
     options = build_parser().parse_args(arguments)
-    assert (options.ranges, options.redo, options.output_dir) == (4, [date(2024, 12, 27)], None)
+    assert (options.days_per_range, options.redo) == (4, [date(2024, 12, 27)])
+    assert options.output_dir is None
     assert build_parser().parse_args(["gap_fill_report", "raw", "--report-all-win"]).report_all_win
 
 

@@ -142,23 +142,85 @@ def closes_by_date(bars) -> list[float]:
 
 
 def test_backfill_redoes_only_the_range_that_a_stop_cut_short(spark, market, tmp_path):
-    with stopped_at(Journal, "write", call=2):
-        plans.intraday_bars_backfill(spark, four_days(market, 1.0), output_dir=tmp_path)
+    data_dir = four_days(market, 1.0)
+    with stopped_at(Journal, "update", call=2):
+        plans.intraday_bars_backfill(spark, data_dir, days_per_range=2, output_dir=tmp_path)
 
     bars = plans.intraday_bars_backfill(spark, four_days(market, 2.0), output_dir=tmp_path)
     assert closes_by_date(bars) == [1.0, 1.0, 2.0, 2.0]
 
 
 def test_backfill_rewrites_chosen_dates_and_no_others(spark, market, tmp_path):
-    plans.intraday_bars_backfill(spark, four_days(market, 1.0), ranges=3, output_dir=tmp_path)
+    data_dir = four_days(market, 1.0)
+    plans.intraday_bars_backfill(spark, data_dir, days_per_range=3, output_dir=tmp_path)
 
-    redo = [october(1), october(3)]
-    bars = plans.intraday_bars_backfill(
-        spark, four_days(market, 2.0), ranges=1, redo=redo, output_dir=tmp_path
-    )
+    data_dir, redo = four_days(market, 2.0), [october(1), october(3)]
+    bars = plans.intraday_bars_backfill(spark, data_dir, redo=redo, output_dir=tmp_path)
     assert closes_by_date(bars) == [2.0, 1.0, 2.0, 1.0]
 
 
+def test_a_redone_date_that_has_lost_its_bars_is_empty(spark, market, tmp_path):
+    plans.intraday_bars_backfill(spark, four_days(market, 1.0), output_dir=tmp_path)
+
+    # One date is no longer downloaded, and on the other the only ticker's lookup now fails.
+    data_dir = market(
+        equity_list=listing("A"),
+        intraday_bars=[bar("A.NS", "09:15", 2.0, october(2))],
+        ticker_info=[lookup("A.NS", fetch_error="timed out")],
+    )
+    redo = [october(2), october(3)]
+    bars = plans.intraday_bars_backfill(spark, data_dir, redo=redo, output_dir=tmp_path)
+    assert_same_rows(bars.select("trade_date"), [(october(1),), (october(4),)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.daily_gap_metrics,
+        plans.daily_metrics_refresh,
+        plans.gap_fill_end_to_end,
+        plans.intraday_bars_backfill,
+        plans.intraday_bars_export,
+    ],
+)
+def test_a_saved_list_limits_the_job(spark, market, tmp_path, job):
+    (tmp_path / "list.csv").write_text("NAME,SYMBOL\nfirst,A\nsecond,C\n")
+    data_dir = market(
+        equity_list=listing("A", "B"),
+        daily_bars=[row for symbol in "ABC" for row in gap_day(f"{symbol}.NS")],
+        intraday_bars=[bar(f"{symbol}.NS", "09:15", 96.0) for symbol in "ABC"],
+    )
+    rows = job(spark, data_dir, list_csv=str(tmp_path / "list.csv")).collect()
+    assert {row.ticker for row in rows} == {"A.NS", "C.NS"}
+
+
+def test_daily_files_are_read_by_their_own_headings(spark, tmp_path, out):
+    # Made-up files, some records broken on purpose.
+    files = {
+        "usual": f"\ufeff{DAILY_HEADER}\r\nA.NS,{DAY},-5.0,99,1e2,95,nan,7\r\nA,2024-02-30,,,,,,",
+        "other": 'Close,Note,Date,ticker\nx,,,\n3,5" disk,2024-12-27," B,""\r\n "\n4,,2024-12-26\n',
+        "lower": "ticker,date\nC.NS,2024-12-27\n",
+        "empty": "",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+
+    assert_same_rows(
+        plans.daily_csv_ingest(spark, str(tmp_path), output_dir=out.uri),
+        [
+            ("A.NS", DAY, -5.0, 99.0, 100.0, 95.0, None, 7.0),
+            (' B,"\r\n ', DAY, None, None, None, None, 3.0, None),
+        ],
+    )
+    rejected = spark.read.parquet((out / "daily_csv_ingest" / "rejected").uri).collect()
+    assert sorted((row.file_path[-9:-4], row.record_no, row.reason) for row in rejected) == [
+        ("lower", 2, "bad_date"),
+        ("other", 2, "no_ticker"),
+        ("other", 4, "field_count"),
+        ("usual", 3, "bad_date"),
+    ]
+
+
 def test_ingest_reads_a_folder_and_sets_bad_lines_aside(spark, empty_dir, tmp_path):
     # Made-up files, broken on purpose.
     runs = {

@@ -1,6 +1,6 @@
 """The main report on mornings worked out by hand, its file, and the chain that leads to it."""
 
-from datetime import time
+from datetime import date, time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -154,10 +154,53 @@ def test_report_reads_files_that_other_tools_wrote(spark, empty_dir, tmp_path):
     )
 
 
+def test_report_reads_reordered_columns_and_lists_what_it_rejects(spark, empty_dir, tmp_path, out):
+    # Made-up files, each with one record that is broken on purpose.
+    files = {
+        "daily/A.csv": "gap_target,Date,gap_percent,ticker\n99,2024-12-27,-5,A.NS\n99,soon,-5,A.NS",
+        "bars/A.csv": f"{BAR_HEADER}\nA.NS,{DAY} 09:15:00,95,98,1,2,IT,Alpha\nA.NS,{DAY} 09:20",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(content)
+    folders = {"daily_csv": (out / "daily").uri, "bars_csv": (out / "bars").uri}
+
+    report = plans.gap_fill_report_from_csv(spark, empty_dir, **folders, output_dir=out.uri)
+
+    assert_same_rows(shown(report), [("A.NS", "lose", local("09:15"), 98.0)])
+    days, bars = (
+        spark.read.parquet((out / "gap_fill_report_from_csv" / name).uri)
+        for name in ["rejected_days", "rejected_bars"]
+    )
+    assert_same_rows(days.drop("file_path"), [(3, "99,soon,-5,A.NS", "bad_date")])
+    assert_same_rows(bars.drop("file_path"), [(f"A.NS,{DAY} 09:20", "field_count")])
+
+
+def test_report_from_files_keeps_line_breaks_and_empty_texts(spark, market):
+    attributes = {"A.NS": ("Food\nDrink", 'One\r\n"Two"\r'), "B.NS": ("", None)}
+    data_dir = market(
+        equity_list=listing("A", "B"),
+        daily_bars=gap_day("A.NS") + gap_day("B.NS"),
+        intraday_bars=[bar(ticker, "09:15", 96.0) for ticker in attributes],
+        ticker_info=[lookup(key, sector=s, short_name=n) for key, (s, n) in attributes.items()],
+    )
+    report = plans.gap_fill_report_from_csv(spark, data_dir).collect()
+    assert {row.ticker: (row.sector, row.short_name) for row in report} == attributes
+
+
+def test_chain_redoes_the_daily_stage_for_a_longer_history(spark, market, tmp_path):
+    days = [daily("A.NS", date(2024, 8, day), 95.0) for day in (1, 2)] + [daily("A.NS", DAY)]
+    bars = [bar("A.NS", "09:15", 96.0, date(2024, 8, 2))]
+    data_dir = market(equity_list=listing("A"), daily_bars=days, intraday_bars=bars)
+    for months, rows in [(3, 0), (5, 1)]:
+        report = plans.gap_fill_end_to_end(spark, data_dir, months=months, output_dir=tmp_path)
+        assert report.count() == rows
+
+
 @pytest.mark.parametrize("finished_steps", [1, 3, 4, 5])
 def test_chain_resumes_without_redoing_finished_stages(spark, unruly_dir, tmp_path, finished_steps):
     # The steps are the list, the daily metrics, two ranges of bars, their stage and the report.
-    with stopped_at(Journal, "write", call=finished_steps + 1):
+    with stopped_at(Journal, "update", call=finished_steps + 1):
         plans.gap_fill_end_to_end(spark, unruly_dir, output_dir=tmp_path)
     folder = tmp_path / "gap_fill_end_to_end"
     last_step_of = {"equity_list": 1, "daily": 2, "intraday/bars": 4}

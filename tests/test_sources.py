@@ -9,7 +9,13 @@ import pytest
 from bellgap.columns import SchemaError
 from bellgap.sources import csv_files
 from bellgap.sources.journal import Journal
-from bellgap.sources.locations import SHARED_FOLDER_SETTING, materialize, shared_folder
+from bellgap.sources.locations import (
+    SHARED_FOLDER_SETTING,
+    Location,
+    materialize,
+    release,
+    shared_folder,
+)
 from bellgap.sources.raw import read_raw
 from tests.comparison import assert_same_rows
 from tests.outputs import csv_records
@@ -27,22 +33,22 @@ def test_raw_tables_may_be_narrower_than_declared_but_not_different(spark, tmp_p
         read_raw(spark, tmp_path, "daily_bars", "close_price")
 
 
-def test_an_oversized_report_continues_over_several_files(spark, tmp_path, out):
-    csv_files.write_sorted_file(spark.range(100).repartition(3), out, ["id"], single_file_rows=30)
+def test_rows_from_many_tasks_become_one_sorted_file(spark, tmp_path, out):
+    csv_files.write_sorted_file(spark.range(300_000).repartition(5), out, ["id"])
 
-    files = csv_records(tmp_path)
-    assert len(files) == 4
-    assert [int(value) for _, *records in files for [value] in records] == list(range(100))
+    [[header, *records]] = csv_records(tmp_path)
+    assert header == ["id"] and [int(value) for [value] in records] == list(range(300_000))
 
 
-def test_only_an_oversized_ticker_continues_over_several_files(spark, tmp_path, out):
-    rows = spark.range(1000).selectExpr("IF(id % 10 = 0, 'SMALL', 'LARGE') AS ticker", "id")
-    csv_files.write_per_ticker(rows, out, {"id": "Number"}, "id", single_file_rows=200)
+def test_every_ticker_gets_one_file_that_readers_see(spark, tmp_path, out):
+    names = ["_hidden", ".hidden", "a/b*", "a~2Fb*", "long" * 100]
+    small = spark.createDataFrame([(name, -1) for name in names], "ticker string, id long")
+    rows = spark.range(50_000).selectExpr("'HOT.NS' AS ticker", "id").union(small)
+    csv_files.write_per_ticker(rows, out / "a b", {"id": "Number"}, "id")
 
-    large, small = (csv_records(tmp_path / f"name={name}") for name in ["LARGE", "SMALL"])
-    assert len(large) > 4 and len(small) == 1
-    numbers = [int(value) for _, *records in large for [value] in records]
-    assert numbers == [number for number in range(1000) if number % 10]
+    header, *numbers = (tmp_path / "a b" / "HOT.NS.csv").read_text().split()
+    assert header == "Number" and list(map(int, numbers)) == list(range(50_000))
+    assert csv_files.read_files(out).count() == len(list(tmp_path.glob("*/*"))) == 6
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, out):
@@ -68,6 +74,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_only_intermediate_tables_can_be_released(spark, out):
+    spark.range(3).write.parquet((out / "own").uri)
+    tables = [materialize(spark.range(3)), spark.read.parquet((out / "own").uri)]
+    release(*tables)
+    assert [Location(spark, table.inputFiles()[0]).exists() for table in tables] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
