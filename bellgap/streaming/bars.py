@@ -1,48 +1,60 @@
 """Jobs on the streams of daily and five-minute downloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAILY_METRICS, DAY_KEY
 from bellgap.operators import fetches, gaps, outcomes
 from bellgap.plans.stores.tables import OutcomeTable
-from bellgap.settings import STANDARD_RULE, GapRule
-from bellgap.sources.locations import Location, materialize
+from bellgap.settings import STANDARD_RULE, VOLUME_BARS, GapRule
+from bellgap.sources.locations import Location, materialize, release
 from bellgap.sources.raw import raw_schema
-from bellgap.sources.store import StoredTable, by_date, by_month
+from bellgap.sources.store import TICKER_BUCKETS, StoredTable, by_date, by_month, by_ticker
 from bellgap.streaming.feed import FeedJob
 
+_MONTH_KEY = ["ticker", "month"]
+
 
 class LiveDailyMetrics(FeedJob):
     """Gap, target and mean volume of every daily bar.
 
-    A correction may come weeks late and changes the rows after it too. So the bars are kept in the
-    table itself instead of in the stream's state, and a batch's tickers are redone from its
-    earliest month on.
+    A correction may come weeks late and changes the 29 bars after it too. So the bars are kept in
+    the table itself, parted by month and by so many `buckets` of tickers. A small calendar of each
+    ticker's sessions tells which parts a batch changes and which hold the bars before those.
     """
 
     source = "daily_bars"
 
-    def __init__(self, folder: Location, rule: GapRule = STANDARD_RULE) -> None:
+    def __init__(
+        self, folder: Location, rule: GapRule = STANDARD_RULE, buckets: int = TICKER_BUCKETS
+    ) -> None:
         super().__init__(folder)
         self._rule = rule
-        schema = f"""{raw_schema(self.source)}, pre_close_price double, gap_percent double,
-            gap_target double, avg_volume_30 double"""
-        self.metrics = StoredTable(folder / "metrics", schema, by_month(), DAY_KEY, spread=8)
+        schema = f"""{raw_schema(self.source)}, month date, pre_close_price double,
+            gap_percent double, gap_target double, avg_volume_30 double"""
+        part = F.concat_ws("_", "month", by_ticker(buckets))
+        self.metrics = StoredTable(folder / "metrics", schema, part, DAY_KEY)
+        sessions = "ticker string, month date, day_bits bigint"
+        self.calendar = StoredTable(folder / "calendar", sessions, by_ticker(buckets), _MONTH_KEY)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return fetches.latest_daily_bars(batch).select(*batch.columns)
+        bars = fetches.latest_daily_bars(batch).select(*batch.columns)
+        return bars.withColumn("month", by_month())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        first_month = min(self.metrics.parts_of(batch))
-        touched = batch.select("ticker").distinct()
-        known = self.metrics.read().join(touched, "ticker").select(*batch.columns)
+        day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("trade_date"))
+        touched = _merged_sessions(batch.withColumn("day_bits", day_bit))
+        buckets = self.calendar.merge(touched, _merged_sessions, batch_id)
+        needed = materialize(_months_within_reach(self.calendar.read(buckets), touched))
+        changed = needed.where("is_changed").select(*_MONTH_KEY)
+
+        known = self.metrics.read(self.metrics.parts_of(needed)).join(needed, _MONTH_KEY)
         # Each side has a bar at most once, so a single shuffle can serve the merge and the windows.
-        bars = fetches.latest_daily_bars(known.unionByName(batch).repartition("ticker"))
-        days = gaps.with_average_volume(gaps.with_gap(bars, self._rule))
-        months = [month for month in self.metrics.parts() if month >= first_month]
-        redone = days.where(F.col("trade_date") >= first_month)
-        self.metrics.replace_keys(touched, redone, batch_id, parts=months)
+        both = known.select(*batch.columns).unionByName(batch).repartition("ticker")
+        days = gaps.with_average_volume(gaps.with_gap(fetches.latest_daily_bars(both), self._rule))
+        redone = days.withColumn("month", by_month()).join(changed, _MONTH_KEY)
+        self.metrics.replace_keys(changed, redone, batch_id)
+        release(needed)
 
     def result(self) -> DataFrame:
         return self.metrics.read().select(*DAY_KEY, *DAILY_METRICS)
@@ -61,9 +73,8 @@ class GapMorningJob(FeedJob):
         self._targets = materialize(gap_days.select(*DAY_KEY, "gap_target"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        bars = fetches.with_local_time(fetches.with_finite_prices(feed))
         return (
-            outcomes.morning_bars(bars, self._rule)
+            outcomes.morning_bars(fetches.local_fetches(feed), self._rule)
             .join(self._targets, DAY_KEY)
             .select(*DAY_KEY, "gap_target", "bar_time", "close_price", "fetched_at")
         )
@@ -115,7 +126,7 @@ class LiveOutcomes(GapMorningJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         dates = self.closes.merge(batch.drop("gap_target"), _latest_closes, batch_id)
         days = batch.select(*DAY_KEY, "gap_target").distinct()
-        labels = outcomes.day_outcomes(days, self.closes.read(dates))
+        labels = outcomes.day_outcomes(days, self.closes.read(dates).drop("fetched_at"))
         self.outcomes.replace_keys(batch.select(*DAY_KEY), labels, batch_id)
 
     def result(self) -> DataFrame:
@@ -127,3 +138,27 @@ def _latest_closes(closes: DataFrame) -> DataFrame:
         F.max_by("close_price", "fetched_at").alias("close_price"),
         F.max("fetched_at").alias("fetched_at"),
     )
+
+
+def _merged_sessions(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy(*_MONTH_KEY).agg(F.bit_or("day_bits").alias("day_bits"))
+
+
+def _months_within_reach(calendar: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ticker-months that new bars change, marked `is_changed`, and those they look back on."""
+    forward = Window.partitionBy("ticker").orderBy("month")
+    backward = Window.partitionBy("ticker").orderBy(F.desc("month"))
+    start, end, reach = F.col("start"), F.col("end"), VOLUME_BARS - 1
+    tickers = touched.groupBy("ticker").agg(F.collect_list("month").alias("touched"))
+    is_touched = F.array_contains("touched", F.col("month"))
+    since_touched = start - F.max(F.when(is_touched, end)).over(forward)
+    until_changed = F.min(F.when(F.col("is_changed"), start)).over(backward) - end
+    return (
+        calendar.join(tickers, "ticker")
+        .withColumn("end", F.sum(F.bit_count("day_bits")).over(forward))
+        .withColumn("start", end - F.bit_count("day_bits"))
+        .withColumn("is_changed", since_touched < reach)
+        .withColumn("is_needed", until_changed < reach)
+        .where("is_needed")
+        .select(*_MONTH_KEY, "is_changed")
+    )

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a checkpointed query that writes each batch to stored tables."""
 
-import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +9,6 @@ from bellgap.sources.deliveries import DELIVERIES, delivery_by_time, land_delive
 from bellgap.sources.locations import Location
 from bellgap.sources.raw import raw_schema, read_raw
 
-log = logging.getLogger(__name__)
-
 
 class FeedJob(ABC):
     """Keeps stored tables current from a stream of raw rows.
@@ -22,12 +19,10 @@ class FeedJob(ABC):
     Attributes:
         source: The raw table whose rows arrive.
         arrival: Its column that tells when a row arrived.
-        output_mode: How `prepare` hands on its rows.
     """
 
     source: str
     arrival: str = "fetched_at"
-    output_mode: str = "append"
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
@@ -60,7 +55,6 @@ class FeedJob(ABC):
             # Several writes use these rows. Blocks that are lost meanwhile are computed again.
             rows = self.condense(batch).persist()
             try:
-                # Unlike `isEmpty`, counting runs every partition, which the stream's state needs.
                 if rows.count():
                     self.store(rows, batch_id)
             finally:
@@ -68,8 +62,7 @@ class FeedJob(ABC):
 
         return (
             self.prepare(feed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").uri)
+            .writeStream.option("checkpointLocation", (self.folder / "checkpoint").uri)
             .foreachBatch(write)
             .trigger(**trigger)
             .start()
@@ -82,9 +75,6 @@ class FeedJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            log.error("%d rows were dropped as they came out of %s order", dropped, self.arrival)
 
     def delivery_of(self, recorded: DataFrame, deliveries: int) -> Column:
         """The number of the delivery in which a recorded row is played back."""

@@ -11,6 +11,7 @@ from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.deliveries import DELIVERIES
 from bellgap.sources.locations import job_folder
+from bellgap.sources.store import TICKER_BUCKETS
 from bellgap.streaming.bars import LiveDailyMetrics, LiveOutcomes, TargetAlerts
 from bellgap.streaming.files import FileIngest, LineIngest
 from bellgap.streaming.trades import (
@@ -100,12 +101,13 @@ def stream_daily_gap_metrics(
     data_dir: str,
     *,
     rule: GapRule = STANDARD_RULE,
+    buckets: int = TICKER_BUCKETS,
     inbox_dir: str | None = None,
     deliveries: int = DELIVERIES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the daily metrics current, repairing the days after a late or corrected bar."""
-    job = LiveDailyMetrics(job_folder(spark, output_dir, "stream_daily_gap_metrics"), rule)
+    job = LiveDailyMetrics(job_folder(spark, output_dir, "stream_daily_gap_metrics"), rule, buckets)
     return job.run(data_dir, inbox_dir, deliveries)
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY
@@ -10,7 +10,7 @@ from bellgap.functions.clock import epoch_seconds
 from bellgap.operators import feed_health, gaps, ticks
 from bellgap.operators.asof import join_last_before
 from bellgap.settings import STANDARD_RULE, GapRule
-from bellgap.sources.locations import Location, materialize
+from bellgap.sources.locations import Location, materialize, release
 from bellgap.sources.raw import raw_schema
 from bellgap.sources.store import StoredTable, by_date
 from bellgap.streaming.feed import FeedJob
@@ -34,48 +34,39 @@ class TradeFeedJob(FeedJob):
 class LiveBars(TradeFeedJob):
     """Five-minute bars of the trades that came in time, and a side table of those that did not.
 
-    The feed has to be in `received_at` order, give or take `disorder`. The watermark follows that
-    column and only decides how long trade ids are remembered. On `traded_at` it would let a single
-    trade with a wrong clock shut out good ones, and hold back the last bars of the day.
+    There is no watermark, so trades may come in any order and none is lost. Copies are told by a
+    table of trade ids. They share their `received_at`, so a batch reads only its own hours of it.
     """
 
-    def __init__(
-        self,
-        folder: Location,
-        late_after_minutes: int = LATE_AFTER_MINUTES,
-        disorder: str = "15 minutes",
-    ) -> None:
+    def __init__(self, folder: Location, late_after_minutes: int = LATE_AFTER_MINUTES) -> None:
         super().__init__(folder)
         self._deadline = timedelta(minutes=late_after_minutes)
-        self._disorder = disorder
         schema = f"""ticker string, bar_time timestamp_ntz, open_price double, high_price double,
             low_price double, close_price double, volume bigint, trades bigint,
             first_trade {_TRADE}, last_trade {_TRADE}"""
-        hour = F.floor(epoch_seconds(F.col("bar_time")) / 3600)
-        self.bars = StoredTable(folder / "bars", schema, hour, BAR_KEY)
+        self.bars = StoredTable(folder / "bars", schema, _by_hour("bar_time"), BAR_KEY)
         self.late_trades = StoredTable(
             folder / "late_trades",
             raw_schema(self.source),
             F.col("received_at").cast("date"),
             ["ticker", "traded_at"],
         )
+        ids = raw_schema(self.source, "trade_id", "received_at")
+        self.seen = StoredTable(folder / "seen", ids, _by_hour("received_at"), ["trade_id"])
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        # A watermark needs an instant, and one that lies after its starting point of 1970.
-        received = F.timestamp_seconds(F.greatest(epoch_seconds(F.col("received_at")), F.lit(1)))
-        return (
-            ticks.valid_ticks(feed)
-            .withColumn("received", received)
-            .withWatermark("received", self._disorder)
-            .dropDuplicates(["trade_id", "received"])
-            .drop("received")
-        )
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return ticks.valid_ticks(batch).distinct()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        seen = self.seen.read(self.seen.parts_of(batch))
+        new = materialize(batch.join(seen, "trade_id", "left_anti"))
         is_late = feed_health.delay() > F.lit(self._deadline)
-        self.late_trades.append(batch.where(is_late), batch_id)
-        in_time = ticks.with_trade_time(batch.where(~is_late))
+        self.late_trades.append(new.where(is_late), batch_id)
+        in_time = ticks.with_trade_time(new.where(~is_late))
         self.bars.merge(ticks.five_minute_bars(in_time), ticks.merge_bars, batch_id)
+        # The ids come last, so that a batch that is repeated after a stop finds the same trades.
+        self.seen.append(new, batch_id)
+        release(new)
 
     def result(self) -> DataFrame:
         return self.bars.read().select(*ticks.TICK_BAR_COLUMNS)
@@ -84,12 +75,10 @@ class LiveBars(TradeFeedJob):
 class OpeningGapScan(TradeFeedJob):
     """The watch list of ticker-days whose first trade opened within the gap band.
 
-    The stream's state is the earliest trade of each ticker-day. It has no watermark, because an
-    earlier trade corrects or withdraws a signal however late it comes.
+    An earlier trade corrects or withdraws a signal however late it comes. So the earliest trades
+    are kept in a table by date, of which a batch reads only its own, and the stream has no state.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: Location, daily: DataFrame, rule: GapRule = STANDARD_RULE) -> None:
         super().__init__(folder)
         self._rule = rule
@@ -102,25 +91,28 @@ class OpeningGapScan(TradeFeedJob):
         schema = """ticker string, trade_date date, open_time timestamp_ntz, open_price double,
             pre_close_price double, gap_percent double, gap_target double"""
         self.watch_list = StoredTable(folder / "watch_list", schema, by_date(), DAY_KEY)
+        openings = f"ticker string, trade_date date, opening {_TRADE}"
+        self.openings = StoredTable(folder / "openings", openings, by_date(), DAY_KEY)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        trades = ticks.with_trade_time(ticks.valid_ticks(feed))
-        openings = trades.groupBy(*DAY_KEY).agg(F.min(ticks.in_order()).alias("opening"))
-        # Spark 4.1 fails to cache a batch that still carries the sort order of an aggregation.
-        return openings.repartition("ticker")
+    def condense(self, batch: DataFrame) -> DataFrame:
+        trades = ticks.with_trade_time(ticks.valid_ticks(batch))
+        return _earliest(trades.withColumn("opening", ticks.in_order()))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        openings = batch.select(
+        dates = self.openings.merge(batch, _earliest, batch_id)
+        is_opening = [*DAY_KEY, "opening"]
+        changed = self.openings.read(dates).join(batch, is_opening, "left_semi").select(
             *DAY_KEY,
             F.col("opening.trade_time").alias("open_time"),
             F.col("opening.price").alias("open_price"),
         )
         # A close that was superseded before the batch's first date is nobody's previous close.
-        first_date = F.lit(batch.agg(F.min("trade_date")).first()[0])
-        closes = self._closes.where(F.coalesce("next_date", first_date) >= first_date)
-        days = gaps.with_gap_from_previous_close(join_last_before(openings, closes), self._rule)
+        is_current = F.col("next_date").isNull() | (F.col("next_date") >= min(dates))
+        closes = self._closes.where(is_current & (F.col("trade_date") < max(dates)))
+        closes = closes.join(batch, "ticker", "left_semi")
+        days = gaps.with_gap_from_previous_close(join_last_before(changed, closes), self._rule)
         signals = gaps.gap_downs(days, self._rule)
-        self.watch_list.replace_keys(batch.select(*DAY_KEY), signals, batch_id)
+        self.watch_list.replace_keys(changed.select(*DAY_KEY), signals, batch_id, dates)
 
     def result(self) -> DataFrame:
         return self.watch_list.read()
@@ -153,3 +145,11 @@ class FeedSilences(TradeFeedJob):
 
     def result(self) -> DataFrame:
         return self.silences.read().drop("trade_date")
+
+
+def _by_hour(time_column: str) -> Column:
+    return F.floor(epoch_seconds(F.col(time_column)) / 3600)
+
+
+def _earliest(openings: DataFrame) -> DataFrame:
+    return openings.groupBy(*DAY_KEY).agg(F.min("opening").alias("opening"))

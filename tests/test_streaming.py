@@ -104,6 +104,14 @@ def test_a_bar_grows_across_batches_until_its_trades_are_late(feed, out):
     assert_same_rows(late_trades.select("trade_id"), [(3,)])
 
 
+def test_a_punctual_trade_counts_even_if_its_file_lands_out_of_order(feed):
+    job, early = streaming.stream_bars_from_ticks, trade(1, "A.NS", "09:16", 10.0)
+    for row in [trade(2, "A.NS", "10:00", 11.0), trade(3, "A.NS", "15:00", 12.0), early, early]:
+        bars = feed(job, "trade_ticks", row)
+    expected = [(local(clock), 1) for clock in ["09:15", "10:00", "15:00"]]
+    assert_same_rows(bars.select("bar_time", "trades"), expected)
+
+
 def test_a_running_query_keeps_its_table_current(tmp_path, out):
     (tmp_path / "inbox").mkdir()
     job = LiveBars(out / "job")
@@ -121,7 +129,7 @@ def test_a_running_query_keeps_its_table_current(tmp_path, out):
         query.stop()
 
 
-def test_an_earlier_trade_corrects_and_then_withdraws_a_signal(feed):
+def test_an_earlier_trade_corrects_and_then_withdraws_a_signal(feed, tmp_path):
     def open_with(*row):
         signals = feed(streaming.stream_opening_gap_scan, "trade_ticks", trade(*row))
         return [row.open_price for row in signals.collect()]
@@ -130,6 +138,7 @@ def test_an_earlier_trade_corrects_and_then_withdraws_a_signal(feed):
     assert open_with(2, "A.NS", "09:17", 96.0) == [96.0]
     assert open_with(3, "A.NS", "09:16", 0.0) == [96.0]
     assert open_with(4, "A.NS", "09:15", 100.0) == []
+    assert not (tmp_path / "stream_opening_gap_scan" / "checkpoint" / "state").exists()
 
 
 def test_late_trades_split_and_cancel_a_silence(feed):
@@ -175,6 +184,29 @@ def test_a_late_bar_repairs_the_days_after_it_in_later_months(feed):
     assert_same_rows(last_day.select("gap_percent", "avg_volume_30"), [(-20.0, 40.0)])
 
 
+def test_a_correction_reads_and_rewrites_only_its_tickers_nearby_parts(feed, monkeypatch):
+    # Twenty tickers trade on every day from October to March.
+    job = streaming.stream_daily_gap_metrics
+    bars = (daily(f"{number}.NS", october(day)) for number in range(20) for day in range(1, 183))
+    before = set(feed(job, "daily_bars", *bars).inputFiles())
+    read, opened = StoredTable.read, set()
+
+    def watched_read(table, parts=None):
+        rows = read(table, parts)
+        opened.update(rows.inputFiles() if parts is not None else [])
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", watched_read)
+    metrics = feed(job, "daily_bars", daily("7.NS", DAY, volume=4000, fetched=LATER))
+
+    def months(files: set[str]) -> list[str]:
+        return sorted(file.split("part=")[1][:7] for file in files)
+
+    assert months(before - set(metrics.inputFiles())) == ["2024-12", "2025-01"]
+    assert months(before & opened) == ["2024-11", "2024-12", "2025-01"]
+    assert dict(metrics.groupBy("avg_volume_30").count().collect()) == {1100: 30, 1000: 3610}
+
+
 def test_landing_csv_files_are_loaded_once_each(spark, empty_dir, tmp_path, out):
     # Made-up files, with one line cut short on purpose.
     inbox, line = tmp_path / "inbox", "A.NS,2024-12-27 09:15:00+00:00,1,2,3,4,IT,Alpha"
