@@ -5,11 +5,13 @@ This module is sent to the Python workers by value, so it imports nothing else f
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The most distances held at once, and the slack that covers rounding in the rotation.
 _BLOCK = 1 << 17
@@ -22,6 +24,12 @@ def to_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(len(points), -1)
 
 
+def moved_down(rows: pa.Table, children: np.ndarray) -> pa.Table:
+    """The rows with the number of a child appended to the path of their `cell`."""
+    path = pc.binary_join_element_wise(rows["cell"], pa.array(children).cast(pa.string()), "/")
+    return rows.drop(["cell"]).append_column("cell", path)
+
+
 @dataclass(frozen=True)
 class CellTree:
     """Cuts space into `2 ** depth` cells of about equal population, along its principal axes.
@@ -46,11 +54,21 @@ class CellTree:
             points = members.pop(node)
             if len(points):
                 axis[node] = points.var(axis=0).argmax()
-                cut[node] = np.median(points[:, axis[node]])
+                cut[node] = np.median(np.unique(points[:, axis[node]]))
             above = points[:, axis[node]] > cut[node]
             members[2 * node], members[2 * node + 1] = points[~above], points[above]
         return cls(depth, rotation, axis, cut)
 
+    @classmethod
+    def from_row(cls, row: dict) -> CellTree:
+        """The tree that `as_row` described."""
+        rotation = np.reshape(row["rotation"], (math.isqrt(len(row["rotation"])), -1))
+        return cls(row["depth"], rotation, np.array(row["axis"]), np.array(row["cut"]))
+
+    def as_row(self) -> dict:
+        """The tree as numbers and flat lists, for a table of trees."""
+        return {**asdict(self), "rotation": self.rotation.ravel()}
+
     def cells_of(self, points: np.ndarray) -> np.ndarray:
         """The cell in which each point lies."""
         rotated, rows = points @ self.rotation, np.arange(len(points))
@@ -59,8 +77,9 @@ class CellTree:
             node = 2 * node + (rotated[rows, self.axis[node]] > self.cut[node])
         return node
 
-    def earliest_below(self, cells: np.ndarray, days: np.ndarray) -> np.ndarray:
-        """The earliest day under every node, given that of each occupied cell."""
+    def earliest_below(self, occupied: list[list[int]]) -> np.ndarray:
+        """The earliest day under every node, given each occupied cell with its own."""
+        cells, days = np.transpose(occupied)
         earliest = np.full(2 << self.depth, np.inf)
         for level in range(self.depth + 1):
             np.minimum.at(earliest, cells >> level, days)

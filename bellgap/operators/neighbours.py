@@ -1,13 +1,13 @@
 """Exact nearest neighbours among the points of earlier dates.
 
-Space is cut into cells of a few hundred points, and the search runs cell by cell in two shuffles.
-In the first, a query learns from its own cell how far it has to look. In the second it visits the
-few cells within that distance, so no true neighbour is missed.
+Space is cut into cells of a few hundred points: every oversized cell fits a small tree of its own
+on an executor, level by level. A query first learns from its own cell how far it has to look. It
+then visits the few cells within that distance, so no true neighbour is missed.
 """
 
 import math
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -15,19 +15,33 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import DAY_KEY
 from bellgap.operators import cell_search
-from bellgap.operators.cell_search import CellTree, nearest_in_cell, search_radius, to_matrix
+from bellgap.operators.cell_search import (
+    CellTree,
+    moved_down,
+    nearest_in_cell,
+    search_radius,
+    to_matrix,
+)
+from bellgap.operators.skew import salted_join
 from bellgap.sources.locations import materialize
 
 cloudpickle.register_pickle_by_value(cell_search)
 
 CELL_POINTS = 512
 
-# These bound all that leaves the executors: a sample of about a million points at the very most,
-# one date per cell, and the oldest points. With more data the cells grow instead.
-_MAX_DEPTH = 16
-_SAMPLED_PER_CELL = 16
+# These bound what one task holds: a tree and its sample, and a share of a cell's visitors.
+_DEPTH_PER_LEVEL = 12
+_SAMPLED_PER_CELL = 32
+_VISITORS_PER_GROUP = 50_000
+
+# So many of the oldest points are all that leaves the executors.
 _OLDEST_POINTS = 256
 
+_TREE = "cell string, depth long, rotation array<double>, axis array<long>, cut array<double>"
+_POINT = "id string, point array<double>, day int, cell string"
+_VISIT = "point array<double>, day int, radius double, cell string"
+_MATCH = "point array<double>, day int, match_id string, match_day int, distance double"
+
 
 def nearest_earlier_days(
     days: DataFrame, vector: str, k: int, cell_points: int = CELL_POINTS
@@ -49,7 +63,7 @@ def nearest_earlier_days(
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k)
     )
-    return points.join(matches, ["point", "day"]).select(
+    return salted_join(points, matches, ["point", "day"], "id").select(
         F.col("id").alias(DAY_KEY[0]),
         F.date_from_unix_date("day").alias(DAY_KEY[1]),
         "place",
@@ -66,46 +80,97 @@ def _search(points: DataFrame, k: int, cell_points: int) -> DataFrame:
     question. Dropping the others keeps a crowd of equal points from overfilling its cell.
     """
     seniority = F.row_number().over(Window.partitionBy("point").orderBy("day", "id"))
-    candidates = materialize(points.withColumn("n", seniority).where(F.col("n") <= k).drop("n"))
+    candidates = points.withColumn("n", seniority).where(F.col("n") <= k).drop("n")
+    queries = points.select("point", "day").distinct()
+    both = candidates.unionByName(queries, allowMissingColumns=True)
+    placed, levels = _into_cells(materialize(both.withColumn("cell", F.lit(""))), cell_points)
+    candidates, queries = placed.where("id IS NOT NULL"), placed.where("id IS NULL")
     oldest = candidates.orderBy("day", F.xxhash64("id")).limit(max(k, _OLDEST_POINTS)).toArrow()
-    tree = _fit_tree(candidates, oldest, cell_points)
 
-    @F.arrow_udf("int")
-    def cell_of(point: pa.Array) -> pa.Array:
-        return pa.array(tree.cells_of(to_matrix(point)))
+    def with_radius(asking: pa.Table, local: pa.Table) -> pa.Table:
+        radius = pa.array(search_radius(asking, local, oldest, k))
+        return asking.select(["point", "day", "cell"]).append_column("radius", radius)
+
+    def descend(asking: pa.Table, trees: pa.Table) -> pa.Table:
+        (described,) = trees.to_pylist()
+        tree = CellTree.from_row(described)
+        earliest = tree.earliest_below(described["occupied"])
+        row, child = tree.cells_near(asking, asking["radius"].to_numpy(), earliest)
+        return moved_down(asking.select(["point", "day", "radius", "cell"]).take(row), child)
+
+    visits = _by_cell(queries, candidates, with_radius, _VISIT).withColumn("cell", F.lit(""))
+    for level, trees in enumerate(levels, start=1):
+        trees = trees.join(_occupied_children(candidates, level), "cell")
+        visits = _through_trees(materialize(visits), trees, descend, _VISIT)
+    return _by_cell(
+        materialize(visits), candidates, lambda *tables: nearest_in_cell(*tables, k), _MATCH
+    )
+
 
-    cells = materialize(candidates.withColumn("cell", cell_of("point")))
-    first_days = cells.groupBy("cell").agg(F.min("day").alias("day")).toArrow()
-    earliest = tree.earliest_below(first_days["cell"].to_numpy(), first_days["day"].to_numpy())
+def _into_cells(rows: DataFrame, cell_points: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Split cells until none has much over `cell_points` ids. Returns each level's trees too.
 
-    def plan_visits(queries: pa.Table, local: pa.Table) -> pa.Table:
-        radius = search_radius(queries, local, oldest, k)
-        row, cell = tree.cells_near(queries, radius, earliest)
-        visits = queries.select(["point", "day"]).append_column("radius", pa.array(radius))
-        return visits.take(row).append_column("cell", pa.array(cell))
+    A cell is named by its path, like `/12/7`. The trees are fitted to samples, and decide how the
+    work is shared, not what is found.
+    """
 
+    def fit(sample: pa.Table) -> pa.Table:
+        depth = math.ceil(math.log2(sample["count"][0].as_py() / cell_points))
+        tree = CellTree.fit(to_matrix(sample["point"]), min(depth, _DEPTH_PER_LEVEL))
+        return pa.Table.from_pylist([{"cell": sample["cell"][0].as_py(), **tree.as_row()}])
+
+    def place(points: pa.Table, trees: pa.Table) -> pa.Table:
+        child = CellTree.from_row(*trees.to_pylist()).cells_of(to_matrix(points["point"]))
+        return moved_down(points.select(["id", "point", "day", "cell"]), child)
+
+    levels, size, previous = [], F.col("count"), None
+    while True:
+        members = rows.where("id IS NOT NULL")
+        oversized = members.groupBy("cell").count().where(size > 2 * cell_points)
+        crowding = oversized.agg(F.count("*"), F.sum(size)).first()
+        # Points that differ only by rounding cannot be parted.
+        if not crowding[0] or crowding == previous:
+            return rows, levels
+        cells = F.least(F.ceil(size / cell_points), F.lit(1 << _DEPTH_PER_LEVEL))
+        is_sampled = F.pmod(F.xxhash64("id", "day", "cell"), size) < cells * _SAMPLED_PER_CELL
+        sample = salted_join(members, oversized, ["cell"], "point").where(is_sampled)
+        levels.append(materialize(sample.groupBy("cell").applyInArrow(fit, _TREE)))
+        rows, previous = materialize(_through_trees(rows, levels[-1], place, _POINT)), crowding
+
+
+def _occupied_children(candidates: DataFrame, level: int) -> DataFrame:
+    """For the cells split on a level, each child that holds a candidate with its earliest day."""
+    child = F.get(F.split("cell", "/"), level).cast("int").alias("child")
     return (
-        points.select("point", "day")
-        .distinct()
-        .withColumn("cell", cell_of("point"))
-        .groupBy("cell")
-        .cogroup(cells.groupBy("cell"))
-        .applyInArrow(plan_visits, "point array<double>, day int, radius double, cell int")
+        candidates.groupBy(F.substring_index("cell", "/", level).alias("cell"), child)
+        .agg(F.min("day").alias("day"))
+        .dropna()
         .groupBy("cell")
-        .cogroup(cells.groupBy("cell"))
-        .applyInArrow(
-            lambda queries, local: nearest_in_cell(queries, local, k),
-            "point array<double>, day int, match_id string, match_day int, distance double",
-        )
+        .agg(F.collect_list(F.array("child", "day")).alias("occupied"))
     )
 
 
-def _fit_tree(candidates: DataFrame, oldest: pa.Table, cell_points: int) -> CellTree:
-    """Lay out the cells from a sample. They decide how the work is shared, not what is found."""
-    count = candidates.count()
-    if count == 0:
-        return CellTree.fit(np.zeros((1, 1)), depth=0)
-    depth = min(math.ceil(math.log2(max(1, count / cell_points))), _MAX_DEPTH)
-    share = min(1.0, _SAMPLED_PER_CELL * 2**depth / count)
-    sample = pa.concat_tables([candidates.sample(share, seed=0).toArrow(), oldest.slice(0, 1)])
-    return CellTree.fit(to_matrix(sample["point"]), depth)
+def _through_trees(rows: DataFrame, trees: DataFrame, step: Callable, schema: str) -> DataFrame:
+    """Apply `step` to the rows of the cells that have a tree. The others stay as they are."""
+    split = trees.select("cell", F.lit(True).alias("is_split"))
+    marked = salted_join(rows, split, ["cell"], "point", "left")
+    moved = _by_cell(marked.where("is_split"), trees, step, schema)
+    return moved.unionByName(marked.where("is_split IS NULL").drop("is_split"))
+
+
+def _by_cell(visitors: DataFrame, residents: DataFrame, meet: Callable, schema: str) -> DataFrame:
+    """Let bounded shares of each cell's visitors meet all of its residents."""
+    shares = F.ceil(F.count("*") / _VISITORS_PER_GROUP).alias("shares")
+    cells = materialize(visitors.groupBy("cell").agg(shares))
+    spread = salted_join(visitors, cells, ["cell"], "point").withColumn(
+        "share", F.pmod(F.xxhash64("point", "day"), "shares")
+    )
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    repeated = residents.join(cells, "cell").withColumn("share", every_share)
+    # Both sides stem from one table, so one needs columns of its own.
+    repeated = repeated.toDF(*repeated.columns)
+    return (
+        spread.groupBy("cell", "share")
+        .cogroup(repeated.groupBy("cell", "share"))
+        .applyInArrow(lambda some, local: meet(some, local), schema)
+    )

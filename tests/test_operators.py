@@ -9,11 +9,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from bellgap.operators import co_gaps, ranks, set_similarity, skew
+from bellgap.operators import co_gaps, neighbours, ranks, set_similarity, skew
 from bellgap.operators.asof import join_last_before
 from bellgap.operators.components import connected_components
-from bellgap.operators.neighbours import nearest_earlier_days
-from bellgap.sources.raw import read_raw
 from tests.comparison import assert_same_rows
 from tests.markets import october
 
@@ -23,16 +21,11 @@ def lopsided(spark, rows: int):
     return spark.range(rows).selectExpr("IF(id % 3 = 0, 'hot', string(id % 500)) AS key", "id")
 
 
-def test_only_a_key_that_is_both_large_and_lopsided_is_hot(spark):
-    assert skew.hot_keys(lopsided(spark, 3000), "key") == {}
-    assert skew.hot_keys(lopsided(spark, 30_000_000), "key") == {"hot": 11}
-
-
-@pytest.mark.parametrize("table", ["daily_bars", "intraday_bars", "trade_ticks"])
-def test_the_unruly_market_has_hot_and_ordinary_tickers(spark, unruly_dir, as_if_large, table):
-    rows = read_raw(spark, unruly_dir, table)
-    ordinary, hot = (part.count() for part in skew.split_off_hot(rows, "ticker"))
-    assert ordinary and hot and ordinary + hot == rows.count()
+def test_salt_spreads_a_hot_key_and_repeats_only_its_lookup_row(spark):
+    lookup = spark.createDataFrame([("hot",), ("7",)], ["key"])
+    facts, repeated = skew.with_salt(lopsided(spark, 30_000), lookup, ["key"], "id")
+    assert facts.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 400
+    assert dict(repeated.groupBy("key").count().collect()) == {"hot": 32, "7": 1}
 
 
 def test_salted_join_keeps_every_match_once(spark):
@@ -55,7 +48,8 @@ def test_predecessors_are_found_across_the_cuts_of_a_hot_key(spark):
     table = spark.createDataFrame(rows + rows[:1] * 2000, "key string, time int, value int")
 
     changed = F.col("value") != F.col("previous.value")
-    assert_same_rows(skew.compare_with_previous(table, "key", ["time"], changed), expected)
+    found = skew.compare_with_previous(table, "key", ["time"], F.floor(F.col("time") / 9), changed)
+    assert_same_rows(found, expected)
 
 
 def test_ranks_and_medians_are_exact_with_ties_and_extremes(spark):
@@ -84,6 +78,23 @@ def test_ranks_and_medians_are_exact_with_ties_and_extremes(spark):
     )
 
 
+def test_medians_by_date_are_exact_when_the_middle_spans_slices(spark):
+    draw = random.Random(0)
+    dates = {october(size): [draw.gauss(0, 0.02) for _ in range(size)] for size in range(1, 30)}
+    dates[october(30)] = [-1e300, -5.0, 7.0, 1e300]
+    dates[october(31)] = [0.0] * 500 + [1.0] * 500
+    rows = [(day, value) for day, values in dates.items() for value in [*values, None]]
+    table = spark.createDataFrame(rows, "trade_date date, value double")
+
+    assert_same_rows(
+        ranks.median_by_date(table, "value", positive=F.col("value") > 0),
+        [
+            (day, len(values), sum(value > 0 for value in values), statistics.median(values))
+            for day, values in dates.items()
+        ],
+    )
+
+
 def test_as_of_join_takes_the_last_strictly_earlier_row_even_if_null(spark):
     key = "ticker string, trade_date date"
     history = [("A", october(1), 1), ("A", october(3), None), ("B", october(1), 9)]
@@ -153,7 +164,10 @@ def test_a_crowd_of_identical_tickers_is_linked_in_full(spark, monkeypatch):
     )
 
 
-def test_nearest_earlier_days_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("depth_per_level", [2, 12])
+def test_nearest_earlier_days_equal_a_comparison_of_all_pairs(spark, monkeypatch, depth_per_level):
+    monkeypatch.setattr(neighbours, "_DEPTH_PER_LEVEL", depth_per_level)
+    monkeypatch.setattr(neighbours, "_VISITORS_PER_GROUP", 60)
     draw = random.Random(0)
     points = [[0.0] * 3] * 200 + [[draw.gauss(0, 1) for _ in range(3)] for _ in range(400)]
     days = [(f"T{n}", october(draw.randint(3, 9)), point) for n, point in enumerate(points)]
@@ -165,4 +179,4 @@ def test_nearest_earlier_days_equal_a_comparison_of_all_pairs(spark):
             expected.append((ticker, day, place, match, match_date, distance))
     table = spark.createDataFrame(days, "ticker string, trade_date date, shape array<double>")
 
-    assert_same_rows(nearest_earlier_days(table, "shape", k=5, cell_points=16), expected)
+    assert_same_rows(neighbours.nearest_earlier_days(table, "shape", k=5, cell_points=12), expected)
