@@ -1,33 +1,52 @@
 """Share splits, which the provider's unadjusted prices show as huge opening gaps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bellgap.columns import DAY_KEY, PRICES
 from bellgap.operators.gaps import ticker_history
 
+# New shares per old one in the usual reverse splits, bonus issues and splits.
+SPLIT_RATIOS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.25, 1 / 3, 0.5, 1.5, 2, 2.5, 3, 4, 5, 10, 20, 50, 100)
+
 # How far the market may move overnight, as a share of the price, without hiding a split.
 SPLIT_TOLERANCE = 0.1
 
 
-def with_split_ratio(bars: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFrame:
+def with_split_ratio(
+    bars: DataFrame, tolerance: float = SPLIT_TOLERANCE, ratios: Sequence[float] = SPLIT_RATIOS
+) -> DataFrame:
     """Add `split_ratio`: the new shares per old one on the first day after a split, else null.
 
-    A split divides the price by a whole number overnight. A misprinted close or open can look the
-    same, but it stands alone. So each of the two has to be borne out by a price on its own side.
+    A split divides the price overnight by about one of the `ratios`; the closest is taken. A
+    misprinted close or open can look the same, but it stands alone. So each of the two has to be
+    borne out by another price on its own side. Missing and non-positive prices are passed over.
     """
-    history, open_price = ticker_history(), F.col("open_price")
-    previous_close, close_before = (F.lag("close_price", back).over(history) for back in (1, 2))
-    previous_open = F.lag(open_price).over(history)
-    fall = F.try_divide(previous_close, open_price)
-    ratio = F.round(fall)
+    open_price, close = (F.when(p > 0, p) for p in map(F.col, ["open_price", "close_price"]))
+    earlier = ticker_history().rowsBetween(Window.unboundedPreceding, -1)
+    before, after = F.col("before"), F.col("after")
+    before_last_price = F.when(after > 0, F.array(F.when(close > 0, open_price), before))
+    nights = (
+        bars.withColumn("after", F.coalesce(open_price, close))
+        .withColumn("before", F.last(F.coalesce(close, open_price), True).over(earlier))
+        .withColumn("earlier_prices", F.last(before_last_price, True).over(earlier))
+        .withColumn("next_price", F.last(after, True).over(_later_bars()))
+    )
+    later_prices = F.array(F.when(open_price > 0, close), "next_price")
+    closest = F.array_min(
+        F.transform(
+            F.lit(list(map(float, ratios))),
+            lambda ratio: F.array(F.abs(after * ratio / before - 1), ratio),
+        )
+    )
     is_split = (
-        (ratio >= 2)
-        & (F.abs(fall - ratio) <= tolerance * ratio)
-        & (_are_alike(previous_close, previous_open) | _are_alike(previous_close, close_before))
-        & _are_alike(open_price, F.col("close_price"))
+        _bears_out(F.col("earlier_prices"), before, after)
+        & _bears_out(later_prices, after, before)
+        & (closest[0] <= tolerance)
     )
-    return bars.withColumn("split_ratio", F.when(is_split, ratio))
+    return nights.select(*bars.columns, F.when(is_split, closest[1]).alias("split_ratio"))
 
 
 def adjust_for_splits(bars: DataFrame) -> DataFrame:
@@ -35,10 +54,7 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
 
     `adjustment` is the product of all later ratios. It divides prices and multiplies volumes.
     """
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
-    later_splits = F.product("split_ratio").over(
-        newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_splits = F.product("split_ratio").over(_later_bars())
     adjustment = F.col("adjustment")
     return bars.withColumn("adjustment", F.coalesce(later_splits, F.lit(1.0))).select(
         *DAY_KEY,
@@ -49,6 +65,18 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     )
 
 
-def _are_alike(price: Column, other: Column) -> Column:
-    """Whether two prices are positive and neither is half as much again as the other."""
-    return (price < 1.5 * other) & (other < 1.5 * price)
+def _later_bars() -> WindowSpec:
+    """A ticker's bars after this one, the next one last."""
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+    return newest_first.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _bears_out(witnesses: Column, price: Column, other_side: Column) -> Column:
+    """Whether a witness is within a factor of 1.5 of `price`, and nearer than to `other_side`."""
+
+    def factor(one: Column, other: Column) -> Column:
+        return F.greatest(one / other, other / one)
+
+    return F.exists(
+        witnesses, lambda seen: factor(seen, price) < F.least(F.lit(1.5), factor(seen, other_side))
+    )

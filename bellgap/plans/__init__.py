@@ -6,16 +6,20 @@ beside a job states its result independently; see `bellgap.definitions`.
 
 from bellgap.plans.daily.jobs import (
     days_to_gap_close,
+    ex_dividend_gaps,
+    gap_day_indicators,
     gap_day_restatements,
     gap_down_days,
     gap_down_streaks,
     gap_outlier_clipping,
     relative_volume,
     split_adjusted_gaps,
+    split_notice_audit,
     weekly_gap_metrics,
 )
 from bellgap.plans.downloads.jobs import (
     bar_csv_ingest,
+    daily_csv_ingest,
     daily_gap_metrics,
     download_error_log,
     equity_list_export,
@@ -80,11 +84,13 @@ from bellgap.plans.stores.jobs import (
     ticker_attribute_history,
     ticker_attributes_upsert,
 )
+from bellgap.plans.stores.list_sync import saved_list_sync
 from bellgap.plans.ticks.jobs import (
     approx_active_tickers,
     bars_5min_from_ticks,
     daily_gaps_from_ticks,
     feed_lateness_profile,
+    gap_order_fills,
     tick_bar_reconciliation,
     tick_first_target_hit,
     tick_price_jumps,
@@ -109,6 +115,7 @@ __all__ = [
     "co_gap_groups",
     "co_gap_pairs",
     "daily_bars_upsert",
+    "daily_csv_ingest",
     "daily_gap_metrics",
     "daily_gaps_from_ticks",
     "daily_intraday_reconciliation",
@@ -117,6 +124,7 @@ __all__ = [
     "deepest_gaps_per_day",
     "download_error_log",
     "equity_list_export",
+    "ex_dividend_gaps",
     "feed_lateness_profile",
     "fill_rate_bootstrap",
     "fill_rate_by_gap_and_volume",
@@ -125,6 +133,7 @@ __all__ = [
     "first_target_hit",
     "gap_bar_outcomes",
     "gap_day_attributes_as_of",
+    "gap_day_indicators",
     "gap_day_outcomes",
     "gap_day_restatements",
     "gap_down_days",
@@ -135,6 +144,7 @@ __all__ = [
     "gap_fill_report_from_csv",
     "gap_forward_returns",
     "gap_market_beta",
+    "gap_order_fills",
     "gap_outcomes_incremental",
     "gap_outlier_clipping",
     "gap_parameter_sweep",
@@ -155,8 +165,10 @@ __all__ = [
     "midday_highs_by_day",
     "quote_time_to_local",
     "relative_volume",
+    "saved_list_sync",
     "sector_relative_gaps",
     "split_adjusted_gaps",
+    "split_notice_audit",
     "stage_row_counts",
     "stale_previous_close",
     "tick_bar_reconciliation",

@@ -1,9 +1,11 @@
 """Jobs over the whole daily history of every ticker, listed or not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bellgap.columns import DAILY_METRICS, DAY_KEY
-from bellgap.operators import gaps, outliers, splits
+from bellgap.operators import actions, gaps, indicators, outliers, splits
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 
@@ -67,10 +69,43 @@ def split_adjusted_gaps(
     *,
     rule: GapRule = STANDARD_RULE,
     tolerance: float = splits.SPLIT_TOLERANCE,
+    ratios: Sequence[float] = splits.SPLIT_RATIOS,
 ) -> DataFrame:
     """Find share splits, and restate every daily bar and its gap in the ticker's latest shares.
 
     Unadjusted, a split hides that day's true gap and distorts every return measured across it.
+    Splits are found in the prices alone, among the `ratios` of new shares to old ones.
     """
-    bars = splits.with_split_ratio(Inputs(spark, data_dir).daily_bars(), tolerance)
+    bars = splits.with_split_ratio(Inputs(spark, data_dir).daily_bars(), tolerance, ratios)
     return gaps.with_gap(splits.adjust_for_splits(bars), rule)
+
+
+def split_notice_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: float = splits.SPLIT_TOLERANCE,
+    ratios: Sequence[float] = splits.SPLIT_RATIOS,
+) -> DataFrame:
+    """Check the splits that the prices show against those that the exchange has confirmed."""
+    inputs = Inputs(spark, data_dir)
+    bars = splits.with_split_ratio(inputs.daily_bars(), tolerance, ratios)
+    return actions.split_audit(bars, inputs.raw("corporate_actions"))
+
+
+def ex_dividend_gaps(
+    spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
+) -> DataFrame:
+    """Find the gap-down signals on dividend dates, and those that the payout alone caused.
+
+    A share opens lower by its dividend without anyone having sold, so such a gap need not refill.
+    """
+    inputs = Inputs(spark, data_dir, rule)
+    return actions.dividend_gaps(inputs.all_days(), inputs.raw("corporate_actions"), rule)
+
+
+def gap_day_indicators(
+    spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
+) -> DataFrame:
+    """Size each gap against the average true range and relative strength known before its open."""
+    return indicators.gap_indicators(Inputs(spark, data_dir, rule).all_days(), rule)

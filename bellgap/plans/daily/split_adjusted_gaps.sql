@@ -1,20 +1,4 @@
-WITH falls AS (
-    SELECT *, lag(close_price) OVER history AS prev, lag(open_price) OVER history AS prev_open,
-        lag(close_price, 2) OVER history AS close_before
-    FROM daily
-    WINDOW history AS (PARTITION BY ticker ORDER BY trade_date)
-),
-splits AS (
-    SELECT ticker, trade_date, prev / nullif(open_price, 0) AS fall, round(fall) AS split_ratio
-    FROM falls
-    WHERE split_ratio >= 2 AND abs(fall - split_ratio) <= 0.1 * split_ratio
-        AND open_price < 1.5 * close_price AND close_price < 1.5 * open_price
-        AND (
-            (prev < 1.5 * prev_open AND prev_open < 1.5 * prev)
-            OR (prev < 1.5 * close_before AND close_before < 1.5 * prev)
-        )
-),
-adjusted AS (
+WITH adjusted AS (
     SELECT ticker, trade_date, split_ratio, adjustment,
         open_price / adjustment AS open_price, high_price / adjustment AS high_price,
         low_price / adjustment AS low_price, close_price / adjustment AS close_price,
@@ -23,12 +7,12 @@ adjusted AS (
             AS pre_close_price
     FROM (
         SELECT *, (
-            SELECT coalesce(product(split_ratio), 1) FROM splits s
+            SELECT coalesce(product(split_ratio), 1) FROM price_splits s
             WHERE s.ticker = d.ticker AND s.trade_date > d.trade_date
         ) AS adjustment
         FROM daily d
     )
-    LEFT JOIN splits USING (ticker, trade_date)
+    LEFT JOIN price_splits USING (ticker, trade_date)
 )
 SELECT *,
     ((open_price - pre_close_price) / nullif(pre_close_price, 0)) * 100 AS gap_percent,

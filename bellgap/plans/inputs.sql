@@ -47,6 +47,49 @@ recent_metrics AS (
     )
 ),
 
+priced_nights AS (
+    SELECT ticker, trade_date, coalesce(o, c) AS after, lag(coalesce(c, o)) OVER history AS before,
+        [lag(CASE WHEN c > 0 THEN o END) OVER history, lag(coalesce(c, o), 2) OVER history]
+            AS earlier,
+        [CASE WHEN o > 0 THEN c END, lead(coalesce(o, c)) OVER history] AS later
+    FROM (
+        SELECT ticker, trade_date, CASE WHEN open_price > 0 THEN open_price END AS o,
+            CASE WHEN close_price > 0 THEN close_price END AS c
+        FROM daily
+        WHERE open_price > 0 OR close_price > 0
+    )
+    WINDOW history AS (PARTITION BY ticker ORDER BY trade_date)
+),
+price_splits AS (
+    SELECT ticker, trade_date, arg_min(ratio, abs(after * ratio / before - 1)) AS split_ratio
+    FROM (
+        SELECT *, unnest([
+            0.01, 0.02, 0.05, 0.1, 0.2, 0.25, 1 / 3, 0.5, 1.5, 2, 2.5, 3, 4, 5, 10, 20, 50, 100
+        ]) AS ratio
+        FROM priced_nights
+        WHERE list_bool_or([
+                greatest(p / before, before / p) < least(1.5, greatest(p / after, after / p))
+                FOR p IN earlier
+            ])
+            AND list_bool_or([
+                greatest(p / after, after / p) < least(1.5, greatest(p / before, before / p))
+                FOR p IN later
+            ])
+    )
+    WHERE abs(after * ratio / before - 1) <= 0.1
+    GROUP BY ticker, trade_date
+),
+confirmed_actions AS (
+    SELECT *, (
+        SELECT min(trade_date) FROM daily d WHERE d.ticker = a.ticker AND d.trade_date >= a.ex_date
+    ) AS trade_date
+    FROM (
+        SELECT * FROM corporate_actions
+        QUALIFY row_number() OVER (PARTITION BY action_id ORDER BY announced_at DESC) = 1
+    ) a
+    WHERE status = 'confirmed'
+),
+
 intraday_fetches AS (
     SELECT DISTINCT ticker,
         bar_time_utc + INTERVAL 330 MINUTE AS bar_time,

@@ -1,12 +1,13 @@
 """Jobs over the recorded trade feed. A trade counts once, if its price and quantity are usable."""
 
 from collections.abc import Sequence
+from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY, PRICES
-from bellgap.operators import feed_health, fetches, gaps, ticks
+from bellgap.operators import feed_health, fetches, gaps, orders, ticks
 from bellgap.plans.inputs import Inputs
 from bellgap.settings import STANDARD_RULE, GapRule
 from bellgap.sources.locations import job_folder
@@ -17,7 +18,7 @@ def bars_5min_from_ticks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Build five-minute bars from single trades, and store them by local date."""
-    bars = ticks.per_ticker(Inputs(spark, data_dir).raw("trade_ticks"), ticks.five_minute_bars)
+    bars = ticks.five_minute_bars(Inputs(spark, data_dir).trades())
     bars = bars.select(*ticks.TICK_BAR_COLUMNS, F.col("bar_time").cast("date").alias("trade_date"))
     folder = job_folder(spark, output_dir, "bars_5min_from_ticks")
     return write_by_date(bars, folder / "bars", BAR_KEY, spread=8).drop("trade_date")
@@ -27,7 +28,7 @@ def daily_gaps_from_ticks(
     spark: SparkSession, data_dir: str, *, rule: GapRule = STANDARD_RULE
 ) -> DataFrame:
     """Build daily bars with gap and target from single trades, without the provider's bars."""
-    bars = ticks.per_ticker(Inputs(spark, data_dir).raw("trade_ticks"), ticks.day_bars)
+    bars = ticks.day_bars(Inputs(spark, data_dir).trades())
     return gaps.with_gap(bars.select(*DAY_KEY, *PRICES, "volume"), rule)
 
 
@@ -44,6 +45,19 @@ def tick_first_target_hit(
     return ticks.first_target_trades(inputs.gap_days(), inputs.raw("trade_ticks"), rule)
 
 
+def gap_order_fills(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule: GapRule = STANDARD_RULE,
+    shares: int = orders.ORDER_SHARES,
+    buy_until: time = orders.BUY_UNTIL,
+) -> DataFrame:
+    """Replay an order on each gap-down day, to see what could really be bought and sold."""
+    inputs = Inputs(spark, data_dir, rule)
+    return orders.order_fills(inputs.gap_days(), inputs.raw("trade_ticks"), rule, shares, buy_until)
+
+
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many tickers the feed covers in each five-minute slot, day and week.
 
@@ -66,6 +80,6 @@ def feed_lateness_profile(
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the provider's five-minute bars against the feed, the only second source of prices."""
     inputs = Inputs(spark, data_dir)
-    feed_bars = ticks.per_ticker(inputs.raw("trade_ticks"), ticks.five_minute_bars)
+    feed_bars = ticks.five_minute_bars(inputs.trades())
     provider_bars = fetches.latest_intraday_bars(inputs.raw("intraday_bars"))
     return feed_health.against_provider(feed_bars, provider_bars)

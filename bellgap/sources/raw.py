@@ -37,6 +37,17 @@ RAW_TABLES = {
         "quantity": "bigint",
         "received_at": "timestamp_ntz",
     },
+    "corporate_actions": {
+        "action_id": "bigint",
+        "announced_at": "timestamp_ntz",
+        "ticker": "string",
+        "action_type": "string",
+        "status": "string",
+        "ex_date": "date",
+        "shares_before": "bigint",
+        "shares_after": "bigint",
+        "cash_per_share": "double",
+    },
 }
 
 # Stored types that the Parquet reader turns into a declared type without loss.

@@ -91,6 +91,13 @@ def lookup(ticker, fetched=FETCHED, **values) -> dict:
     return {"ticker": ticker, "fetched_at": fetched, **values}
 
 
+def notice(action_id, ticker, ex_date, announced=FETCHED, **values) -> dict:
+    """A confirmed split if share counts are given, else a confirmed dividend."""
+    kind = "split" if "shares_after" in values else "dividend"
+    known = {"action_id": action_id, "announced_at": announced, "ticker": ticker}
+    return {**known, "action_type": kind, "status": "confirmed", "ex_date": ex_date, **values}
+
+
 def lines(file_path: str, *texts: str) -> list[dict]:
     return [
         {"file_path": file_path, "line_no": number, "line_text": text}

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bellgap import plans
+from bellgap.columns import SchemaError
 from bellgap.plans.inputs import Inputs
 from bellgap.plans.stores.jobs import NEW_SINCE
+from bellgap.plans.stores.list_sync import ListedTables
 from bellgap.plans.stores.tables import (
     AttributeTable,
     DailyBarTable,
@@ -16,6 +18,7 @@ from bellgap.plans.stores.tables import (
     IntradayDayTable,
     OutcomeTable,
 )
+from bellgap.sources import store
 from bellgap.sources.journal import Journal
 from bellgap.sources.raw import read_raw
 from bellgap.sources.store import StoredTable, undivided
@@ -91,6 +94,72 @@ def test_appends_count_once_per_batch_also_after_compaction(spark, out):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_replaced_folders_are_retired_unless_an_earlier_run_wrote_them(spark, tmp_path, out):
+    StoredTable(out, "id bigint", undivided(), ["id"]).overwrite(spark.range(1))
+    of_earlier_run = data_files(tmp_path)
+    table = StoredTable(out, "id bigint", undivided(), ["id"])
+    for size in range(2, 9):
+        table.overwrite(spark.range(size))
+
+    assert table.read().count() == 8
+    assert len(data_files(tmp_path) - of_earlier_run) == 1 + store.GRACE_CHANGES
+    assert of_earlier_run < data_files(tmp_path)
+
+
+def test_appends_are_compacted_as_they_pile_up(spark, out, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_PART", 3)
+    table = StoredTable(out, "id bigint", undivided(), ["id"])
+    for batch_id in range(5):
+        table.append(spark.range(1), batch_id)
+    assert (table.read().count(), len(table.read().inputFiles())) == (5, 2)
+
+
+@pytest.fixture
+def sync(spark, market, tmp_path):
+    """Syncs to a list of symbols. Every ticker has two daily bars and one lost morning."""
+
+    def to_list(symbols: str, close: float = 96.0, heading: str = "SYMBOL"):
+        data_dir = market(
+            daily_bars=[row for symbol in "ABC" for row in gap_day(f"{symbol}.NS")],
+            intraday_bars=[bar(f"{symbol}.NS", "09:15", close) for symbol in "ABC"],
+        )
+        (list_csv := tmp_path / "list.txt").write_text("\n".join([heading, *symbols]))
+        return plans.saved_list_sync(spark, data_dir, list_csv=list_csv, output_dir=tmp_path)
+
+    return to_list
+
+
+def test_sync_computes_added_tickers_and_deletes_dropped_ones(sync, out):
+    sync("AB")
+    assert_same_rows(
+        sync("BCD", close=97.0),
+        [
+            ("A.NS", "dropped", 0, 0, 0, 3),
+            ("B.NS", "kept", 2, 1, 1, 0),
+            ("C.NS", "added", 2, 1, 1, 0),
+            ("D.NS", "added", 0, 0, 0, 0),
+        ],
+    )
+    bars = ListedTables(out / "saved_list_sync").bars
+    assert dict(bars.read().select("ticker", "close_price").collect()) == {"B.NS": 96, "C.NS": 97}
+
+    files = bars.read().inputFiles()
+    sync("BCD")
+    with pytest.raises(SchemaError, match="missing column symbol"):
+        sync("A", heading="NAME")
+    assert bars.read().inputFiles() == files
+
+
+def test_a_stopped_sync_can_be_followed_by_any_list(sync):
+    sync("AB")
+    with stopped_at(StoredTable, "replace_keys", call=2):
+        sync("BC")
+    assert_same_rows(
+        sync("AB").drop("change_kind", "removed_rows"),
+        [("A.NS", 2, 1, 1), ("B.NS", 2, 1, 1), ("C.NS", 0, 0, 0)],
+    )
+
+
 def test_repeating_a_refresh_changes_nothing(spark, unruly_dir, out):
     plans.daily_metrics_refresh(spark, unruly_dir, output_dir=out.uri)
     inputs, table = Inputs(spark, unruly_dir), DailyMetricsTable(out / "daily_metrics_refresh")

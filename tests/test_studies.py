@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from itertools import chain
 
 import pytest
 
@@ -10,7 +11,7 @@ from bellgap.columns import SchemaError
 from bellgap.operators import gaps
 from bellgap.sources.journal import read_figures
 from tests.comparison import assert_same_rows
-from tests.markets import DAY, bar, daily, gap_day, history, local, lookup, october, trade
+from tests.markets import DAY, bar, daily, gap_day, history, local, lookup, notice, october, trade
 
 
 def test_null_volumes_take_a_place_but_do_not_count(spark, market):
@@ -63,6 +64,105 @@ def test_splits_compound_and_uncover_a_gap_but_misprints_do_not(spark, market):
     assert (rows[2].gap_percent, rows[2].volume) == (-5.0, 5000.0)
 
 
+def test_usual_ratios_are_told_apart_and_misprints_are_none_of_them(spark, market):
+    # The opens and closes around the third day, and that day's ratio and adjusted gap.
+    cases = {
+        "TEN_WITH_GAP": ([1000, 1000, 94, 94], [1000, 1000, 94, 94], 10.0, -6.0),
+        "THREE_FOR_TWO": ([150, 150, 100, 100], [150, 150, 100, 100], 1.5, 0.0),
+        "REVERSE": ([10, 10, 100, 100], [10, 10, 100, 100], 0.1, 0.0),
+        "NULL_CLOSE": ([100, 100, 50, 50], [100, 100, None, 50], 2.0, 0.0),
+        "CRASH": ([100, 100, 14, 14], [100, 100, 14, 14], None, -86.0),
+        "TENFOLD_CLOSE": ([100, 100, 100, 100], [100, 1000, 100, 100], None, -90.0),
+        "TENFOLD_OPEN": ([100, 100, 1000, 100], [100, 100, None, 100], None, 900.0),
+        "LOW_OPEN": ([150, 150, 101, 150], [150, 150, 149, 150], None, -49 / 1.5),
+    }
+    bars = chain(*(history(name, open_price=o, close=c) for name, (o, c, *_) in cases.items()))
+    rows = plans.split_adjusted_gaps(spark, market(daily_bars=bars))
+    of_note = rows.where((rows.trade_date == october(3)) | rows.split_ratio.isNotNull())
+    assert_same_rows(
+        of_note.select("ticker", "split_ratio", "gap_percent"),
+        [(name, *case[2:]) for name, case in cases.items()],
+    )
+
+
+def test_splits_in_prices_are_checked_against_notices(spark, market):
+    halved, flat = [100.0, 100.0, 50.0, 50.0], [100.0] * 4
+    prices = {"SAME": halved, "OTHER": halved, "SILENT": halved, "FLAT": flat}
+    bars = [row for name, p in prices.items() for row in history(name, open_price=p, close=p)]
+    notices = [
+        notice(number, name, october(3), shares_before=5, shares_after=after)
+        for number, (name, after) in enumerate({"SAME": 10, "OTHER": 15, "FLAT": 10}.items())
+    ]
+    audit = plans.split_notice_audit(spark, market(daily_bars=bars, corporate_actions=notices))
+    assert_same_rows(
+        audit.drop("trade_date"),
+        [
+            ("SAME", 2.0, 2.0, "agree"),
+            ("OTHER", 2.0, 3.0, "ratio_differs"),
+            ("SILENT", 2.0, None, "no_notice"),
+            ("FLAT", None, 2.0, "not_in_prices"),
+        ],
+    )
+
+
+def test_dividends_fall_on_the_next_bar_unless_withdrawn(spark, market):
+    bars = [daily("A.NS", october(day), 95.0) for day in (1, 7, 8, 9)]
+    notices = [
+        *[notice(1, "A.NS", october(5), cash_per_share=2.0)] * 2,
+        notice(2, "A.NS", october(7), cash_per_share=2.0),
+        notice(3, "A.NS", october(8), cash_per_share=3.0),
+        notice(4, "A.NS", october(9), datetime(2024, 9, 1), cash_per_share=9.0),
+        notice(4, "A.NS", october(9), cash_per_share=9.0, status="withdrawn"),
+        notice(5, "A.NS", october(9), cash_per_share=math.nan),
+    ]
+    assert_same_rows(
+        plans.ex_dividend_gaps(spark, market(daily_bars=bars, corporate_actions=notices)),
+        [
+            ("A.NS", october(7), -5.0, 2, 4.0, -1.0, True),
+            ("A.NS", october(8), -5.0, 1, 3.0, -2.0, False),
+        ],
+    )
+
+
+def test_indicators_need_fifteen_sound_bars_and_never_see_their_own_day(spark, market):
+    bars = history(
+        "A.NS",
+        open_price=[100.0] * 14 + [95.0, 95.0, 108.3],
+        close=[100.0] * 15 + [114.0, 114.0],
+        high_price=[101.0] * 15 + [115.0, 900.0],
+        low_price=[99.0] * 17,
+    )
+    assert_same_rows(
+        plans.gap_day_indicators(spark, market(daily_bars=bars)).drop("ticker"),
+        [
+            (october(15), -5.0, None, None, None),
+            (october(16), -5.0, 2.0, None, -2.5),
+            (october(17), -5.0, 3.0, 100.0, -1.9),
+        ],
+    )
+
+
+def test_an_order_is_filled_in_parts_and_sold_at_any_price_once_triggered(spark, market):
+    trades = [
+        *[("A.NS", "09:15", 95.0, 60), ("A.NS", "09:16", 100.0, 90), ("A.NS", "09:17", 99.0, 5)],
+        *[("A.NS", "10:00", 99.5, 20), ("A.NS", "10:01", 97.0, 2**62), ("A.NS", "10:02", 1.0, 5)],
+        *[("B.NS", "09:29", 95.0, 10), ("B.NS", "09:30", 96.0, 50), ("B.NS", "12:30", 90.0, 4)],
+        *[("C.NS", "09:15", 95.0, 1), ("D.NS", "09:30", 95.0, 1)],
+    ]
+    data_dir = market(
+        daily_bars=[row for symbol in "ABCD" for row in gap_day(f"{symbol}.NS")],
+        trade_ticks=[trade(number, *row) for number, row in enumerate(trades)] * 2,
+    )
+    assert_same_rows(
+        plans.gap_order_fills(spark, data_dir),
+        [
+            ("A.NS", DAY, 99.0, 100, 97.0, local("10:00"), 100, 97.5),
+            ("B.NS", DAY, 99.0, 10, 95.0, local("12:30"), 4, 90.0),
+            ("C.NS", DAY, 99.0, 1, 95.0, None, 0, None),
+        ],
+    )
+
+
 def test_incomplete_mornings_within_a_week_share_a_request(spark, market):
     days = [daily("A.NS", october(day), 95.0) for day in (1, 2, 9, 17)]
     bars = [bar("A.NS", "09:15", 96.0, october(9))]

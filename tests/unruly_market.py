@@ -7,7 +7,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from tests.markets import BAR_HEADER, bar, daily, lines, local, lookup, trade
+from tests.markets import BAR_HEADER, bar, daily, lines, local, lookup, notice, trade
 
 SYMBOLS = ["ZORVEXAQ", "A", "a", " A", "007", "B&C", "D/E=%", "Ünï", "ｚ", "😀", "TWIN", "TWIN2"]
 TICKERS = [f"{symbol}.NS" for symbol in SYMBOLS] + ["UNLISTED.NS", "", "X.XV"]
@@ -47,7 +47,8 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
     }
     tables = {name: rows + draw.sample(rows, len(rows) // 5) for name, rows in tables.items()}
     tables["bar_csv_lines"] = _lines(draw)
-    return {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}
+    tables = {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}
+    return {**tables, "corporate_actions": _notices(draw) * 2}
 
 
 def _price(draw: random.Random, usual: list[float]) -> float | None:
@@ -154,6 +155,24 @@ def _trades(draw: random.Random) -> list[dict]:
     return rows
 
 
+def _notices(draw: random.Random) -> list[dict]:
+    return [
+        notice(
+            action_id,
+            draw.choice([*TICKERS, "ONLYNOTICES.NS"]),
+            draw.choice([None, date(2020, 1, 1), date(2030, 1, 1), *DATES[:40]]),
+            announced,
+            action_type=draw.choice(["dividend"] * 4 + ["split"] * 2 + ["Dividend", None]),
+            status=draw.choice(["confirmed"] * 6 + ["proposed", "withdrawn", None]),
+            shares_before=draw.choice([None, 0, 1, 1, 2]),
+            shares_after=draw.choice([None, 0, 1, 2, 3]),
+            cash_per_share=_price(draw, [0.5, 1.0, 3.0]),
+        )
+        for action_id in range(600)
+        for announced in _fetch_times(draw, DATES[1])
+    ]
+
+
 def _lines(draw: random.Random) -> list[dict]:
     rows = []
     for ticker in TICKERS:
