@@ -5,11 +5,14 @@ from datetime import date, time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bellgap import models
 from bellgap.models.fitting import TEST_FROM
+from bellgap.operators.fetches import with_local_time
 from bellgap.settings import UTC_OFFSET
 from bellgap.sources.journal import read_figures
+from bellgap.sources.raw import read_raw
 from tests.comparison import assert_same_rows, query_views
 from tests.markets import DAY, DAY_BEFORE, bar, daily, gap_day, local
 from tests.unruly_market import unruly_tables
@@ -202,3 +205,20 @@ def test_detector_scores_every_positive_close_of_an_unruly_market(spark, unruly_
     closes = "SELECT ticker, bar_time, close_price FROM intraday WHERE close_price > 0"
     assert_same_rows([row[:3] for row in rows], query_views(closes, unruly_dir))
     assert all(0 <= row.score < np.inf for row in rows)
+
+
+def test_detector_finds_most_planted_misprints(spark, large_dir, tmp_path):
+    # One close in a thousand is raised by 2 or 4 percent on purpose, with a high to match.
+    lot = F.pmod(F.xxhash64("ticker", "bar_time_utc"), F.lit(2000))
+    factor = F.when(lot == 0, 1.02).when(lot == 1, 1.04).otherwise(1.0)
+    bars = read_raw(spark, large_dir, "intraday_bars").withColumn("factor", factor)
+    bars = bars.withColumn("close_price", F.col("close_price") * factor).withColumn(
+        "high_price", F.greatest("high_price", F.when(factor > 1, F.col("close_price")))
+    )
+    bars.write.parquet(f"{tmp_path}/intraday_bars.parquet")
+    read_raw(spark, large_dir, "daily_bars").write.parquet(f"{tmp_path}/daily_bars.parquet")
+
+    planted = with_local_time(bars).select("ticker", "bar_time", "factor").distinct()
+    scores = models.bad_bar_detector(spark, str(tmp_path)).join(planted, ["ticker", "bar_time"])
+    marked = dict(scores.groupBy("factor").agg(F.avg(F.col("is_suspect").cast("int"))).collect())
+    assert marked[1.02] > 0.85 and marked[1.04] > 0.95 and marked[1.0] < 0.001

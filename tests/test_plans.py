@@ -3,23 +3,48 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bellgap import plans
-from bellgap.operators import skew
+from bellgap.plans.inputs import Inputs, recent_metrics
+from bellgap.sources.raw import read_raw
+from tests.markets import bar, gap_day
+
+
+@pytest.fixture(scope="module")
+def lopsided_dir(spark, sample_dir, tmp_path_factory) -> str:
+    """The sample, with a third of the bars and trades given to one ticker."""
+    folder = tmp_path_factory.mktemp("lopsided")
+    ticker = F.when(F.xxhash64("ticker") % 3 == 0, "HOT.NS").otherwise(F.col("ticker"))
+    for table in ["daily_bars", "intraday_bars", "trade_ticks"]:
+        rows = read_raw(spark, sample_dir, table).withColumn("ticker", ticker)
+        rows.write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, as_if_large, monkeypatch, capsys):
-    """The plan of a job as it would be on large tables, with the given hot tickers."""
+def plan_of(spark, lopsided_dir, without_broadcast, capsys):
+    """The plan of a job, or of a table, as it would be on large inputs."""
 
-    def explain(job, *hot: str) -> str:
-        monkeypatch.setattr(skew, "hot_keys", lambda rows, key: dict.fromkeys(hot, 2))
-        job(spark, sample_dir).explain("formatted")
+    def explain(job) -> str:
+        (job if isinstance(job, DataFrame) else job(spark, lopsided_dir)).explain("formatted")
         return capsys.readouterr().out
 
     return explain
 
 
+@pytest.fixture
+def executed_plan_of(plan_of):
+    """The operators that really ran for a table."""
+
+    def run(rows: DataFrame) -> str:
+        rows.collect()
+        return plan_of(rows).split("== Initial Plan ==")[0]
+
+    return run
+
+
 def nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -27,8 +52,8 @@ def nodes(plan: str, name: str) -> int:
 @pytest.mark.parametrize(
     "job",
     [
-        plans.daily_gaps_from_ticks,
         plans.days_to_gap_close,
+        plans.gap_day_indicators,
         plans.gap_down_days,
         plans.gap_down_streaks,
         plans.gap_outlier_clipping,
@@ -41,25 +66,49 @@ def nodes(plan: str, name: str) -> int:
         plans.weekly_gap_metrics,
     ],
 )
-def test_jobs_on_one_table_shuffle_it_once(plan_of, job):
+def test_jobs_on_one_table_combine_its_fetches_before_any_shuffle(plan_of, job):
     plan = plan_of(job)
-    assert (nodes(plan, "Scan"), nodes(plan, "Exchange")) == (1, 1)
+    assert nodes(plan, "Scan") == 1
+    assert nodes(plan, "Exchange") == (3 if job is plans.weekly_gap_metrics else 2)
+    assert "partial_max_by" in plan[: re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE).start()]
     assert not re.search("Join|Cartesian|Python", plan)
 
 
 @pytest.mark.parametrize(
     "job", [plans.gap_day_outcomes, plans.gap_trade_returns, plans.unreported_gap_days]
 )
-def test_days_meet_their_bars_in_one_join_with_no_shuffle_after_it(plan_of, job):
+def test_all_bars_are_shuffled_once_and_only_those_of_gap_days_again(plan_of, job):
     plan = plan_of(job)
-    assert (nodes(plan, "Scan"), nodes(plan, r"\w+Join"), nodes(plan, "Exchange")) == (2, 1, 3)
-    assert "Exchange" not in plan[: plan.index("Join")]
+    assert (nodes(plan, "Scan"), nodes(plan, r"\w+Join"), nodes(plan, "Exchange")) == (2, 1, 6)
+    after_join, _, bar_side, _ = re.split(r"Join|Scan", plan[: plan.index("\n\n")])
+    assert (bar_side.count("Exchange"), after_join.count("Exchange")) == (1, 2)
 
 
-def test_fetches_of_a_hot_ticker_are_combined_before_any_shuffle(plan_of):
-    plan = plan_of(plans.gap_down_days, "HOT.NS")
-    before_shuffles = plan[: re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE).start()]
-    assert "EqualTo(ticker,HOT.NS)" in before_shuffles and "partial_max_by" in before_shuffles
+def test_any_session_splits_a_crowded_ticker_day(spark, market, executed_plan_of):
+    crowd = [bar("A.NS", f"09:15:00.{number:06d}", number / 7) for number in range(20_000)]
+    data_dir = market(daily_bars=gap_day("A.NS"), intraday_bars=crowd)
+    for table in ["daily_bars", "intraday_bars"]:
+        rows = read_raw(spark, data_dir, table).repartition(4)
+        rows.write.parquet(f"{data_dir}/spread/{table}.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    assert "skew=true" in executed_plan_of(plans.gap_day_outcomes(session, f"{data_dir}/spread"))
+
+
+@pytest.mark.parametrize("job", [plans.intraday_bar_metrics, plans.market_gap_breadth])
+def test_both_branches_share_one_scan_and_its_shuffles(spark, lopsided_dir, executed_plan_of, job):
+    plan = executed_plan_of(job(spark, lopsided_dir))
+    assert (plan.count("Scan"), plan.count("ReusedExchange")) == (1, 1)
+    assert plan.count(" Exchange") == (4 if job is plans.intraday_bar_metrics else 6)
+
+
+def test_the_start_of_the_recent_history_reaches_the_scan(spark, sample_dir, plan_of):
+    inputs = Inputs(spark, sample_dir)
+    plan = plan_of(recent_metrics(inputs.raw("daily_bars"), inputs.listed_tickers()))
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(trade_date,2024-09-30", plan)
 
 
 def test_afternoon_bars_are_dropped_before_their_shuffle(plan_of):
@@ -82,5 +131,13 @@ def test_watch_lists_are_cut_down_before_their_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of(plans.deepest_gaps_per_day)
 
 
-def test_a_tickers_trades_are_sorted_in_ranges_of_time(plan_of):
-    assert re.search(r"rangepartitioning\(ticker.*trade_time", plan_of(plans.tick_price_jumps))
+def test_an_order_takes_no_more_trades_into_its_window_than_it_has_shares(plan_of):
+    assert "row_number(), 100, Partial" in plan_of(plans.gap_order_fills)
+
+
+def test_trades_are_shuffled_in_full_once_by_ticker_and_stretch_of_time(plan_of):
+    plan = plan_of(plans.tick_price_jumps)
+    assert (nodes(plan, "Scan"), nodes(plan, "Exchange")) == (1, 2)
+    _, between_shuffles, _ = re.split(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)
+    assert re.search(r"hashpartitioning\(ticker#\d+, stretch", between_shuffles)
+    assert re.search("Condition.*is_last", between_shuffles)
