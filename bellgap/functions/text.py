@@ -23,7 +23,7 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_time(text: Column, fraction: Column | None = None) -> Column:
-    """The time written as exactly `yyyy-MM-dd HH:mm:ss`, if it exists, plus a fraction like `.5`."""
+    """The time written as exactly `yyyy-MM-dd HH:mm:ss`, if it exists, plus any `.fraction`."""
     whole = text if fraction is None else F.concat(text, fraction)
     return F.when(text.rlike(_TIME), whole.try_cast("timestamp_ntz"))
 

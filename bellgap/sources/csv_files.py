@@ -113,6 +113,7 @@ def publish_per_ticker(lines: DataFrame, folder: Location, order: str) -> None:
     The tasks publish the files themselves, so no step grows with the number of tickers. Each file
     is drafted under a hidden name and then renamed, so a task may be lost or run twice.
     """
+    folder.make_folder()
     uri = folder.qualified_uri()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str]]:
@@ -124,7 +125,6 @@ def publish_per_ticker(lines: DataFrame, folder: Location, order: str) -> None:
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
-        files.create_dir(root)
         for (name, header), parts in groupby(runs(batches), key=lambda run: run[:2]):
             draft = f"{root}/_draft-{uuid.uuid4().hex}"
             with files.open_output_stream(draft) as file:

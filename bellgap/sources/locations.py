@@ -36,6 +36,10 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system().exists(self._path())
 
+    def make_folder(self) -> None:
+        """Make this folder and those above it, unless they exist."""
+        self._file_system().mkdirs(self._path())
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]
@@ -92,7 +96,7 @@ class OwnFolder:
     def __init__(self, parent: Location, prefix: str = "") -> None:
         self.name = f"{prefix}{uuid.uuid4().hex}"
         self.location = parent / self.name
-        self.location._file_system().mkdirs(self.location._path())
+        self.location.make_folder()
 
     def remove(self, subfolder: str = "") -> None:
         """Remove the folder, or one that was written in it."""
