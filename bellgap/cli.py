@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date, datetime, time
 from typing import Any, get_args, get_origin
@@ -21,11 +21,11 @@ JOBS: dict[str, Callable] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job named in `arguments`, show or save its result, and return the exit status."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job = JOBS[options.pop("job")]
+    job = jobs[options.pop("job")]
     data_dir, save_to = options.pop("data_dir"), options.pop("save_to")
     if "rule" in inspect.signature(job).parameters:
         rule = {field.name: options.pop(field.name) for field in fields(GapRule)}
@@ -48,11 +48,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser, whose help texts are the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="bellgap", description="Opening-gap analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
