@@ -1,9 +1,11 @@
 """Order MinHash signatures, against a plain version and against edits."""
 
 import random
+import runpy
 import struct
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -85,3 +87,12 @@ def test_order_and_repeats_count_although_the_set_of_kmers_stays(spark):
 
 def test_an_empty_table_has_no_signatures(spark):
     assert with_order_minhash(documents(spark, [])).collect() == []
+
+
+def test_the_command_line_saves_signatures(spark, tmp_path, monkeypatch):
+    documents(spark, ["some text"]).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = ["document_fingerprints", str(tmp_path), "--save-to", f"{tmp_path}/saved"]
+    monkeypatch.setattr("sys.argv", ["bellgap.llm", *arguments])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("bellgap.llm", run_name="__main__")
+    assert spark.read.parquet(arguments[-1]).collect() == [(0, plain_signature("some text", 64))]
