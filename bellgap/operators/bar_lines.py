@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import ATTRIBUTES, BAR_KEY, PRICES
 from bellgap.functions.text import TIME_TEXT_LENGTH, is_blank, parse_count, parse_price, parse_time
+from bellgap.operators.skew import salted_join
 from bellgap.sources.csv_files import BAR_LAYOUT, BAR_RECORD, BAR_RECORD_OPTIONS, csv_line
 
 LINE_KEY = ["file_path", "line_no"]
@@ -24,11 +25,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """As `parse_lines`, for records that the CSV reader has split. Fractions of seconds stay."""
+    """As `parse_lines`, for records straight from the CSV reader.
+
+    Fractions of seconds and quoted empty texts stay, so exported bars come back unchanged.
+    `line_no` only rises within a file; `numbered_from_one` makes it the number of the record.
+    """
     seconds = F.substring("time_text", 1, TIME_TEXT_LENGTH)
     fraction = F.regexp_extract("time_text", rf"^.{{{TIME_TEXT_LENGTH}}}(\.\d{{1,6}})", 1)
     text = F.coalesce("malformed", csv_line(*map(F.col, BAR_LAYOUT)))
-    return _typed(records.withColumn("line_text", text), parse_time(seconds, fraction))
+    lines = records.withColumns({"line_no": F.monotonically_increasing_id(), "line_text": text})
+    return _typed(lines, parse_time(seconds, fraction))
+
+
+def numbered_from_one(parsed: DataFrame) -> DataFrame:
+    """Let the `line_no` from `parse_records` start at 1 in every file."""
+    firsts = parsed.groupBy("file_path").agg(F.min("line_no").alias("first_no"))
+    return (
+        salted_join(parsed, firsts, ["file_path"], "line_no")
+        .withColumn("line_no", F.col("line_no") - F.col("first_no") + 1)
+        .drop("first_no")
+    )
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

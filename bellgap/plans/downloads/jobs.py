@@ -164,14 +164,15 @@ def bar_csv_ingest(
     """Read saved five-minute CSV files into a table of typed bars, setting bad lines aside.
 
     Reads the files below `csv_dir`, or else the table of their lines in `data_dir`. A bar that
-    was saved more than once is taken from the file whose path sorts last.
+    was saved more than once is taken from the file whose path sorts last. In files, a quoted field
+    may span lines, and `line_no` counts records.
     """
     if csv_dir is None:
-        parsed = Inputs(spark, data_dir).parsed_lines()
+        parsed = materialize(Inputs(spark, data_dir).parsed_lines())
     else:
-        parsed = bar_lines.parse_lines(csv_files.read_lines(Location(spark, csv_dir)))
+        records = csv_files.read_bar_records(Location(spark, csv_dir))
+        parsed = bar_lines.numbered_from_one(materialize(bar_lines.parse_records(records)))
     folder = job_folder(spark, output_dir, "bar_csv_ingest")
-    parsed = materialize(parsed)
     write_table(bar_lines.rejected_lines(parsed), folder / "rejected")
     return write_table(bar_lines.last_saved_bars(parsed), folder / "bars")
 

@@ -48,7 +48,7 @@ class ListedTables:
         metrics = recent_metrics(daily, missing, inputs.rule, months)
         self.daily.replace_keys(outdated, metrics)
         bars = fetches.latest_intraday_bars(universe.only_listed(intraday, missing))
-        roster = universe.with_latest_lookup(missing, lookups)
+        roster = materialize(universe.with_latest_lookup(missing, lookups))
         self.bars.replace_keys(outdated, universe.bars_with_attributes(bars, roster))
         synced = {"was_listed": F.lit(True), "settings": settings}
         self.tickers.overwrite(both.where("is_listed").withColumns(synced))

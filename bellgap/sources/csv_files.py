@@ -7,7 +7,7 @@ from itertools import groupby
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.columns import SchemaError
@@ -57,18 +57,18 @@ REPORT_LAYOUT = {
 }
 
 # Quotes are doubled inside a field, and spaces around a field belong to it.
-CSV_DIALECT = {
+_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WITH_HEADER = {**CSV_DIALECT, "header": "true"}
+_WITH_HEADER = {**_DIALECT, "header": "true"}
 _OWN_FILES = {**_WITH_HEADER, "lineSep": "\n", "emptyValue": ""}
-CSV_FILES_BELOW = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_CSV_FILES_BELOW = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 # Five-minute fields are read as text, so that a record is malformed only if their number is wrong.
 BAR_RECORD = ", ".join(f"{name} string" for name in [*BAR_LAYOUT, "malformed"])
-BAR_RECORD_OPTIONS = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+BAR_RECORD_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 # A code point that is no character. It carries a quoted empty text past the reader's test for null.
 _EMPTY_TEXT = "\ufffe"
@@ -146,7 +146,7 @@ def publish_per_ticker(lines: DataFrame, folder: Location, order: str) -> None:
 
 def csv_line(*fields: Column) -> Column:
     """The fields as one record. Null is nothing, and an empty text is a pair of quotes."""
-    return F.to_csv(F.struct(*fields), {**CSV_DIALECT, "lineSep": "\n"})
+    return F.to_csv(F.struct(*fields), {**_DIALECT, "lineSep": "\n"})
 
 
 def write_sorted_file(
@@ -168,17 +168,17 @@ def write_sorted_file(
     )
 
 
-def read_bar_records(folder: Location) -> DataFrame:
-    """The records of all five-minute files below a folder, as the text fields of `BAR_RECORD`.
+def read_bar_records(folder: Location, *, as_stream: bool = False) -> DataFrame:
+    """The records of all five-minute files below a folder: `file_path` and `BAR_RECORD`.
 
-    Quoted fields may hold line breaks. `line_no` only rises within a `file_path`.
+    Quoted fields may hold line breaks, so one task reads a file from start to end. Blank lines
+    are no records.
     """
-    reader = folder.spark.read.schema(BAR_RECORD).options(**BAR_RECORD_OPTIONS, **CSV_FILES_BELOW)
-    fields = {name: F.replace(name, F.lit(_EMPTY_TEXT)) for name in BAR_LAYOUT}
+    source = folder.spark.readStream if as_stream else folder.spark.read
+    reader = source.schema(BAR_RECORD).options(**BAR_RECORD_OPTIONS, **_CSV_FILES_BELOW)
     return reader.csv(folder.uri, multiLine=True, emptyValue=_EMPTY_TEXT).select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.monotonically_increasing_id().alias("line_no"),
-        *(field.alias(name) for name, field in fields.items()),
+        *(F.replace(name, F.lit(_EMPTY_TEXT)).alias(name) for name in BAR_LAYOUT),
         "malformed",
     )
 
@@ -187,41 +187,10 @@ def read_files(folder: Location) -> DataFrame:
     """All CSV files below a folder as `file_path` and `content`. Each has to fit in a task."""
     if not folder.exists():
         raise FileNotFoundError(f"no CSV folder at {folder.uri}")
-    files = folder.spark.read.options(**CSV_FILES_BELOW).text(folder.uri, wholetext=True)
+    files = folder.spark.read.options(**_CSV_FILES_BELOW).text(folder.uri, wholetext=True)
     return files.select(F.col("_metadata.file_path"), F.col("value").alias("content"))
 
 
-def read_lines(folder: Location) -> DataFrame:
-    """Read all CSV files below a folder as `file_path`, `line_no` and `line_text`."""
-    return number_lines(locate_lines(folder.spark.read.options(**CSV_FILES_BELOW).text(folder.uri)))
-
-
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Tag each line of a text scan, batch or stream, with its file and the block it was read in."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines from `locate_lines` within their files.
-
-    A file can have any size but a block cannot. So lines are numbered within their block, in the
-    order of the scan, and the sizes of the file's earlier blocks are added.
-    """
-    block = ["file_path", "block"]
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("block"))
-    offsets = located.groupBy(*block).count().withColumn("offset", lines_so_far - F.col("count"))
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("scan_order"))
-    return (
-        located.withColumn("scan_order", F.monotonically_increasing_id())
-        .join(offsets, block)
-        .select("file_path", (F.col("offset") + in_block).alias("line_no"), "line_text")
-    )
-
-
 def _headed(rows: DataFrame, layout: Mapping[str, str]) -> list[Column]:
     """The columns under their headings, with times as `yyyy-MM-dd HH:mm:ss` and any fraction."""
     times = {name for name, kind in rows.dtypes if kind == "timestamp_ntz"}

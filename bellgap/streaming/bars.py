@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAILY_METRICS, DAY_KEY
 from bellgap.operators import fetches, gaps, outcomes
+from bellgap.operators.skew import salted_join
 from bellgap.plans.stores.tables import OutcomeTable
 from bellgap.settings import STANDARD_RULE, VOLUME_BARS, GapRule
 from bellgap.sources.locations import Location, materialize, release
@@ -73,11 +74,11 @@ class GapMorningJob(FeedJob):
         self._targets = materialize(gap_days.select(*DAY_KEY, "gap_target"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
-            outcomes.morning_bars(fetches.local_fetches(feed), self._rule)
-            .join(self._targets, DAY_KEY)
-            .select(*DAY_KEY, "gap_target", "bar_time", "close_price", "fetched_at")
-        )
+        mornings = outcomes.morning_bars(fetches.local_fetches(feed), self._rule)
+        return mornings.select(*DAY_KEY, "bar_time", "close_price", "fetched_at")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return salted_join(batch, self._targets, DAY_KEY, "bar_time")
 
 
 class TargetAlerts(GapMorningJob):
@@ -91,17 +92,15 @@ class TargetAlerts(GapMorningJob):
             bar_time timestamp_ntz, bar_close double"""
         self.alerts = StoredTable(folder / "alerts", schema, by_month(), DAY_KEY)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return super().prepare(feed).where(F.col("close_price") > F.col("gap_target"))
-
     def condense(self, batch: DataFrame) -> DataFrame:
+        hits = super().condense(batch).where(F.col("close_price") > F.col("gap_target"))
         delivery = F.struct(
             F.col("fetched_at").alias("alerted_at"),
             "bar_time",
             F.col("close_price").alias("bar_close"),
             "gap_target",
         )
-        return batch.groupBy(*DAY_KEY).agg(F.min(delivery).alias("hit")).select(*DAY_KEY, "hit.*")
+        return hits.groupBy(*DAY_KEY).agg(F.min(delivery).alias("hit")).select(*DAY_KEY, "hit.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         raised = self.alerts.read(self.alerts.parts_of(batch))

@@ -46,13 +46,13 @@ class LineIngest(FeedJob):
 
 
 class FileIngest(LineIngest):
-    """The same job on an inbox of the CSV files themselves, whose lines it numbers per batch."""
+    """The same job on an inbox of the CSV files themselves, whose records it numbers per batch."""
 
     def read_inbox(self, inbox: Location) -> DataFrame:
-        return inbox.spark.readStream.options(**csv_files.CSV_FILES_BELOW).text(inbox.uri)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return csv_files.locate_lines(feed)
+        return csv_files.read_bar_records(inbox, as_stream=True)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return super().condense(csv_files.number_lines(batch))
+        return bar_lines.parse_records(batch)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(bar_lines.numbered_from_one(batch), batch_id)

@@ -241,6 +241,4 @@ def test_ingest_reads_a_folder_and_sets_bad_lines_aside(spark, empty_dir, tmp_pa
         [("A.NS", local("09:15"), None, 5.0, None, 4, None, 'N, "L"', DAY, 3)],
     )
     rejected = spark.read.parquet(str(tmp_path / "bar_csv_ingest" / "rejected"))
-    assert_same_rows(
-        rejected.select("line_no", "reason"), [(3, "blank"), (4, "field_count"), (2, "bad_time")]
-    )
+    assert_same_rows(rejected.select("line_no", "reason"), [(3, "field_count"), (2, "bad_time")])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bellgap.columns import SchemaError
+from bellgap.operators import bar_lines
 from bellgap.sources import csv_files
 from bellgap.sources.journal import Journal
 from bellgap.sources.locations import (
@@ -51,14 +52,17 @@ def test_every_ticker_gets_one_file_that_readers_see(spark, tmp_path, out):
     assert csv_files.read_files(out).count() == len(list(tmp_path.glob("*/*"))) == 6
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, out):
-    (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))
+def test_records_are_numbered_per_file_however_long_it_is(spark, tmp_path, out):
+    for name in ["first", "second"]:
+        records = (f'A.NS,,,,{number},,"two\nlines",{name}\n' for number in range(1, 2001))
+        (tmp_path / f"{name}.csv").write_text("".join(records))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        lines = csv_files.read_lines(out).select("line_no", "line_text").collect()
+        parsed = bar_lines.parse_records(csv_files.read_bar_records(out))
+        lines = bar_lines.numbered_from_one(parsed).select("line_no", "volume", "sector").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert_same_rows(lines, [(number, str(number)) for number in range(1, 2001)])
+    assert_same_rows(lines, [(number, number, "two\nlines") for number in range(1, 2001)] * 2)
 
 
 def test_a_second_writer_cannot_overwrite_a_journal_entry(out):
