@@ -32,18 +32,17 @@ _TILE = 256
 def similar_sets(sets: DataFrame, threshold: Fraction, mask_bits: int = MASK_BITS) -> DataFrame:
     """Every pair `set_a < set_b` that reaches the threshold, with `shared` and `similarity`.
 
-    `sets` has a unique `set_id` and a sorted array of distinct `members`; it is read three times.
+    `sets` has a unique `set_id` and a sorted array of distinct `members`; it is read twice. Pairs
+    are verified where they meet, so only true ones are shuffled again.
     """
-    pairs = _sharing_a_signature(_signatures(sets, threshold, mask_bits), threshold)
-    for side in "ab":
-        members = sets.select("set_id", "members").toDF(f"set_{side}", f"members_{side}")
-        pairs = pairs.join(members, f"set_{side}")
     shared = F.col("shared")
     either = F.size("members_a") + F.size("members_b") - shared
     return (
-        pairs.withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
+        _sharing_a_signature(_signatures(sets, threshold, mask_bits), sets, threshold)
+        .withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("set_a", "set_b", shared, (shared / either).alias("similarity"))
+        .distinct()
     )
 
 
@@ -74,17 +73,18 @@ def _signatures(sets: DataFrame, threshold: Fraction, mask_bits: int) -> DataFra
         .withColumn("hands", F.explode(F.sequence(hands_for(smallest_partner), hands_for(size))))
         .select("set_id", size, hands, F.posexplode(dealt).alias("hand", "hand_codes"))
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), bits).cast("int") - 1)))
-        .select("set_id", size, F.xxhash64(hands, "hand", "mask", selected).alias("signature"))
+        .select("set_id", F.xxhash64(hands, "hand", "mask", selected).alias("signature"))
     )
 
 
-def _sharing_a_signature(signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct candidate pairs. A set has many signatures, so none holds much of the input."""
+def _sharing_a_signature(signatures: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Candidates with their members. A set has many signatures, so none has much of the input."""
     bucket = Window.partitionBy("signature")
     shared = materialize(
         signatures.withColumn("position", F.row_number().over(bucket.orderBy("set_id")) - 1)
         .withColumn("last_position", F.max("position").over(bucket))
         .where(F.col("last_position") > 0)
+        .join(sets.select("set_id", "members"), "set_id")
     )
     tile, last_tile = (F.floor(F.col(name) / _TILE) for name in ["position", "last_position"])
 
@@ -94,16 +94,15 @@ def _sharing_a_signature(signatures: DataFrame, threshold: Fraction) -> DataFram
             tile_a.alias("tile_a"),
             tile_b.alias("tile_b"),
             F.col("set_id").alias(f"set_{name}"),
-            F.col("size").alias(f"size_{name}"),
+            F.col("members").alias(f"members_{name}"),
         )
 
     first = side("a", tile, F.explode(F.sequence(tile, last_tile)))
     second = side("b", F.explode(F.sequence(F.lit(0), tile)), tile)
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    sizes = F.size("members_a"), F.size("members_b")
+    smaller, larger = F.least(*sizes), F.greatest(*sizes)
     return (
         first.join(second.hint("shuffle_hash"), ["signature", "tile_a", "tile_b"])
         .where(F.col("set_a") < F.col("set_b"))
         .where(smaller * threshold.denominator >= larger * threshold.numerator)
-        .select("set_a", "set_b")
-        .distinct()
     )
