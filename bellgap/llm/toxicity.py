@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
-An n-gram counts once per text, with the logarithm of how much likelier it is in toxic texts as
-its value; see Wang and Manning, "Baselines and Bigrams" (2012). The regression's penalty then
-restrains telling n-grams less than others. Features are not averaged, so a few insults weigh as
-much in a long text as in a short one.
+An n-gram that occurs n times in a text has the value 1 + log n, times the logarithm of how much
+likelier toxic texts are to have it; see Wang and Manning, "Baselines and Bigrams" (2012). The
+regression's penalty then restrains telling n-grams less than others. Features are not averaged, so
+a few insults weigh as much in a long text as in a short one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,7 +21,7 @@ from bellgap.llm.ngrams import blocks, buckets
 from bellgap.llm.training import labelled_texts, mean_over_shards
 from bellgap.sources.locations import materialize
 
-NGRAM_LENGTHS = (4, 5, 6, 7, 8)
+NGRAM_LENGTHS = (5, 6, 7, 8, 9, 10)
 BUCKET_BITS = 22
 
 # The value of the G statistic that chance exceeds once in a thousand times.
@@ -36,6 +36,16 @@ _WEIGHT_STEP = 0.02
 _BIAS_STEP = 0.2
 
 
+@dataclass(frozen=True)
+class Features:
+    """A sparse matrix with a row for each of so many texts and a column for each n-gram."""
+
+    texts: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The sorted `buckets` of the telling n-grams, with their log-count ratios and weights."""
@@ -45,24 +55,27 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float = 0.0
 
-    def features(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and the place of one of its n-grams here."""
+    def features(self, texts: Sequence[str]) -> Features:
+        """The scaled counts of the telling n-grams in each text."""
         is_known = np.zeros(1 << BUCKET_BITS, bool)
         is_known[self.buckets] = True
         found = [np.zeros(0, np.int64)]
         for owners, features in _ngrams(texts):
             known = np.flatnonzero(is_known.take(features))
             found.append(owners[known] << BUCKET_BITS | features[known])
-        owners, features = np.divmod(np.unique(np.concatenate(found)), 1 << BUCKET_BITS)
-        return owners, np.searchsorted(self.buckets, features)
+        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+        rows, features = np.divmod(pairs, 1 << BUCKET_BITS)
+        columns = np.searchsorted(self.buckets, features)
+        return Features(len(texts), rows, columns, (1 + np.log(counts)) * self.ratios[columns])
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        return self.predict(*self.features(texts), len(texts))
+        return self.predict(self.features(texts))
 
-    def predict(self, owners: np.ndarray, places: np.ndarray, texts: int) -> np.ndarray:
-        """The probabilities for so many texts with the given `features`."""
-        logits = self.bias + np.bincount(owners, (self.ratios * self.weights)[places], texts)
+    def predict(self, features: Features) -> np.ndarray:
+        """The probability that each row of `features` is toxic."""
+        terms = features.values * self.weights[features.columns]
+        logits = self.bias + np.bincount(features.rows, terms, features.texts)
         return np.exp(-np.logaddexp(0, -logits))
 
 
@@ -155,15 +168,14 @@ def _regress(
     model: ToxicityModel, penalty: float, texts: list[str], labels: np.ndarray
 ) -> np.ndarray:
     """The bias and weights that minimize the penalized logistic loss."""
-    owners, places = model.features(texts)
-    size = len(model.buckets)
+    features, size = model.features(texts), len(model.buckets)
     steps = np.append(_BIAS_STEP, np.full(size, _WEIGHT_STEP))
     fitted, velocity, squares = np.zeros((3, size + 1))
     for _ in range(_ITERATIONS):
         model = replace(model, bias=fitted[0], weights=fitted[1:])
-        errors = model.predict(owners, places, len(texts)) - labels
-        slopes = np.bincount(places, errors[owners], size) * model.ratios + penalty * model.weights
-        gradient = np.append(errors.sum(), slopes)
+        errors = model.predict(features) - labels
+        slopes = np.bincount(features.columns, errors[features.rows] * features.values, size)
+        gradient = np.append(errors.sum(), slopes + penalty * model.weights)
         squares += gradient**2
         velocity = _MOMENTUM * velocity + gradient / np.sqrt(squares + 1e-12)
         fitted = fitted - steps * velocity
