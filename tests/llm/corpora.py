@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "Two words",
     "the same text twice",
     "the same text twice",
-    "ÉCOLE naïve 漢字 😀 no break\x00nul﻿",
+    "ÉCOLE naïve 漢字 😀\u00a0no break\x00nul\ufeff",
     "long words again " * 20_000,
     "z" * 200_001,
 ]

@@ -51,7 +51,7 @@ def test_running_totals_of_every_length(spark):
 def test_malformed_bytes_become_replacement_characters(spark):
     # The text is corrupted on purpose.
     rows = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert rows.select(whole_text()).first()[0] == "a�b"
+    assert rows.select(whole_text()).first()[0] == "a\ufffdb"
 
 
 def test_positions_run_through_all_ranges(spark):

@@ -106,7 +106,7 @@ def test_terms_are_those_of_the_plain_statistics(spark):
 
 def test_odd_rows_keep_all_but_their_identifiers(spark):
     changes = {
-        f"😀 {CARD}﻿漢 +1 (555) 010-0000.": "😀 [CARD]﻿漢 [PHONE].",
+        f"😀 {CARD}\ufeff漢 +1 (555) 010-0000.": "😀 [CARD]\ufeff漢 [PHONE].",
         "x@10.0.0.1 +1 555 0100 123@a.bc": "[EMAIL] [PHONE][EMAIL]",
         "a@b.cd é " * 20_000: "[EMAIL] é " * 20_000,
         "a@" + "b." * 50_000 + "c": "[EMAIL]",

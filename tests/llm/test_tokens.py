@@ -22,7 +22,7 @@ from bellgap.llm.token_counts import count_tokens, with_token_count
 from bellgap.llm.transducer import CountingTransducer
 from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, sha256, with_clashing_columns
 
-FRAGMENTS = [*"abe rstlvmd'''  \n\t\r\xa0　\x1c\x85!=-.0123é漢😀<|>", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"abe rstlvmd'''  \n\t\r\xa0\u3000\x1c\x85!=-.0123é漢😀<|>", "<|endoftext|>", "<|end"]
 REPETITIVE = ["x" + "a" * 30_001, "b" + "=" * 20_003, "\n" * 5001 + "x", "abcdefg" * 3000]
 
 
