@@ -69,24 +69,26 @@ def dividend_gaps(days: DataFrame, notices: DataFrame, rule: GapRule = STANDARD_
     )
 
 
-def split_audit(bars: DataFrame, notices: DataFrame) -> DataFrame:
-    """The days with a `split_ratio` in the prices or a notice of one, and whether the two agree.
+def with_notice_ratio(bars: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add `notice_ratio`, the new shares per old one of the confirmed splits that fall on a bar.
 
-    A ticker's first bar is left out: no price before it could show a split.
+    A ticker's first bar has none: there is no earlier price that a split could concern.
     """
-    ratio = F.col("shares_after") / F.col("shares_before")
     announced = (
         confirmed(notices, "split")
         .where((F.col("shares_before") > 0) & (F.col("shares_after") > 0))
         .groupBy("ticker", "ex_date")
-        .agg(F.product(ratio).alias("ratio"))
+        .agg(F.product(F.col("shares_after") / F.col("shares_before")).alias("ratio"))
     )
-    days = bars.select(
-        *DAY_KEY,
-        F.col("split_ratio").alias("price_ratio"),
-        F.row_number().over(ticker_history()).alias("bar_no"),
+    has_earlier = F.row_number().over(ticker_history()) > 1
+    return with_actions(bars, announced, notice_ratio=F.product("ratio")).withColumn(
+        "notice_ratio", F.when(has_earlier, F.col("notice_ratio"))
     )
-    seen, told = F.col("price_ratio"), F.col("notice_ratio")
+
+
+def split_audit(bars: DataFrame, notices: DataFrame) -> DataFrame:
+    """The days with a `split_ratio` in the prices or a notice of one, and whether the two agree."""
+    seen, told = F.col("split_ratio"), F.col("notice_ratio")
     verdict = (
         F.when(told.isNull(), "no_notice")
         .when(seen.isNull(), "not_in_prices")
@@ -94,7 +96,7 @@ def split_audit(bars: DataFrame, notices: DataFrame) -> DataFrame:
         .otherwise("ratio_differs")
     )
     return (
-        with_actions(days, announced, notice_ratio=F.product("ratio"))
-        .where((F.col("bar_no") > 1) & F.coalesce(seen, told).isNotNull())
-        .select(*DAY_KEY, seen, told, verdict.alias("verdict"))
+        with_notice_ratio(bars.select(*DAY_KEY, seen), notices)
+        .where(F.coalesce(seen, told).isNotNull())
+        .select(*DAY_KEY, seen.alias("price_ratio"), told, verdict.alias("verdict"))
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bellgap.columns import DAILY_METRICS, DAY_KEY
 from bellgap.operators import actions, gaps, indicators, outliers, splits
@@ -74,9 +75,14 @@ def split_adjusted_gaps(
     """Find share splits, and restate every daily bar and its gap in the ticker's latest shares.
 
     Unadjusted, a split hides that day's true gap and distorts every return measured across it.
-    Splits are found in the prices alone, among the `ratios` of new shares to old ones.
+    Splits are found in the prices, among the `ratios` of new shares to old ones. If `data_dir` has
+    the exchange's notices, those come first; only they tell a small bonus issue from a gap.
     """
-    bars = splits.with_split_ratio(Inputs(spark, data_dir).daily_bars(), tolerance, ratios)
+    inputs = Inputs(spark, data_dir)
+    bars = splits.with_split_ratio(inputs.daily_bars(), tolerance, ratios)
+    if inputs.has("corporate_actions"):
+        bars = actions.with_notice_ratio(bars, inputs.raw("corporate_actions"))
+        bars = bars.withColumn("split_ratio", F.coalesce("notice_ratio", "split_ratio"))
     return gaps.with_gap(splits.adjust_for_splits(bars), rule)
 
 

@@ -5,10 +5,4 @@ SELECT ticker, trade_date, split_ratio AS price_ratio, notice_ratio,
         WHEN abs(split_ratio / notice_ratio - 1) <= 1e-9 THEN 'agree'
         ELSE 'ratio_differs'
     END AS verdict
-FROM price_splits
-FULL JOIN (
-    SELECT ticker, trade_date, product(shares_after / shares_before) AS notice_ratio
-    FROM confirmed_actions JOIN all_days USING (ticker, trade_date)
-    WHERE action_type = 'split' AND shares_before > 0 AND shares_after > 0 AND bar_no > 1
-    GROUP BY ALL
-) USING (ticker, trade_date)
+FROM price_splits FULL JOIN notice_splits USING (ticker, trade_date)

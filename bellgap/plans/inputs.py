@@ -8,7 +8,7 @@ from bellgap.operators import bar_lines, fetches, gaps, outcomes, ticks, univers
 from bellgap.settings import HISTORY_MONTHS, STANDARD_RULE, GapRule
 from bellgap.sources import csv_files
 from bellgap.sources.locations import Location
-from bellgap.sources.raw import read_raw
+from bellgap.sources.raw import raw_location, read_raw
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,10 @@ class Inputs:
     data_dir: str
     rule: GapRule = STANDARD_RULE
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds a raw table."""
+        return raw_location(self.spark, self.data_dir, table).exists()
+
     def raw(self, table: str, *columns: str) -> DataFrame:
         """A raw table, or some of its columns."""
         return read_raw(self.spark, self.data_dir, table, *columns)

@@ -89,6 +89,12 @@ confirmed_actions AS (
     ) a
     WHERE status = 'confirmed'
 ),
+notice_splits AS (
+    SELECT ticker, trade_date, product(shares_after / shares_before) AS notice_ratio
+    FROM confirmed_actions JOIN all_days USING (ticker, trade_date)
+    WHERE action_type = 'split' AND shares_before > 0 AND shares_after > 0 AND bar_no > 1
+    GROUP BY ALL
+),
 
 intraday_fetches AS (
     SELECT DISTINCT ticker,

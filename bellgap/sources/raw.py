@@ -60,9 +60,14 @@ def raw_schema(table: str, *columns: str) -> str:
     return ", ".join(f"{name} {declared[name]}" for name in columns or declared)
 
 
+def raw_location(spark: SparkSession, data_dir: str, table: str) -> Location:
+    """Where a raw table is expected."""
+    return Location(spark, str(data_dir)) / f"{table}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Open a raw table, or the given columns of it, after checking their names and types."""
-    location = Location(spark, str(data_dir)) / f"{table}.parquet"
+    location = raw_location(spark, data_dir, table)
     if not location.exists():
         raise FileNotFoundError(f"table {table} not found at {location.uri}")
     declared = {name: RAW_TABLES[table][name] for name in columns or RAW_TABLES[table]}

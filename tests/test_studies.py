@@ -85,6 +85,15 @@ def test_usual_ratios_are_told_apart_and_misprints_are_none_of_them(spark, marke
     )
 
 
+def test_an_announced_bonus_issue_is_no_gap(spark, market):
+    bonus = [notice(1, "A.NS", DAY, shares_before=20, shares_after=21)]
+    data_dir = market(daily_bars=gap_day("A.NS", 100.0, 105.0), corporate_actions=bonus)
+    assert_same_rows(
+        plans.split_adjusted_gaps(spark, data_dir).select("split_ratio", "gap_percent"),
+        [(None, None), (1.05, 0.0)],
+    )
+
+
 def test_splits_in_prices_are_checked_against_notices(spark, market):
     halved, flat = [100.0, 100.0, 50.0, 50.0], [100.0] * 4
     prices = {"SAME": halved, "OTHER": halved, "SILENT": halved, "FLAT": flat}
