@@ -6,8 +6,6 @@ for Efficient Text Classification" (2017). Shards of the labelled texts run stoc
 descent side by side, and their models are averaged after each round.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +17,8 @@ from pyspark.sql import DataFrame
 from bellgap.llm.expressions import whole_text
 from bellgap.llm.kernels import apply_kernel, share
 from bellgap.llm.ngrams import Block, blocks, buckets
-from bellgap.llm.training import labelled_texts, mean_over_shards
+from bellgap.llm.training import Examples, read_vector
+from bellgap.sources.locations import release
 
 NGRAM_LENGTHS = (2, 3, 4)
 BUCKET_BITS = 18
@@ -33,37 +32,25 @@ _ECHO_HASH = 0
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The embeddings of all buckets, the softmax weights and their bias, in one flat vector."""
-
-    parameters: np.ndarray
+    """A trained classifier, with each bucket's embedding already multiplied by the weights.
 
-    @classmethod
-    def untrained(cls, seed: int = 0) -> QualityModel:
-        """A model that gives every text one half."""
-        model = cls(np.zeros((DIMENSIONS << BUCKET_BITS) + (DIMENSIONS + 1) * CLASSES, np.float32))
-        _, weights, _ = model.layers()
-        weights[:] = np.random.default_rng(seed).normal(0, DIMENSIONS**-0.5, weights.shape)
-        return model
+    Both layers are linear, so the logits of a text are the mean of the logits of its features.
+    """
 
-    def layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the embeddings, the weights and the bias."""
-        embeddings, weights, bias = np.split(self.parameters, [DIMENSIONS << BUCKET_BITS, -CLASSES])
-        return embeddings.reshape(-1, DIMENSIONS), weights.reshape(DIMENSIONS, CLASSES), bias
+    feature_logits: np.ndarray
+    bias: np.ndarray
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of class 1 for each text."""
-        embeddings, weights, bias = self.layers()
-        # The layers are linear, so a text's logits are the mean of its features' logits.
-        feature_logits = (embeddings @ weights).T.copy()
         sums, counts = np.zeros((CLASSES, len(texts))), np.zeros(len(texts))
         for block in blocks(texts):
             for owners, features in _features(block):
                 present, firsts, sizes = _runs(owners)
                 counts[present] += sizes
                 sums[:, present] += np.add.reduceat(
-                    feature_logits.take(features, axis=1), firsts, axis=1, dtype=np.float64
+                    self.feature_logits.take(features, axis=1), firsts, axis=1, dtype=np.float64
                 )
-        return _softmax((sums / np.maximum(counts, 1)).T + bias)[:, 1]
+        return _softmax((sums / np.maximum(counts, 1)).T + self.bias)[:, 1]
 
 
 def train_quality_model(
@@ -89,12 +76,13 @@ def train_quality_model(
 
     Null labels are ignored. Without any label the model gives every text one half.
     """
-    examples = labelled_texts(docs, labels, label, max_documents, shard_documents)
-    model = QualityModel.untrained(seed)
+    examples, fitted = Examples.choose(docs, labels, label, max_documents, shard_documents), None
     for number, rates in enumerate(np.split(np.linspace(learning_rate, 0, rounds * steps), rounds)):
-        descend = partial(_descend, model, rates, seed + number)
-        model = QualityModel(mean_over_shards(examples, descend, model.parameters))
-    return model
+        fitted = examples.mean_fit(partial(_descend, rates, seed + number), fitted)
+    parameters = read_vector(fitted)
+    release(examples.table, fitted)
+    embeddings, weights, bias = _layers(_untrained(seed) if parameters is None else parameters)
+    return QualityModel(weights.T @ embeddings.T, bias.copy())
 
 
 def with_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
@@ -132,12 +120,26 @@ def _feature_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
     return distinct, (sizes / max(len(features), 1)).astype(np.float32)
 
 
+def _layers(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Views of the embeddings, the softmax weights and their bias in one flat vector."""
+    embeddings, weights, bias = np.split(parameters, [DIMENSIONS << BUCKET_BITS, -CLASSES])
+    return embeddings.reshape(-1, DIMENSIONS), weights.reshape(DIMENSIONS, CLASSES), bias
+
+
+def _untrained(seed: int) -> np.ndarray:
+    """Random weights and zero embeddings, so that a feature that was never seen says nothing."""
+    parameters = np.zeros((DIMENSIONS << BUCKET_BITS) + (DIMENSIONS + 1) * CLASSES, np.float32)
+    _, weights, _ = _layers(parameters)
+    weights[:] = np.random.default_rng(seed).normal(0, DIMENSIONS**-0.5, weights.shape)
+    return parameters
+
+
 def _descend(
-    start: QualityModel, rates: np.ndarray, seed: int, texts: list[str], labels: np.ndarray
+    rates: np.ndarray, seed: int, texts: list[str], labels: np.ndarray, start: np.ndarray | None
 ) -> np.ndarray:
     """Take one gradient step on the cross-entropy of a random text for each of the `rates`."""
-    model = QualityModel(start.parameters.copy())
-    embeddings, weights, bias = model.layers()
+    parameters = _untrained(seed) if start is None else start
+    embeddings, weights, bias = _layers(parameters)
     examples = [_feature_shares(text) for text in texts]
     order = np.random.default_rng(seed).permutation(np.arange(max(len(rates), len(texts))))
     for rate, number in zip(rates.tolist(), order % len(texts)):
@@ -149,7 +151,7 @@ def _descend(
         embeddings[features] = vectors - np.outer(shares, rate * (weights @ error))
         weights -= np.outer(mean, rate * error)
         bias -= rate * error
-    return model.parameters
+    return parameters
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

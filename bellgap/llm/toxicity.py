@@ -8,7 +8,6 @@ a few insults weigh as much in a long text as in a short one.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 from bellgap.llm.expressions import whole_text
 from bellgap.llm.kernels import apply_kernel, share
 from bellgap.llm.ngrams import blocks, buckets
-from bellgap.llm.training import labelled_texts, mean_over_shards
-from bellgap.sources.locations import materialize
+from bellgap.llm.training import Examples, read_vector
+from bellgap.sources.locations import materialize, release
 
 NGRAM_LENGTHS = (5, 6, 7, 8, 9, 10)
 BUCKET_BITS = 22
@@ -102,12 +101,13 @@ def train_toxicity_model(
     Null labels are ignored. With labels of one class the model predicts that class, and without
     any it gives every text one half.
     """
-    examples = labelled_texts(docs, labels, label, max_documents, shard_documents)
+    examples = Examples.choose(docs, labels, label, max_documents, shard_documents)
     telling = _log_count_ratios(examples, max_features).toArrow().sort_by("bucket")
-    nothing = np.zeros(len(telling) + 1)
-    model = ToxicityModel(telling["bucket"].to_numpy(), telling["ratio"].to_numpy(), nothing[1:])
-    fitted = mean_over_shards(examples, partial(_regress, model, penalty), nothing)
-    return replace(model, bias=float(fitted[0]), weights=fitted[1:])
+    ratios = telling["ratio"].to_numpy()
+    model = ToxicityModel(telling["bucket"].to_numpy(), ratios, np.zeros_like(ratios))
+    fitted = read_vector(examples.mean_fit(lambda texts, y, _: _regress(model, penalty, texts, y)))
+    release(examples.table)
+    return model if fitted is None else replace(model, bias=float(fitted[0]), weights=fitted[1:])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -130,10 +130,10 @@ def _ngrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owners, buckets(hashes, BUCKET_BITS)
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> DataFrame:
+def _log_count_ratios(examples: Examples, max_features: int) -> DataFrame:
     """The `bucket` and `ratio` of the n-grams whose counts differ most between the classes."""
     counts = materialize(
-        examples.groupBy("shard")
+        examples.by_shard(examples.table)
         .applyInArrow(_count_texts, "bucket long, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))

@@ -1,64 +1,110 @@
 """Choosing labelled texts for a classifier, and fitting it on them shard by shard."""
 
+from __future__ import annotations
+
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bellgap.llm.expressions import whole_text
 from bellgap.sources.locations import materialize
 
+Fit = Callable[[list[str], np.ndarray, np.ndarray | None], np.ndarray]
+
+_VECTOR = "block long, values binary"
+_BLOCK_VALUES = 1 << 12
+
 
 def fold(folds: int) -> Column:
     """Which of so many folds a `doc_id` belongs to: the CRC-32 of its digits, modulo `folds`."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label: str, max_documents: int, shard_documents: int
-) -> DataFrame:
-    """The distinct `text`s of up to `max_documents` labelled documents, with `label` and `shard`.
-
-    Documents are chosen by a hash of their id. Only that bounded choice is broadcast, so other
-    texts are never shuffled. Labels other than 0 and 1 are ignored, null included. A document or
-    text that is labelled several times takes the label of the majority, and 1 on a tie.
-    """
-    majority = (F.avg("label") >= 0.5).cast("int").alias("label")
-    chosen = materialize(
-        labels.select("doc_id", F.col(label).alias("label"))
-        .where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(majority)
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
-    )
-    shards = max(1, -(-chosen.count() // shard_documents))
-    return materialize(
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("text")
-        .agg(majority)
-        .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
-    )
-
-
-def mean_over_shards(
-    examples: DataFrame, fit: Callable[[list[str], np.ndarray], np.ndarray], default: np.ndarray
-) -> np.ndarray:
-    """Run `fit(texts, labels)` on each shard in parallel, and average the vectors it returns.
-
-    Texts and shards are taken in a fixed order, so the result does not depend on the layout of
-    the data. Without examples it is `default`.
-    """
-
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("text")
-        fitted = fit(shard["text"].to_pylist(), shard["label"].to_numpy())
-        return pa.table({"shard": shard["shard"][:1], "fitted": [fitted.astype("<f4").tobytes()]})
-
-    fitted = examples.groupBy("shard").applyInArrow(fit_shard, "shard long, fitted binary")
-    vectors = [np.frombuffer(row.fitted, "<f4") for row in sorted(fitted.collect())]
-    return np.mean(vectors, axis=0) if vectors else default
+@dataclass(frozen=True)
+class Examples:
+    """A stored table of distinct `text`s with their `label`, dealt into so many `shards`."""
+
+    table: DataFrame
+    shards: int
+
+    @classmethod
+    def choose(
+        cls, docs: DataFrame, labels: DataFrame, label: str, max_documents: int, per_shard: int
+    ) -> Examples:
+        """Take up to `max_documents` labelled documents, chosen by a hash of their id.
+
+        Only that bounded choice is broadcast, so other texts are never shuffled. Labels other than
+        0 and 1 are ignored, null included. A document or text that is labelled several times takes
+        the label of the majority, and 1 on a tie.
+        """
+        majority = (F.avg("label") >= 0.5).cast("int").alias("label")
+        chosen = materialize(
+            labels.select("doc_id", F.col(label).alias("label"))
+            .where(F.col("label").isin(0, 1))
+            .groupBy("doc_id")
+            .agg(majority)
+            .join(docs.select("doc_id"), "doc_id", "left_semi")
+            .orderBy(F.xxhash64("doc_id"), "doc_id")
+            .limit(max_documents)
+        )
+        shards = max(1, -(-chosen.count() // per_shard))
+        table = materialize(
+            docs.select("doc_id", whole_text().alias("text"))
+            .join(F.broadcast(chosen), "doc_id")
+            .groupBy("text")
+            .agg(majority)
+            .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
+        )
+        return cls(table, shards)
+
+    def by_shard(self, rows: DataFrame) -> GroupedData:
+        """Group rows by `shard`, each in a task of its own. Hashing would pile some onto one."""
+        return rows.repartitionById(self.shards, "shard").groupBy("shard")
+
+    def mean_fit(self, fit: Fit, start: DataFrame | None = None) -> DataFrame:
+        """Run `fit(texts, labels, start)` on each shard in parallel, and average the vectors.
+
+        Vectors are tables of blocks and stay on the executors from round to round. Texts and
+        shards are taken in a fixed order, so the result does not depend on the layout of the data.
+        """
+
+        def fit_shard(texts: pa.Table, vector: np.ndarray | None) -> pa.Table:
+            texts = texts.sort_by("text")
+            vector = fit(texts["text"].to_pylist(), texts["label"].to_numpy(), vector)
+            return _blocks(vector, texts["shard"][0])
+
+        def resume(texts: pa.Table, blocks: pa.Table) -> pa.Table:
+            return fit_shard(texts, _joined(blocks)) if len(texts) else blocks[:0]
+
+        shards, returns = self.by_shard(self.table), f"{_VECTOR}, shard int"
+        if start is None:
+            fitted = shards.applyInArrow(lambda texts: fit_shard(texts, None), returns)
+        else:
+            copies = start.withColumn("shard", F.explode(F.lit(list(range(self.shards)))))
+            fitted = shards.cogroup(self.by_shard(copies)).applyInArrow(resume, returns)
+        return materialize(fitted.groupBy("block").applyInArrow(_mean_block, _VECTOR))
+
+
+def read_vector(blocks: DataFrame) -> np.ndarray | None:
+    """The vector from `mean_fit`, or None if there were no examples."""
+    return _joined(blocks.toArrow())
+
+
+def _blocks(vector: np.ndarray, shard: pa.Scalar) -> pa.Table:
+    parts = np.split(vector.astype("<f4"), range(_BLOCK_VALUES, len(vector), _BLOCK_VALUES))
+    numbered = {"block": np.arange(len(parts)), "values": [part.tobytes() for part in parts]}
+    return pa.table({**numbered, "shard": pa.repeat(shard, len(parts))})
+
+
+def _joined(blocks: pa.Table, order: str = "block") -> np.ndarray | None:
+    parts = [part.as_buffer() for part in blocks.sort_by(order)["values"]]
+    return np.concatenate([np.frombuffer(part, "<f4") for part in parts]) if parts else None
+
+
+def _mean_block(of_shards: pa.Table) -> pa.Table:
+    mean = _joined(of_shards, "shard").reshape(len(of_shards), -1).mean(axis=0)
+    return pa.table({"block": of_shards["block"][:1], "values": [mean.tobytes()]})

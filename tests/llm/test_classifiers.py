@@ -11,7 +11,7 @@ from bellgap.llm import jobs
 from bellgap.llm.quality import train_quality_model, with_quality
 from bellgap.llm.tables import read_corpus
 from bellgap.llm.toxicity import train_toxicity_model, with_toxicity
-from bellgap.llm.training import labelled_texts
+from bellgap.llm.training import Examples
 from tests.llm.corpora import ODD_TEXTS, column_by_id, documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -103,4 +103,4 @@ def test_labels_of_one_class_predict_that_class(spark, train, score):
 def test_the_training_sample_is_bounded(spark):
     docs = documents(spark, map(str, range(100)))
     labels = spark.createDataFrame([(n, 1, 0) for n in range(1000)], LABELS)
-    assert labelled_texts(docs, labels, "quality", 30, 10).count() == 30
+    assert Examples.choose(docs, labels, "quality", 30, 10).table.count() == 30
