@@ -10,9 +10,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Bytes of text, or elements of lists, that a kernel gets at once; a larger value comes whole.
+# A kernel gets whole values until they reach so many bytes of text, or elements of lists.
 PORTION_SIZE = 1 << 21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def apply_kernel(kernel: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """Apply a function from an Arrow array of texts or lists to one result for each."""
@@ -21,10 +23,22 @@ def apply_kernel(kernel: Callable[[pa.Array], pa.Array], values: Column, returns
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, _portions(batch))
+        # Workers outlive their tasks, and would keep their peak of memory beside later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return in_portions(values)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send a few portions at a time, unless the session has chosen a size itself.
+
+    By default it sends up to 64 MB of text, of which every task holds several copies off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * PORTION_SIZE))
+
+
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model of fixed size. Each worker unpacks it once and keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(model))
@@ -45,7 +59,7 @@ def _portions(batch: pa.Array) -> Iterator[pa.Array]:
     ends = offsets(size_of(batch).fill_null(0).to_numpy())
     start = 0
     while start < len(batch):
-        stop = max(start + 1, np.searchsorted(ends, ends[start] + PORTION_SIZE, "right") - 1)
+        stop = np.searchsorted(ends, ends[start] + PORTION_SIZE)
         yield batch[start:stop]
         start = stop
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from bellgap.llm import jobs
 from bellgap.llm.expressions import whole_row
+from bellgap.llm.kernels import limit_batch_bytes
 from bellgap.llm.mixing import plan_mix, repeating_weights, take_copies
 from bellgap.llm.quality import with_quality
 from bellgap.llm.sanitizing import sanitize
 from bellgap.llm.simhash import keep_one_per_group, simhash_groups
 from bellgap.llm.tables import read_corpus
-from bellgap.sources.locations import materialize
+from bellgap.sources.locations import materialize, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,6 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts are scored like any other, and repeated rows stay or go together.
     """
+    limit_batch_bytes(spark)
     model = jobs.quality_model(docs, read_corpus(spark, sf_dir, "labels"))
     scored = with_quality(docs.select("text", whole_row(docs)), model)
     return scored.where(F.col("score") >= jobs.QUALITY_THRESHOLD).select("row.*")
@@ -29,6 +31,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the least `doc_id` in each SimHash group. Blank texts are one group."""
+    limit_batch_bytes(spark)
     return keep_one_per_group(docs, simhash_groups(docs))
 
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row, copies included, into token ids. A null or empty text has none."""
+    limit_batch_bytes(spark)
     return jobs.encoded_documents(docs)
 
 
@@ -60,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read again."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(before)
     return docs
