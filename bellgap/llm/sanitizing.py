@@ -48,10 +48,12 @@ def with_private_spans(
             identifier_spans(text).alias("identifiers"),
         )
     )
-    terms = _revealing_terms(docs, carriers, max_disclosure, min_texts)
+    subjects = materialize(_subjects(carriers, min_texts))
+    texts = materialize(_blanked_texts(carriers, subjects))
+    unsafe = materialize(_unsafe_forms(docs, texts, subjects, max_disclosure, min_texts))
     spans = F.concat(F.transform("identifiers", _tagged), F.coalesce("terms", F.array()))
     marked = (
-        salted_join(carriers, terms, ["digest"], "row.doc_id", "left")
+        salted_join(carriers, _term_spans(texts, unsafe), ["digest"], "row.doc_id", "left")
         .select(F.col("row").withField(output, spans).alias("row"))
         .select("row.*")
     )
@@ -78,37 +80,43 @@ def sanitize(
     return marked.withColumn("text", text).select(restored).select("row.*")
 
 
-def _revealing_terms(
-    docs: DataFrame, carriers: DataFrame, max_disclosure: float, min_texts: int
+def _unsafe_forms(
+    docs: DataFrame, texts: DataFrame, subjects: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """The `digest` of each text that has revealing terms, with their spans as `terms`."""
-    subjects = materialize(_subjects(carriers, min_texts))
-    words = materialize(_located_terms(carriers, subjects))
-    forms = words.select("digest", F.explode(F.array("term", "stem")).alias("form")).distinct()
-    pairs = materialize(subjects.join(forms, "digest"))
-    together = (
-        pairs.groupBy("subject", "subject_docs", "form")
-        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
-    )
+    """Each `digest` with every `form`, a term or a stem, that discloses one of its subjects."""
+    forms = texts.select("digest", _forms(F.col("text")))
+    frequencies = _document_frequencies(docs).join(forms.select("form").distinct(), "form")
+    counted = salted_join(forms, frequencies, ["form"], "digest")
     content = F.log(F.lit(docs.count()) / F.col("subject_docs"))
-    disclosed = content + F.log(F.col("shared_docs") / F.col("form_docs"))
+
+    def discloses(shared_docs: str) -> Column:
+        return content + F.log(F.col(shared_docs) / F.col("form_docs")) > max_disclosure * content
+
+    # Most words are so common that they would be safe even in all of the subject's documents.
+    pairs = materialize(subjects.join(counted, "digest").where(discloses("subject_docs")))
     revealing = (
-        salted_join(together, _document_frequencies(docs), ["form"], "subject")
-        .where(disclosed > max_disclosure * content)
+        pairs.groupBy("subject", "subject_docs", "form", "form_docs")
+        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= min_texts) & discloses("shared_docs"))
         .select("subject", "form")
     )
-    unsafe = materialize(
-        salted_join(pairs, revealing, ["subject", "form"], "digest")
-        .select("digest", "form", F.lit(True).alias("is_unsafe"))
-        .distinct()
-    )
-    is_general = F.col("is_unsafe").isNull() & (F.length("term") > STEM_CHARS)
+    unsafe = salted_join(pairs, revealing, ["subject", "form"], "digest")
+    return unsafe.select("digest", "form").distinct()
+
+
+def _term_spans(texts: DataFrame, unsafe: DataFrame) -> DataFrame:
+    """The `digest` of each text that has unsafe terms, with all their spans as `terms`."""
+    term = F.lower("value")
+    stems = unsafe.select("digest", F.col("form").alias("stem"), F.lit(True).alias("is_unsafe"))
+    is_general = F.col("is_unsafe").isNull() & (F.length("form") > STEM_CHARS)
     replacement = F.when(is_general, F.col("stem")).otherwise(REMOVED).alias("replacement")
     span = F.struct(F.lit(TERM_KIND).alias("kind"), "start", "end", replacement)
     return (
-        words.join(unsafe.withColumnRenamed("form", "term"), ["digest", "term"], "left_semi")
-        .join(unsafe.withColumnRenamed("form", "stem"), ["digest", "stem"], "left")
+        texts.join(unsafe, "digest", "left_semi")
+        .select("digest", F.inline(located_matches(F.col("text"), _TERM)))
+        .select("digest", "start", "end", term.alias("form"), _stem(term).alias("stem"))
+        .join(unsafe, ["digest", "form"], "left_semi")
+        .join(stems, ["digest", "stem"], "left")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(span)).alias("terms"))
     )
@@ -138,29 +146,31 @@ def _subjects(carriers: DataFrame, min_texts: int) -> DataFrame:
     return mentioned.select("digest", "copies", "subject", "subject_docs").distinct()
 
 
-def _located_terms(carriers: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Every word outside the identifiers, in the texts that mention a subject."""
+def _blanked_texts(carriers: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The texts that mention a subject, with blanks in place of their identifiers."""
 
     def blank(span: Column) -> Column:
         return span.withField("replacement", F.repeat(F.lit(" "), span["end"] - span["start"]))
 
-    outside = replace_spans(F.col("text"), F.transform("identifiers", blank))
-    term = F.lower("value")
+    blanked = replace_spans(F.col("text"), F.transform("identifiers", blank))
     return (
         carriers.select("digest", whole_text("row.text").alias("text"), "identifiers")
         .dropDuplicates(["digest"])
         .join(subjects, "digest", "left_semi")
-        .select("digest", F.inline(let(outside, lambda rest: located_matches(rest, _TERM))))
-        .select("digest", "start", "end", term.alias("term"), _stem(term).alias("stem"))
+        .select("digest", blanked.alias("text"))
     )
 
 
 def _document_frequencies(docs: DataFrame) -> DataFrame:
     """For every term and stem of the corpus as `form`, the number `form_docs` of its documents."""
-    terms = F.array_distinct(matches(F.lower(whole_text()), _TERM))
+    return docs.select(_forms(whole_text())).groupBy("form").agg(F.count("*").alias("form_docs"))
+
+
+def _forms(text: Column) -> Column:
+    """A row for each distinct term and stem of a text."""
+    terms = F.array_distinct(matches(F.lower(text), _TERM))
     forms = let(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem))))
-    found = docs.select(F.explode(forms).alias("form"))
-    return found.groupBy("form").agg(F.count("*").alias("form_docs"))
+    return F.explode(forms).alias("form")
 
 
 def _stem(term: Column) -> Column:
