@@ -21,6 +21,7 @@ from bellgap.llm.kernels import apply_kernel, offsets
 from bellgap.llm.tiles import in_tiles, unite
 from bellgap.operators.components import connected_components
 from bellgap.operators.skew import salted_join
+from bellgap.session import shuffle_tasks
 from bellgap.sources.locations import materialize
 
 SHINGLE_WORDS = 3
@@ -111,7 +112,9 @@ def _links(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame
         keys = golay.keys(fingerprints.to_numpy())
         return pa.ListArray.from_arrays(offsets((keys >= 0).sum(axis=1)), keys[keys >= 0])
 
-    keyed = distinct.withColumn("key", F.explode_outer(keys_of("fingerprint")))
+    # The fingerprints fill few files, but grow fiftyfold here.
+    spread = distinct.repartition(shuffle_tasks(distinct.sparkSession), "fingerprint")
+    keyed = spread.withColumn("key", F.explode_outer(keys_of("fingerprint")))
     return (
         in_tiles(keyed, ["key"], "fingerprint", block_rows, 16 * block_rows)
         .select(F.xxhash64("key", "low_block", "high_block").alias("tile"), "fingerprint", "node")
