@@ -160,7 +160,12 @@ class BytePairCodec:
 
 
 def with_token_ids(docs: DataFrame, codec: BytePairCodec, output: str = "token_ids") -> DataFrame:
-    """Add the token ids of the whole `text`, without a shuffle. Null and empty texts have none."""
+    """Add the token ids of the whole `text`, however long, without a shuffle.
+
+    Null and empty texts have no ids. Of pairs with equal rank the leftmost merges first. Every row
+    is kept, repeats included, so an empty table stays empty. Other columns pass through; one named
+    like `output` is replaced.
+    """
     shared = share(docs.sparkSession, codec)
 
     def encode(texts: pa.Array) -> pa.Array:

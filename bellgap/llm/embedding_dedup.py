@@ -45,7 +45,8 @@ def embedding_groups(
 
     A row links with nothing if its label or id is null, or if its vector is null, empty or zero
     or has a null or non-finite component. Vectors of different lengths do not link. A repeated
-    row is one more copy, and is repeated in the result.
+    row is one more copy, and is repeated in the result. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be between -1 and 1")

@@ -52,7 +52,8 @@ def plan_mix(
 
     A null source is a source like any other. A text without words has size 0 and gets the whole
     number of copies nearest to its source's rate. Rows with equal `doc_id` and `source`, null
-    included, are one document whose size is their sum. Equal sizes are ordered by `doc_id`.
+    included, are one document whose size is their sum. Equal sizes are ordered by `doc_id`. A long
+    text is never cut. Other columns are ignored, and an empty table gives an empty plan.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

@@ -39,7 +39,9 @@ def with_order_minhash(
 
     A k-mer starts at every byte of the UTF-8 form. A shorter text is one k-mer, and so is an empty
     or null one. Equal texts have equal signatures. K-mers that hash to the same point are taken in
-    text order. The work is one scan, and grows as n log n with the length of a text.
+    text order. The work is one scan, and grows as n log n with the length of a text. Every row is
+    kept, repeats included, so an empty table stays empty. Other columns pass through; one named
+    like `output` is replaced.
     """
     # Three projections let Spark compile the two sorts, which it cannot do within a lambda.
     return (

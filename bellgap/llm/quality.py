@@ -89,7 +89,8 @@ def with_quality(docs: DataFrame, model: QualityModel, output: str = "score") ->
     """Add the probability that the whole `text` is of good quality.
 
     Nothing but the text enters a score, so equal texts score alike. A null or blank text has no
-    features and gets the score of the bias alone.
+    features and gets the score of the bias alone; a long one is read in blocks. Every row is kept,
+    so an empty table stays empty. Other columns pass through; one named like `output` is replaced.
     """
     shared = share(docs.sparkSession, model)
 

@@ -44,7 +44,9 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
 
     `response_id` and `response_at` name the response that was checked. Unless resolved, headers
     are the revisit's own and the payload is null. A full response has status 200 and is not cut
-    short; of several at one instant, the greatest id counts. Repeated records count once.
+    short; of several at one instant, the greatest id counts. Repeated records count once. Payloads
+    come back whole, empty ones too. Other records, unreadable ones and further columns are
+    ignored, and an empty table gives an empty result.
     """
     kind, status = F.col("record_type"), F.col("status")
     is_response = (kind == "response") & (status == 200) & F.col("is_whole")

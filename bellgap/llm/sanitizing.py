@@ -38,7 +38,8 @@ def with_private_spans(
 
     Identifiers come first, by kind and start, and then the terms by start. A text without an
     identifier has no spans and is never shuffled; that includes null and empty ones. Every row is
-    returned, repeats included, and equal texts get equal spans.
+    returned, repeats included, and equal texts get equal spans; an empty table stays empty. Long
+    texts are searched whole. Other columns pass through; one named like `output` is replaced.
     """
     text = whole_text()
     carriers = materialize(

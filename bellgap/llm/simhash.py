@@ -64,7 +64,9 @@ def simhash_groups(
     """Each row's `doc_id`, `fingerprint` and `component_id`, the least id that it can reach.
 
     Fingerprints link if they differ in at most `max_distance` bits. Null and blank texts have the
-    fingerprint zero and link like any other. Repeated rows are repeated in the result.
+    fingerprint zero and link like any other. A tied vote leaves its bit unset, and all shingles
+    of a long text vote. Repeated rows are repeated in the result. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     prints = with_simhash(docs.select("doc_id", "text"), shingle_words).drop("text")
     return group_fingerprints(materialize(prints), max_distance)
@@ -93,7 +95,7 @@ def group_fingerprints(
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row, with all its columns, of the document that each group is named after."""
+    """One whole row of the document that each group is named after. Rows without an id go."""
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return (
         docs.select("doc_id", whole_row(docs))

@@ -35,7 +35,9 @@ def with_token_count(
 ) -> DataFrame:
     """Add the number of tokens of the whole `text`, in one scan and without a shuffle.
 
-    A special string inside a text is one token; none is added. Null and empty texts have 0.
+    A special string inside a text is one token; none is added. Null and empty texts have 0, and a
+    long one is scanned in several parts. Every row is kept, repeats included, so an empty table
+    stays empty. Other columns pass through; one named like `output` is replaced.
     """
     shared = share(docs.sparkSession, transducer)
 

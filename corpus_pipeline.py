@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes the session, what its predecessor kept and the folder of input tables. All but the
-last return the columns of `documents`.
+last return the columns of `documents`, with any further ones unchanged whatever their names. Texts
+are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
