@@ -26,7 +26,7 @@ _TERM = r"[\p{L}\p{M}\p{N}]++"
 
 
 def with_private_spans(
-    docs: DataFrame, *, max_disclosure: float = 0.9, min_texts: int = 3, output: str = "spans"
+    docs: DataFrame, *, max_disclosure: float = 0.9, min_texts: int = 2, output: str = "spans"
 ) -> DataFrame:
     """Add the spans of `text` to be hidden, each with `kind`, `start`, `end` and `replacement`.
 
@@ -62,7 +62,7 @@ def with_private_spans(
 
 
 def sanitize(
-    docs: DataFrame, *, max_disclosure: float = 0.9, min_texts: int = 3, length: str | None = None
+    docs: DataFrame, *, max_disclosure: float = 0.9, min_texts: int = 2, length: str | None = None
 ) -> DataFrame:
     """Replace the spans of `with_private_spans` in `text`. Rows without any stay as they are.
 

@@ -92,7 +92,7 @@ def test_terms_are_those_of_the_plain_statistics(spark):
     def reveals(term: str, entity: str) -> bool:
         both, share = holders[term] & holders[entity], len(holders[entity]) / len(texts)
         mutual = math.log(len(both) / len(holders[term]) / share)
-        return len({texts[number] for number in both}) >= 3 and mutual > -0.9 * math.log(share)
+        return len({texts[number] for number in both}) >= 2 and mutual > -0.9 * math.log(share)
 
     expected = [
         [word.span() for word in words if any(reveals(word[0], entity) for entity in entities)]
