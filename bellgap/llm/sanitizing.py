@@ -85,7 +85,7 @@ def _unsafe_forms(
     docs: DataFrame, texts: DataFrame, subjects: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
     """Each `digest` with every `form`, a term or a stem, that discloses one of its subjects."""
-    forms = texts.select("digest", _forms(F.col("text")))
+    forms = materialize(texts.select("digest", _forms(F.col("text"))))
     frequencies = _document_frequencies(docs).join(forms.select("form").distinct(), "form")
     counted = salted_join(forms, frequencies, ["form"], "digest")
     content = F.log(F.lit(docs.count()) / F.col("subject_docs"))
