@@ -9,6 +9,7 @@ from bellgap.llm.byte_pairs import BytePairCodec, with_round_trip
 from bellgap.llm.embedding_dedup import embedding_groups
 from bellgap.llm.expressions import whole_text
 from bellgap.llm.identifiers import KINDS
+from bellgap.llm.kernels import limit_batch_bytes
 from bellgap.llm.mixing import plan_mix, repeating_weights
 from bellgap.llm.order_minhash import with_order_minhash
 from bellgap.llm.quality import QualityModel, train_quality_model, with_quality
@@ -46,7 +47,7 @@ def token_counts(
 ) -> DataFrame:
     """Count each document's bytes and tokens, and mark those that exceed a context limit."""
     transducer = CountingTransducer.from_file(tokenizer_file(tokenizer, TOKENIZER_NAME))
-    return with_token_count(read_corpus(spark, data_dir, "documents"), transducer).select(
+    return with_token_count(_documents_for_kernels(spark, data_dir), transducer).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -58,7 +59,7 @@ def quality_scores(
     spark: SparkSession, data_dir: str, *, threshold: float = QUALITY_THRESHOLD
 ) -> DataFrame:
     """Score every document for quality. A fifth is held out of training, to measure the model."""
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = _documents_for_kernels(spark, data_dir)
     model = quality_model(docs, read_corpus(spark, data_dir, "labels"))
     return _predictions(with_quality(docs, model), _held_out_for_quality(), threshold)
 
@@ -67,14 +68,14 @@ def toxicity_scores(
     spark: SparkSession, data_dir: str, *, threshold: float = TOXICITY_THRESHOLD
 ) -> DataFrame:
     """Score every document for toxicity. A third is held out of training, to measure the model."""
-    docs, held_out = read_corpus(spark, data_dir, "documents"), fold(3) == 1
+    docs, held_out = _documents_for_kernels(spark, data_dir), fold(3) == 1
     model = train_toxicity_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
     return _predictions(with_toxicity(docs, model), held_out, threshold)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
-    groups = simhash_groups(read_corpus(spark, data_dir, "documents"))
+    groups = simhash_groups(_documents_for_kernels(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -119,7 +120,7 @@ def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str, *, ranks: str | None = None) -> DataFrame:
     """Encode and decode every document, and return the digests of its ids and decoded bytes."""
-    return encoded_documents(read_corpus(spark, data_dir, "documents"), ranks).drop("token_ids")
+    return encoded_documents(_documents_for_kernels(spark, data_dir), ranks).drop("token_ids")
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -140,6 +141,11 @@ def encoded_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     )
 
 
+def _documents_for_kernels(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batch_bytes(spark)
+    return read_corpus(spark, data_dir, "documents")
+
+
 def _held_out_for_quality() -> Column:
     return fold(5) == 0
 
