@@ -86,7 +86,9 @@ class Examples:
         else:
             copies = start.withColumn("shard", F.explode(F.lit(list(range(self.shards)))))
             fitted = shards.cogroup(self.by_shard(copies)).applyInArrow(resume, returns)
-        return materialize(fitted.groupBy("block").applyInArrow(_mean_block, _VECTOR))
+        # A vector has a few megabytes, too little for a file from each of the session's tasks.
+        averaged = fitted.groupBy("block").applyInArrow(_mean_block, _VECTOR)
+        return materialize(averaged.coalesce(self.shards))
 
 
 def read_vector(blocks: DataFrame) -> np.ndarray | None:
