@@ -13,10 +13,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellgap.llm.characters import compile_split
 from bellgap.llm.expressions import whole_text
 from bellgap.llm.hash_table import HashTable
 from bellgap.llm.kernels import apply_kernel, offsets, share
@@ -41,7 +41,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("the vocabulary must have a token for every single byte")
-        self._pattern = regex.compile(pattern)
+        self._pattern = compile_split(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.uint32)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())

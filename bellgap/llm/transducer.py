@@ -16,8 +16,9 @@ from itertools import count, groupby, permutations
 from pathlib import Path
 
 import numpy as np
-import regex
+from regex import Pattern
 
+from bellgap.llm.characters import compile_split
 from bellgap.llm.hash_table import MISSING, HashTable
 
 # The symbol after the last code point. It leads from any state back to the start.
@@ -30,7 +31,7 @@ _LOW_BITS = (1 << _SYMBOL_BITS) - 1
 
 # The byte-level split: the endings that are pieces of their own, and the classes that form runs.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-_CLASSES = regex.compile(r"(?P<letter>\p{L})|(?P<number>\p{N})|(?P<space>\s)|(?P<other>.)|")
+_CLASSES = r"(?P<letter>\p{L})|(?P<number>\p{N})|(?P<space>\s)|(?P<other>.)|"
 
 # Between the machines, the empty string ends a text or a piece.
 _CUT = ""
@@ -136,6 +137,7 @@ class CountingTransducer:
             raise ValueError("one special string contains another")
         self._merges = MergeMachine(merges)
         self._specials = tuple(specials)
+        self._classes = compile_split(_CLASSES)
         self._states = [("", _NO_RUN, _EMPTY_PIECE)]
         self.forget_all_but(START)
 
@@ -187,7 +189,7 @@ class CountingTransducer:
     def _compile(self, key: int) -> int:
         held, run, piece = self._states[key >> _SYMBOL_BITS]
         held, released, emitted = self._match_specials(held, key & _LOW_BITS)
-        run, chars = _split(run, released)
+        run, chars = _split(run, released, self._classes)
         for char in chars:
             if char == _CUT:
                 piece, emitted = _EMPTY_PIECE, emitted + piece[-1]
@@ -212,7 +214,7 @@ class CountingTransducer:
         return number
 
 
-def _split(state: tuple, chars: list[str]) -> tuple[tuple, list[str]]:
+def _split(state: tuple, chars: list[str], classes: Pattern) -> tuple[tuple, list[str]]:
     """Pass characters on, with a cut between pieces.
 
     The state is the class of the current run and the characters held back: white space, whose
@@ -221,7 +223,7 @@ def _split(state: tuple, chars: list[str]) -> tuple[tuple, list[str]]:
     (run, held), waiting, passed = state, chars[::-1], []
     while waiting:
         char = waiting.pop()
-        kind = _CLASSES.match(char).lastgroup
+        kind = classes.match(char).lastgroup
         if run == "space":
             if kind == "space":
                 passed, held = [*passed, held], char

@@ -2,10 +2,13 @@
 
 import base64
 import random
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -85,6 +88,16 @@ def test_ids_are_the_librarys_and_decode_to_the_text(name):
     assert own.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_recent_letters_and_numbers_are_cut_as_the_libraries_cut_them(transducer, codec):
+    members = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [char for char in members if unicodedata.category(char) == "Cn"]
+    # An apostrophe starts a contraction after a letter or number, but joins any other sign.
+    texts = [f"a{char}'s 1{char}'ll" for char in [*recent, *members[::50]]]
+    assert count_tokens(transducer, texts).tolist() == library_counts(texts)
+    library = library_encoding(jobs.RANKS_NAME)
+    assert codec.encode(texts).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_the_leftmost_of_equal_pairs_merges():
     toy = BytePairCodec({**{bytes([byte]): byte for byte in range(256)}, b"aa": 256})
     assert toy.encode(["aaa", "b" + "a" * 1001]).to_pylist() == [[256, 97], [98, *[256] * 500, 97]]
