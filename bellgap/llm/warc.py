@@ -2,46 +2,59 @@
 
 import gzip
 import io
+import logging
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from itertools import islice
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellgap.sources.locations import Location
+
+log = logging.getLogger(__name__)
+
 _LINE_END = "\r\n"
 _BLANK_LINE = _LINE_END * 2
 _HEADER = r"\n([^:\s]+):[ \t]*+([^\r\n]*)"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})\s")
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORDS_PER_BATCH = 64
+_BUFFER_BYTES = 1 << 23
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every `record` of the `.warc` and `.warc.gz` files below a path, with its `file_path`.
 
-    One task holds one file at a time, as stored; crawlers end a file at about a gigabyte. Where a
+    Tasks stream the files through Arrow, so their size does not matter. From a file system that
+    Arrow cannot reach, Spark hands over each file whole, and it must be smaller than 2 GB. Where a
     file is damaged, the records before that place are followed by one row with a null record.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            records = split_archive(file["content"])
-            while some := list(islice(records, _RECORDS_PER_BATCH)):
-                paths = [file["path"]] * len(some)
-                yield pa.record_batch({"file_path": paths, "record": pa.array(some, pa.binary())})
+        for name, uri, content in (file for batch in batches for file in zip(*batch.columns)):
+            with io.BufferedReader(_open(uri.as_py(), content), _BUFFER_BYTES) as stream:
+                records = split_archive(stream)
+                while some := list(islice(records, _RECORDS_PER_BATCH)):
+                    columns = [pa.repeat(name, len(some)), pa.array(some, pa.binary())]
+                    yield pa.record_batch(columns, names=["file_path", "record"])
 
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{warc,warc.gz}"}
     files = spark.read.format("binaryFile").options(**options).load(path)
-    return files.select("path", "content").mapInArrow(split, "file_path string, record binary")
+    content = F.lit(None).cast("binary") if _can_stream(Location(spark, path)) else F.col("content")
+    return files.select("path", "_metadata.file_path", content.alias("content")).mapInArrow(
+        split, "file_path string, record binary"
+    )
 
 
-def split_archive(content: bytes) -> Iterator[bytes | None]:
+def split_archive(stream: io.BufferedReader) -> Iterator[bytes | None]:
     """Cut a file into records by their declared lengths. Damage ends it with None."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         for first in filter(bytes.strip, stream):
@@ -127,6 +140,25 @@ def compose_record(
     return F.concat(start, block, F.lit(_BLANK_LINE.encode()))
 
 
+def _can_stream(location: Location) -> bool:
+    try:
+        files, path = FileSystem.from_uri(location.qualified_uri())
+        files.get_file_info(path)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("the archives in %s are read whole: %s", location.uri, error)
+        return False
+    return True
+
+
+def _open(uri: str, content: pa.BinaryScalar) -> pa.NativeFile:
+    """The stored bytes of a file, from its content if Spark has read that."""
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    # Spark has escaped the URI already, except for its non-ASCII characters.
+    files, path = FileSystem.from_uri(quote(uri, safe=punctuation))
+    return files.open_input_stream(path, compression=None)
+
+
 def _head(message: Column) -> Column:
     """The bytes before the first blank line. The casts copy bytes without decoding them."""
     return F.substring_index(message.cast("string"), _BLANK_LINE, 1).cast("binary")

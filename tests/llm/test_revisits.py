@@ -135,6 +135,33 @@ def test_files_are_read_and_only_permitted_headers_are_merged(spark, tmp_path):
     ]
 
 
+def write_archives(folder) -> list[bytes]:
+    """The same records in a plain and a compressed file with awkward names, and an empty file."""
+    records = [response(f"r{number}", "u", 1, payload=bytes(number)) for number in range(200)]
+    (folder / "a b%20#é.warc").write_bytes(b"".join(records))
+    (folder / "c+d.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (folder / "empty.warc").write_bytes(b"")
+    return sorted(one.removesuffix(b"\r\n\r\n") for one in records * 2)
+
+
+def test_files_too_large_for_spark_to_hold_are_streamed(spark, tmp_path):
+    expected, longest = write_archives(tmp_path), "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(longest, "100")
+    try:
+        found = read_archives(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset(longest)
+    assert sorted(row.record for row in found) == expected
+
+
+def test_files_that_only_spark_can_reach_are_read_too(spark, tmp_path, caplog):
+    expected = write_archives(tmp_path)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./all", tmp_path.as_uri())
+    found = read_archives(spark, "viewfs://crawl/all").collect()
+    assert sorted(row.record for row in found) == expected
+    assert "read whole" in caplog.text
+
+
 def test_a_composed_record_parses_back(spark):
     first = parsed(spark, [response("r", "u", 1, "A: é", "A: 2", payload=b"\xff\r\n\r\n\x00")])
     parts = [F.col(name) for name in ["status", "headers", "payload"]]
