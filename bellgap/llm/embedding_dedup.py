@@ -28,10 +28,14 @@ MAX_AXES = 64
 _MAX_COORDINATES = 1024
 
 # Rows on each side of one matrix product: few enough for the processor's cache.
-_PATCH_ROWS = 256
+_PATCH_ROWS = 512
 
-# Covers the rounding of the bound, which is largest where a remaining length is nearly zero.
-_SLACK = 1e-6
+# Components in one block at most. This bounds a task's memory, however long the vectors are.
+_BLOCK_VALUES = 1 << 22
+
+# The bound is computed in single precision, and this covers its rounding. Links are decided in
+# double precision.
+_SLACK = 2e-5
 
 
 def embedding_groups(
@@ -121,27 +125,29 @@ class Tile:
         self._vectors = vectors
         self._lengths = np.linalg.norm(vectors, axis=1)
         shared = min(vectors.shape[1], len(axes))
-        projected = _unit_rows(vectors)[:, :shared] @ axes[:shared]
-        remaining = np.sqrt(np.maximum(1 - np.cumsum(projected**2, axis=1), 0))
-        cuts = range(AXES_PER_STEP, axes.shape[1], AXES_PER_STEP)
-        self._steps = [
-            (leading.copy(), rest[:, -1].copy())
-            for leading, rest in zip(np.hsplit(projected, cuts), np.hsplit(remaining, cuts))
-        ]
+        # A step has the coordinates on its axes and, last, the length that remains after them.
+        self._steps, remaining = [], np.ones(len(vectors))
+        for some in np.hsplit(axes[:shared], range(AXES_PER_STEP, axes.shape[1], AXES_PER_STEP)):
+            leading = vectors[:, :shared] @ some / self._lengths[:, None]
+            remaining = np.maximum(remaining - (leading**2).sum(axis=1), 0)
+            self._steps.append(np.column_stack([leading, np.sqrt(remaining)]).astype(np.float32))
 
     def contenders(
         self, rows: np.ndarray, columns: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those of two sets of positions that have a partner whom no bound rules out."""
-        products = np.zeros((len(rows), len(columns)))
-        for leading, rest in self._steps:
-            products += leading[rows] @ leading[columns].T
-            is_open = products + np.outer(rest[rows], rest[columns]) >= threshold - _SLACK
-            open_rows, open_columns = is_open.any(axis=1), is_open.any(axis=0)
-            rows, columns = rows[open_rows], columns[open_columns]
+        products, least = None, threshold - _SLACK
+        for step in self._steps:
+            bounds = step[rows] @ step[columns].T
+            if products is not None:
+                bounds += products
+            open_rows = bounds.max(axis=1) >= least
+            rows, bounds = rows[open_rows], bounds[open_rows]
+            open_columns = (bounds >= least).any(axis=0)
+            columns = columns[open_columns]
             if not len(rows):
                 break
-            products = products[open_rows][:, open_columns]
+            products = bounds[:, open_columns] - np.outer(step[rows, -1], step[columns, -1])
         return rows, columns
 
     def links(
@@ -161,8 +167,9 @@ def _compare(distinct: DataFrame, threshold: float, block_rows: int) -> DataFram
     axes = share(spark, principal_axes(distinct))
     tile = ["label", "length", "low_block", "high_block"]
     returns = distinct.select("content", "node").schema.add("root", "long").add("links", "long")
+    max_block_rows = F.ceil(_BLOCK_VALUES / F.greatest("length", F.lit(MAX_AXES)))
     return (
-        in_tiles(distinct, ["label", "length"], "content", block_rows, 16 * block_rows)
+        in_tiles(distinct, ["label", "length"], "content", block_rows, max_block_rows)
         .repartition(shuffle_tasks(spark), *tile)
         .groupBy(tile)
         .applyInArrow(lambda rows: _compare_tile(rows, axes.value, threshold), returns)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellgap.session import shuffle_tasks
@@ -13,26 +13,36 @@ from bellgap.sources.locations import materialize
 # Ways in which a large group's rows are spread while they look up its number of blocks.
 _SALTS = 64
 
+# Large groups are cut into about so many tiles for each task, which evens out their work.
+_TILES_PER_TASK = 4
+
 
 def in_tiles(
-    rows: DataFrame, group: Sequence[str], member: str, block_rows: int, max_block_rows: int
+    rows: DataFrame,
+    group: Sequence[str],
+    member: str,
+    block_rows: int,
+    max_block_rows: Column | int,
 ) -> DataFrame:
     """Repeat rows so that any two members of a group meet in a tile of one or two blocks.
 
     Adds each row's own `block` and the `low_block` and `high_block` of the tile. A group of up to
     `block_rows` is one tile. A larger one is hashed into blocks of about that size, and each row
-    is repeated once per block. So when a group has enough tiles to keep all tasks busy, its blocks
-    grow instead, up to `max_block_rows`.
+    is repeated once per block. So when all groups together have enough tiles to keep the tasks
+    busy, the blocks grow instead. `max_block_rows` overrides both sizes, and may be computed from
+    the group's columns.
     """
-    size, enough = F.col("count"), math.isqrt(8 * shuffle_tasks(rows.sparkSession))
-    wanted = F.least(F.ceil(size / block_rows), F.lit(enough))
-    large = materialize(
+    size, most = F.col("count"), F.lit(max_block_rows)
+    sizes = materialize(
         rows.groupBy(*group)
         .count()
-        .where(size > block_rows)
-        .select(*group, F.greatest(wanted, F.ceil(size / max_block_rows)).alias("blocks"))
+        .where(size > F.least(F.lit(block_rows), most))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     )
+    (pairs,) = sizes.where(F.col("salt") == 0).agg(F.sum(size**2 / 2)).first()
+    tiles = _TILES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    per_block = F.least(F.lit(max(block_rows, math.sqrt((pairs or 0) / tiles))), most)
+    large = sizes.select(*group, "salt", F.ceil(size / per_block).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1)).cast("int")
     return (
         rows.withColumn("salt", F.pmod(F.hash(member), F.lit(_SALTS)))

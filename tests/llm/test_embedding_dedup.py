@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bellgap.llm import jobs
 from bellgap.llm.embedding_dedup import Tile, embedding_groups, principal_axes
+from bellgap.llm.tiles import in_tiles
 from tests.llm.corpora import least_reachable, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -36,6 +38,35 @@ def test_the_bound_rules_out_unrelated_vectors_before_the_exact_check():
     assert (rows.tolist(), columns.tolist()) == ([20], [150])
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 700])
+def test_cosines_a_hair_from_the_threshold_fall_on_their_own_side(dimensions):
+    rng = np.random.default_rng(dimensions)
+    planes = np.linalg.qr(rng.normal(size=(300, dimensions, 2))).Q
+    cosines = 0.98 + np.tile([1e-12, -1e-12], 150)[:, None]
+    turned = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    axes = np.linalg.qr(rng.normal(size=(dimensions, dimensions))).Q[:, :64]
+    tile = Tile(np.vstack([planes[..., 0], turned]), axes)
+    left, right = tile.links(*np.split(np.arange(600), 2), 0.98)
+    assert left[right == left + 300].tolist() == list(range(0, 300, 2))
+
+
+def blocks_by_label(spark, labels: int, max_block_rows) -> list[int]:
+    """Into how many blocks labels of 2,000 rows each are cut."""
+    rows = spark.range(2000 * labels).withColumn("label", F.col("id") % labels)
+    tiles = in_tiles(rows, ["label"], "id", 100, max_block_rows)
+    counted = tiles.groupBy("label").agg(F.count_distinct("block"))
+    return [blocks for _, blocks in sorted(counted.collect())]
+
+
+def test_labels_are_cut_no_finer_than_keeps_the_tasks_busy(spark):
+    assert blocks_by_label(spark, 1, 10_000) == [8]
+    assert blocks_by_label(spark, 16, 10_000) == [2] * 16
+
+
+def test_each_label_keeps_to_its_own_largest_block(spark):
+    assert blocks_by_label(spark, 2, 50 + 150 * F.col("label")) == [40, 10]
+
+
 def test_the_first_axis_is_the_direction_of_most_variance(spark):
     vectors = np.random.default_rng(0).normal([9, 0, 0], [0.1, 0.1, 2], (300, 3))
     axes = principal_axes(spark.createDataFrame([(0, v, 0) for v in vectors.tolist()], SCHEMA))
