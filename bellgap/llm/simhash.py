@@ -2,7 +2,7 @@
 
 Equal fingerprints are merged first, so copies cost nothing. The distinct ones meet under their
 keys, are verified by their bit distance, and are grouped into connected components. No link is
-missed, and after the first scan no text is moved.
+missed, and finding the groups moves no text.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,7 @@ from bellgap.sources.locations import materialize
 
 SHINGLE_WORDS = 3
 SHINGLE_SEED = 42
+BLOCK_ROWS = 1024
 
 # Shingles that vote at once: as many as 16-bit counters hold.
 _VOTERS = 0xFFFF
@@ -73,40 +74,62 @@ def simhash_groups(
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = 1024
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Add `component_id` to a stored table of `doc_id` and `fingerprint`.
 
-    A key with more than `block_rows` fingerprints is verified in several tasks. An id stands for
-    one document, so one that comes with two fingerprints may tie their groups together. A row
-    with a null id is in the group of its fingerprint if another row has it, and else in none.
+    A key with more than `block_rows` fingerprints is verified in several tasks. Ids only name the
+    groups: a row with a null id links like any other, and an id that comes with two fingerprints
+    does not link them. A group in which no row has an id has a null `component_id`.
     """
-    if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    least_ids = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    distinct = materialize(least_ids.dropna())
-    components = connected_components(_links(distinct, max_distance, block_rows))
-    labelled = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return salted_join(prints, labelled, ["fingerprint"], "doc_id", "left").select(
+    grouped = materialize(_grouped(prints, "doc_id", max_distance, block_rows))
+    names = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    named = salted_join(grouped, names, ["group"], "fingerprint")
+    return salted_join(prints, named, ["fingerprint"], "doc_id", "left").select(
         "doc_id", "fingerprint", "component_id"
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One whole row of the document that each group is named after. Rows without an id go."""
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+def keep_one_per_group(
+    docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Exactly one whole row of each of the `simhash_groups`: that with the least `doc_id`.
+
+    Null ids come last, and a hash of the row decides between equal ones. So a text without a near
+    copy stays even if its id is null or repeated, and reruns keep the same rows. All columns pass
+    through, whatever their names, and an empty table stays empty.
+    """
+    rank = F.struct(
+        F.col("doc_id").isNull().alias("lacks_id"),
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.xxhash64(whole_row(docs).cast("string")).alias("row_hash"),
+    ).alias("rank")
+    prints = with_simhash(docs.select(rank, "text"), shingle_words)
+    grouped = _grouped(prints, "rank", max_distance, BLOCK_ROWS)
+    kept = materialize(grouped.groupBy("group").agg(F.min("least").alias("rank")).select("rank"))
     return (
-        docs.select("doc_id", whole_row(docs))
-        .dropDuplicates(["doc_id"])
-        .join(kept, "doc_id", "left_semi")
+        docs.select(rank, whole_row(docs))
+        .dropDuplicates(["rank"])
+        .join(kept, "rank", "left_semi")
         .select("row.*")
     )
 
 
+def _grouped(prints: DataFrame, member: str, max_distance: int, block_rows: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `least` member and its `group`'s least fingerprint."""
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(member).alias("least")))
+    links = _links(distinct.select("fingerprint"), max_distance, block_rows)
+    linked = connected_components(links).toDF("fingerprint", "group")
+    return distinct.join(linked, "fingerprint", "left").withColumn(
+        "group", F.coalesce("group", "fingerprint")
+    )
+
+
 def _links(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """Edges between nodes that have the same components as all links together."""
+    """Edges between fingerprints that have the same components as all links together."""
     golay = GolayKeys()
 
     @F.arrow_udf("array<long>")
@@ -119,7 +142,7 @@ def _links(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame
     keyed = spread.withColumn("key", F.explode_outer(keys_of("fingerprint")))
     return (
         in_tiles(keyed, ["key"], "fingerprint", block_rows, 16 * block_rows)
-        .select(F.xxhash64("key", "low_block", "high_block").alias("tile"), "fingerprint", "node")
+        .select(F.xxhash64("key", "low_block", "high_block").alias("tile"), "fingerprint")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_verify_stream, max_distance), "node long, root long")
@@ -131,7 +154,7 @@ def _verify_stream(
     max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Verify rows that are sorted by tile. A batch's last tile waits for the rest of its rows."""
-    waiting = np.zeros((3, 0), np.int64)
+    waiting = np.zeros((2, 0), np.int64)
     for batch in batches:
         rows = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
         whole, waiting = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1])])
@@ -139,11 +162,9 @@ def _verify_stream(
     yield _verify(*waiting, max_distance)
 
 
-def _verify(
-    tiles: np.ndarray, prints: np.ndarray, nodes: np.ndarray, max_distance: int
-) -> pa.RecordBatch:
+def _verify(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Compare each row with the next of its tile, then the one after, in all tiles at once."""
-    names, places = np.unique(nodes, return_inverse=True)
+    names, places = np.unique(prints, return_inverse=True)
     roots, rows = np.arange(len(names)), np.arange(len(tiles))
     tile_ends = np.searchsorted(tiles, tiles, "right")
     for step in count(1):

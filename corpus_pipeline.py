@@ -14,7 +14,7 @@ from bellgap.llm.kernels import limit_batch_bytes
 from bellgap.llm.mixing import plan_mix, repeating_weights, take_copies
 from bellgap.llm.quality import with_quality
 from bellgap.llm.sanitizing import sanitize
-from bellgap.llm.simhash import keep_one_per_group, simhash_groups
+from bellgap.llm.simhash import keep_one_per_group
 from bellgap.llm.tables import read_corpus
 from bellgap.sources.locations import materialize, release
 
@@ -31,9 +31,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the least `doc_id` in each SimHash group. Blank texts are one group."""
+    """Keep one row of the least `doc_id` in each SimHash group. Blank texts are one group.
+
+    A text without a near copy stays, even if its id is null or repeated.
+    """
     limit_batch_bytes(spark)
-    return keep_one_per_group(docs, simhash_groups(docs))
+    return keep_one_per_group(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

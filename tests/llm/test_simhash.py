@@ -88,16 +88,38 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     prints = [plain_simhash(text) for text in ODD_TEXTS]
     assert column_by_id(groups, "fingerprint")[::2] == signed(prints).tolist()
     assert column_by_id(groups, "component_id")[::2] == [0, 0, 0, 3, 4, 5, 5, 7, 8, 9]
-    kept = keep_one_per_group(docs, groups)
+    kept = keep_one_per_group(docs)
     assert kept.dtypes == docs.dtypes
     assert column_by_id(kept, "doc_id") == [0, 3, 4, 5, 7, 8, 9]
 
 
-def test_a_null_id_only_joins_the_group_of_its_copies(spark):
+def test_a_null_id_takes_the_name_of_its_group_if_there_is_one(spark):
     docs = spark.createDataFrame([(None, "a"), (None, "b"), (7, "b")], "doc_id long, text string")
     found = simhash_groups(docs).select("doc_id", "component_id").collect()
     assert set(found) == {(None, None), (None, 7), (7, 7)}
 
 
+def test_a_null_id_carries_links_and_a_repeated_id_makes_none(spark):
+    chain = [(5, 0b000000, 5), (None, 0b000111, 5), (9, 0b111111, 5)]
+    apart = [(9, -1, 2), (2, -2, 2), (9, 0xFF << 20, 9)]
+    rows = [row[:2] for row in chain + apart]
+    groups = group_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint long"))
+    assert set(groups.collect()) == {*chain, *apart}
+
+
+def test_texts_without_a_copy_stay_whatever_their_ids(spark):
+    alone = [(None, "a", {}), (None, "b", {}), (1, "c", {}), (1, "null", {}), (1, None, {})]
+    copies = [(None, "d", {}), (8, "d", {}), *((7, "D", {"crawl": n}) for n in range(9))]
+    schema = "doc_id long, text string, tags map<string, int>"
+    kept, again = (
+        keep_one_per_group(spark.createDataFrame(rows, schema)).orderBy("doc_id", "text").collect()
+        for rows in (alone + copies, copies[::-1] + alone + alone)
+    )
+    assert kept == again
+    assert [row[:2] for row in kept] == [
+        (None, "a"), (None, "b"), (1, None), (1, "c"), (1, "null"), (7, "D"),
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(documents(spark, [])).count() == 0
