@@ -16,7 +16,7 @@ from bellgap.llm.expressions import let, whole_row, whole_text
 from bellgap.llm.identifiers import has_identifier, identifier_spans
 from bellgap.llm.spans import located_matches, matches, replace_spans
 from bellgap.operators.skew import salted_join
-from bellgap.sources.locations import materialize
+from bellgap.sources.locations import materialize, release
 
 TERM_KIND = "term"
 STEM_CHARS = 3
@@ -49,9 +49,10 @@ def with_private_spans(
             identifier_spans(text).alias("identifiers"),
         )
     )
-    subjects = materialize(_subjects(carriers, min_texts))
+    subjects = _subjects(carriers, min_texts)
     texts = materialize(_blanked_texts(carriers, subjects))
-    unsafe = materialize(_unsafe_forms(docs, texts, subjects, max_disclosure, min_texts))
+    unsafe = _unsafe_forms(docs, texts, subjects, max_disclosure, min_texts)
+    release(subjects)
     spans = F.concat(F.transform("identifiers", _tagged), F.coalesce("terms", F.array()))
     marked = (
         salted_join(carriers, _term_spans(texts, unsafe), ["digest"], "row.doc_id", "left")
@@ -101,8 +102,10 @@ def _unsafe_forms(
         .where((F.col("texts") >= min_texts) & discloses("shared_docs"))
         .select("subject", "form")
     )
-    unsafe = salted_join(pairs, revealing, ["subject", "form"], "digest")
-    return unsafe.select("digest", "form").distinct()
+    disclosing = salted_join(pairs, revealing, ["subject", "form"], "digest")
+    unsafe = materialize(disclosing.select("digest", "form").distinct())
+    release(forms, pairs)
+    return unsafe
 
 
 def _term_spans(texts: DataFrame, unsafe: DataFrame) -> DataFrame:
@@ -144,7 +147,9 @@ def _subjects(carriers: DataFrame, min_texts: int) -> DataFrame:
         .where(F.col("texts") >= min_texts)
     )
     mentioned = salted_join(mentions, entities, ["entity"], "digest")
-    return mentioned.select("digest", "copies", "subject", "subject_docs").distinct()
+    found = materialize(mentioned.select("digest", "copies", "subject", "subject_docs").distinct())
+    release(mentions)
+    return found
 
 
 def _blanked_texts(carriers: DataFrame, subjects: DataFrame) -> DataFrame:
