@@ -6,7 +6,8 @@ identifier is a protected entity c with the information content IC(c) = -log p(c
 discloses PMI(c; t) = log p(c | t) / p(c) of it. The probabilities are shares of all documents.
 
 A term that discloses too much of an entity in its document is generalised to its first letters.
-If even those disclose too much, it is removed.
+If even those disclose too much, it is removed. One text is evidence enough: a word that occurs
+nowhere else singles out its document, and with it the identifiers in it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +27,13 @@ _TERM = r"[\p{L}\p{M}\p{N}]++"
 
 
 def with_private_spans(
-    docs: DataFrame, *, max_disclosure: float = 0.9, min_texts: int = 2, output: str = "spans"
+    docs: DataFrame, *, max_disclosure: float = 0.9, output: str = "spans"
 ) -> DataFrame:
     """Add the spans of `text` to be hidden, each with `kind`, `start`, `end` and `replacement`.
 
     Args:
         max_disclosure: A term is hidden if it discloses more than this share of the information
-            content of an identifier in its document.
-        min_texts: Term and identifier must occur together in so many different texts. Otherwise
-            any rare word would seem to reveal its document's identifiers. Copies add no evidence.
+            content of an identifier in its document, however few texts hold that identifier.
 
     Identifiers come first, by kind and start, and then the terms by start. A text without an
     identifier has no spans and is never shuffled; that includes null and empty ones. Every row is
@@ -49,9 +48,9 @@ def with_private_spans(
             identifier_spans(text).alias("identifiers"),
         )
     )
-    subjects = _subjects(carriers, min_texts)
-    texts = materialize(_blanked_texts(carriers, subjects))
-    unsafe = _unsafe_forms(docs, texts, subjects, max_disclosure, min_texts)
+    subjects = _subjects(carriers)
+    texts = materialize(_blanked_texts(carriers))
+    unsafe = _unsafe_forms(docs, texts, subjects, max_disclosure)
     release(subjects)
     spans = F.concat(F.transform("identifiers", _tagged), F.coalesce("terms", F.array()))
     marked = (
@@ -63,7 +62,7 @@ def with_private_spans(
 
 
 def sanitize(
-    docs: DataFrame, *, max_disclosure: float = 0.9, min_texts: int = 2, length: str | None = None
+    docs: DataFrame, *, max_disclosure: float = 0.9, length: str | None = None
 ) -> DataFrame:
     """Replace the spans of `with_private_spans` in `text`. Rows without any stay as they are.
 
@@ -72,7 +71,6 @@ def sanitize(
     marked = with_private_spans(
         docs.select("doc_id", "text", whole_row(docs).withField("text", F.lit("")).alias("row")),
         max_disclosure=max_disclosure,
-        min_texts=min_texts,
     )
     is_changed, row = F.size("spans") > 0, F.col("row")
     text = F.when(is_changed, replace_spans(whole_text(), F.col("spans"))).otherwise(F.col("text"))
@@ -83,11 +81,11 @@ def sanitize(
 
 
 def _unsafe_forms(
-    docs: DataFrame, texts: DataFrame, subjects: DataFrame, max_disclosure: float, min_texts: int
+    docs: DataFrame, texts: DataFrame, subjects: DataFrame, max_disclosure: float
 ) -> DataFrame:
     """Each `digest` with every `form`, a term or a stem, that discloses one of its subjects."""
-    forms = materialize(texts.select("digest", _forms(F.col("text"))))
-    frequencies = _document_frequencies(docs).join(forms.select("form").distinct(), "form")
+    forms = materialize(texts.select("digest", F.explode(_forms(F.col("text"))).alias("form")))
+    frequencies = _document_frequencies(docs, texts).join(forms.select("form").distinct(), "form")
     counted = salted_join(forms, frequencies, ["form"], "digest")
     content = F.log(F.lit(docs.count()) / F.col("subject_docs"))
 
@@ -98,8 +96,8 @@ def _unsafe_forms(
     pairs = materialize(subjects.join(counted, "digest").where(discloses("subject_docs")))
     revealing = (
         pairs.groupBy("subject", "subject_docs", "form", "form_docs")
-        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
-        .where((F.col("texts") >= min_texts) & discloses("shared_docs"))
+        .agg(F.sum("copies").alias("shared_docs"))
+        .where(discloses("shared_docs"))
         .select("subject", "form")
     )
     disclosing = salted_join(pairs, revealing, ["subject", "form"], "digest")
@@ -126,7 +124,7 @@ def _term_spans(texts: DataFrame, unsafe: DataFrame) -> DataFrame:
     )
 
 
-def _subjects(carriers: DataFrame, min_texts: int) -> DataFrame:
+def _subjects(carriers: DataFrame) -> DataFrame:
     """Which texts, with how many `copies`, mention which `subject` of so many `subject_docs`.
 
     Identifiers that occur in exactly the same texts have the same statistics and are one subject.
@@ -137,14 +135,8 @@ def _subjects(carriers: DataFrame, min_texts: int) -> DataFrame:
         .groupBy("digest", "entity")
         .agg(F.count("*").alias("copies"))
     )
-    entities = (
-        mentions.groupBy("entity")
-        .agg(
-            F.bit_xor(F.xxhash64("digest")).alias("subject"),
-            F.sum("copies").alias("subject_docs"),
-            F.count("*").alias("texts"),
-        )
-        .where(F.col("texts") >= min_texts)
+    entities = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("digest")).alias("subject"), F.sum("copies").alias("subject_docs")
     )
     mentioned = salted_join(mentions, entities, ["entity"], "digest")
     found = materialize(mentioned.select("digest", "copies", "subject", "subject_docs").distinct())
@@ -152,31 +144,43 @@ def _subjects(carriers: DataFrame, min_texts: int) -> DataFrame:
     return found
 
 
-def _blanked_texts(carriers: DataFrame, subjects: DataFrame) -> DataFrame:
-    """The texts that mention a subject, with blanks in place of their identifiers."""
+def _blanked_texts(carriers: DataFrame) -> DataFrame:
+    """Each distinct text and its number of `copies`, with blanks in place of its identifiers.
+
+    `freed` lists the forms that only the blanks set apart, as of a name joined to a number.
+    """
 
     def blank(span: Column) -> Column:
         return span.withField("replacement", F.repeat(F.lit(" "), span["end"] - span["start"]))
 
-    blanked = replace_spans(F.col("text"), F.transform("identifiers", blank))
+    original = F.col("original")
+    freed = F.array_except(_forms(F.col("text")), _forms(original))
     return (
-        carriers.select("digest", whole_text("row.text").alias("text"), "identifiers")
-        .dropDuplicates(["digest"])
-        .join(subjects, "digest", "left_semi")
-        .select("digest", blanked.alias("text"))
+        carriers.groupBy("digest")
+        .agg(
+            F.first(whole_text("row.text")).alias("original"),
+            F.first("identifiers").alias("identifiers"),
+            F.count("*").alias("copies"),
+        )
+        .withColumn("text", replace_spans(original, F.transform("identifiers", blank)))
+        .select("digest", "copies", "text", freed.alias("freed"))
     )
 
 
-def _document_frequencies(docs: DataFrame) -> DataFrame:
+def _document_frequencies(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """For every term and stem of the corpus as `form`, the number `form_docs` of its documents."""
-    return docs.select(_forms(whole_text())).groupBy("form").agg(F.count("*").alias("form_docs"))
+    return (
+        docs.select(F.explode(_forms(whole_text())).alias("form"), F.lit(1).alias("copies"))
+        .union(texts.select(F.explode("freed"), "copies"))
+        .groupBy("form")
+        .agg(F.sum("copies").alias("form_docs"))
+    )
 
 
 def _forms(text: Column) -> Column:
-    """A row for each distinct term and stem of a text."""
+    """The distinct terms and stems of a text."""
     terms = F.array_distinct(matches(F.lower(text), _TERM))
-    forms = let(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem))))
-    return F.explode(forms).alias("form")
+    return let(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem))))
 
 
 def _stem(term: Column) -> Column:

@@ -68,7 +68,20 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     found = column_by_id(sanitize(documents(spark, telling + copies + clean)), "text")
     hidden = "[REMOVED] of mar*, or [REMOVED], is at [EMAIL] now"
     assert found[:3] == [f"Note {n}: {hidden}" for n in "abc"]
-    assert found[3:] == ["Zebulon is at [EMAIL] now"] * 5 + clean
+    assert found[3:] == ["[REMOVED] is at [EMAIL] now"] * 5 + clean
+
+
+def test_terms_beside_an_identifier_of_one_text_are_hidden(spark):
+    changes = {
+        "Quillon is at q@ex.org now": "[REMOVED] is at [EMAIL] now",
+        "Marrowby is at +44 20 7946 0000 now": "mar* is at [PHONE] now",
+        "Yx is at 10.0.0.1 now": "[REMOVED] is at [IP] now",
+        f"Zebulon{CARD} is at the market": "[REMOVED][CARD] is at the market",
+        "the market is at m@ex.org now": "the market is at [EMAIL] now",
+    }
+    clean = ["is the market at or of now"] * 30
+    found = column_by_id(sanitize(documents(spark, [*changes, *clean])), "text")
+    assert found == [*changes.values(), *clean]
 
 
 def test_terms_are_those_of_the_plain_statistics(spark):
@@ -81,6 +94,7 @@ def test_terms_are_those_of_the_plain_statistics(spark):
 
     texts = [text(rng.randrange(60)) for _ in range(400)]
     texts += [" ".join(rng.sample(texts, 2)) for _ in range(40)] + texts[:40]
+    texts += [f"{prose(rng, 12)} once{number}@ex.org" for number in range(20)]
     holders, own = defaultdict(set), []
     for number, one in enumerate(texts):
         entities = [one[start:end] for _, start, end in plain_identifiers(one)]
@@ -92,7 +106,7 @@ def test_terms_are_those_of_the_plain_statistics(spark):
     def reveals(term: str, entity: str) -> bool:
         both, share = holders[term] & holders[entity], len(holders[entity]) / len(texts)
         mutual = math.log(len(both) / len(holders[term]) / share)
-        return len({texts[number] for number in both}) >= 2 and mutual > -0.9 * math.log(share)
+        return mutual > -0.9 * math.log(share)
 
     expected = [
         [word.span() for word in words if any(reveals(word[0], entity) for entity in entities)]
@@ -104,11 +118,11 @@ def test_terms_are_those_of_the_plain_statistics(spark):
     assert any(expected) and not runs_python(marked)
 
 
-def test_odd_rows_keep_all_but_their_identifiers(spark):
+def test_odd_rows_keep_all_but_their_private_spans(spark):
     changes = {
-        f"😀 {CARD}\ufeff漢 +1 (555) 010-0000.": "😀 [CARD]\ufeff漢 [PHONE].",
+        f"😀 {CARD}\ufeff漢 +1 (555) 010-0000.": "😀 [CARD]\ufeff[REMOVED] [PHONE].",
         "x@10.0.0.1 +1 555 0100 123@a.bc": "[EMAIL] [PHONE][EMAIL]",
-        "a@b.cd é " * 20_000: "[EMAIL] é " * 20_000,
+        "a@b.cd é " * 20_000: "[EMAIL] [REMOVED] " * 20_000,
         "a@" + "b." * 50_000 + "c": "[EMAIL]",
     }
     unchanged = [*ODD_TEXTS, "a" * 300_000 + " @", "+" + "1" * 100_000, "1.2.3.256 " + CARD + "2"]
@@ -130,7 +144,7 @@ def test_the_job_lists_spans_by_kind_and_start(spark, tmp_path):
     spans = "email:51:57,email:58:64,ip:39:47,card:18:37,phone:0:16"
     assert jobs.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect() == [
         (None, 0, 0, 0, 0, sha256(""), ""),
-        (1, 2, 1, 1, 1, sha256(spans), spans),
+        (1, 2, 1, 1, 1, sha256(spans), f"{spans},term:49:50"),
     ]
 
 
