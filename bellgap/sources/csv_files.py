@@ -1,5 +1,8 @@
 """The CSV files that the jobs hand to people and to each other."""
 
+import csv
+import io
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
@@ -75,6 +78,10 @@ _EMPTY_TEXT = "\ufffe"
 
 _MAX_NAME_LENGTH = 200
 
+# Spark names a file by the number of its task, an id of the write and its number within the task.
+_PART_NAME = re.compile(r"part-(\d+)-[0-9a-f-]{36}[-.]c(\d+).*")
+_WITHOUT_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def write_equity_list(equities: DataFrame, folder: Location) -> None:
     """Replace the saved equity list."""
@@ -154,18 +161,22 @@ def write_sorted_file(
 ) -> None:
     """Replace the content of `folder` with one sorted CSV file. `rows` should be a stored table.
 
-    The rows are sorted in parallel. The one task that a single file needs only lines them up.
+    The tasks sort, format and write their ranges in parallel. The bytes of these parts are then
+    joined under one header, and the parts removed. `_SUCCESS` appears only after that.
     """
+    layout = layout or {name: name for name in rows.columns}
     (
         rows.orderBy(*order)
-        .withColumn("position", F.monotonically_increasing_id())
-        .repartition(1)
-        .sortWithinPartitions("position")
-        .select(*_headed(rows, layout or {name: name for name in rows.columns}))
+        .select(*_headed(rows, layout))
         .write.mode("overwrite")
-        .options(**_OWN_FILES)
-        .csv(folder.uri)
+        .options(**_OWN_FILES, **_WITHOUT_SUCCESS_MARK)
+        .csv(folder.uri, header=False, compression="none")
     )
+    parts = [folder / name for name in sorted(folder.names("part-*.csv"), key=_part_position)]
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(layout.values())
+    (folder / f"part-00000-{uuid.uuid4()}-c000.csv").join_parts(header.getvalue().encode(), parts)
+    (folder / "_SUCCESS").write_bytes(b"")
 
 
 def read_bar_records(folder: Location, *, as_stream: bool = False) -> DataFrame:
@@ -200,6 +211,11 @@ def _headed(rows: DataFrame, layout: Mapping[str, str]) -> list[Column]:
     ]
 
 
+def _part_position(name: str) -> tuple[int, ...]:
+    """Where a part belongs. Its numbers may outgrow their padding, so names do not sort."""
+    return tuple(map(int, _PART_NAME.fullmatch(name).groups()))
+
+
 def _file_name(ticker: Column) -> Column:
     """A valid, distinct name for any ticker. Readers skip names that start with `_` or `.`."""
     name = F.url_encode(ticker)

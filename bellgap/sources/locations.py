@@ -7,6 +7,8 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -19,12 +21,14 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 _MATERIALIZED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder. Its own methods are for small control files; Spark moves the data."""
+    """A file or folder. Its own methods handle control files and bytes; Spark handles rows."""
 
     spark: SparkSession
     uri: str
@@ -59,15 +63,27 @@ class Location:
 
     def write_json(self, content: Any) -> None:
         """Create this file so that it appears complete or not at all. It must not exist yet."""
+        self.write_bytes(json.dumps(content, indent=1, default=str).encode())
+
+    def write_bytes(self, content: bytes, followed_by: Sequence[Location] = ()) -> None:
+        """Create this file, complete or not at all, from `content` and the bytes of other files."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         folder, _ = self.uri.rsplit("/", 1)
         draft = Location(self.spark, folder) / f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system().create(draft._path(), False)
-        try:
-            stream.write(json.dumps(content, indent=1, default=str).encode())
-        finally:
-            stream.close()
+        with closing(self._file_system().create(draft._path(), False)) as stream:
+            stream.write(content)
+            for file in followed_by:
+                with closing(file._file_system().open(file._path())) as source:
+                    copy(source, stream, _COPY_BUFFER_BYTES)
         draft.move_to(self)
 
+    def join_parts(self, header: bytes, parts: Sequence[Location]) -> None:
+        """Create this file in place of `parts`, which the caller must just have written itself."""
+        self.write_bytes(header, parts)
+        for part in parts:
+            if not part._file_system().delete(part._path(), False):
+                raise OSError(f"could not remove {part.uri}")
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. Nothing is ever replaced by it."""
         if target.exists():
@@ -91,7 +107,7 @@ class Location:
 
 
 class OwnFolder:
-    """A folder that this run has made under a new name. The library removes nothing else."""
+    """A folder that this run has made under a new name. The library removes no other folder."""
 
     def __init__(self, parent: Location, prefix: str = "") -> None:
         self.name = f"{prefix}{uuid.uuid4().hex}"

@@ -41,6 +41,33 @@ def test_rows_from_many_tasks_become_one_sorted_file(spark, tmp_path, out):
     assert header == ["id"] and [int(value) for [value] in records] == list(range(300_000))
 
 
+def test_a_sorted_file_is_formatted_by_several_tasks(spark, out):
+    context, group = spark.sparkContext, "sorted file"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        csv_files.write_sorted_file(spark.range(300_000).repartition(5), out, ["id"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    write = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group)))
+    assert tracker.getStageInfo(max(write.stageIds)).numTasks > 1
+
+
+def test_a_sorted_file_replaces_the_last_one_and_leaves_no_parts(spark, tmp_path, out):
+    notes = [(3, None), (1, 'a "b",\né'), (2, " c "), (4, "")]
+    rows = spark.createDataFrame(notes, "id long, note string")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    try:
+        for kept, records in [("true", '1,"a ""b"",\né"\n2, c \n3,\n4,\n'), ("false", "")]:
+            csv_files.write_sorted_file(rows.where(kept), out, ["id"], {"id": "Id", "note": "A, B"})
+            mark, file = sorted(tmp_path.glob("[!.]*"))
+            assert mark.name == "_SUCCESS"
+            assert file.read_bytes() == f'Id,"A, B"\n{records}'.encode()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
 def test_every_ticker_gets_one_file_that_readers_see(spark, tmp_path, out):
     names = ["_hidden", ".hidden", "a/b*", "a~2Fb*", "long" * 100]
     small = spark.createDataFrame([(name, -1) for name in names], "ticker string, id long")
