intraday_days_replace: drop copies within the join's shuffle

Symptom: Loading 0.03 GB of five-minute bars wrote and read 488 MB of shuffle.
Evidence: Each batch shuffled all bars of its dates three times: 129 MB to find the latest downloads, 182 MB to drop copies and 173 MB to lay out the files.
Fix: Copies share their join keys and salt, so salted_join can now drop them where they already meet. It then hashes its share of the ticker-days instead of sorting both sides, and broadcasts nothing new.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 883 s, shuffle 5.48 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 571 -> 604 MB; at 6 GB of input CPU 4527 -> 2719 s, shuffle 34.76 -> 15.69 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 9.68 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 773 -> 805 MB; with hot keys, at 1 GB of input CPU 1068 -> 776 s, shuffle 5.48 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 571 -> 604 MB.

@@ -64,7 +64,8 @@ def latest_day_downloads(fetches: DataFrame) -> DataFrame:
     """Keep only the bars of each ticker-day's latest download, once each. Takes local times."""
     download = [*DAY_KEY, "fetched_at"]
     latest = fetches.groupBy(*DAY_KEY).agg(F.max("fetched_at").alias("fetched_at"))
-    return salted_join(fetches, latest, download, "bar_time").select(*fetches.columns).distinct()
+    bars = salted_join(fetches, latest, download, "bar_time", distinct=True)
+    return bars.select(*fetches.columns)
 
 
 def _latest_fetch() -> list[Column]:

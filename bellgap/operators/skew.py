@@ -12,11 +12,25 @@ ROWS_PER_SALT = 100
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
-    """An inner or left join on `keys` that spreads the facts of frequent keys over many tasks."""
+    """An inner or left join on `keys` that spreads the facts of frequent keys over many tasks.
+
+    With `distinct`, equal rows are returned once. They share keys and salt, so they already meet
+    in the join and need no shuffle of their own. To leave a task the memory for this, it hashes
+    its share of `lookup`, which should be the smaller side, instead of sorting both sides.
+    """
     spread, repeated = with_salt(facts, lookup, keys, spread_by)
-    return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+    on = [*keys, "salt"]
+    if distinct:
+        return spread.join(repeated.hint("shuffle_hash"), on, how).distinct().drop("salt")
+    return spread.join(repeated, on, how).drop("salt")
 
 
 def with_salt(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellgap import plans
+from bellgap.operators import fetches
 from bellgap.plans.inputs import Inputs, recent_metrics
 from bellgap.sources.raw import read_raw
 from tests.markets import bar, gap_day
@@ -98,6 +99,13 @@ def test_any_session_splits_a_crowded_ticker_day(spark, market, executed_plan_of
     assert "skew=true" in executed_plan_of(plans.gap_day_outcomes(session, f"{data_dir}/spread"))
 
 
+def test_one_shuffle_of_the_bars_drops_old_downloads_and_copies(spark, lopsided_dir, plan_of):
+    bars = fetches.local_fetches(read_raw(spark, lopsided_dir, "intraday_bars"))
+    plan = plan_of(fetches.latest_day_downloads(bars))
+    [keys] = re.findall(r"\) Exchange\nInput.*close_price.*\nArguments: (.*)", plan)
+    assert "salt" in keys and nodes(plan, "Sort") == 0
+
+
 @pytest.mark.parametrize("job", [plans.intraday_bar_metrics, plans.market_gap_breadth])
 def test_both_branches_share_one_scan_and_its_shuffles(spark, lopsided_dir, executed_plan_of, job):
     plan = executed_plan_of(job(spark, lopsided_dir))

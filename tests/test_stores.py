@@ -63,6 +63,38 @@ def test_a_new_download_replaces_its_day_completely_or_not_at_all(spark, out):
     )
 
 
+def test_replacing_days_drops_copies_and_bars_without_a_key(spark, out):
+    # Made-up downloads, with missing keys and conflicting prices on purpose.
+    keyless = [
+        bar(None, "09:15", 1.0),
+        bar("A.NS", "09:15", 1.0, bar_time_utc=None),
+        bar("B.NS", "09:15", 1.0, fetched=None),
+    ]
+    closes = {"09:15": [1.0, 1.0, 2.0], "09:20": [None, float("nan")], "09:25": [0.0, -0.0]}
+    bars = [bar("A.NS", clock, close) for clock in closes for close in closes[clock]]
+    table = IntradayDayTable(out)
+    for batch in [keyless + bars, [], bars]:
+        table.load(frame(spark, "intraday_bars", batch))
+
+    kept = [("09:15", 1.0), ("09:15", 2.0), ("09:20", None), ("09:25", 0.0)]
+    assert_same_rows(
+        table.read().select("ticker", "bar_time", "close_price"),
+        [("A.NS", local(clock), close) for clock, close in kept],
+    )
+
+
+def test_a_crowded_download_is_stored_once_per_bar(spark, out):
+    clocks = [f"09:15:00.{number:06d}" for number in range(1000)]
+    table = IntradayDayTable(out)
+    table.load(frame(spark, "intraday_bars", [bar("A.NS", clock, 1.0) for clock in clocks]))
+
+    newer = [bar("A.NS", clock, 2.0, fetched=LATER) for clock in clocks[1:]]
+    table.load(frame(spark, "intraday_bars", newer * 2))
+
+    expected = [(local(clock), 2.0) for clock in clocks[1:]]
+    assert_same_rows(table.read().select("bar_time", "close_price"), expected)
+
+
 def test_a_merge_rewrites_only_the_months_it_touches(spark, out):
     table = DailyBarTable(out)
     table.load(frame(spark, "daily_bars", [daily("A.NS", date(2024, 11, 5)), daily("A.NS", DAY)]))
