@@ -108,10 +108,14 @@ class StoredTable:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
+        parts: list[str] | None = None,
     ) -> list[str]:
         """Fold rows in: `combine` gets them with the stored rows of their parts, and its result
-        replaces those parts. Returns the parts."""
-        parts = self.parts_of(rows)
+        replaces those parts. Returns the parts.
+
+        A caller that already knows all `parts` of the rows saves a pass over them.
+        """
+        parts = self.parts_of(rows) if parts is None else parts
         if parts:
             self.replace_parts(parts, combine(self.read(parts).unionByName(rows)), batch_id)
         return parts

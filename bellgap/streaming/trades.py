@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAY_KEY
-from bellgap.functions.clock import epoch_seconds
+from bellgap.functions.clock import epoch_seconds, floor_time
 from bellgap.operators import feed_health, gaps, ticks
 from bellgap.operators.asof import join_last_before
 from bellgap.settings import STANDARD_RULE, GapRule
@@ -55,18 +55,20 @@ class LiveBars(TradeFeedJob):
         self.seen = StoredTable(folder / "seen", ids, _by_hour("received_at"), ["trade_id"])
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return ticks.valid_ticks(batch).distinct()
+        trades = ticks.valid_ticks(batch)
+        hours = self.seen.parts_of(trades) if self.seen.parts() else []
+        return trades.distinct().join(self.seen.read(hours), "trade_id", "left_anti")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.seen.read(self.seen.parts_of(batch))
-        new = materialize(batch.join(seen, "trade_id", "left_anti"))
         is_late = feed_health.delay() > F.lit(self._deadline)
-        self.late_trades.append(new.where(is_late), batch_id)
-        in_time = ticks.with_trade_time(new.where(~is_late))
-        self.bars.merge(ticks.five_minute_bars(in_time), ticks.merge_bars, batch_id)
+        trades = ticks.with_trade_time(batch).withColumn("is_late", is_late)
+        late, hours = _late_trades_and_bar_hours(trades)
+        self.late_trades.append(late, batch_id)
+        in_time = trades.where(~F.col("is_late"))
+        self.bars.merge(ticks.five_minute_bars(in_time), ticks.merge_bars, batch_id, hours)
         # The ids come last, so that a batch that is repeated after a stop finds the same trades.
-        self.seen.append(new, batch_id)
-        release(new)
+        self.seen.append(batch, batch_id)
+        release(late)
 
     def result(self) -> DataFrame:
         return self.bars.read().select(*ticks.TICK_BAR_COLUMNS)
@@ -151,5 +153,14 @@ def _by_hour(time_column: str) -> Column:
     return F.floor(epoch_seconds(F.col(time_column)) / 3600)
 
 
+def _late_trades_and_bar_hours(trades: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A stored table of the late trades and, from the same pass, the hours of the others' bars."""
+    hours = F.collect_set(F.when(~F.col("is_late"), _by_hour("bar_time"))).alias("hours")
+    noted = Observation()
+    trades = trades.withColumn("bar_time", floor_time(F.col("trade_time"))).observe(noted, hours)
+    late = materialize(trades.where("is_late"))
+    return late, [str(hour) for hour in noted.get["hours"]]
+
+
 def _earliest(openings: DataFrame) -> DataFrame:
     return openings.groupBy(*DAY_KEY).agg(F.min("opening").alias("opening"))

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 
 from bellgap import streaming
+from bellgap.sources.locations import materialize
 from bellgap.sources.store import StoredTable
 from bellgap.streaming.files import FileIngest, LineIngest
 from bellgap.streaming.trades import LiveBars
@@ -21,7 +22,7 @@ from tests.markets import (
     trade,
     write_rows,
 )
-from tests.outputs import Stop
+from tests.outputs import Stop, stopped_at
 
 LATER = datetime(2025, 1, 2)
 
@@ -57,6 +58,19 @@ def stop_and_resume(spark, unruly_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def part_searches(monkeypatch):
+    """The columns of every table that is scanned only to find the parts it belongs in."""
+    parts_of, searched = StoredTable.parts_of, []
+
+    def watched_parts_of(table, rows):
+        searched.append(rows.columns)
+        return parts_of(table, rows)
+
+    monkeypatch.setattr(StoredTable, "parts_of", watched_parts_of)
+    return searched
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -112,6 +126,61 @@ def test_a_punctual_trade_counts_even_if_its_file_lands_out_of_order(feed):
     assert_same_rows(bars.select("bar_time", "trades"), expected)
 
 
+def test_trades_are_neither_copied_nor_reread_for_their_bar_hours(feed, part_searches, monkeypatch):
+    job, first = streaming.stream_bars_from_ticks, trade(1, "A.NS", "09:15", 10.0)
+    first_hour = set(feed(job, "trade_ticks", first).inputFiles())
+    part_searches.clear()
+    copied = []
+
+    def watched_materialize(rows):
+        table = materialize(rows)
+        copied.extend(row.trade_id for row in table.collect())
+        return table
+
+    monkeypatch.setattr("bellgap.streaming.trades.materialize", watched_materialize)
+    late = trade(2, "A.NS", "09:16", 11.0, received="11:00")
+    bars = feed(job, "trade_ticks", first, late, trade(3, "A.NS", "11:00", 12.0))
+
+    assert copied == [2] and len(part_searches) == 1
+    assert first_hour < set(bars.inputFiles())
+
+
+def test_odd_trades_and_batches_leave_the_other_bars_right(feed, out):
+    # Made-up trades, with missing keys and conflicting ids on purpose.
+    job, without_id = streaming.stream_bars_from_ticks, trade(None, "B.NS", "09:15", 10.0)
+    timeless = [
+        {**trade(1, "A.NS", "09:15", 10.0), "traded_at": None},
+        {**trade(2, "A.NS", "09:15", 10.0), "received_at": None},
+    ]
+    assert feed(job, "trade_ticks", timeless[0]).isEmpty()
+    same_id = [trade(3, "A.NS", "09:15", 10.0), trade(3, "A.NS", "09:16", 11.0)]
+    feed(job, "trade_ticks", *timeless, *same_id * 2, without_id, trade(4, None, "09:15", 10.0))
+    feed(job, "trade_ticks")
+    feed(job, "trade_ticks", trade(1, "A.NS", "09:17", 50.0), trade(3, "A.NS", "09:17", 50.0))
+
+    bars = feed(job, "trade_ticks", without_id, without_id)
+
+    assert_same_rows(
+        bars.select("ticker", "high_price", "trades"),
+        [("A.NS", 11.0, 2), ("B.NS", 10.0, 2), (None, 10.0, 1)],
+    )
+    assert LiveBars(out / "stream_bars_from_ticks").late_trades.read().isEmpty()
+
+
+@pytest.mark.parametrize("change", [2, 3])
+def test_a_stop_between_the_tables_of_a_batch_with_copies_doubles_nothing(feed, out, change):
+    job, first = streaming.stream_bars_from_ticks, trade(1, "A.NS", "09:15", 10.0)
+    feed(job, "trade_ticks", first)
+    late = trade(2, "A.NS", "09:16", 11.0, received="11:00")
+    with stopped_at(StoredTable, "replace_parts", call=change):
+        feed(job, "trade_ticks", first, late, trade(3, "A.NS", "09:17", 12.0))
+
+    assert_same_rows(feed(job, "trade_ticks").select("close_price", "trades"), [(12.0, 2)])
+    tables = LiveBars(out / "stream_bars_from_ticks")
+    assert_same_rows(tables.late_trades.read().select("trade_id"), [(2,)])
+    assert_same_rows(tables.seen.read().select("trade_id"), [(1,), (2,), (3,)])
+
+
 def test_a_running_query_keeps_its_table_current(tmp_path, out):
     (tmp_path / "inbox").mkdir()
     job = LiveBars(out / "job")
