@@ -1,6 +1,6 @@
 """Jobs on the streams of daily and five-minute downloads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bellgap.columns import BAR_KEY, DAILY_METRICS, DAY_KEY
@@ -33,8 +33,8 @@ class LiveDailyMetrics(FeedJob):
         self._rule = rule
         schema = f"""{raw_schema(self.source)}, month date, pre_close_price double,
             gap_percent double, gap_target double, avg_volume_30 double"""
-        part = F.concat_ws("_", "month", by_ticker(buckets))
-        self.metrics = StoredTable(folder / "metrics", schema, part, DAY_KEY)
+        self._part = F.concat_ws("_", "month", by_ticker(buckets))
+        self.metrics = StoredTable(folder / "metrics", schema, self._part, DAY_KEY)
         sessions = "ticker string, month date, day_bits bigint"
         self.calendar = StoredTable(folder / "calendar", sessions, by_ticker(buckets), _MONTH_KEY)
 
@@ -44,22 +44,35 @@ class LiveDailyMetrics(FeedJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("trade_date"))
-        touched = _merged_sessions(batch.withColumn("day_bits", day_bit))
-        buckets = self.calendar.merge(touched, _merged_sessions, batch_id)
-        needed = materialize(_months_within_reach(self.calendar.read(buckets), touched))
+        sessions = batch.select(*_MONTH_KEY, day_bit.alias("day_bits"))
+        buckets = self.calendar.merge(sessions, _merged_sessions, batch_id)
+        touched = batch.select(*_MONTH_KEY).distinct()
+        needed, parts = self._needed_months(self.calendar.read(buckets), touched)
         changed = needed.where("is_changed").select(*_MONTH_KEY)
 
-        known = self.metrics.read(self.metrics.parts_of(needed)).join(needed, _MONTH_KEY)
+        known = self.metrics.read(parts["needed"]).join(needed, _MONTH_KEY)
         # Each side has a bar at most once, so a single shuffle can serve the merge and the windows.
         both = known.select(*batch.columns).unionByName(batch).repartition("ticker")
         days = gaps.with_average_volume(gaps.with_gap(fetches.latest_daily_bars(both), self._rule))
         redone = days.withColumn("month", by_month()).join(changed, _MONTH_KEY)
-        self.metrics.replace_keys(changed, redone, batch_id)
+        self.metrics.replace_keys(changed, redone, batch_id, parts["changed"])
         release(needed)
 
     def result(self) -> DataFrame:
         return self.metrics.read().select(*DAY_KEY, *DAILY_METRICS)
 
+    def _needed_months(
+        self, calendar: DataFrame, touched: DataFrame
+    ) -> tuple[DataFrame, dict[str, list[str]]]:
+        """A stored table of the months within reach, and their parts, noted as it is written."""
+        parts = Observation()
+        months = _months_within_reach(calendar, touched).observe(
+            parts,
+            F.collect_set(self._part).alias("needed"),
+            F.collect_set(F.when(F.col("is_changed"), self._part)).alias("changed"),
+        )
+        return materialize(months), parts.get
+
 
 class GapMorningJob(FeedJob):
     """A job that watches the morning bars of gap days. The days are fixed when it is created."""

@@ -276,6 +276,29 @@ def test_a_correction_reads_and_rewrites_only_its_tickers_nearby_parts(feed, mon
     assert dict(metrics.groupBy("avg_volume_30").count().collect()) == {1100: 30, 1000: 3610}
 
 
+def test_the_months_to_redo_are_not_reread_to_find_their_parts(feed, part_searches):
+    metrics = feed(streaming.stream_daily_gap_metrics, "daily_bars", *gap_day("A.NS"))
+
+    assert part_searches == [["ticker", "month", "day_bits"]]
+    assert_same_rows(metrics.select("gap_percent"), [(None,), (-5.0,)])
+
+
+def test_odd_daily_bars_and_batches_leave_the_other_metrics_right(feed):
+    # Made-up bars, with missing keys on purpose.
+    job, keyless = streaming.stream_daily_gap_metrics, [daily(None, DAY), daily("B.NS", None)]
+    assert feed(job, "daily_bars", keyless[0]).isEmpty()
+    feed(job, "daily_bars", *gap_day("A.NS") * 2, *keyless)
+    feed(job, "daily_bars")
+    feed(job, "daily_bars", keyless[1])
+
+    metrics = feed(job, "daily_bars", *gap_day("A.NS"), daily("C.NS", DAY, fetched=None))
+
+    assert_same_rows(
+        metrics.select("ticker", "gap_percent", "avg_volume_30"),
+        [("A.NS", None, 1000.0), ("A.NS", -5.0, 1000.0), ("C.NS", None, None)],
+    )
+
+
 def test_landing_csv_files_are_loaded_once_each(spark, empty_dir, tmp_path, out):
     # Made-up files, with one line cut short on purpose.
     inbox, line = tmp_path / "inbox", "A.NS,2024-12-27 09:15:00+00:00,1,2,3,4,IT,Alpha"
